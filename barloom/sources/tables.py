@@ -1,17 +1,18 @@
-"""The Parquet input tables of a data folder."""
+"""Plain Parquet tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.schemas import TABLE_SCHEMAS
-from barloom.symbols import MarketSymbols
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+def read_table(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """Read a Parquet file or folder with the schema declared for its ``kind``, such as ``bars``."""
+    return spark.read.schema(TABLE_SCHEMAS[kind]).parquet(path)
 
 
-def read_market(spark: SparkSession, data_dir: str) -> MarketSymbols:
-    return MarketSymbols.from_table(read_table(spark, data_dir, "market_symbols"))
+def write_parquet(rows: DataFrame, folder: str) -> DataFrame:
+    """Write rows into a new folder and return them as read back."""
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -47,17 +47,16 @@ class MarketSymbols:
     def is_tradable(self) -> Column:
         return ~self.is_market()
 
+    def is_index(self) -> Column:
+        return F.col("stock").isin(list(self.index))
+
     def is_optional(self) -> Column:
         return F.col("stock").isin(list(self.optional))
 
     def kind(self) -> Column:
         """``index``, ``volatility`` or ``tradable``, by the row's ``stock``."""
-        stock = F.col("stock")
-        return (
-            F.when(stock.isin(list(self.index)), INDEX)
-            .when(stock.isin(list(self.volatility)), VOLATILITY)
-            .otherwise(TRADABLE)
-        )
+        is_volatility = F.col("stock").isin(list(self.volatility))
+        return F.when(self.is_index(), INDEX).when(is_volatility, VOLATILITY).otherwise(TRADABLE)
 
     def kinds_among(self, symbols: Iterable[str]) -> tuple[str, ...]:
         """The market kinds that at least one of ``symbols`` belongs to."""
