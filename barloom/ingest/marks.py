@@ -34,6 +34,12 @@ def marks_of(bars: DataFrame) -> DataFrame:
     return bars.where(F.isnotnull("stock")).groupBy("stock").agg(F.max("bar_time").alias("last_time"))
 
 
+def advance_marks(marks: DataFrame, bars: DataFrame) -> DataFrame:
+    """The marks after ``bars`` have been stored as well."""
+    stored = marks.select("stock", F.col("last_time").alias("bar_time"))
+    return marks_of(stored.unionByName(bars.select("stock", "bar_time")))
+
+
 def plan_fetch_windows(symbols: DataFrame, marks: DataFrame, now: datetime) -> DataFrame:
     """One request per distinct symbol, up to the last full hour before the zoned time ``now``.
 

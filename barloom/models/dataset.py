@@ -17,6 +17,7 @@ from barloom.functions.text import quoted
 from barloom.ingest.cleaning import complete_bars
 from barloom.models.ensemble import INDICATOR_PREFIX
 from barloom.models.registry import FEATURE_LIST_SCHEMA, load_feature_list
+from barloom.models.splits import Split
 from barloom.operators.ordering import BLOCK, PLACE, SortedBlocks
 from barloom.operators.skew import lookup_join
 from barloom.schemas import BAR_KEY, LABEL
@@ -56,6 +57,16 @@ def training_table(
     )
 
 
+def table_and_split(bars: DataFrame, market: MarketSymbols = DEFAULT_MARKET) -> tuple[DataFrame, Split]:
+    """The :func:`training_table`, not yet computed, and its split by symbol, found from the labels alone."""
+    table, split = concurrently(
+        bars.sparkSession,
+        lambda: training_table(bars, market),
+        lambda: Split(labelled_keys(bars, market).select(*BAR_KEY)),
+    )
+    return table, split
+
+
 class InputLayout:
     """The order of a model's inputs: the numeric features, then one indicator per stock by code point.
 

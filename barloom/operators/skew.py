@@ -35,6 +35,10 @@ class HeavyKeys:
         return key.isNotNull() & key.isin(list(self.keys))
 
 
+# For rows whose keys are small by construction.
+NO_HEAVY_KEYS = HeavyKeys(keys=(), threshold=0)
+
+
 def find_heavy_keys(rows: DataFrame, key: Column | str) -> HeavyKeys:
     """Count rows per key and return the keys that exceed one core's fair share of them.
 

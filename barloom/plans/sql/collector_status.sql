@@ -1,0 +1,10 @@
+-- Each symbol's status once the streaming collector has seen all responses.
+-- uses: watched_responses, collected_bars, high_water_marks
+SELECT stock, count(*) AS responses, count(fault) AS rejected, arg_max(outcome, turn) AS last_outcome,
+  (SELECT count(*) FROM collected_bars WHERE stock = response.stock) AS bars_appended,
+  coalesce(
+    (SELECT max(bar_time) FROM collected_bars WHERE stock = response.stock),
+    (SELECT last_time FROM high_water_marks WHERE stock = response.stock)
+  ) AS last_time
+FROM watched_responses AS response
+GROUP BY stock

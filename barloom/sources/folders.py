@@ -30,6 +30,5 @@ def _paths(spark: SparkSession, statuses) -> list[str]:
     if not statuses:
         return []
     # One joined string crosses from the JVM in a single call; an array would take one call per entry.
-    hadoop = _hadoop(spark)
-    paths = spark.sparkContext._jvm.java.util.Arrays.asList(hadoop.fs.FileUtil.stat2Paths(statuses))
-    return sorted(hadoop.util.StringUtils.join("\0\0", paths).split("\0\0"))
+    paths = spark.sparkContext._jvm.scala.Predef.genericWrapArray(_hadoop(spark).fs.FileUtil.stat2Paths(statuses))
+    return sorted(paths.mkString("\0").split("\0"))

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.schemas import TABLE_SCHEMAS
 
+# Computed features hardly ever repeat a value, so trying to build Parquet dictionaries for them is wasted work.
+WIDE_NUMERIC_OPTIONS = {"parquet.enable.dictionary": "false", "parquet.enable.dictionary#stock": "true"}
+
 
 def read_table(spark: SparkSession, path: str, kind: str) -> DataFrame:
     """Read a Parquet file or folder with the schema declared for its ``kind``, such as ``bars``."""
     return spark.read.schema(TABLE_SCHEMAS[kind]).parquet(path)
 
 
-def write_parquet(rows: DataFrame, folder: str) -> DataFrame:
+def write_parquet(rows: DataFrame, folder: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Write rows into a new folder and return them as read back."""
-    rows.write.parquet(folder)
+    rows.write.options(**(options or {})).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
