@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from barloom.functions.times import HOUR, floor_to, utc_date
 from barloom.ingest.cleaning import complete_bars, is_complete, is_valid
-from barloom.operators.asof import asof_join
+from barloom.operators.asof import AsOfJoin
 from barloom.operators.ordering import SortedBlocks
 from barloom.operators.segments import SegmentedSeries, own_rows
-from barloom.operators.skew import find_heavy_keys
+from barloom.session import concurrently
 from barloom.symbols import DEFAULT_MARKET, INDEX, MarketSymbols
 
 # 2^14 registers give distinct counts a standard error below one percent.
@@ -65,16 +65,21 @@ def history_gaps(bars: DataFrame, market: MarketSymbols = DEFAULT_MARKET) -> Dat
     The market's hours are numbered once, so the length of a gap is a difference and needs no range join.
     """
     complete = complete_bars(bars).select("stock", floor_to("bar_time", HOUR).alias("hour"))
-    open_hours = SortedBlocks(complete.where(market.is_index()).select("hour").distinct(), ["hour"])
-    clock = open_hours.rows.select(F.lit(INDEX).alias("kind"), "hour", open_hours.row_number().alias("number"))
-    clock = clock.withColumn("micros", F.unix_micros("hour"))
+
+    def market_clock() -> AsOfJoin:
+        blocks = SortedBlocks(complete.where(market.is_index()).select("hour").distinct(), ["hour"])
+        ticks = blocks.rows.withColumns(
+            {"kind": F.lit(INDEX), "number": blocks.row_number(), "micros": F.unix_micros("hour")}
+        )
+        return AsOfJoin(ticks, "hour", "kind", {INDEX: {"number": "open_hours", "micros": "last_open"}})
 
     hours = complete.where(market.is_tradable()).distinct()
-    timed = asof_join(hours, clock, "hour", "kind", {INDEX: {"number": "open_hours", "micros": "last_open"}})
-    series = SegmentedSeries(timed, "stock", ["hour"], before=1, heavy=find_heavy_keys(bars, "stock"))
+    series, clock = concurrently(
+        bars.sparkSession, lambda: SegmentedSeries(hours, "stock", ["hour"], before=1), market_clock
+    )
     through_hour = F.zeroifnull("open_hours")
     before_hour = through_hour - F.col("last_open").eqNullSafe(F.unix_micros("hour")).cast("int")
-    neighbours = series.rows.withColumns(
+    neighbours = clock.apply(series.rows).withColumns(
         {
             "hour_before": F.lag("hour").over(series.window),
             "missing_hours": before_hour - F.lag(through_hour).over(series.window),

@@ -21,8 +21,10 @@ from barloom.operators.moments import column_moments
 from barloom.schemas import LABEL
 from barloom.session import small_table
 
-# Ranks of the bin edges are off by at most one part in this many.
-_EDGE_ACCURACY = 2_500
+# A KLL sketch of this size misplaces a quantile by about 0.02 percent of the rows at most.
+_SKETCH_SIZE = 16_384
+# Coalescing to more partitions than there are moves no row.
+_ALL_PARTITIONS = 1 << 24
 
 
 def profile(frame: DataFrame) -> DataFrame:
@@ -83,7 +85,7 @@ def monthly_drift(table: DataFrame) -> DataFrame:
 def bin_edges(table: DataFrame, bins: int = 255) -> DataFrame:
     """The values that cut each feature into ``bins`` parts of about equal row count."""
     fractions = F.expr(f"array({', '.join(f'{number / bins!r}D' for number in range(1, bins))})")
-    edges = F.percentile_approx("value", fractions, _EDGE_ACCURACY)
+    edges = F.kll_sketch_get_quantile_double(F.kll_sketch_agg_double("value", _SKETCH_SIZE), fractions)
     return (
         _per_feature(table, [], row_count=F.count("*"), edges=edges)
         .select("feature", "row_count", F.posexplode("edges").alias("index", "edge"))
@@ -95,7 +97,10 @@ def _per_feature(frame: DataFrame, groups: Sequence[str], **aggregates: Column)
     """Aggregate each feature, as ``value``, within ``groups``."""
     features = numeric_feature_columns(frame)
     return (
-        frame.selectExpr(*groups, f"posexplode(array({', '.join(map(quoted, features))})) AS (slot, value)")
+        frame.selectExpr(*groups, f"array({', '.join(map(quoted, features))}) AS features")
+        # This ends the wide projection's generated code, so the loop below is compiled by itself and runs tight.
+        .coalesce(_ALL_PARTITIONS)
+        .selectExpr(*groups, "posexplode_outer(features) AS (slot, value)")
         .groupBy(*groups, "slot")
         .agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
         .select(*groups, F.get(F.lit(features), "slot").alias("feature"), *aggregates)

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from barloom.features import indicators
 from barloom.features.compute import add_indicators, add_indicators_with_previous, latest_indicators
-from barloom.features.market import add_market_context, market_series
+from barloom.features.market import market_context
 from barloom.functions.numbers import CONSTANT_BELOW, finite
 from barloom.functions.times import SECOND
 from barloom.ingest.cleaning import complete_bars
 from barloom.operators.skew import find_heavy_keys
-from barloom.schemas import LABEL
+from barloom.schemas import BAR_KEY, LABEL
 from barloom.symbols import DEFAULT_MARKET, MarketSymbols
 
 # Classic signals: the indicator, whether it must be above (+1) or below (-1) the limit, and the limit.
@@ -36,7 +36,7 @@ _QUANTILE_ACCURACY = 2_000
 
 def latest_snapshot(bars: DataFrame, market: MarketSymbols = DEFAULT_MARKET) -> DataFrame:
     """Each stock's last close, return, trend and strength, and how far it lags the freshest stock."""
-    stocks = complete_bars(bars).where(market.is_tradable())
+    stocks = _stock_closes(bars, market)
     shown = indicators.combine(
         [indicators.returns([1]), indicators.rolling_mean_std([20]), indicators.zscore(), indicators.rsi([14])]
     )
@@ -58,7 +58,7 @@ def return_quantiles(
     bars: DataFrame, market: MarketSymbols = DEFAULT_MARKET, quantiles: Mapping[str, float] = QUANTILES
 ) -> DataFrame:
     """Approximate quantiles of each stock's one-bar returns, from sketches that merge across tasks."""
-    returns = add_indicators(complete_bars(bars).where(market.is_tradable()), indicators.returns([1]))
+    returns = add_indicators(_stock_closes(bars, market), indicators.returns([1]))
     sketch = F.percentile_approx("return_1", list(quantiles.values()), _QUANTILE_ACCURACY)
     return (
         returns.where(F.isnotnull("return_1"))
@@ -69,10 +69,10 @@ def return_quantiles(
 
 def market_sensitivity(bars: DataFrame, market: MarketSymbols = DEFAULT_MARKET) -> DataFrame:
     """The slope (``beta``) and correlation of each stock's one-bar return on each of ``MARKET_RETURNS``."""
-    complete, heavy = complete_bars(bars), find_heavy_keys(bars, "stock")
-    with_context = add_market_context(complete.where(market.is_tradable()), market_series(complete, market, heavy))
+    heavy = find_heavy_keys(bars, "stock")
+    stocks = _stock_closes(bars, market)
     pairs = (
-        add_indicators(with_context, indicators.returns([1]), heavy)
+        add_indicators(stocks, indicators.returns([1]), heavy, context=market_context(bars, market, heavy))
         .unpivot(["stock", "return_1"], list(MARKET_RETURNS), "driver", "market_return")
         .dropna()
     )
@@ -90,8 +90,10 @@ def signal_returns(bars: DataFrame, market: MarketSymbols = DEFAULT_MARKET) -> D
 
     A signal fires when its indicator crosses the limit, not for as long as it stays beyond.
     """
-    needed = indicators.combine([indicators.macd(), indicators.rsi([14]), indicators.zscore(), indicators.next_return()])
-    rows = add_indicators_with_previous(complete_bars(bars).where(market.is_tradable()), needed)
+    needed = indicators.combine(
+        [indicators.macd(), indicators.rsi([14]), indicators.zscore(), indicators.next_return()]
+    )
+    rows = add_indicators_with_previous(_stock_closes(bars, market), needed)
 
     def beyond(column: str, direction: int, limit: float) -> Column:
         return (F.col(column) - limit) * direction > _MARGIN
@@ -112,6 +114,10 @@ def signal_returns(bars: DataFrame, market: MarketSymbols = DEFAULT_MARKET) -> D
     )
 
 
+def _stock_closes(bars: DataFrame, market: MarketSymbols) -> DataFrame:
+    return complete_bars(bars).where(market.is_tradable()).select(*BAR_KEY, "close_price")
+
+
 def _std_unless_constant(column: str) -> Column:
     std = F.stddev_pop(column)
     return F.when(std >= CONSTANT_BELOW, std)

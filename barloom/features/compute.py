@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from barloom.features.indicators import Indicator
 from barloom.functions.numbers import finite_sql
 from barloom.functions.text import quoted
+from barloom.operators.asof import AsOfJoin
 from barloom.operators.rolling import RollingKernel, apply_steps, rolling_extreme, rolling_moments
 from barloom.operators.scan import Kernel, scan
 from barloom.operators.segments import OWN, SEGMENT, SegmentedSeries, own_rows
@@ -26,14 +27,21 @@ from barloom.schemas import BAR_ORDER
 
 
 def add_indicators(
-    bars: DataFrame, indicator: Indicator, heavy: HeavyKeys | None = None, keep_state: bool = False
+    bars: DataFrame,
+    indicator: Indicator,
+    heavy: HeavyKeys | None = None,
+    context: AsOfJoin | None = None,
+    keep_state: bool = False,
 ) -> DataFrame:
     """Add the indicator's columns to every bar.
 
+    ``context`` is joined at the cheapest point: after long series are cut, and while the rows are still narrow.
     With ``keep_state`` the rows also keep the state of the recursions, as in :func:`series_tails`.
     """
-    state = state_columns(indicator.smoothings) if keep_state else ()
-    return _evaluate(_segmented(bars, indicator, heavy), indicator, OWN, state)
+    series = _segmented(bars, indicator, heavy)
+    if context is not None:
+        series.rows = context.apply(series.rows)
+    return _evaluate(series, indicator, OWN, state_columns(indicator.smoothings) if keep_state else ())
 
 
 def add_indicators_with_previous(bars: DataFrame, indicator: Indicator) -> DataFrame:

@@ -8,11 +8,13 @@ from pyspark.sql.types import BooleanType, NumericType
 from barloom.features.calendar import CALENDAR_FEATURES, add_calendar
 from barloom.features.compute import add_indicators, latest_indicators
 from barloom.features.indicators import STANDARD, combine, next_return
-from barloom.features.market import MARKET_FEATURES, add_market_context, market_series
+from barloom.features.market import MARKET_FEATURES, market_context
 from barloom.functions.text import quoted
 from barloom.ingest.cleaning import complete_bars
+from barloom.operators.asof import AsOfJoin
 from barloom.operators.skew import find_heavy_keys
 from barloom.schemas import BAR_KEY, LABEL, VALUE_COLUMNS
+from barloom.session import concurrently
 from barloom.symbols import DEFAULT_MARKET, MarketSymbols
 
 # The 59 numeric model inputs, in model order.
@@ -30,25 +32,27 @@ def feature_frame(
     Undefined and warm-up values are null. ``symbols`` is a condition on ``stock`` that selects the series
     to return; the market series supply context whether they are selected or not.
     """
-    complete = complete_bars(bars)
     heavy = find_heavy_keys(bars, "stock")
-    selected = complete if symbols is None else complete.where(symbols)
-    rows = add_market_context(selected, market_series(complete, market, heavy))
-    rows = add_indicators(rows, combine([STANDARD, next_return()]) if with_label else STANDARD, heavy)
+    selected = complete_bars(bars if symbols is None else bars.where(symbols))
+    indicator = combine([STANDARD, next_return()]) if with_label else STANDARD
+    rows = add_indicators(selected, indicator, heavy, context=market_context(bars, market, heavy))
     return _in_model_order(add_calendar(rows))
 
 
 def latest_features(bars: DataFrame, market: MarketSymbols = DEFAULT_MARKET) -> DataFrame:
-    """The last :func:`feature_frame` row of every tradable stock, without computing the other rows."""
-    complete = complete_bars(bars)
+    """The last :func:`feature_frame` row of every tradable stock, without producing the other rows."""
     heavy = find_heavy_keys(bars, "stock")
-    series = market_series(complete, market, heavy)
-    return features_of_last_bars(complete.where(market.is_tradable()), series, heavy)
+    latest, context = concurrently(
+        bars.sparkSession,
+        lambda: latest_indicators(complete_bars(bars).where(market.is_tradable()), STANDARD, heavy),
+        lambda: market_context(bars, market, heavy),
+    )
+    return complete_features(latest, context)
 
 
-def features_of_last_bars(bars: DataFrame, series: DataFrame, heavy: HeavyKeys | None = None) -> DataFrame:
-    """The features of each symbol's last bar, from its complete bars or its tail, and the market series."""
-    return _in_model_order(add_calendar(add_market_context(latest_indicators(bars, STANDARD, heavy), series)))
+def complete_features(rows: DataFrame, context: AsOfJoin) -> DataFrame:
+    """Add the market and calendar features to rows that have the standard indicators."""
+    return _in_model_order(add_calendar(context.apply(rows)))
 
 
 def numeric_feature_columns(frame: DataFrame) -> list[str]:

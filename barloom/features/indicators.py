@@ -12,7 +12,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from barloom.operators.smoothing import ROWS_SEEN, Smoothing
-from barloom.schemas import LABEL
+from barloom.schemas import LABEL, VALUE_COLUMNS
 
 # The periods of the standard feature set.
 LAG_PERIODS = (1, 2, 3, 5, 10, 20, 50)
@@ -51,6 +51,13 @@ class Indicator:
         """How many rows, the current one included, the lags and rolling windows cover."""
         return max([1, *(n + 1 for n in self.lags), *self.moments, *self.extremes])
 
+    @property
+    def bar_columns(self) -> list[str]:
+        """The values of a bar that it reads. Spark cannot prune the others through an Arrow pass by itself."""
+        sql = " ".join([*self.formulas.values(), *(str(each.source) for each in self.smoothings)])
+        implied = {"close_price", *(("high_price", "low_price") if self.extremes else ())}
+        return [name for name in VALUE_COLUMNS if name in implied or name in sql]
+
 
 def combine(indicators: Iterable[Indicator]) -> Indicator:
     """One indicator with all columns, in order. Shared building blocks are computed once."""

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.numbers import finite_sql
-from barloom.operators.asof import asof_join
+from barloom.ingest.cleaning import complete_bars
+from barloom.operators.asof import AsOfJoin
 from barloom.operators.segments import SegmentedSeries, own_rows
 from barloom.operators.skew import HeavyKeys, find_heavy_keys
 from barloom.symbols import DEFAULT_MARKET, INDEX, VOLATILITY, MarketSymbols
@@ -33,7 +34,8 @@ def market_series(
     heavy = find_heavy_keys(market_bars, "stock") if heavy is None else heavy
     heavy_kinds = heavy if heavy.keys is None else replace(heavy, keys=market.kinds_among(heavy.keys))
     pooled = (
-        market_bars.groupBy(market.kind().alias("kind"), "bar_time")
+        complete_bars(market_bars)
+        .groupBy(market.kind().alias("kind"), "bar_time")
         .agg(F.max(F.struct("stock", "bar_id", "close_price")).alias("winner"))
         .select("kind", "bar_time", "winner.stock", "winner.close_price")
     )
@@ -46,10 +48,12 @@ def market_series(
     return rows.selectExpr(*pooled.columns, *(f"{finite_sql(name)} AS {name}" for name in changes))
 
 
-def add_market_context(rows: DataFrame, series: DataFrame) -> DataFrame:
-    """Add ``MARKET_FEATURES`` from the latest row of :func:`market_series` at or before each ``bar_time``.
+def market_context(
+    bars: DataFrame, market: MarketSymbols = DEFAULT_MARKET, heavy: HeavyKeys | None = None
+) -> AsOfJoin:
+    """The join that adds ``MARKET_FEATURES`` from the latest :func:`market_series` rows at or before ``bar_time``.
 
     Rows before a series starts get nulls. A kind with no series at all gives zeros, so that a model keeps
     the same inputs when the optional market data is not collected.
     """
-    return asof_join(rows, series, "bar_time", "kind", _FEATURES_BY_KIND, absent=0.0)
+    return AsOfJoin(market_series(bars, market, heavy), "bar_time", "kind", _FEATURES_BY_KIND, absent=0.0)

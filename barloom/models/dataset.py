@@ -21,11 +21,14 @@ from barloom.models.splits import Split
 from barloom.operators.ordering import BLOCK, PLACE, SortedBlocks
 from barloom.operators.skew import lookup_join
 from barloom.schemas import BAR_KEY, LABEL
-from barloom.session import concurrently, small_table
+from barloom.session import checkpoint, concurrently, small_table
+from barloom.sources.tables import WIDE_NUMERIC_OPTIONS
 from barloom.symbols import DEFAULT_MARKET, MarketSymbols
 
 MIN_TRAINING_ROWS = 10
 
+_VECTOR_OPTIONS = {**WIDE_NUMERIC_OPTIONS, "parquet.enable.dictionary#features.indices.list.element": "true"}
+
 
 def require_enough_rows(count: int) -> None:
     if count < MIN_TRAINING_ROWS:
@@ -34,8 +37,8 @@ def require_enough_rows(count: int) -> None:
 
 def labelled_keys(bars: DataFrame, market: MarketSymbols = DEFAULT_MARKET) -> DataFrame:
     """The key and ``label_time`` of every :func:`training_table` row, without computing any feature."""
-    labels = add_indicators(complete_bars(bars).where(market.is_tradable()), next_return())
-    return labels.where(F.isnotnull(LABEL)).select(*BAR_KEY, "label_time")
+    closes = complete_bars(bars).where(market.is_tradable()).select(*BAR_KEY, "close_price")
+    return add_indicators(closes, next_return()).where(F.isnotnull(LABEL)).select(*BAR_KEY, "label_time")
 
 
 def labelled_features(
@@ -90,13 +93,17 @@ def numeric_feature_list(spark: SparkSession, names: Sequence[str]) -> DataFrame
     return small_table(spark, enumerate(names), FEATURE_LIST_SCHEMA).coalesce(1)
 
 
-def write_vectors(table: DataFrame, folder: str) -> None:
+def write_vectors(bars: DataFrame, folder: str, market: MarketSymbols = DEFAULT_MARKET) -> None:
     """Write each training row as a sparse MLlib vector with its ``bar_id`` and label, and the feature list.
 
-    ``table`` is read twice. A vector stores the numeric features and a single indicator,
-    so its size does not depend on the number of stocks.
+    A vector stores the numeric features and a single indicator, so its size does not grow with the stocks.
     """
-    layout = InputLayout(numeric_feature_columns(table), table.select("stock").distinct())
+    table, stocks = concurrently(
+        bars.sparkSession,
+        lambda: training_table(bars, market),
+        lambda: checkpoint(labelled_keys(bars, market).select("stock").distinct()),
+    )
+    layout = InputLayout(numeric_feature_columns(table), stocks)
     indices = ", ".join(map(str, range(len(layout.numeric))))
     values = ", ".join(map(quoted, layout.numeric))
     # The storage form of a sparse vector. Building it in SQL avoids per-slot metadata, which grows with the stocks.
@@ -107,7 +114,7 @@ def write_vectors(table: DataFrame, folder: str) -> None:
     vectors = lookup_join(table, layout.stocks, ["stock"]).selectExpr("bar_id", LABEL, f"{vector} AS features")
     concurrently(
         table.sparkSession,
-        lambda: vectors.write.parquet(f"{folder}/vectors"),
+        lambda: vectors.write.options(**_VECTOR_OPTIONS).parquet(f"{folder}/vectors"),
         lambda: layout.feature_list().write.parquet(f"{folder}/features"),
     )
 

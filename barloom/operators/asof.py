@@ -13,48 +13,61 @@ from pyspark.sql import functions as F
 from barloom.functions.text import quoted
 from barloom.operators.ordering import BLOCK, PLACE, SortedBlocks
 from barloom.operators.skew import max_broadcast_rows
+from barloom.session import checkpoint
 
 # For each channel: the columns of its readings, and the names they get on the joined rows.
 Outputs = Mapping[str, Mapping[str, str]]
 
+# A reading can stand in two buckets, and every list of values has a header.
+_BYTES_PER_BUCKETED_VALUE = 40
 
-def asof_join(
-    rows: DataFrame, readings: DataFrame, time: str, channel: str, outputs: Outputs, absent: float | None = None
-) -> DataFrame:
-    """Join several independent series of readings to ``rows`` at once.
+
+class AsOfJoin:
+    """Joins several independent series of readings to rows at once.
 
     ``readings`` has one row per value of ``channel`` and ``time``; neither side has null times. Rows earlier
     than a channel's first reading get nulls, and a null inside the matched reading stays null. The columns
     of a channel without any reading are ``absent`` on every row.
 
-    Readings that fit the broadcast limit are searched in place and ``rows`` is not shuffled.
-    Otherwise both sides are merged in time order across the cluster.
+    A job measures the readings first. If they fit the broadcast limit they are searched in place and the
+    rows are not shuffled. Otherwise both sides are merged in time order across the cluster.
     """
-    columns = list(dict.fromkeys(name for renames in outputs.values() for name in renames))
-    limit = max_broadcast_rows(rows.sparkSession, row_bytes=8 * (len(columns) + 3))
-    local = readings.select(channel, F.unix_micros(time).alias(time), *columns).limit(limit + 1).toArrow()
-    fits = local.num_rows <= limit
-    if fits:
-        present = set(local[channel].unique().to_pylist())
-    else:
-        wanted = readings.select(channel).where(F.col(channel).isin(list(outputs)))
-        present = {name for (name,) in wanted.distinct().collect()}
-
-    found = {name: renames for name, renames in outputs.items() if name in present}
-    joined = rows
-    if fits:
-        for name, renames in found.items():
-            joined = _search_broadcast(joined, local.filter(pc.equal(local[channel], name)), time, renames)
-    elif found:
-        joined = _merge_in_time_order(rows, readings, time, channel, found)
-    return joined.select(
-        *map(quoted, rows.columns),
-        *(
-            F.col(new) if name in present else F.lit(absent).cast(readings.schema[old].dataType).alias(new)
-            for name, renames in outputs.items()
-            for old, new in renames.items()
-        ),
-    )
+
+    def __init__(
+        self, readings: DataFrame, time: str, channel: str, outputs: Outputs, absent: float | None = None
+    ) -> None:
+        self._time, self._channel, self._outputs, self._absent = time, channel, outputs, absent
+        columns = list(dict.fromkeys(name for renames in outputs.values() for name in renames))
+        self._readings = readings.where(F.col(channel).isin(list(outputs))).select(channel, time, *columns)
+        limit = max_broadcast_rows(readings.sparkSession, row_bytes=_BYTES_PER_BUCKETED_VALUE * (len(columns) + 1))
+        head = self._readings.withColumn(time, F.unix_micros(time)).limit(limit + 1).toArrow()
+        if head.num_rows <= limit:
+            self._local: pa.Table | None = head
+            self._present = set(head[channel].unique().to_pylist())
+        else:
+            self._local = None
+            self._readings = checkpoint(self._readings)
+            self._present = {name for (name,) in self._readings.select(channel).distinct().collect()}
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """Add the output columns to ``rows``."""
+        found = {name: renames for name, renames in self._outputs.items() if name in self._present}
+        joined = rows
+        if self._local is None:
+            joined = _merge_in_time_order(rows, self._readings, self._time, self._channel, found)
+        else:
+            for name, renames in found.items():
+                own = self._local.filter(pc.equal(self._local[self._channel], name))
+                joined = _search_broadcast(joined, own, self._time, renames)
+        types = self._readings.schema
+        return joined.select(
+            *map(quoted, rows.columns),
+            *(
+                new if name in found else F.lit(self._absent).cast(types[old].dataType).alias(new)
+                for name, renames in self._outputs.items()
+                for old, new in renames.items()
+            ),
+        )
 
 
 def _search_broadcast(rows: DataFrame, readings: pa.Table, time: str, renames: Mapping[str, str]) -> DataFrame:

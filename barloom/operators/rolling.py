@@ -81,7 +81,7 @@ class RollingKernel:
     """Outputs the columns of :func:`rolling_moments` and :func:`rolling_extreme`, with NaN for null."""
 
     def __init__(self, value: str, high: str, low: str, moments: Sequence[int], extremes: Sequence[int]) -> None:
-        self.inputs = {"_value": value, "_high": high, "_low": low}
+        self.inputs = {"_value": value} | ({"_high": high, "_low": low} if extremes else {})
         self._moments, self._extremes = moments, extremes
         self._lengths = {f"_{name}_{n}": n for n in moments for name in ("mean", "var")}
         self._lengths |= {f"_{name}_{n}": n for n in extremes for name in ("max", "min")}
@@ -94,7 +94,7 @@ class RollingKernel:
         self._earlier = {name: array[size:] for name, array in values.items()}
 
         moments = {1: (values["_value"], np.zeros_like(values["_value"]))}
-        extremes = {1: (values["_high"], values["_low"])}
+        extremes = {1: (values.get("_high"), values.get("_low"))}
         result = {}
         for n in self._moments:
             mean, squares = _from_halves(n, moments, _merge_moments)

@@ -34,6 +34,7 @@ class SegmentedSeries:
     Attributes:
         rows: The input plus ``SEGMENT`` and ``OWN``, which is false on copies from neighbouring segments.
         long_rows: The part of ``rows`` that belongs to split series, or None if there are none.
+        length: The number of own rows in every segment of a split series but its last.
     """
 
     def __init__(
@@ -51,19 +52,19 @@ class SegmentedSeries:
         self.partition = (key, SEGMENT) if heavy else (key,)
         self.rows = rows.selectExpr("*", f"0L AS {SEGMENT}", f"true AS {OWN}")
         self.long_rows: DataFrame | None = None
+        self.length = max(min(heavy.threshold // _SEGMENTS_PER_SHARE, _MAX_SEGMENT_ROWS), before + after, 1)
         if heavy:
             is_long = heavy.include(F.col(key))
-            length = max(min(heavy.threshold // _SEGMENTS_PER_SHARE, _MAX_SEGMENT_ROWS), before + after, 1)
-            self.long_rows = self._cut(rows.where(is_long), length, before, after)
+            self.long_rows = self._cut(rows.where(is_long), before, after)
             self.rows = self.rows.where(~is_long).unionByName(self.long_rows)
 
-    def _cut(self, rows: DataFrame, length: int, before: int, after: int) -> DataFrame:
+    def _cut(self, rows: DataFrame, before: int, after: int) -> DataFrame:
         numbered = SortedBlocks(rows, [self.key, *self.order]).with_number_in_key(self.key, "_number")
-        first_reader = f"greatest(_number - 1 - {after}, 0) div {length}"
-        last_reader = f"(_number - 1 + {before}) div {length}"
+        first_reader = f"greatest(_number - 1 - {after}, 0) div {self.length}"
+        last_reader = f"(_number - 1 + {before}) div {self.length}"
         return (
             numbered.selectExpr("*", f"explode(sequence({first_reader}, {last_reader})) AS {SEGMENT}")
-            .selectExpr("*", f"{SEGMENT} = (_number - 1) div {length} AS {OWN}")
+            .selectExpr("*", f"{SEGMENT} = (_number - 1) div {self.length} AS {OWN}")
             .drop("_number", BLOCK, PLACE)
         )
 

@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.session import MAX_BROADCAST_BYTES, MAX_UNSPLIT_ROWS, MIN_SPLIT_ROWS
+from barloom.session import MAX_BROADCAST_BYTES, MAX_UNSPLIT_ROWS, MIN_SPLIT_ROWS, core_count
 
 MAX_LISTED_KEYS = 2_000
 NARROW_ROW_BYTES = 128
@@ -53,7 +53,7 @@ def find_heavy_keys(rows: DataFrame, key: Column | str) -> HeavyKeys:
         .orderBy(F.desc("count"))
         .take(MAX_LISTED_KEYS + 3)
     )
-    fair_share = (largest[0]["count"] if largest else 0) // spark.sparkContext.defaultParallelism
+    fair_share = (largest[0]["count"] if largest else 0) // core_count(spark)
     threshold = min(max(fair_share, MIN_SPLIT_ROWS.get(spark)), MAX_UNSPLIT_ROWS.get(spark))
     # Two of the rows may have a null key: the grand total, and the rows without a key.
     keys = tuple(row.key for row in largest if row.key is not None and row["count"] > threshold)

@@ -10,7 +10,8 @@ from barloom.ingest.audits import collector_runs
 from barloom.ingest.marks import plan_fetch_windows
 from barloom.plans.inputs import Inputs
 from barloom.schemas import VALUE_COLUMNS
-from barloom.sources.quotes import quoted_bars, routed_responses, validate_responses
+from barloom.session import scratch_folder
+from barloom.sources.quotes import quoted_bars, record_outcomes, validate_responses
 
 # A fixed moment, so that a plan over archived files can be reproduced. The collector itself uses the clock.
 PLANNING_TIME = datetime(2025, 11, 3, 15, 7, 30, tzinfo=UTC)
@@ -38,19 +39,20 @@ def discover_numeric_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_quote_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every quote response as accepted, skipped or failed, with its fault."""
+    """Record every quote response as accepted, skipped or failed, with its fault."""
     inputs = Inputs(spark, data_dir)
-    return routed_responses(validate_responses(inputs.table("quote_responses"), inputs.market)).drop("polled_at")
+    validated = validate_responses(inputs.responses, inputs.market)
+    return record_outcomes(validated, scratch_folder(spark, "outcomes")).drop("polled_at")
 
 
 def parse_quote_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed bars of all accepted quote responses."""
-    bars = quoted_bars(validate_responses(Inputs(spark, data_dir).table("quote_responses")))
+    bars = quoted_bars(validate_responses(Inputs(spark, data_dir).responses))
     return bars.select("response_id", "item_no", "stock", "bar_time", *VALUE_COLUMNS)
 
 
 def collector_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each hourly run, how many watched symbols were fetched, recovered, skipped, failed or left out."""
     inputs = Inputs(spark, data_dir)
-    validated = validate_responses(inputs.table("quote_responses"), inputs.market)
+    validated = validate_responses(inputs.responses, inputs.market)
     return collector_runs(validated, inputs.table("watchlist"))

@@ -10,7 +10,7 @@ from barloom.features.compute import add_indicators, latest_indicators
 from barloom.features.drawdown import add_drawdown
 from barloom.features.indicators import Indicator
 from barloom.plans.inputs import Inputs
-from barloom.schemas import BAR_KEY, VALUE_COLUMNS
+from barloom.schemas import BAR_KEY
 
 
 def close_lags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,13 +81,13 @@ def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def market_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pooled index series and the pooled volatility series, with their returns."""
     inputs = Inputs(spark, data_dir)
-    return market.market_series(inputs.complete_bars, inputs.market)
+    return market.market_series(inputs.bars, inputs.market)
 
 
 def market_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest index and volatility readings known at the time of each bar."""
-    bars = Inputs(spark, data_dir).complete_bars
-    return market.add_market_context(bars.select(*BAR_KEY), market_series(spark, data_dir))
+    inputs = Inputs(spark, data_dir)
+    return market.market_context(inputs.bars, inputs.market).apply(inputs.complete_bars.select(*BAR_KEY))
 
 
 def feature_frame(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,4 +104,6 @@ def latest_recursive_indicators(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def _per_bar(spark: SparkSession, data_dir: str, *parts: Indicator) -> DataFrame:
-    return add_indicators(Inputs(spark, data_dir).complete_bars, indicators.combine(parts)).drop(*VALUE_COLUMNS)
+    indicator = indicators.combine(parts)
+    bars = Inputs(spark, data_dir).complete_bars.select(*BAR_KEY, *indicator.bar_columns)
+    return add_indicators(bars, indicator).drop(*indicator.bar_columns)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barloom.ingest.cleaning import complete_bars
 from barloom.models.registry import ModelTables
-from barloom.session import tune
+from barloom.session import tune, use_all_cores
 from barloom.sources.symbol_files import SymbolFiles
 from barloom.sources.tables import read_table
 from barloom.symbols import MarketSymbols
@@ -42,4 +42,8 @@ class Inputs:
 
     @property
     def symbol_files(self) -> SymbolFiles:
-        return SymbolFiles.from_archive(self.table("symbol_files"))
+        return SymbolFiles.from_archive(use_all_cores(self.table("symbol_files")))
+
+    @property
+    def responses(self) -> DataFrame:
+        return use_all_cores(self.table("quote_responses"))

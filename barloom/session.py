@@ -36,9 +36,14 @@ MAX_UNSPLIT_ROWS = Limit("spark.barloom.split.maxRows", 20_000_000)
 # The most that is ever broadcast; larger sides are joined by shuffle.
 MAX_BROADCAST_BYTES = Limit("spark.barloom.broadcast.maxBytes", 64 << 20)
 
-# The JVM interprets methods above 8,000 bytes instead of compiling them, and the code generated for a stage
-# with all feature columns is larger than that. With this limit Spark splits such stages, which halves their time.
-_RUNTIME_DEFAULTS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+# Both settings concern rows with many columns; each about halves the time of a stage that has all features.
+_RUNTIME_DEFAULTS = {
+    # The JVM interprets methods above 8,000 bytes instead of compiling them. This makes Spark split them.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # With any lower limit Spark sums the sizes of all columns after every row it sends to Python.
+    # Batches stay bounded by their row count.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
+}
 
 
 def build_session(app_name: str = "barloom", master: str | None = None, **conf: str) -> SparkSession:
@@ -57,9 +62,14 @@ def tune(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def task_count(spark: SparkSession) -> int:
-    """Partitions for work that costs far more than its bytes suggest, which Spark would coalesce."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+def core_count(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
+def use_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal out a file scan that is costly to parse but too small to keep every core busy. Larger ones stay put."""
+    cores = core_count(scan.sparkSession)
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
 
 
 def shared_folder(spark: SparkSession) -> str:

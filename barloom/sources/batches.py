@@ -61,6 +61,10 @@ class BatchTable:
         path = self.batches().get(number)
         return self._read([path]) if path else self.write(compute(), number)
 
+    def replace_once(self, number: int, update: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Like :meth:`write_once`, with the batch computed from the one before it."""
+        return self.write_once(number, lambda: update(self.read_latest(before=number)))
+
     def read_all(self) -> DataFrame:
         return self._read(self.paths())
 

@@ -12,7 +12,7 @@ import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.session import small_table, task_count
+from barloom.session import core_count, small_table
 
 _RANGE_BYTES = 32 << 20
 
@@ -64,7 +64,7 @@ def read_hidden_lines(spark: SparkSession, paths: Sequence[str], range_bytes: in
     return (
         small_table(spark, [(path,) for path in paths], "path string")
         .mapInArrow(plan_ranges, "path string, size bigint, start bigint")
-        .repartition(task_count(spark), "path", "start")
+        .repartition(core_count(spark), "path", "start")
         .mapInArrow(read_ranges, "encoded_name string, file_size bigint, line_id bigint, value binary")
         .withColumn("value", F.col("value").cast("string"))
     )

@@ -17,7 +17,7 @@ from barloom.functions.times import read_time
 from barloom.ingest.cleaning import is_complete
 from barloom.operators.skew import lookup_join
 from barloom.schemas import CSV_COLUMNS, CSV_TIME, CSV_VALUES, LABEL
-from barloom.session import checkpoint, small_table, task_count
+from barloom.session import checkpoint, core_count, small_table
 from barloom.sources.folders import list_folder
 from barloom.sources.lines import decode_path, is_hidden_from_spark, line_order, read_hidden_lines
 
@@ -29,6 +29,9 @@ OK = "ok"
 _NEVER_FEATURES = (CSV_TIME, "stock", LABEL)
 _FILE_COLUMNS = ("file_name", "stock", "verdict", "header", "places")
 _FILE_ROW_BYTES = 512
+_CHUNK_LINES = 2_000
+# Spark budgets megabytes for opening a file, so small files make nearly empty tasks. This many are merged.
+_SPLITS_PER_TASK = 8
 
 
 @dataclass(frozen=True)
@@ -83,10 +86,16 @@ class SymbolFiles:
             )
             .transform(_judge)
         )
-        lines = files.select(*_FILE_COLUMNS, F.posexplode_outer("lines").alias("line_id", "line"))
-        # A file arrives as one row; spreading its lines lets many tasks parse them.
-        spread = lines.where("line_id > 0").repartition(task_count(archive.sparkSession), "file_name", "line_id")
-        return cls._of(files, spread)
+        # A file arrives as one row. Cut into chunks, a long one is parsed by many tasks.
+        chunks = f"transform(sequence(0, size(lines), {_CHUNK_LINES}), i -> slice(lines, i + 2, {_CHUNK_LINES}))"
+        lines = (
+            files.selectExpr(*_FILE_COLUMNS, f"posexplode_outer({chunks}) AS (chunk_no, chunk)")
+            .repartition(max(core_count(archive.sparkSession), archive.rdd.getNumPartitions()), "file_name", "chunk_no")
+            .selectExpr(*_FILE_COLUMNS, "chunk_no", "posexplode_outer(chunk) AS (place, line)")
+            .where(F.isnotnull("line"))
+            .withColumn("line_id", F.col("chunk_no") * _CHUNK_LINES + F.col("place"))
+        )
+        return cls._of(files, lines)
 
     @classmethod
     def _of(cls, files: DataFrame, lines: DataFrame) -> SymbolFiles:
@@ -175,8 +184,9 @@ def _folder_lines(spark: SparkSession, folder: str, paths: dict[str, str]) -> Da
         .text(folders)
         .where(is_history)
         .select(*file_columns, line_order().alias("line_id"), "value")
-        .unionByName(sizes, allowMissingColumns=True)
     )
+    tasks = max(core_count(spark), lines.rdd.getNumPartitions() // _SPLITS_PER_TASK)
+    lines = lines.coalesce(tasks).unionByName(sizes.coalesce(1 + tasks // _SPLITS_PER_TASK), allowMissingColumns=True)
     hidden = [path for file, path in paths.items() if file.endswith(SUFFIX) and is_hidden_from_spark(file)]
     return lines.unionByName(read_hidden_lines(spark, hidden)) if hidden else lines
 

@@ -11,7 +11,6 @@ from barloom.features.indicators import Indicator
 from barloom.ingest.cleaning import complete_bars
 from barloom.operators.ordering import last_rows
 from barloom.schemas import BAR_COLUMNS, BAR_ORDER
-from barloom.streaming.base import State
 from barloom.streaming.feed import FeedStream
 
 LIVE = indicators.combine(
@@ -36,7 +35,7 @@ class IndicatorStream(FeedStream):
     ) -> None:
         super().__init__(stored, feed_folder, work_folder, whole_polls)
         self._indicator = indicator
-        self._tails = State(self._table("tails"), lambda: series_tails(complete_bars(self.stored), indicator))
+        self._tails = self._seeded_table("tails", lambda: series_tails(complete_bars(self.stored), indicator))
         self._output = self._table("indicators")
 
     def indicators(self) -> DataFrame:
@@ -47,7 +46,7 @@ class IndicatorStream(FeedStream):
     def on_new_bars(self, bars: DataFrame, step: int) -> None:
         def continue_series() -> DataFrame:
             new = complete_bars(bars).withColumn("is_new", F.lit(True))
-            series = self._tails.before(step).unionByName(new, allowMissingColumns=True)
+            series = self._tails.read_latest(before=step).unionByName(new, allowMissingColumns=True)
             return add_indicators(series, self._indicator, keep_state=True).where("is_new").drop("is_new")
 
         def shift_tails(tails: DataFrame) -> DataFrame:
@@ -55,4 +54,4 @@ class IndicatorStream(FeedStream):
             return last_rows(extended, "stock", BAR_ORDER, self._indicator.window_rows)
 
         written = self._output.write_once(step, continue_series)
-        self._tails.advance(step, shift_tails)
+        self._tails.replace_once(step, shift_tails)

@@ -2,46 +2,54 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.features.market import MARKET_FEATURES, add_market_context, market_series
+from barloom.features.market import MARKET_FEATURES, market_context
 from barloom.ingest.cleaning import complete_bars
-from barloom.schemas import TABLE_SCHEMAS
-from barloom.session import concurrently
+from barloom.operators.asof import AsOfJoin
 from barloom.sources.batches import BatchTable, batch_number
-from barloom.streaming.base import INITIAL_STEP
 from barloom.streaming.feed import FeedStream
 from barloom.symbols import DEFAULT_MARKET, MarketSymbols
 
 _KEY = ("feed_id", "stock", "bar_time")
 
 
-class MarketBars:
-    """The complete market bars in a table of their own, so that no step searches the stored history for them."""
+class MarketAwareStream(FeedStream):
+    """Keeps the complete market bars in a table of their own, so that no step searches the history for them."""
 
-    def __init__(self, stored: DataFrame, folder: str, market: MarketSymbols) -> None:
-        self._stored = stored
+    def __init__(
+        self,
+        stored: DataFrame,
+        feed_folder: str,
+        work_folder: str,
+        market: MarketSymbols = DEFAULT_MARKET,
+        whole_polls: bool = False,
+    ) -> None:
+        super().__init__(stored, feed_folder, work_folder, whole_polls)
         self._market = market
-        self._table = BatchTable(stored.sparkSession, folder, TABLE_SCHEMAS["bars"])
-
-    def add(self, bars: DataFrame, step: int) -> DataFrame:
-        """Take in the market bars among a step's new bars, and return the market series as it now stands."""
-        is_market = self._market.is_market()
-        concurrently(
-            self._table.spark,
-            lambda: self._table.write_once(INITIAL_STEP, lambda: complete_bars(self._stored).where(is_market)),
-            lambda: self._table.write_once(step, lambda: complete_bars(bars).where(is_market)),
-        )
-        return market_series(self._table.read_all(), self._market)
+        self._market_bars = self._seeded_table("market_bars", lambda: self._market_part(self.stored))
+
+    def _market_part(self, bars: DataFrame) -> DataFrame:
+        return complete_bars(bars.where(self._market.is_market()))
 
-    def revised_by(self, step: int) -> Column:
-        """True at the ``bar_time`` values whose context ``step`` may have changed.
+    def _stock_part(self, bars: DataFrame) -> DataFrame:
+        return complete_bars(bars.where(self._market.is_tradable()))
 
-        Those are the times from its earliest market bar on, or all times if it brought the first bar of a kind.
+    def _advance_context(self, bars: DataFrame, step: int) -> AsOfJoin:
+        """Take in the market bars among a step's new bars, and return the context as it now stands."""
+        self._market_bars.write_once(step, lambda: self._market_part(bars))
+        return market_context(self._market_bars.read_all(), self._market)
+
+    def _new_or_revised(self, step: int) -> Column:
+        """True on the rows of a table's batch ``step``, and on earlier rows whose context that step may change.
+
+        Those are the rows from its earliest market bar on, or all rows if it brought the first bar of a kind.
         """
         kinds = (
-            self._table.read_all()
+            self._market_bars.read_all()
             .withColumn("step", batch_number())
             .groupBy(self._market.kind())
             .agg(
@@ -52,29 +60,20 @@ class MarketBars:
         )
         if any(kind.first_step == step for kind in kinds):
             return F.lit(True)
-        starts = [kind.since for kind in kinds if kind.since is not None]
-        return F.col("bar_time") >= F.timestamp_micros(F.lit(min(starts))) if starts else F.lit(False)
+        since = min((kind.since for kind in kinds if kind.since is not None), default=None)
+        return (batch_number() == step) | (F.unix_micros("bar_time") >= F.lit(since))
 
 
-class MarketContextStream(FeedStream):
+class MarketContextStream(MarketAwareStream):
     """Keeps one current row of market features for every appended complete bar of a tradable stock.
 
     A market bar can arrive long after the stock bars it applies to, so no row is ever final. Each step upserts
     its new bars and those that it revises; all other rows stay untouched.
     """
 
-    def __init__(
-        self,
-        stored: DataFrame,
-        feed_folder: str,
-        work_folder: str,
-        market: MarketSymbols = DEFAULT_MARKET,
-        whole_polls: bool = False,
-    ) -> None:
-        super().__init__(stored, feed_folder, work_folder, whole_polls)
-        self._market = market
-        self._market_bars = MarketBars(self.stored, f"{self.work_folder}/market_bars", market)
-        self._upserts = self._table("context")
+    @cached_property
+    def _upserts(self) -> BatchTable:
+        return self._table("context")
 
     def context(self) -> DataFrame:
         """The output table: the current row of every bar."""
@@ -83,8 +82,7 @@ class MarketContextStream(FeedStream):
 
     def on_new_bars(self, bars: DataFrame, step: int) -> None:
         def changed_rows() -> DataFrame:
-            series = self._market_bars.add(bars, step)
-            changed = self.appended().where((batch_number() == step) | self._market_bars.revised_by(step))
-            return add_market_context(complete_bars(changed).where(self._market.is_tradable()).select(*_KEY), series)
+            context = self._advance_context(bars, step)
+            return context.apply(self._stock_part(self.appended().where(self._new_or_revised(step))).select(*_KEY))
 
         self._upserts.write_once(step, changed_rows)

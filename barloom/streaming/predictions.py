@@ -7,30 +7,26 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.features.calendar import add_calendar
-from barloom.features.compute import add_indicators, series_tails
-from barloom.features.frame import features_of_last_bars
+from barloom.features.compute import add_indicators, latest_indicators, series_tails
+from barloom.features.frame import complete_features
 from barloom.features.indicators import STANDARD, combine, next_return
-from barloom.features.market import add_market_context
 from barloom.functions.numbers import root_mean_square
 from barloom.functions.times import utc_date
-from barloom.ingest.cleaning import complete_bars
 from barloom.ingest.marks import marks_of
 from barloom.models.ensemble import PREDICTION, TreeEnsemble, score
 from barloom.models.evaluation import error
 from barloom.models.registry import ModelCatalog
 from barloom.models.scoring import prediction_list
+from barloom.operators.asof import AsOfJoin
 from barloom.operators.skew import NO_HEAVY_KEYS, lookup_join
 from barloom.schemas import LABEL
 from barloom.session import concurrently
-from barloom.sources.batches import BatchTable, batch_number
-from barloom.streaming.base import State
-from barloom.streaming.feed import FeedStream
-from barloom.streaming.market import MarketBars
+from barloom.sources.batches import BatchTable
+from barloom.streaming.market import MarketAwareStream
 from barloom.symbols import DEFAULT_MARKET, MarketSymbols
 
 
-class _ScoringStream(FeedStream):
+class _ScoringStream(MarketAwareStream):
     """Keeps what the features of new bars need: each stock's tail and the market bars."""
 
     def __init__(
@@ -42,20 +38,15 @@ class _ScoringStream(FeedStream):
         market: MarketSymbols = DEFAULT_MARKET,
         whole_polls: bool = False,
     ) -> None:
-        super().__init__(stored, feed_folder, work_folder, whole_polls)
+        super().__init__(stored, feed_folder, work_folder, market, whole_polls)
         self._models = models
-        self._market = market
-        self._market_bars = MarketBars(self.stored, f"{self.work_folder}/market_bars", market)
-        self._tails = State(self._table("tails"), lambda: series_tails(self._stock_bars(self.stored), STANDARD))
-
-    def _stock_bars(self, bars: DataFrame) -> DataFrame:
-        return complete_bars(bars).where(self._market.is_tradable())
+        self._tails = self._seeded_table("tails", lambda: series_tails(self._stock_part(self.stored), STANDARD))
 
     def _extended(self, tails: DataFrame, bars: DataFrame) -> DataFrame:
-        return tails.unionByName(self._stock_bars(bars), allowMissingColumns=True)
+        return tails.unionByName(self._stock_part(bars), allowMissingColumns=True)
 
     def _advance_tails(self, bars: DataFrame, step: int) -> DataFrame:
-        return self._tails.advance(step, lambda tails: series_tails(self._extended(tails, bars), STANDARD))
+        return self._tails.replace_once(step, lambda tails: series_tails(self._extended(tails, bars), STANDARD))
 
 
 class PredictionStream(_ScoringStream):
@@ -73,15 +64,14 @@ class PredictionStream(_ScoringStream):
         return self._output.read_latest()
 
     def on_new_bars(self, bars: DataFrame, step: int) -> None:
-        tails, series, model = concurrently(
+        tails, context, model = concurrently(
             self.spark,
             lambda: self._advance_tails(bars, step),
-            lambda: self._market_bars.add(bars, step),
+            lambda: self._advance_context(bars, step),
             self._models.production,
         )
-        self._output.write_once(
-            step, lambda: prediction_list(features_of_last_bars(tails, series, NO_HEAVY_KEYS), model)
-        )
+        latest = complete_features(latest_indicators(tails, STANDARD, NO_HEAVY_KEYS), context)
+        self._output.write_once(step, lambda: prediction_list(latest, model))
 
 
 class PredictionErrorStream(_ScoringStream):
@@ -103,16 +93,16 @@ class PredictionErrorStream(_ScoringStream):
         return self._daily.read_latest()
 
     def on_new_bars(self, bars: DataFrame, step: int) -> None:
-        tails, series, model = concurrently(
+        tails, context, model = concurrently(
             self.spark,
-            lambda: self._tails.before(step),
-            lambda: self._market_bars.add(bars, step),
+            lambda: self._tails.read_latest(before=step),
+            lambda: self._advance_context(bars, step),
             self._models.production,
         )
 
         def update_figures() -> None:
             self._settled.write_once(step, lambda: self._settlements(tails, bars))
-            self._daily.write_once(step, lambda: self._figures(series, model, step))
+            self._daily.write_once(step, lambda: self._figures(context, model, step))
 
         concurrently(self.spark, update_figures, lambda: self._advance_tails(bars, step))
 
@@ -126,11 +116,11 @@ class PredictionErrorStream(_ScoringStream):
             .drop("last_time")
         )
 
-    def _figures(self, series: DataFrame, model: TreeEnsemble, step: int) -> DataFrame:
+    def _figures(self, context: AsOfJoin, model: TreeEnsemble, step: int) -> DataFrame:
         settled = self._settled.read_all()
-        changed = settled.where((batch_number() == step) | self._market_bars.revised_by(step))
+        changed = settled.where(self._new_or_revised(step))
         on_changed_day = F.col("bar_day").isin([day for (day,) in changed.select("bar_day").distinct().collect()])
-        features = add_calendar(add_market_context(settled.where(on_changed_day), series))
+        features = complete_features(settled.where(on_changed_day), context)
         figures = (
             score(features, {PREDICTION: model}, ["bar_day", LABEL])
             .groupBy("bar_day")

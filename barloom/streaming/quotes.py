@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from barloom.jobs.collector import new_quoted_bars
 from barloom.operators.skew import lookup_join
-from barloom.session import checkpoint, concurrently
+from barloom.session import checkpoint, concurrently, use_all_cores
 from barloom.sources.history import History
 from barloom.sources.quotes import RESPONSE_ORDER, routed_responses, validate_responses
-from barloom.streaming.base import State, StreamJob
+from barloom.streaming.base import StreamJob
 from barloom.symbols import DEFAULT_MARKET, MarketSymbols
 
 _COUNTS = ("responses", "rejected", "bars_appended")
@@ -44,7 +44,7 @@ class QuoteStream(StreamJob):
         self._watched = symbols.select("stock").distinct()
         self._market = market
         self._rejected = self._table("rejected", _REJECTED_SCHEMA)
-        self._status = State(self._table("status", _STATUS_SCHEMA), self.history.marks)
+        self._status = self._seeded_table("status", self.history.marks, _STATUS_SCHEMA)
 
     def status(self) -> DataFrame:
         """Counts, last outcome and mark of every symbol that has had a response."""
@@ -58,10 +58,10 @@ class QuoteStream(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         step = batch_id + 1
-        status = self._status.before(step)
+        status = self._status.read_latest(before=step)
         seen = self._watched.join(status.select("stock", "last_response"), "stock", "left")
         is_copy = F.struct(*RESPONSE_ORDER) <= F.col("last_response").dropFields("outcome")
-        fresh = lookup_join(batch, seen, ["stock"]).where(~is_copy.eqNullSafe(True))
+        fresh = lookup_join(use_all_cores(batch), seen, ["stock"]).where(~is_copy.eqNullSafe(True))
         validated = checkpoint(validate_responses(fresh, self._market))
         routed = routed_responses(validated)
         new_bars = new_quoted_bars(validated, status)
@@ -69,7 +69,7 @@ class QuoteStream(StreamJob):
             self.spark,
             lambda: self._append_once(new_bars, f"{self.name}-{step}"),
             lambda: self._rejected.write_once(step, lambda: routed.where(F.isnotnull("fault"))),
-            lambda: self._status.advance(step, lambda former: _updated_status(former, routed, new_bars)),
+            lambda: self._status.replace_once(step, lambda former: _updated_status(former, routed, new_bars)),
         )
 
     def _append_once(self, bars: DataFrame, run_id: str) -> None:

@@ -52,7 +52,9 @@ class Expected:
         return self.sql(f"SELECT bar_id - 1000000000000 AS feed_id, * FROM {name} WHERE feed_id >= 0", name)
 
 
-def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = TOLERANCE) -> None:
+def assert_same_rows(
+    actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = TOLERANCE
+) -> None:
     """Same columns in the same order, and the same rows in any order. Doubles may differ by ``tolerance``."""
     actual, expected = (table.toArrow() if isinstance(table, DataFrame) else table for table in (actual, expected))
     assert actual.column_names == expected.column_names
