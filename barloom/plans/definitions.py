@@ -15,14 +15,17 @@ def statement(name: str) -> str:
     return files(__package__).joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
 
 
-def steps(name: str) -> list[str]:
-    """The files that ``name`` needs, each after those it uses, ending with ``name`` itself."""
-    lines = re.findall(r"^-- uses: (.+)$", statement(name), re.MULTILINE)
-    earlier = [step for line in lines for used in line.split(", ") for step in steps(used)]
-    return list(dict.fromkeys([*earlier, name]))
+def prerequisites(sql: str) -> list[str]:
+    """The files that a statement needs, each after those it uses."""
+    used = (name for line in re.findall(r"^-- uses: (.+)$", sql, re.MULTILINE) for name in line.split(", "))
+    return list(dict.fromkeys(step for name in used for step in (*prerequisites(statement(name)), name)))
+
+
+def self_contained(sql: str) -> str:
+    """The statement together with all files it needs, so that it reads only the input tables."""
+    parts = ",\n".join(f"{name} AS MATERIALIZED (\n{statement(name)})" for name in prerequisites(sql))
+    return f"WITH {parts}\nSELECT * FROM (\n{sql}\n)" if parts else sql
 
 
 def sql_definition(name: str) -> str:
-    """A self-contained statement that needs only the input tables."""
-    parts = ",\n".join(f"{step} AS MATERIALIZED (\n{statement(step)})" for step in steps(name))
-    return f"WITH {parts}\nSELECT * FROM {name}"
+    return self_contained(statement(name))

@@ -48,9 +48,7 @@ _RUNTIME_DEFAULTS = {
 
 def build_session(app_name: str = "barloom", master: str | None = None, **conf: str) -> SparkSession:
     """Return a session suited to the jobs. Any other session gives the same results."""
-    builder = SparkSession.builder.appName(app_name).config(
-        map={"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false", **conf}
-    )
+    builder = SparkSession.builder.appName(app_name).config(map={"spark.ui.enabled": "false", **conf})
     return tune((builder.master(master) if master else builder).getOrCreate())
 
 

@@ -48,7 +48,7 @@ class QuoteStream(StreamJob):
 
     def status(self) -> DataFrame:
         """Counts, last outcome and mark of every symbol that has had a response."""
-        answered = self._status.current().where("responses > 0")
+        answered = self._status.read_latest().where("responses > 0")
         last_outcome = F.col("last_response.outcome").alias("last_outcome")
         return answered.select("stock", "responses", "rejected", last_outcome, "bars_appended", "last_time")
 

@@ -9,9 +9,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from barloom.plans.definitions import statement, steps
+from barloom.plans.definitions import prerequisites, statement
 
 TOLERANCE = 1e-9
+# Added to feed ids, so that appended rows can be told from stored ones.
+APPENDED_IDS = 10**15
 
 
 class Expected:
@@ -33,7 +35,7 @@ class Expected:
 
     def sql(self, query: str, *uses: str) -> pa.Table:
         """Run a query that may read the definitions named in ``uses``."""
-        for step in (step for name in uses for step in steps(name)):
+        for step in (step for name in uses for step in (*prerequisites(statement(name)), name)):
             if step not in self._done:
                 self._database.execute(f"CREATE TABLE {step} AS {statement(step)}")
                 self._done.add(step)
@@ -44,12 +46,12 @@ class Expected:
 
     def after_feed(self) -> Expected:
         """The same data once the whole feed has been appended to the bars."""
-        appended = "SELECT feed_id + 1000000000000 AS bar_id, * EXCLUDE (feed_id, polled_at) FROM append_new_bars"
+        appended = f"SELECT feed_id + {APPENDED_IDS} AS bar_id, * EXCLUDE (feed_id, polled_at) FROM append_new_bars"
         return self.with_bars(self.sql(f"FROM bars UNION ALL BY NAME {appended}", "append_new_bars"))
 
     def appended_rows(self, name: str) -> pa.Table:
         """The rows of a per-bar definition that :meth:`after_feed` added, with their ``feed_id``."""
-        return self.sql(f"SELECT bar_id - 1000000000000 AS feed_id, * FROM {name} WHERE feed_id >= 0", name)
+        return self.sql(f"SELECT bar_id - {APPENDED_IDS} AS feed_id, * FROM {name} WHERE feed_id >= 0", name)
 
 
 def assert_same_rows(
