@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from barloom.features import indicators
 from barloom.features.compute import add_indicators, add_indicators_with_previous, latest_indicators
-from barloom.features.market import market_context
+from barloom.features.market import find_long_series, market_context
 from barloom.functions.numbers import CONSTANT_BELOW, finite
 from barloom.functions.times import SECOND
 from barloom.ingest.cleaning import complete_bars
-from barloom.operators.skew import find_heavy_keys
 from barloom.schemas import BAR_KEY, LABEL
 from barloom.symbols import DEFAULT_MARKET, MarketSymbols
 
@@ -69,7 +68,7 @@ def return_quantiles(
 
 def market_sensitivity(bars: DataFrame, market: MarketSymbols = DEFAULT_MARKET) -> DataFrame:
     """The slope (``beta``) and correlation of each stock's one-bar return on each of ``MARKET_RETURNS``."""
-    heavy = find_heavy_keys(bars, "stock")
+    heavy = find_long_series(bars, market)
     stocks = _stock_closes(bars, market)
     pairs = (
         add_indicators(stocks, indicators.returns([1]), heavy, context=market_context(bars, market, heavy))

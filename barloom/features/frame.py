@@ -8,11 +8,10 @@ from pyspark.sql.types import BooleanType, NumericType
 from barloom.features.calendar import CALENDAR_FEATURES, add_calendar
 from barloom.features.compute import add_indicators, latest_indicators
 from barloom.features.indicators import STANDARD, combine, next_return
-from barloom.features.market import MARKET_FEATURES, market_context
+from barloom.features.market import MARKET_FEATURES, find_long_series, market_context
 from barloom.functions.text import quoted
 from barloom.ingest.cleaning import complete_bars
 from barloom.operators.asof import AsOfJoin
-from barloom.operators.skew import find_heavy_keys
 from barloom.schemas import BAR_KEY, LABEL, VALUE_COLUMNS
 from barloom.session import concurrently
 from barloom.symbols import DEFAULT_MARKET, MarketSymbols
@@ -32,7 +31,7 @@ def feature_frame(
     Undefined and warm-up values are null. ``symbols`` is a condition on ``stock`` that selects the series
     to return; the market series supply context whether they are selected or not.
     """
-    heavy = find_heavy_keys(bars, "stock")
+    heavy = find_long_series(bars, market)
     selected = complete_bars(bars if symbols is None else bars.where(symbols))
     indicator = combine([STANDARD, next_return()]) if with_label else STANDARD
     rows = add_indicators(selected, indicator, heavy, context=market_context(bars, market, heavy))
@@ -41,7 +40,7 @@ def feature_frame(
 
 def latest_features(bars: DataFrame, market: MarketSymbols = DEFAULT_MARKET) -> DataFrame:
     """The last :func:`feature_frame` row of every tradable stock, without producing the other rows."""
-    heavy = find_heavy_keys(bars, "stock")
+    heavy = find_long_series(bars, market)
     latest, context = concurrently(
         bars.sparkSession,
         lambda: latest_indicators(complete_bars(bars).where(market.is_tradable()), STANDARD, heavy),

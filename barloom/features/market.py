@@ -22,16 +22,28 @@ _FEATURES_BY_KIND = {
 MARKET_FEATURES = tuple(name for features in _FEATURES_BY_KIND.values() for name in features.values())
 
 
+def find_long_series(bars: DataFrame, market: MarketSymbols = DEFAULT_MARKET) -> HeavyKeys:
+    """The symbols whose series must be split. Market symbols count by kind, since they are pooled that way."""
+    groups = {names[0]: names for names in (market.index, market.volatility) if names}
+    stock = F.col("stock")
+    pooled = F.coalesce(*(F.when(stock.isin(*names), first) for first, names in groups.items()), stock)
+    heavy = find_heavy_keys(bars, pooled)
+    if heavy.keys is None:
+        return heavy
+    return replace(heavy, keys=tuple(name for key in heavy.keys for name in groups.get(key, (key,))))
+
+
 def market_series(
     bars: DataFrame, market: MarketSymbols = DEFAULT_MARKET, heavy: HeavyKeys | None = None
 ) -> DataFrame:
     """Pool the complete bars of each market kind into one series with returns on its own timeline.
 
     Of bars that share a time, the greatest symbol wins, then the greatest ``bar_id``. A return can thus
-    span two instruments; list a single symbol per kind to avoid that.
+    span two instruments; list a single symbol per kind to avoid that. ``heavy`` is the result of
+    :func:`find_long_series`, for callers that have it already.
     """
     market_bars = bars.where(market.is_market())
-    heavy = find_heavy_keys(market_bars, "stock") if heavy is None else heavy
+    heavy = find_long_series(market_bars, market) if heavy is None else heavy
     heavy_kinds = heavy if heavy.keys is None else replace(heavy, keys=market.kinds_among(heavy.keys))
     pooled = (
         complete_bars(market_bars)

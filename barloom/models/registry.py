@@ -64,6 +64,8 @@ def load_details(spark: SparkSession, folder: str) -> dict[str, Any]:
 class ModelCatalog(ABC):
     """Read access to published model versions."""
 
+    _production: TreeEnsemble | None = None
+
     @abstractmethod
     def versions(self) -> DataFrame:
         """``model_version``, ``stage`` and ``created_at`` of every version."""
@@ -89,7 +91,11 @@ class ModelCatalog(ABC):
         return version
 
     def production(self) -> TreeEnsemble:
-        return self.load(self.require_production_version())
+        """The Production model. It is loaded again only if another version has taken its place."""
+        version = self.require_production_version()
+        if self._production is None or self._production.version != version:
+            self._production = self.load(version)
+        return self._production
 
 
 class ModelTables(ModelCatalog):

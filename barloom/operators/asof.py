@@ -18,8 +18,10 @@ from barloom.session import checkpoint
 # For each channel: the columns of its readings, and the names they get on the joined rows.
 Outputs = Mapping[str, Mapping[str, str]]
 
-# A reading can stand in two buckets, and every list of values has a header.
-_BYTES_PER_BUCKETED_VALUE = 40
+# Each level's time buckets are 2^3 times as wide as those of the level below. The last level has just two.
+_LEVEL_SHIFTS = np.arange(0, 64, 3)
+# Planning slows down when a local table with more rows than this is part of the plan.
+_MAX_INLINE_ROWS = 20_000
 
 
 class AsOfJoin:
@@ -29,8 +31,8 @@ class AsOfJoin:
     than a channel's first reading get nulls, and a null inside the matched reading stays null. The columns
     of a channel without any reading are ``absent`` on every row.
 
-    A job measures the readings first. If they fit the broadcast limit they are searched in place and the
-    rows are not shuffled. Otherwise both sides are merged in time order across the cluster.
+    A job measures the readings first. If they fit the broadcast limit the rows are not shuffled at all.
+    Otherwise both sides are merged in time order across the cluster.
     """
 
     def __init__(
@@ -39,7 +41,8 @@ class AsOfJoin:
         self._time, self._channel, self._outputs, self._absent = time, channel, outputs, absent
         columns = list(dict.fromkeys(name for renames in outputs.values() for name in renames))
         self._readings = readings.where(F.col(channel).isin(list(outputs))).select(channel, time, *columns)
-        limit = max_broadcast_rows(readings.sparkSession, row_bytes=_BYTES_PER_BUCKETED_VALUE * (len(columns) + 1))
+        # A broadcast reading becomes up to two rows, each with a key, two bounds and the outputs of all channels.
+        limit = max_broadcast_rows(readings.sparkSession, row_bytes=2 * 8 * (4 + sum(map(len, outputs.values()))))
         head = self._readings.withColumn(time, F.unix_micros(time)).limit(limit + 1).toArrow()
         if head.num_rows <= limit:
             self._local: pa.Table | None = head
@@ -55,10 +58,9 @@ class AsOfJoin:
         joined = rows
         if self._local is None:
             joined = _merge_in_time_order(rows, self._readings, self._time, self._channel, found)
-        else:
-            for name, renames in found.items():
-                own = self._local.filter(pc.equal(self._local[self._channel], name))
-                joined = _search_broadcast(joined, own, self._time, renames)
+        elif found:
+            intervals = _intervals(self._local, self._time, self._channel, found)
+            joined = _join_broadcast_intervals(rows, intervals, self._time)
         types = self._readings.schema
         return joined.select(
             *map(quoted, rows.columns),
@@ -70,35 +72,41 @@ class AsOfJoin:
         )
 
 
-def _search_broadcast(rows: DataFrame, readings: pa.Table, time: str, renames: Mapping[str, str]) -> DataFrame:
-    """Hash-join each row to its time bucket, then find its reading there by binary search.
+def _intervals(readings: pa.Table, time: str, channel: str, outputs: Outputs) -> pa.Table:
+    """Cut all of time into intervals from ``_first`` through ``_last`` in which no output changes."""
+    extremes = np.iinfo(np.int64)
+    first = np.unique(np.append(readings[time].to_numpy(), extremes.min))
+    columns = {"_first": first, "_last": np.append(first[1:] - 1, extremes.max)}
+    for name, renames in outputs.items():
+        own = readings.filter(pc.equal(readings[channel], name)).sort_by(time)
+        latest = np.searchsorted(own[time].to_numpy(), first, side="right") - 1
+        in_force = own.take(pa.array(latest, mask=latest < 0))
+        columns |= {new: in_force[old] for old, new in renames.items()}
+    return pa.table(columns)
+
+
+def _join_broadcast_intervals(rows: DataFrame, intervals: pa.Table, time: str) -> DataFrame:
+    """Find each row's one interval with a hash join on time buckets of several widths.
 
-    There are about as many buckets as readings. Each holds its own readings, preceded by the one in force
-    when it starts, so a row's work is logarithmic however unevenly the readings are spaced.
+    An interval is filed under the narrowest width at which it touches at most two buckets, so a bucket holds
+    at most ten. A row probes one bucket per width in use. Its work is thus bounded however uneven the spacing.
     """
-    readings = readings.sort_by(time).combine_chunks()
-    times = readings[time].to_numpy()
-    origin, span = int(times[0]), int(times[-1] - times[0])
-    width = span // len(times) + 1
-    buckets = np.arange(span // width + 1)
-    first = np.searchsorted(times, origin + buckets * width, side="right") - 1
-    sizes = np.searchsorted(times, origin + (buckets + 1) * width) - first
-    offsets = np.append(0, np.cumsum(sizes))
-    members = readings.take(np.arange(offsets[-1]) + np.repeat(first - offsets[:-1], sizes))
-    lists = {
-        f"_bucket_{name}": pa.ListArray.from_arrays(offsets, members[name].combine_chunks())
-        for name in (time, *renames)
-    }
-    table = rows.sparkSession.createDataFrame(pa.table({"_bucket": buckets, **lists}))
-
-    micros = f"unix_micros({time})"
-    bucket = f"IF({micros} >= {origin}, least(({micros} - {origin}) div {width}, {buckets[-1]}), NULL)"
-    found = rows.selectExpr("*", f"{bucket} AS _bucket", "0 AS _found").join(F.broadcast(table), "_bucket", "left")
-    for power in reversed(range(int(sizes.max() - 1).bit_length())):
-        probe = f"_found + {1 << power}"
-        found = found.withColumn("_found", F.expr(f"IF(get(_bucket_{time}, {probe}) <= {micros}, {probe}, _found)"))
-    values = (f"get(_bucket_{old}, _found) AS {new}" for old, new in renames.items())
-    return found.selectExpr(*map(quoted, rows.columns), *values)
+    first, last = intervals["_first"].to_numpy(), intervals["_last"].to_numpy()
+    shifts = np.zeros_like(first)
+    for shift in _LEVEL_SHIFTS[::-1]:
+        shifts[last >> shift <= (first >> shift) + 1] = shift
+    at_first, at_last = (intervals.append_column("_bucket", [end >> shifts << 6 | shifts]) for end in (first, last))
+    filed = pa.concat_tables([at_first, at_last.filter(first >> shifts != last >> shifts)])
+    table = rows.sparkSession.createDataFrame(filed)
+    if filed.num_rows > _MAX_INLINE_ROWS:
+        table = checkpoint(table)
+
+    buckets = (f"shiftleft(shiftright(unix_micros({time}), {shift}), 6) | {shift}" for shift in np.unique(shifts))
+    return (
+        rows.selectExpr("*", f"explode(array({', '.join(buckets)})) AS _bucket")
+        .join(F.broadcast(table), "_bucket")
+        .where(f"unix_micros({time}) BETWEEN _first AND _last")
+    )
 
 
 def _merge_in_time_order(

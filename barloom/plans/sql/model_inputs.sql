@@ -12,4 +12,4 @@ WITH slots AS (
 )
 SELECT bar_id, stock, model_version, slot::int AS slot, feature,
   CASE WHEN feature = 'stock_' || stock THEN 1 ELSE coalesce(filled, 0) END AS input_value
-FROM wanted JOIN slots USING (model_version) LEFT JOIN feature_values USING (bar_id, stock, feature)
+FROM wanted LEFT JOIN slots USING (model_version) LEFT JOIN feature_values USING (bar_id, stock, feature)

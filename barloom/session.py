@@ -36,6 +36,12 @@ MAX_UNSPLIT_ROWS = Limit("spark.barloom.split.maxRows", 20_000_000)
 # The most that is ever broadcast; larger sides are joined by shuffle.
 MAX_BROADCAST_BYTES = Limit("spark.barloom.broadcast.maxBytes", 64 << 20)
 
+_STARTUP_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # One step of a stream generates more classes than the default cache holds, and would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 # Both settings concern rows with many columns; each about halves the time of a stage that has all features.
 _RUNTIME_DEFAULTS = {
     # The JVM interprets methods above 8,000 bytes instead of compiling them. This makes Spark split them.
@@ -48,7 +54,7 @@ _RUNTIME_DEFAULTS = {
 
 def build_session(app_name: str = "barloom", master: str | None = None, **conf: str) -> SparkSession:
     """Return a session suited to the jobs. Any other session gives the same results."""
-    builder = SparkSession.builder.appName(app_name).config(map={"spark.ui.enabled": "false", **conf})
+    builder = SparkSession.builder.appName(app_name).config(map=_STARTUP_DEFAULTS | conf)
     return tune((builder.master(master) if master else builder).getOrCreate())
 
 

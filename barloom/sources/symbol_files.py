@@ -75,8 +75,10 @@ class SymbolFiles:
     @classmethod
     def from_archive(cls, archive: DataFrame) -> SymbolFiles:
         """Read a table of ``file_name`` and ``file_text``, where null text stands for an unreadable file."""
+        # Passing the lines through a generator keeps Spark from splitting the text anew for every condition.
+        split_once = F.explode_outer(F.array(F.array_remove(F.split("file_text", r"\r?\n"), "")))
         files = (
-            archive.select("file_name", F.array_remove(F.split("file_text", r"\r?\n"), "").alias("lines"))
+            archive.select("file_name", split_once.alias("lines"))
             .withColumns(
                 {
                     "header_line": F.get("lines", 0),
@@ -87,10 +89,11 @@ class SymbolFiles:
             .transform(_judge)
         )
         # A file arrives as one row. Cut into chunks, a long one is parsed by many tasks.
+        tasks = max(core_count(archive.sparkSession), archive.rdd.getNumPartitions())
         chunks = f"transform(sequence(0, size(lines), {_CHUNK_LINES}), i -> slice(lines, i + 2, {_CHUNK_LINES}))"
         lines = (
             files.selectExpr(*_FILE_COLUMNS, f"posexplode_outer({chunks}) AS (chunk_no, chunk)")
-            .repartition(max(core_count(archive.sparkSession), archive.rdd.getNumPartitions()), "file_name", "chunk_no")
+            .repartition(tasks, "file_name", "chunk_no")
             .selectExpr(*_FILE_COLUMNS, "chunk_no", "posexplode_outer(chunk) AS (place, line)")
             .where(F.isnotnull("line"))
             .withColumn("line_id", F.col("chunk_no") * _CHUNK_LINES + F.col("place"))
@@ -107,14 +110,15 @@ class SymbolFiles:
 
         ``bar_id`` keeps the line order. The map ``extra`` holds the text of all other columns by name.
         """
-        cells_by_name = F.map_from_entries(
-            F.transform("header", lambda name, place: F.struct(name, F.get("cells", place)))
-        )
-        extra = F.map_filter(cells_by_name, lambda name, _: ~name.isin(list(CSV_COLUMNS)))
+        # Padded, the cells of a short line are as many as the header's.
+        missing = F.array_repeat(F.lit(None).cast("string"), F.size("header") - F.size("cells"))
+        cells_by_name = F.map_from_arrays("header", F.concat("cells", missing))
         has_extra = F.size("header") > F.size(F.array_remove("places", -1))
-        return self.lines.where(F.col("verdict") == OK).select(
-            F.col("line_id").alias("bar_id"), "stock", *_typed_cells(), F.when(has_extra, extra).alias("extra")
+        typed = self.lines.where(F.col("verdict") == OK).select(
+            F.col("line_id").alias("bar_id"), "stock", *_typed_cells(), F.when(has_extra, cells_by_name).alias("extra")
         )
+        others = F.map_filter("extra", lambda name, _: ~name.isin(list(CSV_COLUMNS)))
+        return typed.withColumn("extra", F.when(F.isnotnull("extra"), others))
 
     def marks(self) -> DataFrame:
         """``stock`` and ``last_time``, the latest readable time in its file or null. Ragged files count."""
@@ -175,7 +179,7 @@ def _folder_lines(spark: SparkSession, folder: str, paths: dict[str, str]) -> Da
     """The lines of all histories, and a row without a line for each, so that failed reads are noticed."""
     folders = [folder] if paths else []
     name = F.col("_metadata.file_name")
-    is_history = ~name.isin(*DERIVED_FILES) & ~name.contains(":")
+    is_history = ~name.isin(*DERIVED_FILES) & ~name.startswith("_") & ~name.contains(":")
     file_columns = (name.alias("encoded_name"), "_metadata.file_size")
     options = {"pathGlobFilter": f"*{SUFFIX}", "ignoreCorruptFiles": "true", "ignoreMissingFiles": "true"}
     sizes = spark.read.options(**options).load(folders, "binaryFile").where(is_history).select(*file_columns)

@@ -33,7 +33,7 @@ def test_window_indicators_stay_in_the_jvm(plan_of):
 
 def test_small_market_series_are_joined_without_a_shuffle(plan_of):
     plan = plan_of(features.market_context)
-    assert [plan.count(name) for name in ("BroadcastHashJoin", "Exchange hashpartitioning", "Python")] == [2, 0, 0]
+    assert [plan.count(name) for name in ("BroadcastHashJoin", "Exchange hashpartitioning", "Python")] == [1, 0, 0]
 
 
 def test_the_market_filter_reaches_the_scan(plan_of):
