@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barloom.features.market import market_series
 from barloom.functions.times import HOUR, floor_to, utc_date
 from barloom.ingest.cleaning import complete_bars, is_complete, is_valid
 from barloom.operators.asof import AsOfJoin
 from barloom.operators.ordering import SortedBlocks
 from barloom.operators.segments import SegmentedSeries, own_rows
-from barloom.session import concurrently
+from barloom.session import checkpoint, concurrently
 from barloom.symbols import DEFAULT_MARKET, INDEX, MarketSymbols
 
 # 2^14 registers give distinct counts a standard error below one percent.
@@ -79,7 +80,7 @@ def history_gaps(bars: DataFrame, market: MarketSymbols = DEFAULT_MARKET) -> Dat
     )
     through_hour = F.zeroifnull("open_hours")
     before_hour = through_hour - F.col("last_open").eqNullSafe(F.unix_micros("hour")).cast("int")
-    neighbours = clock.apply(series.rows).withColumns(
+    neighbours = series.distribute(clock.apply(series.rows)).withColumns(
         {
             "hour_before": F.lag("hour").over(series.window),
             "missing_hours": before_hour - F.lag(through_hour).over(series.window),
@@ -87,3 +88,18 @@ def history_gaps(bars: DataFrame, market: MarketSymbols = DEFAULT_MARKET) -> Dat
     )
     gaps = own_rows(neighbours).where(F.col("missing_hours") > 0)
     return gaps.select("stock", "hour_before", F.col("hour").alias("hour_after"), "missing_hours")
+
+
+def market_source_switches(bars: DataFrame, market: MarketSymbols = DEFAULT_MARKET) -> DataFrame:
+    """How often each pooled market series steps from one symbol to the same or another, and the returns it shows.
+
+    Where the two symbols differ, the "return" only compares two price levels and misleads the model.
+    """
+    series = SegmentedSeries(checkpoint(market_series(bars, market)), "kind", ["bar_time"], before=1)
+    steps = own_rows(series.distribute(series.rows).withColumn("from_stock", F.lag("stock").over(series.window)))
+    size = F.abs("return_1")
+    return (
+        steps.where(F.isnotnull("from_stock"))
+        .groupBy("kind", "from_stock", F.col("stock").alias("to_stock"))
+        .agg(F.count("*").alias("steps"), F.avg(size).alias("mean_abs_return"), F.max(size).alias("max_abs_return"))
+    )

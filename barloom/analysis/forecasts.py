@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from barloom.functions.times import DAY, WEEK, floor_to, shift, utc_date
 from barloom.ingest.cleaning import complete_bars
-from barloom.models.ensemble import PREDICTION, TreeEnsemble
+from barloom.models.ensemble import PREDICTION, TreeEnsemble, score
 from barloom.models.evaluation import error
 from barloom.models.scoring import predict
-from barloom.schemas import LABEL
+from barloom.models.splits import BY_SYMBOL
+from barloom.operators.ordering import SortedBlocks
+from barloom.schemas import BAR_KEY, LABEL
 from barloom.session import checkpoint, small_table
 
 _RESIDUAL_RANK_ERROR = 1e-4
@@ -87,6 +89,25 @@ def price_bands(frame: DataFrame, model: TreeEnsemble, coverage: float = 0.9) ->
     )
 
 
+def calibration(frame: DataFrame, model: TreeEnsemble, groups: int = 10) -> DataFrame:
+    """Sort the labelled rows by prediction into equal groups, and set each group's forecast beside its outcome.
+
+    A useful model's ``mean_return`` rises from group to group; a calibrated one's matches ``mean_prediction``.
+    """
+    scored = checkpoint(score(frame.where(F.isnotnull(LABEL)), {PREDICTION: model}, [*BAR_KEY, LABEL]))
+    ranked = SortedBlocks(scored, [PREDICTION, *BY_SYMBOL])
+    return (
+        ranked.rows.withColumn("place", ranked.row_number() - 1)
+        .groupBy(F.expr(f"int(place * {groups} div {ranked.total}) + 1").alias("group_no"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.avg(PREDICTION).alias("mean_prediction"),
+            F.avg(LABEL).alias("mean_return"),
+            F.avg((F.col(LABEL) > 0).cast("double")).alias("up_share"),
+        )
+    )
+
+
 def _is_last_of(period: int) -> Column:
     """True where the stock's next bar, if any, lies in a later period. Needs no further shuffle."""
     return ~floor_to("bar_time", period).eqNullSafe(floor_to("label_time", period))

@@ -12,18 +12,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from barloom.features.indicators import Indicator
 from barloom.functions.numbers import finite_sql
 from barloom.functions.text import quoted
+from barloom.functions.times import DAY, floor_to
 from barloom.operators.asof import AsOfJoin
 from barloom.operators.rolling import RollingKernel, apply_steps, rolling_extreme, rolling_moments
 from barloom.operators.scan import Kernel, scan
-from barloom.operators.segments import OWN, SEGMENT, SegmentedSeries, own_rows
-from barloom.operators.skew import HeavyKeys
-from barloom.operators.smoothing import ROWS_SEEN, SmoothingKernel, memory, state_columns
+from barloom.operators.segments import OWN, SEGMENT, TASK, SegmentedSeries, own_rows
+from barloom.operators.skew import HeavyKeys, find_heavy_keys, lookup_join
+from barloom.operators.smoothing import ROWS_SEEN, SmoothingKernel, state_columns
 from barloom.schemas import BAR_ORDER
+from barloom.session import checkpoint
+
+# Finding the bars that a result does not depend on pays if a series is this many times as long as needed.
+_WORTH_SKIPPING = 3
 
 
 def add_indicators(
@@ -38,10 +44,8 @@ def add_indicators(
     ``context`` is joined at the cheapest point: after long series are cut, and while the rows are still narrow.
     With ``keep_state`` the rows also keep the state of the recursions, as in :func:`series_tails`.
     """
-    series = _segmented(bars, indicator, heavy)
-    if context is not None:
-        series.rows = context.apply(series.rows)
-    return _evaluate(series, indicator, OWN, state_columns(indicator.smoothings) if keep_state else ())
+    state = state_columns(indicator.smoothings) if keep_state else ()
+    return _evaluate(_segmented(bars, indicator, heavy), indicator, OWN, state, context)
 
 
 def add_indicators_with_previous(bars: DataFrame, indicator: Indicator) -> DataFrame:
@@ -50,12 +54,12 @@ def add_indicators_with_previous(bars: DataFrame, indicator: Indicator) -> DataF
     previous = (f"lag({name}) {series.over()} AS previous_{name}" for name in indicator.formulas)
     own_or_just_before = f"{OWN} OR lead({OWN}, 1, false) {series.over()}"
     rows = _evaluate(series, indicator, own_or_just_before, [SEGMENT, OWN])
-    return own_rows(rows.selectExpr("*", *previous))
+    return own_rows(series.distribute(rows).selectExpr("*", *previous))
 
 
 def latest_indicators(bars: DataFrame, indicator: Indicator, heavy: HeavyKeys | None = None) -> DataFrame:
     """Each symbol's last bar with the indicator's columns, computed over its whole history."""
-    series = _segmented(bars, indicator, heavy, after=1)
+    series = _series_ends(bars, indicator, heavy, 1)
     return _evaluate(series, indicator, _among_last(series, 1))
 
 
@@ -66,7 +70,7 @@ def series_tails(bars: DataFrame, indicator: Indicator, heavy: HeavyKeys | None
     the whole history. Tails united with later bars can be passed to any function of this module in place
     of that history; the results hold from each tail's last bar on.
     """
-    series = _segmented(bars, indicator, heavy, after=indicator.window_rows)
+    series = _series_ends(bars, indicator, heavy, indicator.window_rows)
     recursions = Indicator({}, lags=indicator.lags, smoothings=indicator.smoothings)
     keep = _among_last(series, indicator.window_rows)
     return _evaluate(series, recursions, keep, state_columns(indicator.smoothings))
@@ -75,18 +79,50 @@ def series_tails(bars: DataFrame, indicator: Indicator, heavy: HeavyKeys | None
 def _segmented(
     bars: DataFrame, indicator: Indicator, heavy: HeavyKeys | None, extra_before: int = 0, after: int = 0
 ) -> SegmentedSeries:
-    before = indicator.window_rows - 1 + memory(indicator.smoothings) + extra_before
+    before = indicator.reach + extra_before
     return SegmentedSeries(bars, "stock", BAR_ORDER, before, max(after, int(indicator.looks_ahead)), heavy)
 
 
+def _series_ends(bars: DataFrame, indicator: Indicator, heavy: HeavyKeys | None, count: int) -> SegmentedSeries:
+    """The bars, prepared for computing only the last ``count`` rows of each symbol.
+
+    Bars beyond the indicator's reach have a weight of exactly zero in those rows. If some series is far longer
+    than that, a count per day finds where they end, and they are read but never shuffled.
+    """
+    heavy = find_heavy_keys(bars, "stock") if heavy is None else heavy
+    needed = count + indicator.reach
+    if heavy.most_rows > _WORTH_SKIPPING * needed:
+        from_day_on = F.sum("count").over(Window.partitionBy("stock").orderBy(F.desc("day")))
+        starts = checkpoint(
+            bars.groupBy("stock", floor_to("bar_time", DAY).alias("day"))
+            .count()
+            .withColumn("count", from_day_on)
+            .where(F.col("count") >= needed)
+            .groupBy("stock")
+            .agg(F.max("day").alias("_start"))
+        )
+        joined = lookup_join(bars, starts, ["stock"], "left")
+        bars = joined.where("_start IS NULL OR bar_time >= _start").select(*map(quoted, bars.columns))
+        # What is left of a heavy series may no longer be heavy.
+        heavy = find_heavy_keys(bars, "stock") if heavy else heavy
+    return _segmented(bars, indicator, heavy, after=count)
+
+
 def _among_last(series: SegmentedSeries, count: int) -> str:
     return f"{OWN} AND lead(close_price, {count}) {series.over()} IS NULL"
 
 
-def _evaluate(series: SegmentedSeries, indicator: Indicator, keep: str, extra: Sequence[str] = ()) -> DataFrame:
+def _evaluate(
+    series: SegmentedSeries,
+    indicator: Indicator,
+    keep: str,
+    extra: Sequence[str] = (),
+    context: AsOfJoin | None = None,
+) -> DataFrame:
     """The rows that meet ``keep``: the input's columns, the internal columns ``extra`` and the formulas."""
     state = state_columns(indicator.smoothings)
-    columns = [name for name in series.rows.columns if name not in (SEGMENT, OWN, *state)]
+    bars = series.distribute(context.apply(series.rows) if context else series.rows)
+    columns = [name for name in bars.columns if name not in (SEGMENT, OWN, TASK, *state)]
     offsets = {f"_close_{n}": f"lag(close_price, {n}) {series.over()}" for n in indicator.lags}
     if indicator.looks_ahead:
         offsets["_next_close"] = f"lead(close_price) {series.over()}"
@@ -95,16 +131,16 @@ def _evaluate(series: SegmentedSeries, indicator: Indicator, keep: str, extra: S
     columns += extra
 
     if indicator.smoothings:
-        kernels: list[Kernel] = [SmoothingKernel(indicator.smoothings, ROWS_SEEN in series.rows.columns)]
+        kernels: list[Kernel] = [SmoothingKernel(indicator.smoothings, resume=ROWS_SEEN in bars.columns)]
         if indicator.moments or indicator.extremes:
             kernels.append(
                 RollingKernel("close_price", "high_price", "low_price", indicator.moments, indicator.extremes)
             )
         passed = [name for name in dict.fromkeys([*columns, *offsets]) if name not in state]
-        rows = scan(apply_steps(series.rows, [offsets]), series, kernels, passed, keep)
+        rows = scan(apply_steps(bars, [offsets]), series, kernels, passed, keep)
     else:
         rows = apply_steps(
-            series.rows,
+            bars,
             [{**offsets, "_keep": keep}],
             rolling_moments(series, "close_price", indicator.moments),
             rolling_extreme(series, "max", "high_price", indicator.extremes),

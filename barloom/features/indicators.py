@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from barloom.operators.smoothing import ROWS_SEEN, Smoothing
+from barloom.operators.smoothing import ROWS_SEEN, Smoothing, memory
 from barloom.schemas import LABEL, VALUE_COLUMNS
 
 # The periods of the standard feature set.
@@ -51,6 +51,11 @@ class Indicator:
         """How many rows, the current one included, the lags and rolling windows cover."""
         return max([1, *(n + 1 for n in self.lags), *self.moments, *self.extremes])
 
+    @property
+    def reach(self) -> int:
+        """How many earlier rows can affect a value at all, in double precision."""
+        return self.window_rows - 1 + memory(self.smoothings)
+
     @property
     def bar_columns(self) -> list[str]:
         """The values of a bar that it reads. Spark cannot prune the others through an Arrow pass by itself."""

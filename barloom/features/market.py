@@ -56,8 +56,8 @@ def market_series(
         f"return_{n}": f"try_divide(close_price, lag(close_price, {n}) {series.over()}) - 1"
         for n in _RETURN_PERIODS
     }
-    rows = own_rows(series.rows.selectExpr("*", *(f"{sql} AS {name}" for name, sql in changes.items())))
-    return rows.selectExpr(*pooled.columns, *(f"{finite_sql(name)} AS {name}" for name in changes))
+    rows = series.distribute(series.rows).selectExpr("*", *(f"{sql} AS {name}" for name, sql in changes.items()))
+    return own_rows(rows).selectExpr(*pooled.columns, *(f"{finite_sql(name)} AS {name}" for name in changes))
 
 
 def market_context(

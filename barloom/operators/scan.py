@@ -36,7 +36,7 @@ class Kernel(Protocol):
 def scan(
     rows: DataFrame, series: SegmentedSeries, kernels: Sequence[Kernel], columns: Sequence[str], keep: str
 ) -> DataFrame:
-    """Return ``columns`` of ``rows``, which derives from ``series.rows``, and the kernels' outputs.
+    """Return ``columns`` of ``rows``, which ``series`` has distributed, and the kernels' outputs.
 
     All rows feed the kernels; only those that meet the SQL condition ``keep`` come back. The pass reuses
     the shuffle and the sort of the series' windows, and never holds more than one batch in memory.

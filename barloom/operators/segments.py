@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 
 from barloom.operators.ordering import BLOCK, PLACE, SortedBlocks
 from barloom.operators.skew import HeavyKeys, find_heavy_keys, lookup_join
-from barloom.session import checkpoint
+from barloom.session import checkpoint, core_count
 
 SEGMENT = "_segment"
 OWN = "_own"
+TASK = "_task"
 
-# Several segments per fair share keep tasks even when some segments hash to the same partition.
+# Several segments per fair share let a long series be dealt out evenly.
 _SEGMENTS_PER_SHARE = 4
 _MAX_SEGMENT_ROWS = 1_000_000
 
@@ -29,7 +30,8 @@ class SegmentedSeries:
     """``rows`` prepared for windows that look ``before`` rows back and ``after`` rows ahead.
 
     ``key`` must not be null and ``order`` must be unique within a key. Pass ``heavy`` if the heavy keys
-    are known already; otherwise a job counts them.
+    are known already; otherwise a job counts them. Compute windows over ``distribute(rows)``, then call
+    :func:`own_rows`.
 
     Attributes:
         rows: The input plus ``SEGMENT`` and ``OWN``, which is false on copies from neighbouring segments.
@@ -49,7 +51,8 @@ class SegmentedSeries:
         heavy = find_heavy_keys(rows, key) if heavy is None else heavy
         self.key = key
         self.order = tuple(order)
-        self.partition = (key, SEGMENT) if heavy else (key,)
+        self.partition = (TASK, key, SEGMENT) if heavy else (key,)
+        self._total_rows = heavy.total_rows
         self.rows = rows.selectExpr("*", f"0L AS {SEGMENT}", f"true AS {OWN}")
         self.long_rows: DataFrame | None = None
         self.length = max(min(heavy.threshold // _SEGMENTS_PER_SHARE, _MAX_SEGMENT_ROWS), before + after, 1)
@@ -77,14 +80,27 @@ class SegmentedSeries:
         frame = f" ROWS {last_rows - 1} PRECEDING" if last_rows else ""
         return f"OVER (PARTITION BY {', '.join(self.partition)} ORDER BY {', '.join(self.order)}{frame})"
 
+    def distribute(self, rows: DataFrame) -> DataFrame:
+        """Bring each segment together in one partition. Windows over the result need no further shuffle.
+
+        A split series is dealt out in turn, since hashing would often put several of its segments in one task.
+        """
+        if self.long_rows is None:
+            return rows.repartition(self.key)
+        spark = rows.sparkSession
+        wanted = min(self._total_rows // _MAX_SEGMENT_ROWS, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        tasks = max(wanted, core_count(spark))
+        task = F.pmod(F.hash(self.key) + F.col(SEGMENT), F.lit(tasks)).cast("int")
+        return rows.withColumn(TASK, task).repartitionById(tasks, TASK)
+
     def in_order(self, rows: DataFrame) -> DataFrame:
-        """Bring each segment of ``rows`` together in one partition, in series order."""
-        return rows.repartition(*self.partition).sortWithinPartitions(*self.partition, *self.order)
+        """:meth:`distribute` the rows and put them in series order."""
+        return self.distribute(rows).sortWithinPartitions(*self.partition, *self.order)
 
 
 def own_rows(rows: DataFrame) -> DataFrame:
     """Drop the copied rows and the bookkeeping columns once the windows are computed."""
-    return rows.where(OWN).drop(SEGMENT, OWN)
+    return rows.where(OWN).drop(SEGMENT, OWN, TASK)
 
 
 def with_running_max(
@@ -93,7 +109,7 @@ def with_running_max(
     """Add the greatest ``value`` from the first row of the series through each row."""
     series = SegmentedSeries(rows, key, order, heavy=heavy)
     so_far = F.max(value).over(series.window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    result = series.rows.withColumn(name, so_far)
+    result = series.distribute(series.rows).withColumn(name, so_far)
     if series.long_rows is not None:
         earlier = Window.partitionBy(key).orderBy(SEGMENT).rowsBetween(Window.unboundedPreceding, -1)
         carried = checkpoint(

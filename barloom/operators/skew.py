@@ -19,11 +19,16 @@ NARROW_ROW_BYTES = 128
 class HeavyKeys:
     """The keys that have more than ``threshold`` rows.
 
-    ``keys`` is None when there are too many to list; every key then counts as heavy.
+    Attributes:
+        keys: Those keys, or None when there are too many to list; every key then counts as heavy.
+        total_rows: The rows of all keys together.
+        most_rows: The rows of the largest key.
     """
 
     keys: tuple[Any, ...] | None
-    threshold: int
+    threshold: int = 0
+    total_rows: int = 0
+    most_rows: int = 0
 
     def __bool__(self) -> bool:
         return self.keys is None or len(self.keys) > 0
@@ -36,7 +41,7 @@ class HeavyKeys:
 
 
 # For rows whose keys are small by construction.
-NO_HEAVY_KEYS = HeavyKeys(keys=(), threshold=0)
+NO_HEAVY_KEYS = HeavyKeys(keys=())
 
 
 def find_heavy_keys(rows: DataFrame, key: Column | str) -> HeavyKeys:
@@ -45,19 +50,14 @@ def find_heavy_keys(rows: DataFrame, key: Column | str) -> HeavyKeys:
     This runs one pre-aggregated job. The result also holds for any subset of ``rows``.
     """
     spark = rows.sparkSession
-    largest = (
-        rows.select(key)
-        .toDF("key")
-        .rollup("key")
-        .count()
-        .orderBy(F.desc("count"))
-        .take(MAX_LISTED_KEYS + 3)
-    )
-    fair_share = (largest[0]["count"] if largest else 0) // core_count(spark)
-    threshold = min(max(fair_share, MIN_SPLIT_ROWS.get(spark)), MAX_UNSPLIT_ROWS.get(spark))
-    # Two of the rows may have a null key: the grand total, and the rows without a key.
-    keys = tuple(row.key for row in largest if row.key is not None and row["count"] > threshold)
-    return HeavyKeys(keys if len(keys) <= MAX_LISTED_KEYS else None, threshold)
+    counts = rows.select(key).toDF("key").rollup("key").count()
+    # Two of these may have a null key: the grand total, which comes first, and the rows without a key.
+    largest = counts.orderBy(F.desc("count")).take(MAX_LISTED_KEYS + 3)
+    total = largest[0]["count"] if largest else 0
+    threshold = min(max(total // core_count(spark), MIN_SPLIT_ROWS.get(spark)), MAX_UNSPLIT_ROWS.get(spark))
+    sizes = {key: size for key, size in largest if key is not None}
+    keys = tuple(key for key, size in sizes.items() if size > threshold)
+    return HeavyKeys(keys if len(keys) <= MAX_LISTED_KEYS else None, threshold, total, max(sizes.values(), default=0))
 
 
 def max_broadcast_rows(spark: SparkSession, row_bytes: int = NARROW_ROW_BYTES) -> int:

@@ -86,6 +86,12 @@ def history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.history_gaps(inputs.bars, inputs.market)
 
 
+def market_source_switches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the pooled market series change symbol, and how large the false returns are that this makes."""
+    inputs = Inputs(spark, data_dir)
+    return coverage.market_source_switches(inputs.bars, inputs.market)
+
+
 def _stored_copy(inputs: Inputs) -> BarStore:
     store = BarStore(inputs.spark, scratch_folder(inputs.spark, "bars"))
     store.load(inputs.bars)

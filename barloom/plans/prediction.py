@@ -89,6 +89,11 @@ def prediction_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.price_bands(*_stock_features_and_model(Inputs(spark, data_dir)))
 
 
+def forecast_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each tenth of the Production model's predictions, from lowest to highest, what really followed."""
+    return forecasts.calibration(*_stock_features_and_model(Inputs(spark, data_dir)))
+
+
 def _stock_features_and_model(inputs: Inputs) -> tuple[DataFrame, TreeEnsemble]:
     frame, model = concurrently(
         inputs.spark,

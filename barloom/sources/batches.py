@@ -21,6 +21,7 @@ from barloom.errors import InputError
 from barloom.sources.folders import glob
 
 _MARKER = "/_SUCCESS"
+_WRITE_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 class BatchTable:
@@ -52,7 +53,7 @@ class BatchTable:
         """Write a batch, by default after the latest one, and return it as read back."""
         number = max(self.batches(), default=-1) + 1 if number is None else number
         path = f"{self.folder}/{number:08d}-{uuid.uuid4().hex[:12]}"
-        rows.write.format(self._format).options(**self._options).save(path)
+        rows.write.format(self._format).options(**self._options, **_WRITE_MARKER).save(path)
         self._schema = self._schema or rows.schema
         return self._read([path], rows.schema)
 

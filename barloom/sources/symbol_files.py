@@ -41,8 +41,8 @@ class SymbolFiles:
     Attributes:
         files: For every file its ``file_name``, ``stock``, ``verdict``, the cells of its ``header``
             and the ``places`` of the standard columns in it.
-        lines: The same for every line after a header, plus its ``cells`` and a ``line_id`` that rises
-            within the file.
+        lines: The same for every line below a header that has a time column, plus the line's ``cells``
+            and a ``line_id`` that rises within the file.
     """
 
     files: DataFrame
@@ -69,7 +69,7 @@ class SymbolFiles:
             .join(summaries, F.col("file_name") == decode_path(F.col("encoded_name")), "left")
             .transform(_judge)
         )
-        joined = lookup_join(lines, files, ["encoded_name"], row_bytes=_FILE_ROW_BYTES)
+        joined = lookup_join(lines, files.where(_has_times()), ["encoded_name"], row_bytes=_FILE_ROW_BYTES)
         return cls._of(files, joined.where(filled_line_id > F.col("header_id")))
 
     @classmethod
@@ -92,7 +92,8 @@ class SymbolFiles:
         tasks = max(core_count(archive.sparkSession), archive.rdd.getNumPartitions())
         chunks = f"transform(sequence(0, size(lines), {_CHUNK_LINES}), i -> slice(lines, i + 2, {_CHUNK_LINES}))"
         lines = (
-            files.selectExpr(*_FILE_COLUMNS, f"posexplode_outer({chunks}) AS (chunk_no, chunk)")
+            files.where(_has_times())
+            .selectExpr(*_FILE_COLUMNS, f"posexplode_outer({chunks}) AS (chunk_no, chunk)")
             .repartition(tasks, "file_name", "chunk_no")
             .selectExpr(*_FILE_COLUMNS, "chunk_no", "posexplode_outer(chunk) AS (place, line)")
             .where(F.isnotnull("line"))
@@ -110,26 +111,26 @@ class SymbolFiles:
 
         ``bar_id`` keeps the line order. The map ``extra`` holds the text of all other columns by name.
         """
-        # Padded, the cells of a short line are as many as the header's.
-        missing = F.array_repeat(F.lit(None).cast("string"), F.size("header") - F.size("cells"))
-        cells_by_name = F.map_from_arrays("header", F.concat("cells", missing))
+        names = F.array_except("header", F.lit(list(CSV_COLUMNS)))
+        texts = F.transform(names, lambda name: F.try_element_at("cells", F.array_position("header", name).cast("int")))
         has_extra = F.size("header") > F.size(F.array_remove("places", -1))
-        typed = self.lines.where(F.col("verdict") == OK).select(
-            F.col("line_id").alias("bar_id"), "stock", *_typed_cells(), F.when(has_extra, cells_by_name).alias("extra")
-        )
-        others = F.map_filter("extra", lambda name, _: ~name.isin(list(CSV_COLUMNS)))
-        return typed.withColumn("extra", F.when(F.isnotnull("extra"), others))
+        extra = F.when(has_extra, F.map_from_arrays(names, texts)).alias("extra")
+        usable = self.lines.where(F.col("verdict") == OK)
+        return usable.select(F.col("line_id").alias("bar_id"), "stock", *_typed_cells(), extra)
 
     def marks(self) -> DataFrame:
         """``stock`` and ``last_time``, the latest readable time in its file or null. Ragged files count."""
         is_history = ~F.col("verdict").isin("not_csv", "derived")
-        times = self.lines.where(F.col("verdict").isin(OK, "ragged")).select("stock", _typed_cells()[0])
+        times = self.lines.select("stock", _typed_cells()[0])
         return (
             times.unionByName(self.files.where(is_history).select("stock"), allowMissingColumns=True)
             .groupBy("stock")
             .agg(F.max("bar_time").alias("last_time"))
         )
 
+    def has_usable_file(self) -> bool:
+        return not self.files.where(F.col("verdict") == OK).isEmpty()
+
     def skipped(self) -> DataFrame:
         """``file_name`` and ``verdict`` of the files that :meth:`bars` leaves out."""
         return self.files.where(F.col("verdict") != OK).select("file_name", "verdict")
@@ -212,6 +213,10 @@ def _judge(files: DataFrame) -> DataFrame:
     return files.withColumns({"stock": stock, "verdict": verdict, "header": header, "places": places})
 
 
+def _has_times() -> Column:
+    return F.col("verdict").isin(OK, "ragged")
+
+
 def _cell_count(line: Column) -> Column:
     return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(","))) + 1
 

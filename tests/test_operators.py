@@ -15,10 +15,10 @@ from barloom.operators.asof import AsOfJoin
 from barloom.operators.moments import column_moments
 from barloom.operators.ordering import BLOCK, SortedBlocks, last_rows
 from barloom.operators.per_symbol import apply_per_symbol, scan_per_symbol
-from barloom.operators.segments import SegmentedSeries, own_rows, with_running_max
+from barloom.operators.segments import SEGMENT, SegmentedSeries, own_rows, with_running_max
 from barloom.operators.skew import find_heavy_keys, lookup_join
 from barloom.schemas import BAR_ORDER
-from barloom.session import MAX_UNSPLIT_ROWS, MIN_SPLIT_ROWS, small_table
+from barloom.session import MAX_UNSPLIT_ROWS, MIN_SPLIT_ROWS, core_count, small_table
 from tests.expected import assert_same_rows
 from tests.samples import at, bar, odd_bars, records, table
 
@@ -51,8 +51,14 @@ def test_windows_over_segments_equal_windows_over_series(rows, as_large_data, mo
 
     series = SegmentedSeries(rows, "key", ["step"], before=7, after=2)
     whole = rows.withColumns(neighbours(Window.partitionBy("key").orderBy("step")))
-    assert_same_rows(own_rows(series.rows.withColumns(neighbours(series.window))), whole)
-    assert max(records(series.rows.groupBy(*series.partition).count(), "count")) <= (series.length + 9,)
+    assert_same_rows(own_rows(series.distribute(series.rows).withColumns(neighbours(series.window))), whole)
+    assert max(records(series.rows.groupBy("key", SEGMENT).count(), "count")) <= (series.length + 9,)
+
+
+def test_a_dominant_series_is_dealt_out_evenly(spark, as_large_data):
+    series = SegmentedSeries(spark.range(80 * core_count(spark)).selectExpr("'only' AS key", "id"), "key", ["id"])
+    sizes = series.distribute(series.rows).groupBy(F.spark_partition_id()).count()
+    assert records(sizes, "count") == [(80,)] * core_count(spark)
 
 
 def test_running_max(rows, keyed, either_size):

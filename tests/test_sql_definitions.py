@@ -31,6 +31,7 @@ ON_BARS = [
     history.sort_bars,
     history.symbol_universe,
     history.history_gaps,
+    history.market_source_switches,
     analysis.latest_stock_snapshot,
     analysis.market_sensitivity,
     analysis.indicator_signal_returns,
@@ -50,6 +51,7 @@ ON_BARS = [
     prediction.error_by_stock,
     prediction.point_in_time_predictions,
     prediction.top_predicted_stocks,
+    prediction.forecast_calibration,
 ]
 ON_DELIVERIES = [
     collection.high_water_marks,
@@ -69,6 +71,7 @@ WITH_LARGE_DATA_PATHS = [
     features.feature_frame,
     history.sort_bars,
     history.history_gaps,
+    history.market_source_switches,
     analysis.indicator_signal_returns,
     training.temporal_split,
     prediction.align_features,
