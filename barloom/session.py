@@ -42,9 +42,9 @@ _STARTUP_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
-# Both settings concern rows with many columns; each about halves the time of a stage that has all features.
 _RUNTIME_DEFAULTS = {
-    # The JVM interprets methods above 8,000 bytes instead of compiling them. This makes Spark split them.
+    # The JVM interprets methods above 8,000 bytes instead of compiling them, and the code generated for all
+    # features is larger. This makes Spark split it.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # With any lower limit Spark sums the sizes of all columns after every row it sends to Python.
     # Batches stay bounded by their row count.

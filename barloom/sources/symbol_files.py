@@ -7,6 +7,7 @@ Cells are separated by commas and never quoted; empty lines are ignored.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +18,7 @@ from barloom.functions.times import read_time
 from barloom.ingest.cleaning import is_complete
 from barloom.operators.skew import lookup_join
 from barloom.schemas import CSV_COLUMNS, CSV_TIME, CSV_VALUES, LABEL
-from barloom.session import checkpoint, core_count, small_table
+from barloom.session import checkpoint, core_count, small_table, use_all_cores
 from barloom.sources.folders import list_folder
 from barloom.sources.lines import decode_path, is_hidden_from_spark, line_order, read_hidden_lines
 
@@ -120,7 +121,7 @@ class SymbolFiles:
 
     def marks(self) -> DataFrame:
         """``stock`` and ``last_time``, the latest readable time in its file or null. Ragged files count."""
-        is_history = ~F.col("verdict").isin("not_csv", "derived")
+        is_history = F.col("file_name").endswith(SUFFIX) & ~F.col("file_name").isin(*DERIVED_FILES)
         times = self.lines.select("stock", _typed_cells()[0])
         return (
             times.unionByName(self.files.where(is_history).select("stock"), allowMissingColumns=True)
@@ -191,7 +192,8 @@ def _folder_lines(spark: SparkSession, folder: str, paths: dict[str, str]) -> Da
         .select(*file_columns, line_order().alias("line_id"), "value")
     )
     tasks = max(core_count(spark), lines.rdd.getNumPartitions() // _SPLITS_PER_TASK)
-    lines = lines.coalesce(tasks).unionByName(sizes.coalesce(1 + tasks // _SPLITS_PER_TASK), allowMissingColumns=True)
+    sizes = sizes.coalesce(math.ceil(tasks / _SPLITS_PER_TASK))
+    lines = use_all_cores(lines.coalesce(tasks)).unionByName(sizes, allowMissingColumns=True)
     hidden = [path for file, path in paths.items() if file.endswith(SUFFIX) and is_hidden_from_spark(file)]
     return lines.unionByName(read_hidden_lines(spark, hidden)) if hidden else lines
 
