@@ -10,6 +10,7 @@ import sys
 from collections.abc import Callable, Sequence
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.errors import BarloomError, InputError
@@ -65,7 +66,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     try:
         return options.run(build_session(f"barloom {options.command}"), options) or 0
-    except BarloomError as error:
+    except (BarloomError, AnalysisException) as error:
         print(f"barloom: {error}", file=sys.stderr)
         return 1
 

@@ -12,13 +12,14 @@ from barloom.ingest.marks import marks_of, new_feed_rows
 from barloom.operators.skew import lookup_join
 from barloom.schemas import BAR_COLUMNS, TABLE_SCHEMAS, VALUE_COLUMNS
 from barloom.session import checkpoint
-from barloom.sources.batches import BatchTable, batch_number
+from barloom.sources.batches import BATCH_NO, BatchTable
 
 # How a row came into the store.
 LOADED, APPENDED, INSERTED, UPDATED = "loaded", "appended", "inserted", "updated"
 
 _SCHEMA = f"{TABLE_SCHEMAS['bars']}, polled_at timestamp, origin string"
 _KEY = ("stock", "bar_time")
+_STORAGE_ORDER = (BATCH_NO, "bar_id")
 
 
 class BarStore:
@@ -38,7 +39,7 @@ class BarStore:
 
     def current(self) -> DataFrame:
         """The valid bar that was stored last for each symbol and time."""
-        return _last_version(self._valid_rows(), ["batch_no", "bar_id"], ["origin"])
+        return _last_version(self._valid_rows(), _STORAGE_ORDER, ["origin"])
 
     def load(self, bars: DataFrame) -> None:
         """Store bars as they are."""
@@ -56,7 +57,7 @@ class BarStore:
         delivered = checkpoint(_last_version(valid_bars(feed), ["polled_at", "feed_id"]))
         touched = lookup_join(self._valid_rows(), delivered.select(*_KEY), _KEY, "left_semi")
         values = F.struct(*VALUE_COLUMNS)
-        stored = _last_version(touched, ["batch_no", "bar_id"]).select(*_KEY, values.alias("stored"))
+        stored = _last_version(touched, _STORAGE_ORDER).select(*_KEY, values.alias("stored"))
         changes = checkpoint(
             delivered.join(stored, list(_KEY), "left")
             .where(~values.eqNullSafe(F.col("stored")))
@@ -66,7 +67,7 @@ class BarStore:
         return changes
 
     def _valid_rows(self) -> DataFrame:
-        return valid_bars(self.rows().withColumn("batch_no", batch_number()))
+        return valid_bars(self._table.read_numbered())
 
     def _store(self, feed_rows: DataFrame) -> None:
         if not feed_rows.isEmpty():

@@ -38,6 +38,7 @@ MAX_BROADCAST_BYTES = Limit("spark.barloom.broadcast.maxBytes", 64 << 20)
 
 _STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One step of a stream generates more classes than the default cache holds, and would compile them all again.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
@@ -103,9 +104,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
+def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType | str) -> DataFrame:
     """Turn local rows into a DataFrame that is read without starting Python workers."""
-    struct = StructType.fromDDL(schema)
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 

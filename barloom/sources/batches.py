@@ -13,13 +13,16 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barloom.errors import InputError
+from barloom.session import small_table
 from barloom.sources.folders import glob
 
+BATCH_NO = "batch_no"
+
 _MARKER = "/_SUCCESS"
 _WRITE_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
@@ -41,13 +44,14 @@ class BatchTable:
         self._format = file_format
         self._options = options or {}
 
-    def paths(self) -> list[str]:
-        """The folders of the finished batches, oldest first."""
-        return [marker.removesuffix(_MARKER) for marker in glob(self.spark, f"{self.folder}/[0-9]*{_MARKER}")]
+    def paths(self, before: int | None = None) -> list[str]:
+        """The folders of the finished batches, or of those numbered below ``before``, oldest first."""
+        paths = (marker.removesuffix(_MARKER) for marker in glob(self.spark, f"{self.folder}/[0-9]*{_MARKER}"))
+        return [path for path in paths if before is None or _number(path) < before]
 
     def batches(self) -> dict[int, str]:
         """The folders of the finished batches by number."""
-        return {int(path.rpartition("/")[2].partition("-")[0]): path for path in self.paths()}
+        return {_number(path): path for path in self.paths()}
 
     def write(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Write a batch, by default after the latest one, and return it as read back."""
@@ -66,22 +70,28 @@ class BatchTable:
         """Like :meth:`write_once`, with the batch computed from the one before it."""
         return self.write_once(number, lambda: update(self.read_latest(before=number)))
 
-    def read_all(self) -> DataFrame:
-        return self._read(self.paths())
+    def read_all(self, before: int | None = None) -> DataFrame:
+        """All batches, or all whose number is below ``before``."""
+        return self._read(self.paths(before))
 
     def read_latest(self, before: int | None = None) -> DataFrame:
         """The latest batch, or the latest whose number is below ``before``."""
-        paths = [path for number, path in self.batches().items() if before is None or number < before]
-        return self._read(paths[-1:])
+        return self._read(self.paths(before)[-1:])
+
+    def read_numbered(self) -> DataFrame:
+        """All batches, with each row's batch number as ``BATCH_NO``."""
+        paths = self.paths()
+        number = F.regexp_extract("_metadata.file_path", r"/([0-9]+)-[0-9a-f]+/[^/]+$", 1) if paths else F.lit(None)
+        return self._read(paths).withColumn(BATCH_NO, number.cast("bigint"))
 
     def _read(self, paths: list[str], schema: StructType | None = None) -> DataFrame:
         schema = schema or self._schema
-        if not paths and schema is None:
+        if paths:
+            return self.spark.read.options(**self._options).load(paths, self._format, schema)
+        if schema is None:
             raise InputError(f"Nothing has been written to {self.folder} yet.")
-        reader = self.spark.read.format(self._format).options(**self._options)
-        return (reader.schema(schema) if schema else reader).load(paths)
+        return small_table(self.spark, [], schema)
 
 
-def batch_number() -> Column:
-    """The number of the batch that a row was read from."""
-    return F.regexp_extract("_metadata.file_path", r"/([0-9]+)-[0-9a-f]+/[^/]+$", 1).cast("bigint")
+def _number(path: str) -> int:
+    return int(path.rpartition("/")[2].partition("-")[0])

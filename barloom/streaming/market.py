@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.features.market import MARKET_FEATURES, market_context
 from barloom.ingest.cleaning import complete_bars
 from barloom.operators.asof import AsOfJoin
-from barloom.sources.batches import BatchTable, batch_number
+from barloom.sources.batches import BATCH_NO, BatchTable
 from barloom.streaming.feed import FeedStream
 from barloom.symbols import DEFAULT_MARKET, MarketSymbols
 
@@ -43,25 +43,25 @@ class MarketAwareStream(FeedStream):
         self._market_bars.write_once(step, lambda: self._market_part(bars))
         return market_context(self._market_bars.read_all(), self._market)
 
-    def _new_or_revised(self, step: int) -> Column:
-        """True on the rows of a table's batch ``step``, and on earlier rows whose context that step may change.
+    def _new_or_revised(self, table: BatchTable, step: int) -> DataFrame:
+        """The rows that ``step`` has added to a table, and the earlier rows whose context it may have changed.
 
         Those are the rows from its earliest market bar on, or all rows if it brought the first bar of a kind.
         """
         kinds = (
-            self._market_bars.read_all()
-            .withColumn("step", batch_number())
+            self._market_bars.read_numbered()
             .groupBy(self._market.kind())
             .agg(
-                F.min("step").alias("first_step"),
-                F.min(F.when(F.col("step") == step, F.unix_micros("bar_time"))).alias("since"),
+                F.min(BATCH_NO).alias("first_step"),
+                F.min(F.when(F.col(BATCH_NO) == step, F.unix_micros("bar_time"))).alias("since"),
             )
             .collect()
         )
-        if any(kind.first_step == step for kind in kinds):
-            return F.lit(True)
-        since = min((kind.since for kind in kinds if kind.since is not None), default=None)
-        return (batch_number() == step) | (F.unix_micros("bar_time") >= F.lit(since))
+        revised = table.read_all(before=step)
+        if all(kind.first_step < step for kind in kinds):
+            since = min((kind.since for kind in kinds if kind.since is not None), default=None)
+            revised = revised.where(F.col("bar_time") >= F.timestamp_micros(F.lit(since).cast("bigint")))
+        return table.read_latest().unionByName(revised)
 
 
 class MarketContextStream(MarketAwareStream):
@@ -77,12 +77,12 @@ class MarketContextStream(MarketAwareStream):
 
     def context(self) -> DataFrame:
         """The output table: the current row of every bar."""
-        versions = self._upserts.read_all().withColumn("step", batch_number())
-        return versions.groupBy(*_KEY).agg(*(F.max_by(name, "step").alias(name) for name in MARKET_FEATURES))
+        latest = (F.max_by(name, BATCH_NO).alias(name) for name in MARKET_FEATURES)
+        return self._upserts.read_numbered().groupBy(*_KEY).agg(*latest)
 
     def on_new_bars(self, bars: DataFrame, step: int) -> None:
         def changed_rows() -> DataFrame:
             context = self._advance_context(bars, step)
-            return context.apply(self._stock_part(self.appended().where(self._new_or_revised(step))).select(*_KEY))
+            return context.apply(self._stock_part(self._new_or_revised(self._appended, step)).select(*_KEY))
 
         self._upserts.write_once(step, changed_rows)

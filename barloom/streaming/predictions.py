@@ -117,10 +117,9 @@ class PredictionErrorStream(_ScoringStream):
         )
 
     def _figures(self, context: AsOfJoin, model: TreeEnsemble, step: int) -> DataFrame:
-        settled = self._settled.read_all()
-        changed = settled.where(self._new_or_revised(step))
+        changed = self._new_or_revised(self._settled, step)
         on_changed_day = F.col("bar_day").isin([day for (day,) in changed.select("bar_day").distinct().collect()])
-        features = complete_features(settled.where(on_changed_day), context)
+        features = complete_features(self._settled.read_all().where(on_changed_day), context)
         figures = (
             score(features, {PREDICTION: model}, ["bar_day", LABEL])
             .groupBy("bar_day")

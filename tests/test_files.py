@@ -11,7 +11,7 @@ from barloom.errors import InputError
 from barloom.ingest.cleaning import valid_bars
 from barloom.schemas import BAR_ORDER, VALUE_COLUMNS
 from barloom.session import MAX_BROADCAST_BYTES
-from barloom.sources.batches import BatchTable, batch_number
+from barloom.sources.batches import BatchTable
 from barloom.sources.combined_csv import read_combined_csv, write_combined_csv
 from barloom.sources.lines import read_hidden_lines
 from barloom.sources.symbol_csvs import read_symbol_csvs, write_symbol_csvs
@@ -165,5 +165,5 @@ def test_a_failed_write_leaves_a_batch_table_as_it_was(spark, tmp_path):
     batches.replace_once(5, lambda former: former.selectExpr("id + 10 AS id"))
     batches.write_once(5, lambda: pytest.fail("Batch 5 exists."))
     reopened = BatchTable(spark, str(tmp_path))
-    assert records(reopened.read_all().select("id", batch_number())) == [(0, 0), (10, 5)]
+    assert records(reopened.read_numbered()) == [(0, 0), (10, 5)]
     assert (records(reopened.read_latest()), records(reopened.read_latest(before=5))) == ([(10,)], [(0,)])

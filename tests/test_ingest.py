@@ -82,6 +82,11 @@ def test_merge_keeps_corrections_and_back_fills(spark, store, tmp_path):
     assert files_in(tmp_path) == merged
 
 
+def test_an_empty_store_can_be_merged_into(spark, tmp_path):
+    store = BarStore(spark, str(tmp_path))
+    assert store.merge(table(spark, "bar_feed", FEED)).count() == store.current().count() == 7
+
+
 def test_every_delivered_row_is_accounted_for(spark):
     assert records(feed_losses(table(spark, "bars", STORED), table(spark, "bar_feed", FEED))) == [
         ("A", 9, 1, 1, 3, 1, 2, 1),

@@ -24,6 +24,7 @@ from tests.samples import (
     START,
     at,
     bar,
+    fed,
     model_tables,
     quote,
     random_bars,
@@ -193,3 +194,15 @@ def test_command_line(tmp_path, history_folder, responses, capsys):
     assert json.loads(run("health", *models, *work)[1])["status"] == "healthy"
     assert "|8.0" in run("predict", *models, *work)[1]
     assert "$8.00" in run("export", *csv, *models, "--output", f"{tmp_path}/answer")[1]
+
+
+def test_command_line_streams_and_queries(spark, tmp_path, data_dir, capsys):
+    table(spark, "bar_feed", [fed(1, 5, "A", 4, 1.0)]).write.parquet(f"{tmp_path}/feed")
+    paths = ["--incoming", f"{tmp_path}/feed", "--bars", f"{data_dir}/bars.parquet", "--work", f"{tmp_path}/work"]
+    assert main(["stream-bars", *paths]) == 0
+    assert BatchTable(spark, f"{tmp_path}/work/appended").read_all().count() == 1
+    assert main(["stream-bars", *paths, "--keep", "predictions"]) == 1
+
+    assert main(["query", "readiness_check", "--data", data_dir]) == 0
+    assert "|healthy" in capsys.readouterr().out
+    assert main(["query", "close_lags", "--data", str(tmp_path)]) == 1
