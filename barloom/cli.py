@@ -177,46 +177,52 @@ def _trainer(options: argparse.Namespace) -> TrainerSettings:
     return TrainerSettings(boosting, BY_TIME if options.split == "time" else BY_SYMBOL)
 
 
-def _parser() -> argparse.ArgumentParser:
-    watched = argparse.ArgumentParser(add_help=False)
-    symbols = watched.add_mutually_exclusive_group()
+def _watch_options(parser: argparse.ArgumentParser) -> None:
+    symbols = parser.add_mutually_exclusive_group()
     symbols.add_argument("--symbols", nargs="+", default=DEFAULT_SYMBOLS, help="symbols to collect")
     symbols.add_argument("--watchlist", help="Parquet table of the symbols to collect")
 
-    fetching = argparse.ArgumentParser(add_help=False)
-    source = fetching.add_mutually_exclusive_group(required=True)
+
+def _fetch_options(parser: argparse.ArgumentParser) -> None:
+    source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--url", help="address of the quote service; the key is read from QUOTE_API_KEY")
     source.add_argument("--responses", help="Parquet table of recorded responses")
 
-    fitting = argparse.ArgumentParser(add_help=False)
-    fitting.add_argument("--trees", type=int, default=BoostingSettings.trees)
-    fitting.add_argument("--learning-rate", type=float, default=BoostingSettings.learning_rate)
-    fitting.add_argument("--max-depth", type=int, default=BoostingSettings.max_depth)
-    fitting.add_argument("--split", choices=["symbol", "time"], default="symbol", help="order of the 80/20 split")
 
-    streaming = argparse.ArgumentParser(add_help=False)
-    streaming.add_argument("--every", help="interval such as '1 minute'; without it, catch up and stop")
+def _fit_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--trees", type=int, default=BoostingSettings.trees)
+    parser.add_argument("--learning-rate", type=float, default=BoostingSettings.learning_rate)
+    parser.add_argument("--max-depth", type=int, default=BoostingSettings.max_depth)
+    parser.add_argument("--split", choices=["symbol", "time"], default="symbol", help="order of the 80/20 split")
+
 
+def _stream_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--every", help="interval such as '1 minute'; without it, catch up and stop")
+
+
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="barloom")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, run: Callable, paths: str, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=parents)
+    def command(name: str, run: Callable, paths: str, *option_groups: Callable) -> argparse.ArgumentParser:
+        subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         subparser.set_defaults(run=run)
         for path in paths.split():
             subparser.add_argument(f"--{path}", required=True, help=_PATH_HELP[path])
+        for add_options in option_groups:
+            add_options(subparser)
         return subparser
 
-    command("collect", _collect, "history work", watched, fetching)
+    command("collect", _collect, "history work", _watch_options, _fetch_options)
     command("combine", _combine, "history work").add_argument("--csv", help="new folder for a combined CSV")
-    command("train", _train, "history models work", fitting)
+    command("train", _train, "history models work", _fit_options)
     command("predict", _predict, "models work")
     command("export", _export, "csv models output")
     command("health", _health, "models work")
-    cycle = command("cycle", _cycle, "history models work", watched, fetching, fitting)
+    cycle = command("cycle", _cycle, "history models work", _watch_options, _fetch_options, _fit_options)
     cycle.add_argument("--cycle-id", help="name of this cycle; repeat it to finish one that was stopped")
-    command("stream-quotes", _stream_quotes, "incoming history work", watched, streaming)
-    bars = command("stream-bars", _stream_bars, "incoming bars work", streaming)
+    command("stream-quotes", _stream_quotes, "incoming history work", _watch_options, _stream_options)
+    bars = command("stream-bars", _stream_bars, "incoming bars work", _stream_options)
     bars.add_argument(
         "--keep", choices=["bars", "indicators", "context", "predictions", "errors", "model"], default="bars"
     )

@@ -12,10 +12,12 @@ from barloom.schemas import PRICE_COLUMNS
 
 
 def is_valid() -> Column:
+    """True on valid bars; never null."""
     return F.isnotnull("stock") & F.isnotnull("bar_time") & all_finite(*PRICE_COLUMNS)
 
 
 def is_complete() -> Column:
+    """True on complete bars; never null."""
     return is_valid() & all_finite("volume")
 
 
@@ -25,4 +27,5 @@ def valid_bars(bars: DataFrame) -> DataFrame:
 
 
 def complete_bars(bars: DataFrame) -> DataFrame:
+    """Keep complete bars. Indicators count rows, so they step over the others."""
     return bars.where(is_complete())

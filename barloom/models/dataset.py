@@ -31,6 +31,7 @@ _VECTOR_OPTIONS = {**WIDE_NUMERIC_OPTIONS, "parquet.enable.dictionary#features.i
 
 
 def require_enough_rows(count: int) -> None:
+    """Raise :class:`TooFewRowsError` unless ``count`` labelled rows are enough to train on."""
     if count < MIN_TRAINING_ROWS:
         raise TooFewRowsError(f"Training needs at least {MIN_TRAINING_ROWS} labelled rows; there are {count}.")
 
@@ -84,6 +85,7 @@ class InputLayout:
         self.width = len(numeric) + blocks.total
 
     def feature_list(self) -> DataFrame:
+        """``slot`` and ``feature`` of every input."""
         indicators = self.stocks.select("slot", F.concat(F.lit(INDICATOR_PREFIX), "stock").alias("feature"))
         return numeric_feature_list(self.stocks.sparkSession, self.numeric).unionByName(indicators)
 

@@ -64,6 +64,7 @@ class TreeEnsemble:
         return replace(self, inputs={slot: "" if name in features else name for slot, name in self.inputs.items()})
 
     def columns_read(self, frame: DataFrame) -> list[str]:
+        """The columns of ``frame`` that scoring needs."""
         used = set(self.inputs.values())
         return ["stock", *(name for name in numeric_feature_columns(frame) if name in used)]
 
@@ -73,6 +74,7 @@ class TreeEnsemble:
         return (tree.predict(inputs, batch.num_rows) for tree in self.trees)
 
     def predict(self, batch: pa.RecordBatch) -> np.ndarray:
+        """The sum of :meth:`tree_outputs`."""
         return sum(self.tree_outputs(batch), np.zeros(batch.num_rows))
 
 

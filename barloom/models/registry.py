@@ -49,15 +49,18 @@ def save_model(
 
 
 def load_model(spark: SparkSession, folder: str, version: int | None = None) -> TreeEnsemble:
+    """The model that :func:`save_model` wrote to ``folder``."""
     trees = spark.read.schema(_TREES_SCHEMA).parquet(f"{folder}/trees")
     return _ensemble(trees, load_feature_list(spark, folder), version)
 
 
 def load_feature_list(spark: SparkSession, folder: str) -> DataFrame:
+    """A saved model's inputs, as ``slot`` and ``feature``."""
     return spark.read.schema(FEATURE_LIST_SCHEMA).parquet(f"{folder}/features")
 
 
 def load_details(spark: SparkSession, folder: str) -> dict[str, Any]:
+    """The settings and metrics saved with a model."""
     return json.loads(spark.read.text(f"{folder}/details").first().value)
 
 
@@ -85,6 +88,7 @@ class ModelCatalog(ABC):
         return latest.model_version if latest else None
 
     def require_production_version(self) -> int:
+        """Like :meth:`production_version`, but raises :class:`NoProductionModelError` if there is none."""
         version = self.production_version()
         if version is None:
             raise NoProductionModelError("No model version is in the Production stage; train one first.")

@@ -73,6 +73,7 @@ class Split:
         return self.boundaries([self.earlier_rows + 1]).get(self.earlier_rows + 1)
 
     def is_holdout(self) -> Column:
+        """True on the hold-out rows of any table that has the key columns."""
         return self._first_holdout.reached() if self._first_holdout else F.lit(False)
 
     def first_holdout(self, name: str) -> Column:

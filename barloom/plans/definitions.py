@@ -28,4 +28,5 @@ def self_contained(sql: str) -> str:
 
 
 def sql_definition(name: str) -> str:
+    """One file as a self-contained statement."""
     return self_contained(statement(name))

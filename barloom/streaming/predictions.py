@@ -61,6 +61,7 @@ class PredictionStream(_ScoringStream):
         return self._table("predictions")
 
     def predictions(self) -> DataFrame:
+        """Every stock's current prediction."""
         return self._output.read_latest()
 
     def on_new_bars(self, bars: DataFrame, step: int) -> None:
@@ -90,6 +91,7 @@ class PredictionErrorStream(_ScoringStream):
         return self._table("daily_errors", "bar_day date, settled bigint, mean_error double, rmse double")
 
     def daily_errors(self) -> DataFrame:
+        """Per UTC day of the settling bars, the number of errors, their mean and their root mean square."""
         return self._daily.read_latest()
 
     def on_new_bars(self, bars: DataFrame, step: int) -> None:

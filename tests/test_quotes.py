@@ -2,10 +2,13 @@
 
 import io
 import json
+import random
+import re
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
+from datetime import datetime
 
 import pytest
 
@@ -50,6 +53,47 @@ def test_first_fault_of_each_response(spark):
     assert [(*FAULTS[number][:2], fault, reason) for number, fault, reason in found] == FAULTS
 
 
+def fault_by_the_standard_library(text):
+    def refuse(constant):
+        raise ValueError(constant)
+
+    def is_bad_time(value):
+        try:
+            datetime.fromisoformat(re.fullmatch(r" *(\d{4}-\d\d-\d\d( \d\d:\d\d:\d\d)?) *", value)[1])
+        except (TypeError, ValueError):
+            return value not in (None, "")
+        return False
+
+    try:
+        values = json.loads(text, parse_constant=refuse).get("values")
+    except (ValueError, AttributeError):
+        return "bad_json"
+    if values is None:
+        return "no_values"
+    if not isinstance(values, list) or not all(isinstance(item, dict) for item in values):
+        return "bad_schema"
+    if any(all(item.get(key) is None for item in values) for key in quote(0)):
+        return "bad_schema"
+    return "bad_time" if any(is_bad_time(item.get("datetime")) for item in values) else None
+
+
+def test_randomly_damaged_bodies(spark):
+    chance = random.Random(0)
+    sound = json.dumps({"meta": {"tags": [1, None]}, "values": [quote(1, 2.5), quote(2, volume=None)], "status": "ok"})
+    scraps = ["", *"{}[],:\"' 01-.\\\n", "null", "true", "[]", "{}", '"x"', '""', "[[1]]", '{"status": 1}']
+    texts = []
+    for _ in range(6000):
+        tokens = re.findall(chance.choice([r'"[^"]*"|.', ".", r'\{[^{}]*\}|"[^"]*"|.']), sound)
+        for _ in range(chance.randint(1, 3)):
+            place = chance.randrange(len(tokens))
+            tokens[place] = chance.choice(["", tokens[place]]) + chance.choice(scraps)
+        texts.append("".join(tokens))
+    rows = table(spark, "quote_responses", [(number, "A", START, 200, text) for number, text in enumerate(texts)])
+    found = [(texts[number], fault) for number, fault in records(validate_responses(rows), "response_id", "fault")]
+    assert len({fault for _, fault in found}) == 5
+    assert [(text, fault) for text, fault in found if fault != fault_by_the_standard_library(text)] == []
+
+
 def test_only_optional_series_are_skipped_and_copies_count_once(spark, tmp_path):
     rows = [response(1, "VIX", 0), response(2, "^VIX", 0), *[response(3, "A", 0, quote(1))] * 2]
     recorded = record_outcomes(validate_responses(table(spark, "quote_responses", rows)), f"{tmp_path}/out")

@@ -7,7 +7,7 @@ from barloom.plans.definitions import sql_definition
 from tests.expected import Expected, assert_same_rows
 from tests.samples import odd_bars, write_data_dir
 
-ON_BARS = [
+ON_ODD_BARS = [
     features.close_lags,
     features.period_returns,
     features.price_momentum,
@@ -28,6 +28,7 @@ ON_BARS = [
     history.compact_history,
     history.quarantine_bad_bars,
     history.resample_bars,
+    history.export_symbol_csvs,
     history.sort_bars,
     history.symbol_universe,
     history.history_gaps,
@@ -53,7 +54,7 @@ ON_BARS = [
     prediction.top_predicted_stocks,
     prediction.forecast_calibration,
 ]
-ON_DELIVERIES = [
+ON_SAMPLE_DATA = [
     collection.high_water_marks,
     collection.fetch_window_plan,
     collection.audit_symbol_files,
@@ -61,9 +62,12 @@ ON_DELIVERIES = [
     collection.route_quote_responses,
     collection.parse_quote_responses,
     collection.collector_run_report,
+    history.export_symbol_csvs,
     history.append_new_bars,
     history.upsert_revised_bars,
     history.feed_loss_audit,
+    features.feature_frame,
+    prediction.score_history,
 ]
 WITH_LARGE_DATA_PATHS = [
     features.rolling_mean_std,
@@ -88,12 +92,12 @@ def odd_expected(odd_dir):
     return Expected(odd_dir)
 
 
-@pytest.mark.parametrize("query", [*ON_DELIVERIES, features.feature_frame, prediction.score_history])
+@pytest.mark.parametrize("query", ON_SAMPLE_DATA)
 def test_sample_data(spark, data_dir, expected, query):
     assert_same_rows(query(spark, data_dir), expected[query.__name__])
 
 
-@pytest.mark.parametrize("query", ON_BARS)
+@pytest.mark.parametrize("query", ON_ODD_BARS)
 def test_odd_bars(spark, odd_dir, odd_expected, query):
     assert odd_expected[query.__name__].num_rows > 0
     assert_same_rows(query(spark, odd_dir), odd_expected[query.__name__])
