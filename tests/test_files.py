@@ -132,7 +132,7 @@ def test_combined_csv_is_read_by_name_and_leniently(spark, tmp_path):
 
 
 def test_combined_csv_round_trip(spark, tmp_path):
-    bars = table(spark, "bars", [*random_bars({'"A"\\,\n B ': 5}), bar(9, None, None, None, None)])
+    bars = table(spark, "bars", [*random_bars({'"A"\\,\n\0 B ': 5}), bar(9, None, None, None, None)])
     write_combined_csv(bars, f"{tmp_path}/out")
     assert_same_rows(read_combined_csv(spark, f"{tmp_path}/out", multi_line=True), bars, tolerance=0)
 
