@@ -24,15 +24,13 @@ class SortedBlocks:
     the checkpoint pins them, so that every later job and every retried task sees the same blocks.
 
     ``rows`` has the input's columns plus ``BLOCK`` and ``PLACE``, which rises by one from row to row
-    within a block.
+    within a block. Unless the number of ``blocks`` is given, Spark chooses it by size.
     """
 
-    def __init__(self, rows: DataFrame, order: Sequence[Column | str]) -> None:
-        self.rows = checkpoint(
-            rows.repartitionByRange(*order)
-            .sortWithinPartitions(*order)
-            .withColumns({BLOCK: F.spark_partition_id(), PLACE: F.monotonically_increasing_id()})
-        )
+    def __init__(self, rows: DataFrame, order: Sequence[Column | str], blocks: int | None = None) -> None:
+        ranges = rows.repartitionByRange(blocks, *order) if blocks else rows.repartitionByRange(*order)
+        places = {BLOCK: F.spark_partition_id(), PLACE: F.monotonically_increasing_id()}
+        self.rows = checkpoint(ranges.sortWithinPartitions(*order).withColumns(places))
 
     @cached_property
     def _extents(self) -> dict[int, tuple[int, int]]:

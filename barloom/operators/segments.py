@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barloom.operators.ordering import BLOCK, PLACE, SortedBlocks
@@ -52,17 +52,17 @@ class SegmentedSeries:
         self.key = key
         self.order = tuple(order)
         self.partition = (TASK, key, SEGMENT) if heavy else (key,)
-        self._total_rows = heavy.total_rows
         self.rows = rows.selectExpr("*", f"0L AS {SEGMENT}", f"true AS {OWN}")
         self.long_rows: DataFrame | None = None
         self.length = max(min(heavy.threshold // _SEGMENTS_PER_SHARE, _MAX_SEGMENT_ROWS), before + after, 1)
         if heavy:
+            self._tasks = _task_count(rows.sparkSession, heavy.total_rows)
             is_long = heavy.include(F.col(key))
             self.long_rows = self._cut(rows.where(is_long), before, after)
             self.rows = self.rows.where(~is_long).unionByName(self.long_rows)
 
     def _cut(self, rows: DataFrame, before: int, after: int) -> DataFrame:
-        numbered = SortedBlocks(rows, [self.key, *self.order]).with_number_in_key(self.key, "_number")
+        numbered = SortedBlocks(rows, [self.key, *self.order], self._tasks).with_number_in_key(self.key, "_number")
         first_reader = f"greatest(_number - 1 - {after}, 0) div {self.length}"
         last_reader = f"(_number - 1 + {before}) div {self.length}"
         return (
@@ -87,11 +87,8 @@ class SegmentedSeries:
         """
         if self.long_rows is None:
             return rows.repartition(self.key)
-        spark = rows.sparkSession
-        wanted = min(self._total_rows // _MAX_SEGMENT_ROWS, int(spark.conf.get("spark.sql.shuffle.partitions")))
-        tasks = max(wanted, core_count(spark))
-        task = F.pmod(F.hash(self.key) + F.col(SEGMENT), F.lit(tasks)).cast("int")
-        return rows.withColumn(TASK, task).repartitionById(tasks, TASK)
+        task = F.pmod(F.hash(self.key) + F.col(SEGMENT), F.lit(self._tasks)).cast("int")
+        return rows.withColumn(TASK, task).repartitionById(self._tasks, TASK)
 
     def in_order(self, rows: DataFrame) -> DataFrame:
         """:meth:`distribute` the rows and put them in series order."""
@@ -120,3 +117,9 @@ def with_running_max(
         result = lookup_join(result, carried, [key, SEGMENT], "left")
         result = result.withColumn(name, F.greatest(name, "_carried")).drop("_carried")
     return own_rows(result)
+
+
+def _task_count(spark: SparkSession, total_rows: int) -> int:
+    """At least one task per core, and up to the session's shuffle partitions if there are rows to fill them."""
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(core_count(spark), min(total_rows // _MAX_SEGMENT_ROWS, shuffle_partitions))

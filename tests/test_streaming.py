@@ -121,11 +121,19 @@ def test_a_stop_while_releasing_the_last_poll_loses_nothing(spark, tmp_path, sto
     assert records(stream.appended(), "feed_id") == [(1,), (3,)]
 
 
-def test_whole_polls_are_appended_at_once(spark, tmp_path):
+def test_a_running_stream_appends_whole_polls_at_once(spark, tmp_path):
+    (tmp_path / "feed").mkdir()
     stream = FeedStream(table(spark, "bars", []), f"{tmp_path}/feed", f"{tmp_path}/work", whole_polls=True)
-    table(spark, "bar_feed", [fed(1, 5, "A", 4, 1.0)]).write.parquet(stream.source_folder)
-    stream.catch_up()
-    assert records(stream.history()) == [bar(1, "A", 4, 1.0)]
+    query = stream.start(every="1 second", files_per_batch=1)
+    try:
+        for poll in (1, 2):
+            rows = table(spark, "bar_feed", [fed(10 * poll + hour, poll, "A", hour, 1.0) for hour in range(poll)])
+            rows.coalesce(1).write.mode("append").parquet(stream.source_folder)
+            query.processAllAvailable()
+            assert stream.appended().count() == poll
+    finally:
+        query.stop()
+    assert records(stream.history()) == [bar(10, "A", 0, 1.0), bar(21, "A", 1, 1.0)]
 
 
 def test_indicators(replay, after):
