@@ -12,6 +12,7 @@ from barloom.models.evaluation import error
 from barloom.models.scoring import predict
 from barloom.models.splits import BY_SYMBOL
 from barloom.operators.ordering import SortedBlocks
+from barloom.operators.skew import max_broadcast_rows
 from barloom.schemas import BAR_KEY, LABEL
 from barloom.session import checkpoint, small_table
 
@@ -40,7 +41,8 @@ def predictions_at_cutoffs(frame: DataFrame, model: TreeEnsemble, cutoffs: list[
     spark = frame.sparkSession
 
     def calendar(number: str, micros: str) -> DataFrame:
-        return F.broadcast(small_table(spark, enumerate(cutoffs), f"{number} int, {micros} bigint"))
+        weeks = small_table(spark, enumerate(cutoffs), f"{number} int, {micros} bigint")
+        return F.broadcast(weeks) if len(cutoffs) <= max_broadcast_rows(spark) else weeks
 
     standing = (
         predict(frame.where(_is_last_of(WEEK)), model, ["label_time"])

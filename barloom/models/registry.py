@@ -8,7 +8,7 @@ from __future__ import annotations
 import json
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import astuple, fields
 from typing import Any
 
@@ -17,14 +17,11 @@ from pyspark.sql import functions as F
 
 from barloom.errors import InputError, NoProductionModelError
 from barloom.models.ensemble import Tree, TreeEnsemble
-from barloom.session import concurrently, small_table
+from barloom.session import MAX_MODEL_TREES, concurrently, small_table
 from barloom.sources.batches import BatchTable
 
 PRODUCTION, ARCHIVED = "Production", "Archived"
 
-# A model travels with the tasks that apply it, so its size is checked when it is loaded.
-MAX_TREES = 20_000
-
 FEATURE_LIST_SCHEMA = "slot int, feature string"
 _TREES_SCHEMA = (
     "tree_no int, split_feature array<int>, threshold array<double>, "
@@ -50,8 +47,7 @@ def save_model(
 
 def load_model(spark: SparkSession, folder: str, version: int | None = None) -> TreeEnsemble:
     """The model that :func:`save_model` wrote to ``folder``."""
-    trees = spark.read.schema(_TREES_SCHEMA).parquet(f"{folder}/trees")
-    return _ensemble(trees, load_feature_list(spark, folder), version)
+    return _ensemble(_saved_trees(spark, folder), load_feature_list(spark, folder), version)
 
 
 def load_feature_list(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,8 +74,12 @@ class ModelCatalog(ABC):
         """The version's inputs, as ``slot`` and ``feature``."""
 
     @abstractmethod
+    def trees(self, version: int) -> DataFrame:
+        """One row for each of the version's trees."""
+
     def load(self, version: int) -> TreeEnsemble:
         """The version's model."""
+        return _ensemble(self.trees(version), self.feature_list(version), version)
 
     def production_version(self) -> int | None:
         """The greatest version in the Production stage, which need not be the newest."""
@@ -116,8 +116,8 @@ class ModelTables(ModelCatalog):
         row = self._versions.where(F.col("model_version") == version)
         return row.select(F.posexplode("feature_columns").alias("slot", "feature"))
 
-    def load(self, version: int) -> TreeEnsemble:
-        return _ensemble(self._trees.where(F.col("model_version") == version), self.feature_list(version), version)
+    def trees(self, version: int) -> DataFrame:
+        return self._trees.where(F.col("model_version") == version)
 
 
 class ModelStore(ModelCatalog):
@@ -143,9 +143,9 @@ class ModelStore(ModelCatalog):
         folder = self._artifact_folder(version)
         return load_feature_list(self._spark, folder) if folder else self._earlier.feature_list(version)
 
-    def load(self, version: int) -> TreeEnsemble:
+    def trees(self, version: int) -> DataFrame:
         folder = self._artifact_folder(version)
-        return load_model(self._spark, folder, version) if folder else self._earlier.load(version)
+        return _saved_trees(self._spark, folder) if folder else self._earlier.trees(version)
 
     def details(self, version: int) -> dict[str, Any]:
         """The settings and metrics saved with a version; none for an inherited one."""
@@ -178,10 +178,17 @@ class ModelStore(ModelCatalog):
         return found.artifact and f"{self._folder}/artifacts/{found.artifact}"
 
 
-def _ensemble(trees: DataFrame, feature_list: DataFrame, version: int | None) -> TreeEnsemble:
-    rows = trees.orderBy("tree_no").select(*(field.name for field in fields(Tree))).take(MAX_TREES + 1)
-    if len(rows) > MAX_TREES:
-        raise InputError(f"The model has more than {MAX_TREES} trees.")
-    used = sorted({slot for row in rows for slot in row.split_feature})
+def with_input_names(trees: Sequence[Tree], feature_list: DataFrame, version: int | None = None) -> TreeEnsemble:
+    """A model of the trees that names the slots they use."""
+    used = sorted({slot for tree in trees for slot in tree.split_feature})
     names = feature_list.where(f"slot IN ({', '.join(map(str, used))})").collect() if used else []
-    return TreeEnsemble([Tree(*row) for row in rows], {row.slot: row.feature for row in names}, version)
+    return TreeEnsemble(trees, {row.slot: row.feature for row in names}, version)
+
+
+def _saved_trees(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(_TREES_SCHEMA).parquet(f"{folder}/trees")
+
+
+def _ensemble(trees: DataFrame, feature_list: DataFrame, version: int | None) -> TreeEnsemble:
+    rows = MAX_MODEL_TREES.collect(trees.orderBy("tree_no").select(*(field.name for field in fields(Tree))), "trees")
+    return with_input_names([Tree(*row) for row in rows], feature_list, version)

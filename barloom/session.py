@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
@@ -11,7 +13,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -28,6 +30,14 @@ class Limit:
     def get(self, spark: SparkSession) -> int:
         return int(spark.conf.get(self.key, str(self.default)))
 
+    def collect(self, rows: DataFrame, what: str) -> list[Row]:
+        """All rows, or an :class:`InputError` that names the setting if there are more than it allows."""
+        most = self.get(rows.sparkSession)
+        found = rows.take(most + 1)
+        if len(found) > most:
+            raise InputError(f"There are more than {most} {what}. Raise {self.key} to allow that.")
+        return found
+
 
 # A key with at most this many rows is never spread over several tasks.
 MIN_SPLIT_ROWS = Limit("spark.barloom.split.minRows", 50_000)
@@ -35,6 +45,10 @@ MIN_SPLIT_ROWS = Limit("spark.barloom.split.minRows", 50_000)
 MAX_UNSPLIT_ROWS = Limit("spark.barloom.split.maxRows", 20_000_000)
 # The most that is ever broadcast; larger sides are joined by shuffle.
 MAX_BROADCAST_BYTES = Limit("spark.barloom.broadcast.maxBytes", 64 << 20)
+# These lists become part of plans or travel with tasks.
+MAX_MODEL_TREES = Limit("spark.barloom.model.maxTrees", 20_000)
+MAX_EXTRA_COLUMNS = Limit("spark.barloom.extra.maxColumns", 200)
+MAX_MARKET_SYMBOLS = Limit("spark.barloom.market.maxSymbols", 1_000)
 
 _STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -80,7 +94,8 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session falls back to a temporary folder; on a cluster the setting is required.
+    Only a local session falls back to a temporary folder, which goes when the process ends.
+    On a cluster the setting is required.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -88,6 +103,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise InputError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="barloom-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

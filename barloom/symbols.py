@@ -8,14 +8,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.errors import InputError
+from barloom.session import MAX_MARKET_SYMBOLS
 
 INDEX = "index"
 VOLATILITY = "volatility"
 TRADABLE = "tradable"
 
-_MAX_MARKET_SYMBOLS = 1_000
-
 
 @dataclass(frozen=True)
 class MarketSymbols:
@@ -32,9 +30,7 @@ class MarketSymbols:
     @classmethod
     def from_table(cls, table: DataFrame) -> MarketSymbols:
         """Read the names from a table of ``stock``, ``kind`` and ``is_optional``."""
-        rows = table.take(_MAX_MARKET_SYMBOLS + 1)
-        if len(rows) > _MAX_MARKET_SYMBOLS:
-            raise InputError(f"More than {_MAX_MARKET_SYMBOLS} symbols are listed as market series.")
+        rows = MAX_MARKET_SYMBOLS.collect(table, "market symbols")
         return cls(
             index=tuple(row.stock for row in rows if row.kind == INDEX),
             volatility=tuple(row.stock for row in rows if row.kind == VOLATILITY),
