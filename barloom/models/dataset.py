@@ -18,7 +18,7 @@ from barloom.ingest.cleaning import complete_bars
 from barloom.models.ensemble import INDICATOR_PREFIX
 from barloom.models.registry import FEATURE_LIST_SCHEMA, load_feature_list
 from barloom.models.splits import Split
-from barloom.operators.ordering import BLOCK, PLACE, SortedBlocks
+from barloom.operators.ordering import SortedBlocks
 from barloom.operators.skew import lookup_join
 from barloom.schemas import BAR_KEY, LABEL
 from barloom.session import checkpoint, concurrently, small_table
@@ -74,49 +74,53 @@ def table_and_split(bars: DataFrame, market: MarketSymbols = DEFAULT_MARKET) ->
 class InputLayout:
     """The order of a model's inputs: the numeric features, then one indicator per stock by code point.
 
-    ``stocks`` has one row per stock. The attribute of that name is the same table with each stock's ``slot``.
+    ``stocks`` has one row per stock, or is None for a model without indicators.
     """
 
-    def __init__(self, numeric: Sequence[str], stocks: DataFrame) -> None:
-        blocks = SortedBlocks(stocks, ["stock"])
-        slot = (blocks.row_number() + (len(numeric) - 1)).cast("int")
+    def __init__(self, spark: SparkSession, numeric: Sequence[str], stocks: DataFrame | None = None) -> None:
+        self._spark, self._slots = spark, None
         self.numeric = list(numeric)
-        self.stocks = blocks.rows.withColumn("slot", slot).drop(BLOCK, PLACE)
-        self.width = len(numeric) + blocks.total
+        self.width = len(numeric)
+        if stocks is not None:
+            blocks = SortedBlocks(stocks, ["stock"])
+            self._slots = blocks.rows.select("stock", (blocks.row_number() + self.width - 1).cast("int").alias("slot"))
+            self.width += blocks.total
 
     def feature_list(self) -> DataFrame:
         """``slot`` and ``feature`` of every input."""
-        indicators = self.stocks.select("slot", F.concat(F.lit(INDICATOR_PREFIX), "stock").alias("feature"))
-        return numeric_feature_list(self.stocks.sparkSession, self.numeric).unionByName(indicators)
-
-
-def numeric_feature_list(spark: SparkSession, names: Sequence[str]) -> DataFrame:
-    """The feature list of a model without stock indicators."""
-    return small_table(spark, enumerate(names), FEATURE_LIST_SCHEMA).coalesce(1)
+        numeric = small_table(self._spark, enumerate(self.numeric), FEATURE_LIST_SCHEMA).coalesce(1)
+        if self._slots is None:
+            return numeric
+        return numeric.union(self._slots.select("slot", F.concat(F.lit(INDICATOR_PREFIX), "stock")))
+
+    def write_vectors(self, table: DataFrame, keep: Sequence[str], folder: str) -> DataFrame:
+        """Write the columns ``keep`` of a training table and its inputs as ``features``, and read them back.
+
+        A vector stores the numeric features and a single indicator, so its size does not grow with the stocks.
+        """
+        indices, values = list(map(str, range(len(self.numeric)))), list(map(quoted, self.numeric))
+        if self._slots is not None:
+            table, indices, values = lookup_join(table, self._slots, ["stock"]), [*indices, "slot"], [*values, "1D"]
+        # The storage form of a sparse MLlib vector.
+        vector = (
+            f"named_struct('type', 0Y, 'size', {self.width}, "
+            f"'indices', array({', '.join(indices)}), 'values', array({', '.join(values)}))"
+        )
+        table.selectExpr(*keep, f"{vector} AS features").write.options(**_VECTOR_OPTIONS).parquet(folder)
+        return self._spark.read.schema(table.select(*keep).schema.add("features", VectorUDT())).parquet(folder)
 
 
 def write_vectors(bars: DataFrame, folder: str, market: MarketSymbols = DEFAULT_MARKET) -> None:
-    """Write each training row as a sparse MLlib vector with its ``bar_id`` and label, and the feature list.
-
-    A vector stores the numeric features and a single indicator, so its size does not grow with the stocks.
-    """
+    """Write each training row as a sparse MLlib vector with its ``bar_id`` and label, and the feature list."""
     table, stocks = concurrently(
         bars.sparkSession,
         lambda: training_table(bars, market),
         lambda: checkpoint(labelled_keys(bars, market).select("stock").distinct()),
     )
-    layout = InputLayout(numeric_feature_columns(table), stocks)
-    indices = ", ".join(map(str, range(len(layout.numeric))))
-    values = ", ".join(map(quoted, layout.numeric))
-    # The storage form of a sparse vector. Building it in SQL avoids per-slot metadata, which grows with the stocks.
-    vector = (
-        f"named_struct('type', 0Y, 'size', {layout.width}, "
-        f"'indices', array({indices}, slot), 'values', array({values}, 1D))"
-    )
-    vectors = lookup_join(table, layout.stocks, ["stock"]).selectExpr("bar_id", LABEL, f"{vector} AS features")
+    layout = InputLayout(table.sparkSession, numeric_feature_columns(table), stocks)
     concurrently(
         table.sparkSession,
-        lambda: vectors.write.options(**_VECTOR_OPTIONS).parquet(f"{folder}/vectors"),
+        lambda: layout.write_vectors(table, ["bar_id", LABEL], f"{folder}/vectors"),
         lambda: layout.feature_list().write.parquet(f"{folder}/features"),
     )
 

@@ -14,7 +14,7 @@ from barloom.features.frame import FEATURES, latest_features
 from barloom.functions.numbers import root_mean_square
 from barloom.models import experiments, linear
 from barloom.models.boosting import BoostingSettings, TrainingMatrix, learner, to_ensemble
-from barloom.models.dataset import read_vectors, training_table, write_vectors
+from barloom.models.dataset import InputLayout, read_vectors, training_table, write_vectors
 from barloom.models.ensemble import PREDICTION, score
 from barloom.models.evaluation import error, r_squared
 from barloom.models.registry import ModelStore, ModelTables, load_feature_list, load_model
@@ -72,23 +72,29 @@ def test_importances_rank_the_planted_feature_first(trained):
     assert (ranking[0][1], shares["vix_close"], sum(shares.values())) == ("return_1", 0, pytest.approx(1))
 
 
-def test_copied_trees_predict_like_mllib(prepared):
-    inputs = {3: "return_1", 8: "rsi_14", 70: "stock_A"}
-    matrix = TrainingMatrix(prepared, prepared.count(), inputs)
+def test_copied_trees_predict_like_mllib(spark, prepared):
+    shifted = prepared.withColumn(LABEL, F.expr(f"{LABEL} + CASE stock WHEN 'A' THEN 1 WHEN 'Z' THEN -2 ELSE 0 END"))
+    layout = InputLayout(spark, ["return_1", "rsi_14"], prepared.select("stock").distinct())
+    matrix = TrainingMatrix(shifted, shifted.count(), layout)
     fitted = learner(BoostingSettings(trees=3)).fit(matrix.vectors)
-    copied = score(prepared, {"prediction": to_ensemble(fitted, inputs)}, [LABEL])
+    model = to_ensemble(fitted, layout.feature_list())
+    assert {"stock_A", "stock_Z", "return_1"} <= set(model.inputs.values())
+    copied = score(shifted, {"prediction": model}, [LABEL])
     assert_same_rows(copied, fitted.transform(matrix.vectors).select(LABEL, "prediction"), tolerance=1e-15)
 
 
-def test_leaving_out_indicators_of_small_stocks_changes_no_tree(prepared):
-    own_level = F.expr("CASE stock WHEN 'A' THEN 1 WHEN 'B.X' THEN 9 ELSE 0 END")
-    shifted = prepared.withColumn(LABEL, F.col(LABEL) + own_level)
-    settings = replace(FEW_TREES, min_leaf_share=0.25)
-    narrow = train_shared_model(shifted, settings)
-    all_inputs = dict(records(narrow.layout.feature_list()))
-    wide = TrainingMatrix(shifted.where(~narrow.split.is_holdout()), narrow.split.earlier_rows, all_inputs)
-    assert [name for name in narrow.fit.importances if name.startswith("stock_")] == ["stock_A", "stock_Z"]
-    assert wide.fit(settings).model == narrow.model
+def test_one_of_two_hundred_equal_stocks_gets_its_own_level(spark):
+    rows = spark.range(200 * 30).selectExpr(
+        "id AS bar_id",
+        "format_string('S%03d', id % 200) AS stock",
+        "timestamp_seconds(id) AS bar_time",
+        "double(id div 200) AS return_1",
+        f"IF(id % 200 = 7, 0.5D, 0D) AS {LABEL}",
+    )
+    trained = train_shared_model(rows, BoostingSettings(trees=2))
+    summary = trained.summary()
+    assert (summary["num_features"], summary["train_rmse"], summary["train_std"] > 0) == (201, 0, True)
+    assert records(trained.importance_ranking(), "feature", "importance") == [("return_1", 0), ("stock", 1)]
 
 
 @pytest.mark.parametrize("train", [train_shared_model, partial(experiments.tune, model_folder="unused")])
