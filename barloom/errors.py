@@ -17,9 +17,5 @@ class TooFewRowsError(BarloomError):
     """There are not enough labelled rows to fit a model."""
 
 
-class SeriesTooLongError(BarloomError):
-    """A calculation needs a symbol's whole history in memory, and that history is too long."""
-
-
 class CollectionError(BarloomError):
     """Quotes for at least one required symbol could not be collected."""

@@ -23,14 +23,11 @@ from barloom.operators.asof import AsOfJoin
 from barloom.operators.rolling import RollingKernel, apply_steps, rolling_extreme, rolling_moments
 from barloom.operators.scan import Kernel, scan
 from barloom.operators.segments import OWN, SEGMENT, TASK, SegmentedSeries, own_rows
-from barloom.operators.skew import HeavyKeys, find_heavy_keys, lookup_join
+from barloom.operators.skew import HeavyKeys, lookup_join
 from barloom.operators.smoothing import ROWS_SEEN, SmoothingKernel, state_columns
 from barloom.schemas import BAR_ORDER
 from barloom.session import checkpoint
 
-# Finding the bars that a result does not depend on pays if a series is this many times as long as needed.
-_WORTH_SKIPPING = 3
-
 
 def add_indicators(
     bars: DataFrame,
@@ -59,7 +56,7 @@ def add_indicators_with_previous(bars: DataFrame, indicator: Indicator) -> DataF
 
 def latest_indicators(bars: DataFrame, indicator: Indicator, heavy: HeavyKeys | None = None) -> DataFrame:
     """Each symbol's last bar with the indicator's columns, computed over its whole history."""
-    series = _series_ends(bars, indicator, heavy, 1)
+    series = _segmented(bars, indicator, heavy, after=1)
     return _evaluate(series, indicator, _among_last(series, 1))
 
 
@@ -70,12 +67,31 @@ def series_tails(bars: DataFrame, indicator: Indicator, heavy: HeavyKeys | None
     the whole history. Tails united with later bars can be passed to any function of this module in place
     of that history; the results hold from each tail's last bar on.
     """
-    series = _series_ends(bars, indicator, heavy, indicator.window_rows)
+    series = _segmented(bars, indicator, heavy, after=indicator.window_rows)
     recursions = Indicator({}, lags=indicator.lags, smoothings=indicator.smoothings)
     keep = _among_last(series, indicator.window_rows)
     return _evaluate(series, recursions, keep, state_columns(indicator.smoothings))
 
 
+def recent_bars(bars: DataFrame, count: int) -> DataFrame:
+    """Each symbol's last days, as many as hold ``count`` bars. Older bars are read but never shuffled.
+
+    This is a shortcut for frequent refreshes. With ``count`` above an indicator's reach, the bars left out have a
+    weight of zero in its latest value.
+    """
+    from_day_on = F.sum("count").over(Window.partitionBy("stock").orderBy(F.desc("day")))
+    starts = checkpoint(
+        bars.groupBy("stock", floor_to("bar_time", DAY).alias("day"))
+        .count()
+        .withColumn("count", from_day_on)
+        .where(F.col("count") >= count)
+        .groupBy("stock")
+        .agg(F.max("day").alias("_start"))
+    )
+    joined = lookup_join(bars, starts, ["stock"], "left")
+    return joined.where("_start IS NULL OR bar_time >= _start").select(*map(quoted, bars.columns))
+
+
 def _segmented(
     bars: DataFrame, indicator: Indicator, heavy: HeavyKeys | None, extra_before: int = 0, after: int = 0
 ) -> SegmentedSeries:
@@ -83,31 +99,6 @@ def _segmented(
     return SegmentedSeries(bars, "stock", BAR_ORDER, before, max(after, int(indicator.looks_ahead)), heavy)
 
 
-def _series_ends(bars: DataFrame, indicator: Indicator, heavy: HeavyKeys | None, count: int) -> SegmentedSeries:
-    """The bars, prepared for computing only the last ``count`` rows of each symbol.
-
-    Bars beyond the indicator's reach have a weight of exactly zero in those rows. If some series is far longer
-    than that, a count per day finds where they end, and they are read but never shuffled.
-    """
-    heavy = find_heavy_keys(bars, "stock") if heavy is None else heavy
-    needed = count + indicator.reach
-    if heavy.most_rows > _WORTH_SKIPPING * needed:
-        from_day_on = F.sum("count").over(Window.partitionBy("stock").orderBy(F.desc("day")))
-        starts = checkpoint(
-            bars.groupBy("stock", floor_to("bar_time", DAY).alias("day"))
-            .count()
-            .withColumn("count", from_day_on)
-            .where(F.col("count") >= needed)
-            .groupBy("stock")
-            .agg(F.max("day").alias("_start"))
-        )
-        joined = lookup_join(bars, starts, ["stock"], "left")
-        bars = joined.where("_start IS NULL OR bar_time >= _start").select(*map(quoted, bars.columns))
-        # What is left of a heavy series may no longer be heavy.
-        heavy = find_heavy_keys(bars, "stock") if heavy else heavy
-    return _segmented(bars, indicator, heavy, after=count)
-
-
 def _among_last(series: SegmentedSeries, count: int) -> str:
     return f"{OWN} AND lead(close_price, {count}) {series.over()} IS NULL"
 

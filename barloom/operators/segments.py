@@ -36,7 +36,8 @@ class SegmentedSeries:
     Attributes:
         rows: The input plus ``SEGMENT`` and ``OWN``, which is false on copies from neighbouring segments.
         long_rows: The part of ``rows`` that belongs to split series, or None if there are none.
-        length: The number of own rows in every segment of a split series but its last.
+        length: The number of own rows in every segment of a split series but its last. Unless it is given,
+            it follows the size of the data.
     """
 
     def __init__(
@@ -47,6 +48,7 @@ class SegmentedSeries:
         before: int = 0,
         after: int = 0,
         heavy: HeavyKeys | None = None,
+        length: int | None = None,
     ) -> None:
         heavy = find_heavy_keys(rows, key) if heavy is None else heavy
         self.key = key
@@ -54,9 +56,9 @@ class SegmentedSeries:
         self.partition = (TASK, key, SEGMENT) if heavy else (key,)
         self.rows = rows.selectExpr("*", f"0L AS {SEGMENT}", f"true AS {OWN}")
         self.long_rows: DataFrame | None = None
-        self.length = max(min(heavy.threshold // _SEGMENTS_PER_SHARE, _MAX_SEGMENT_ROWS), before + after, 1)
+        self.length = length or max(segment_rows(heavy.threshold), before + after)
+        self._tasks = task_count(rows.sparkSession, heavy.total_rows)
         if heavy:
-            self._tasks = _task_count(rows.sparkSession, heavy.total_rows)
             is_long = heavy.include(F.col(key))
             self.long_rows = self._cut(rows.where(is_long), before, after)
             self.rows = self.rows.where(~is_long).unionByName(self.long_rows)
@@ -80,13 +82,14 @@ class SegmentedSeries:
         frame = f" ROWS {last_rows - 1} PRECEDING" if last_rows else ""
         return f"OVER (PARTITION BY {', '.join(self.partition)} ORDER BY {', '.join(self.order)}{frame})"
 
-    def distribute(self, rows: DataFrame) -> DataFrame:
+    def distribute(self, rows: DataFrame, fixed_tasks: bool = False) -> DataFrame:
         """Bring each segment together in one partition. Windows over the result need no further shuffle.
 
         A split series is dealt out in turn, since hashing would often put several of its segments in one task.
+        With ``fixed_tasks`` Spark does not merge small partitions, which suits work that costs by key, not by row.
         """
         if self.long_rows is None:
-            return rows.repartition(self.key)
+            return rows.repartition(self._tasks, self.key) if fixed_tasks else rows.repartition(self.key)
         task = F.pmod(F.hash(self.key) + F.col(SEGMENT), F.lit(self._tasks)).cast("int")
         return rows.withColumn(TASK, task).repartitionById(self._tasks, TASK)
 
@@ -119,7 +122,11 @@ def with_running_max(
     return own_rows(result)
 
 
-def _task_count(spark: SparkSession, total_rows: int) -> int:
-    """At least one task per core, and up to the session's shuffle partitions if there are rows to fill them."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(core_count(spark), min(total_rows // _MAX_SEGMENT_ROWS, shuffle_partitions))
+def segment_rows(share: int) -> int:
+    """The size of the pieces into which a key is cut if it has more than ``share`` rows."""
+    return max(min(share // _SEGMENTS_PER_SHARE, _MAX_SEGMENT_ROWS), 1)
+
+
+def task_count(spark: SparkSession, total_rows: int) -> int:
+    """Enough tasks to give each a few full segments at most, and at least one per core."""
+    return max(core_count(spark), total_rows // (_SEGMENTS_PER_SHARE * _MAX_SEGMENT_ROWS))

@@ -44,8 +44,13 @@ class HeavyKeys:
 NO_HEAVY_KEYS = HeavyKeys(keys=())
 
 
-def find_heavy_keys(rows: DataFrame, key: Column | str) -> HeavyKeys:
-    """Count rows per key and return the keys that exceed one core's fair share of them.
+def fair_share(spark: SparkSession, total_rows: int) -> int:
+    """The most rows of one key that a task should get."""
+    return min(max(total_rows // core_count(spark), MIN_SPLIT_ROWS.get(spark)), MAX_UNSPLIT_ROWS.get(spark))
+
+
+def find_heavy_keys(rows: DataFrame, key: Column | str, threshold: int | None = None) -> HeavyKeys:
+    """Count rows per key and return the keys that exceed ``threshold``, by default the :func:`fair_share`.
 
     This runs one pre-aggregated job. The result also holds for any subset of ``rows``.
     """
@@ -54,7 +59,7 @@ def find_heavy_keys(rows: DataFrame, key: Column | str) -> HeavyKeys:
     # Two of these may have a null key: the grand total, which comes first, and the rows without a key.
     largest = counts.orderBy(F.desc("count")).take(MAX_LISTED_KEYS + 3)
     total = largest[0]["count"] if largest else 0
-    threshold = min(max(total // core_count(spark), MIN_SPLIT_ROWS.get(spark)), MAX_UNSPLIT_ROWS.get(spark))
+    threshold = threshold or fair_share(spark, total)
     sizes = {key: size for key, size in largest if key is not None}
     keys = tuple(key for key, size in sizes.items() if size > threshold)
     return HeavyKeys(keys if len(keys) <= MAX_LISTED_KEYS else None, threshold, total, max(sizes.values(), default=0))

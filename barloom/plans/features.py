@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barloom.features import frame, indicators, market
 from barloom.features.calendar import add_calendar
-from barloom.features.compute import add_indicators, latest_indicators
+from barloom.features.compute import add_indicators, latest_indicators, recent_bars
 from barloom.features.drawdown import add_drawdown
 from barloom.features.indicators import Indicator
 from barloom.plans.inputs import Inputs
@@ -97,9 +97,10 @@ def feature_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_recursive_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stock's current averages, strength, MACD and range, without a row for any earlier bar."""
+    """Each stock's current averages, strength, MACD and range, from only the bars that still have a weight."""
     inputs = Inputs(spark, data_dir)
-    latest = latest_indicators(inputs.complete_bars.where(inputs.market.is_tradable()), indicators.RECURSIVE)
+    recent = recent_bars(inputs.complete_bars.where(inputs.market.is_tradable()), indicators.RECURSIVE.reach + 1)
+    latest = latest_indicators(recent, indicators.RECURSIVE)
     return latest.select("stock", "bar_time", "close_price", *indicators.RECURSIVE.formulas)
 
 
