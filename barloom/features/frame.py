@@ -13,7 +13,7 @@ from barloom.functions.text import quoted
 from barloom.ingest.cleaning import complete_bars
 from barloom.operators.asof import AsOfJoin
 from barloom.schemas import BAR_KEY, LABEL, VALUE_COLUMNS
-from barloom.session import concurrently
+from barloom.session import checkpoint, concurrently
 from barloom.symbols import DEFAULT_MARKET, MarketSymbols
 
 # The 59 numeric model inputs, in model order.
@@ -46,7 +46,7 @@ def latest_features(bars: DataFrame, market: MarketSymbols = DEFAULT_MARKET) ->
         lambda: latest_indicators(complete_bars(bars).where(market.is_tradable()), STANDARD, heavy),
         lambda: market_context(bars, market, heavy),
     )
-    return complete_features(latest, context)
+    return complete_features(checkpoint(latest) if context.counts_rows_first else latest, context)
 
 
 def complete_features(rows: DataFrame, context: AsOfJoin) -> DataFrame:

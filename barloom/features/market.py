@@ -15,6 +15,7 @@ from barloom.operators.skew import HeavyKeys, find_heavy_keys
 from barloom.symbols import DEFAULT_MARKET, INDEX, VOLATILITY, MarketSymbols
 
 _RETURN_PERIODS = (1, 5)
+SERIES_LOOK_BACK = max(_RETURN_PERIODS)
 _FEATURES_BY_KIND = {
     INDEX: {"return_1": "market_return_1", "return_5": "market_return_5"},
     VOLATILITY: {"return_1": "vix_return_1", "return_5": "vix_return_5", "close_price": "vix_close"},
@@ -51,7 +52,7 @@ def market_series(
         .agg(F.max(F.struct("stock", "bar_id", "close_price")).alias("winner"))
         .select("kind", "bar_time", "winner.stock", "winner.close_price")
     )
-    series = SegmentedSeries(pooled, "kind", ["bar_time"], before=max(_RETURN_PERIODS), heavy=heavy_kinds)
+    series = SegmentedSeries(pooled, "kind", ["bar_time"], before=SERIES_LOOK_BACK, heavy=heavy_kinds)
     changes = {
         f"return_{n}": f"try_divide(close_price, lag(close_price, {n}) {series.over()}) - 1"
         for n in _RETURN_PERIODS
@@ -68,4 +69,10 @@ def market_context(
     Rows before a series starts get nulls. A kind with no series at all gives zeros, so that a model keeps
     the same inputs when the optional market data is not collected.
     """
-    return AsOfJoin(market_series(bars, market, heavy), "bar_time", "kind", _FEATURES_BY_KIND, absent=0.0)
+    heavy = find_long_series(bars.where(market.is_market()), market) if heavy is None else heavy
+    return context_from(market_series(bars, market, heavy), at_most=len(_FEATURES_BY_KIND) * heavy.most_rows or None)
+
+
+def context_from(series: DataFrame, at_most: int | None = None) -> AsOfJoin:
+    """The :func:`market_context` that given rows of :func:`market_series` provide."""
+    return AsOfJoin(series, "bar_time", "kind", _FEATURES_BY_KIND, absent=0.0, at_most=at_most)

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.functions.text import quoted
-from barloom.operators.ordering import BLOCK, PLACE, SortedBlocks
-from barloom.operators.skew import max_broadcast_rows
-from barloom.session import checkpoint
+from barloom.operators.segments import segment_rows, task_count
+from barloom.operators.skew import fair_share, max_broadcast_rows
+from barloom.session import MIN_SPLIT_ROWS, checkpoint
 
 # For each channel: the columns of its readings, and the names they get on the joined rows.
 Outputs = Mapping[str, Mapping[str, str]]
@@ -22,6 +22,8 @@ Outputs = Mapping[str, Mapping[str, str]]
 _LEVEL_SHIFTS = np.arange(0, 64, 3)
 # Planning slows down when a local table with more rows than this is part of the plan.
 _MAX_INLINE_ROWS = 20_000
+# Bounds the table of periods that the shuffled join collects and broadcasts.
+_MAX_PERIODS = 10_000
 
 
 class AsOfJoin:
@@ -31,33 +33,45 @@ class AsOfJoin:
     than a channel's first reading get nulls, and a null inside the matched reading stays null. The columns
     of a channel without any reading are ``absent`` on every row.
 
-    A job measures the readings first. If they fit the broadcast limit the rows are not shuffled at all.
-    Otherwise both sides are merged in time order across the cluster.
+    If the readings fit the broadcast limit, the rows are not shuffled at all. Otherwise they are shuffled once,
+    by period of time. The readings are counted for that, unless ``at_most`` already says that they are few.
     """
 
     def __init__(
-        self, readings: DataFrame, time: str, channel: str, outputs: Outputs, absent: float | None = None
+        self,
+        readings: DataFrame,
+        time: str,
+        channel: str,
+        outputs: Outputs,
+        absent: float | None = None,
+        at_most: int | None = None,
     ) -> None:
         self._time, self._channel, self._outputs, self._absent = time, channel, outputs, absent
         columns = list(dict.fromkeys(name for renames in outputs.values() for name in renames))
         self._readings = readings.where(F.col(channel).isin(list(outputs))).select(channel, time, *columns)
         # A broadcast reading becomes up to two rows, each with a key, two bounds and the outputs of all channels.
         limit = max_broadcast_rows(readings.sparkSession, row_bytes=2 * 8 * (4 + sum(map(len, outputs.values()))))
-        head = self._readings.withColumn(time, F.unix_micros(time)).limit(limit + 1).toArrow()
-        if head.num_rows <= limit:
-            self._local: pa.Table | None = head
-            self._present = set(head[channel].unique().to_pylist())
-        else:
-            self._local = None
+        if at_most is None or at_most > limit:
             self._readings = checkpoint(self._readings)
-            self._present = {name for (name,) in self._readings.select(channel).distinct().collect()}
+            sizes = dict(self._readings.groupBy(channel).count().collect())
+            self._present, at_most = set(sizes), sum(sizes.values())
+        self._size = at_most
+        self._local: pa.Table | None = None
+        if at_most <= limit:
+            self._local = self._readings.withColumn(time, F.unix_micros(time)).toArrow()
+            self._present = set(self._local[channel].unique().to_pylist())
+
+    @property
+    def counts_rows_first(self) -> bool:
+        """Whether :meth:`apply` reads the rows' times in a job of its own."""
+        return self._local is None
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add the output columns to ``rows``."""
         found = {name: renames for name, renames in self._outputs.items() if name in self._present}
         joined = rows
         if self._local is None:
-            joined = _merge_in_time_order(rows, self._readings, self._time, self._channel, found)
+            joined = _merge_by_period(rows, self._readings, self._size, self._time, self._channel, found)
         elif found:
             intervals = _intervals(self._local, self._time, self._channel, found)
             joined = _join_broadcast_intervals(rows, intervals, self._time)
@@ -109,9 +123,14 @@ def _join_broadcast_intervals(rows: DataFrame, intervals: pa.Table, time: str) -
     )
 
 
-def _merge_in_time_order(
-    rows: DataFrame, readings: DataFrame, time: str, channel: str, outputs: Outputs
+def _merge_by_period(
+    rows: DataFrame, readings: DataFrame, size: int, time: str, channel: str, outputs: Outputs
 ) -> DataFrame:
+    """Cut time into periods with equally many of the ``size`` readings, and fill forward within each.
+
+    A period with many rows is split into *lanes*. Each lane gets a share of the rows and all the period's readings.
+    """
+    spark = rows.sparkSession
     # A reading travels as one struct, so filling forward never mixes two readings.
     payloads = {
         f"_reading_{index}": F.when(
@@ -119,24 +138,43 @@ def _merge_in_time_order(
         )
         for index, (name, renames) in enumerate(outputs.items())
     }
-    # The salt spreads rows that share a time over blocks. Readings have none, so they sort first.
-    timeline = rows.withColumn("_salt", F.xxhash64(*map(quoted, rows.columns))).unionByName(
-        readings.withColumns(payloads).select(time, *payloads), allowMissingColumns=True
-    )
-    blocks = SortedBlocks(timeline, [time, "_salt"]).rows
-
-    # One row per block, hence at most one per shuffle partition.
-    earlier_blocks = Window.orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    readings = readings.withColumns(payloads).select(time, *payloads)
+    periods = _periods(readings, time, min(size // MIN_SPLIT_ROWS.get(spark) + 1, _MAX_PERIODS))
+    counts = dict(_join_broadcast_intervals(rows.select(time), periods, time).groupBy("_first").count().collect())
+    lane_rows = segment_rows(fair_share(spark, sum(counts.values())))
+    lanes = np.array([counts.get(first, 0) // lane_rows + 1 for first in periods["_first"].to_pylist()])
+    periods = periods.append_column("_lanes", [lanes]).append_column("_first_lane", [np.cumsum(lanes) - lanes])
+
+    # Every period's last readings are carried into the next one. This window has one row per period.
+    lasts = (F.max_by(name, F.when(F.isnotnull(name), F.col(time))).alias(name) for name in payloads)
     carried = (
-        blocks.groupBy(BLOCK)
-        .agg(*(F.max_by(name, F.when(F.isnotnull(name), F.col(PLACE))).alias(name) for name in payloads))
-        .select(BLOCK, *(F.last(name, True).over(earlier_blocks).alias(f"{name}_carried") for name in payloads))
+        _join_broadcast_intervals(readings, periods, time)
+        .where(F.col("_last") < np.iinfo(np.int64).max)
+        .groupBy(F.timestamp_micros(F.col("_last") + 1).alias(time))
+        .agg(*lasts)
+        .select(time, *(F.last(name, True).over(Window.orderBy(time)).alias(name) for name in payloads))
     )
-    so_far = Window.partitionBy(BLOCK).orderBy(PLACE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    known = checkpoint(carried).withColumn("_turn", F.lit(0)).union(readings.withColumn("_turn", F.lit(1)))
+    every_lane = "explode(sequence(_first_lane, _first_lane + _lanes - 1)) AS _lane"
+    own_lane = f"_first_lane + pmod(xxhash64({', '.join(map(quoted, rows.columns))}), _lanes) AS _lane"
+    copies = _join_broadcast_intervals(known, periods, time).selectExpr(*known.columns, every_lane)
+    shares = _join_broadcast_intervals(rows, periods, time).selectExpr(*map(quoted, rows.columns), "2 _turn", own_lane)
+
+    tasks = task_count(spark, sum(counts.values()) + size)
+    so_far = Window.partitionBy("_lane").orderBy(time, "_turn").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        blocks.withColumns({name: F.last(name, True).over(so_far) for name in payloads})
-        .where(F.isnotnull("_salt"))
-        .join(F.broadcast(carried), BLOCK)
-        .withColumns({name: F.coalesce(name, f"{name}_carried") for name in payloads})
+        shares.unionByName(copies, allowMissingColumns=True)
+        .withColumn("_lane", F.col("_lane").cast("int"))
+        .repartitionById(tasks, "_lane")
+        .withColumns({name: F.last(name, True).over(so_far) for name in payloads})
+        .where("_turn = 2")
         .select("*", *(f"{name}.*" for name in payloads))
     )
+
+
+def _periods(readings: DataFrame, time: str, count: int) -> pa.Table:
+    """Cut all of time into up to ``count`` periods from ``_first`` through ``_last``. Each holds a reading."""
+    levels = f"array({', '.join(f'{part / count}D' for part in range(count))})"
+    starts = np.unique(readings.selectExpr(f"percentile_approx(unix_micros({time}), {levels})").first()[0])[1:]
+    extremes = np.iinfo(np.int64)
+    return pa.table({"_first": np.append(extremes.min, starts), "_last": np.append(starts - 1, extremes.max)})

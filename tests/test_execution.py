@@ -36,6 +36,13 @@ def test_small_market_series_are_joined_without_a_shuffle(plan_of):
     assert [plan.count(name) for name in ("BroadcastHashJoin", "Exchange hashpartitioning", "Python")] == [1, 0, 0]
 
 
+@pytest.mark.usefixtures("as_large_data")
+def test_large_market_series_take_one_shuffle_and_no_copy_of_the_bars(plan_of):
+    plan = plan_of(features.market_context)
+    assert len(re.findall(r"- Exchange ", plan)) == 1
+    assert len(re.findall(r"FileScan parquet .*bars\.parquet", plan)) == 1
+
+
 def test_the_market_filter_reaches_the_scan(plan_of):
     assert re.search(r"PushedFilters: \[[^\n]*In\(stock", plan_of(features.market_series))
 

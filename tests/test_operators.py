@@ -5,10 +5,10 @@ from itertools import groupby
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from barloom.errors import SeriesTooLongError
 from barloom.ingest.cleaning import complete_bars
 from barloom.operators import skew
 from barloom.operators.asof import AsOfJoin
@@ -129,12 +129,34 @@ def test_scan_carries_any_state_through_a_history(spark, either_size):
     assert_same_rows(scan_per_symbol(bars, running_volume, "total double", merge=lambda a, b: a + b), wanted)
 
 
-def test_apply_sees_whole_ordered_histories_up_to_a_limit(spark):
+def test_apply_sees_whole_ordered_histories(spark):
     def rows_left(bars):
         return pd.DataFrame({"rows_left": range(len(bars) - 1, -1, -1)})
 
     bars = table(spark, "bars", [bar(1, "A", 2, 1.0), bar(3, "A", 1, 1.0), bar(2, "A", 1, 1.0), bar(4, "B", 1, 1.0)])
     found = apply_per_symbol(bars, rows_left, "rows_left int")
     assert records(found, "bar_id", "rows_left") == [(1, 0), (2, 2), (3, 1), (4, 0)]
-    with pytest.raises(SeriesTooLongError, match="'A' has 3 bars"):
-        apply_per_symbol(bars, rows_left, "rows_left int", max_rows=2)
+
+
+def test_a_look_back_spreads_a_hot_symbol_over_tasks(spark, as_large_data):
+    def volume_of_three(bars):
+        return pd.DataFrame({"total": bars["volume"].rolling(3, 1).sum(), "task": TaskContext.get().partitionId()})
+
+    def with_state(bars, earlier):
+        rows = pd.concat([earlier, bars])
+        return volume_of_three(rows).tail(len(bars)), rows.tail(2)
+
+    bars, columns = complete_bars(table(spark, "bars", odd_bars())), "total double, task int"
+    last_three = Window.partitionBy("stock").orderBy(*BAR_ORDER).rowsBetween(-2, 0)
+    for operator, calculate in ((apply_per_symbol, volume_of_three), (scan_per_symbol, with_state)):
+        found = operator(bars, calculate, columns, look_back=2)
+        assert_same_rows(found.drop("task"), bars.withColumn("total", F.sum("volume").over(last_three)))
+        assert found.where("stock = 'BUSY'").select("task").distinct().count() == core_count(spark)
+
+
+def test_asof_join_spreads_a_hot_moment_over_tasks(spark, as_large_data):
+    readings = spark.range(100).selectExpr("'a' AS channel", "timestamp_seconds(id) AS time", "id AS value")
+    rows = spark.range(3000).selectExpr("id", "timestamp_seconds(IF(id < 1000, id, 50)) AS time")
+    joined = AsOfJoin(readings, "time", "channel", {"a": {"value": "value"}}).apply(rows)
+    assert records(joined, "id", "value") == [(n, min(n, 99) if n < 1000 else 50) for n in range(3000)]
+    assert max(records(joined.groupBy(F.spark_partition_id()).count(), "count")) < (1.5 * 3000 / core_count(spark),)
