@@ -12,6 +12,7 @@ from datetime import datetime
 
 import pytest
 
+from barloom.errors import InputError
 from barloom.ingest.marks import plan_fetch_windows
 from barloom.session import small_table
 from barloom.sources.quote_client import FetchSettings, HttpQuoteClient, fetch_quotes
@@ -160,3 +161,10 @@ def test_http_client_sends_the_plan_and_returns_refusals(plan_for, monkeypatch):
     sent = dict(urllib.parse.parse_qsl(query))
     assert (status, address) == (429, "15 https://quotes.invalid/series")
     assert (sent["symbol"], sent["interval"], sent["apikey"]) == ("^A&B", "1h", "made-up")
+
+
+def test_a_missing_api_key_stops_the_fetch_at_once(plan_for, tmp_path):
+    client = HttpQuoteClient("https://quotes.invalid/series", key_variable="UNSET_QUOTE_KEY")
+    with pytest.raises(InputError, match="UNSET_QUOTE_KEY is not set"):
+        fetch_quotes(plan_for("A"), client, str(tmp_path))
+    assert not list(tmp_path.iterdir())
