@@ -1,17 +1,19 @@
 """Output tables that survive a stop at any moment.
 
 A table is a folder of numbered batches. Each batch is an ordinary Spark output folder with a name of its
-own, and counts only once Spark has put its ``_SUCCESS`` marker there. Nothing is overwritten, renamed or
-deleted, so readers never see half a write and a failed attempt does no harm. A table has one writer at a time.
+own, and counts only once Spark has put its ``_SUCCESS`` marker there. Nothing is overwritten or renamed,
+so readers never see half a write and a failed attempt does no harm. A table has one writer at a time.
 
 An append-only table is the union of its batches (:meth:`BatchTable.read_all`).
 A table that is replaced as a whole is its latest batch (:meth:`BatchTable.read_latest`).
+A :class:`PartitionedTable` is replaced partition by partition.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +21,10 @@ from pyspark.sql.types import StructType
 
 from barloom.errors import InputError
 from barloom.session import small_table
-from barloom.sources.folders import glob
+from barloom.sources.folders import delete_own_folder, list_folder
 
 BATCH_NO = "batch_no"
+PARTITION = "part"
 
 _MARKER = "/_SUCCESS"
 _WRITE_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
@@ -30,6 +33,8 @@ _WRITE_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 class BatchTable:
     """``schema`` spares readers from inferring it and lets a table without batches read as empty."""
 
+    _partitioned_by: tuple[str, ...] = ()
+
     def __init__(
         self,
         spark: SparkSession,
@@ -43,47 +48,67 @@ class BatchTable:
         self._schema = schema
         self._format = file_format
         self._options = options or {}
+        self._finished: set[str] = set()
+        self._written: list[str] = []
+
+    def paths(self, before: int | None = None, after: int = -1, tag: str | None = None) -> list[str]:
+        """The folders of the finished batches, oldest first; only those between the numbers and with the tag."""
+        return list(self._newest_first(before, after, tag))[::-1]
 
-    def paths(self, before: int | None = None) -> list[str]:
-        """The folders of the finished batches, or of those numbered below ``before``, oldest first."""
-        paths = (marker.removesuffix(_MARKER) for marker in glob(self.spark, f"{self.folder}/[0-9]*{_MARKER}"))
-        return [path for path in paths if before is None or _number(path) < before]
+    def latest_path(self, before: int | None = None) -> str | None:
+        return next(self._newest_first(before), None)
 
-    def batches(self) -> dict[int, str]:
-        """The folders of the finished batches by number."""
-        return {_number(path): path for path in self.paths()}
+    def latest_number(self, before: int | None = None) -> int:
+        """The number of the latest batch, or of the latest below ``before``; -1 if there is none."""
+        path = self.latest_path(before)
+        return _number(path) if path else -1
 
-    def write(self, rows: DataFrame, number: int | None = None) -> DataFrame:
+    def write(self, rows: DataFrame, number: int | None = None, tag: str | None = None) -> DataFrame:
         """Write a batch, by default after the latest one, and return it as read back."""
-        number = max(self.batches(), default=-1) + 1 if number is None else number
-        path = f"{self.folder}/{number:08d}-{uuid.uuid4().hex[:12]}"
-        rows.write.format(self._format).options(**self._options, **_WRITE_MARKER).save(path)
-        self._schema = self._schema or rows.schema
+        number = self.latest_number() + 1 if number is None else number
+        path = f"{self.folder}/{number:08d}-{uuid.uuid4().hex[:12]}" + (f".{tag}" if tag else "")
+        rows.write.options(**self._options, **_WRITE_MARKER).save(path, self._format, None, [*self._partitioned_by])
+        self._written.append(path)
+        self._schema = self._schema or rows.drop(*self._partitioned_by).schema
         return self._read([path], rows.schema)
 
     def write_once(self, number: int, compute: Callable[[], DataFrame]) -> DataFrame:
         """Return batch ``number``, computing and writing it only if it is not there yet."""
-        path = self.batches().get(number)
-        return self._read([path]) if path else self.write(compute(), number)
+        paths = self.paths(before=number + 1, after=number - 1)
+        return self._read(paths[-1:]) if paths else self.write(compute(), number)
 
     def replace_once(self, number: int, update: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Like :meth:`write_once`, with the batch computed from the one before it."""
         return self.write_once(number, lambda: update(self.read_latest(before=number)))
 
-    def read_all(self, before: int | None = None) -> DataFrame:
-        """All batches, or all whose number is below ``before``."""
-        return self._read(self.paths(before))
+    def read_all(self, before: int | None = None, after: int = -1, tag: str | None = None) -> DataFrame:
+        """The batches that :meth:`paths` lists."""
+        return self._read(self.paths(before, after, tag))
 
     def read_latest(self, before: int | None = None) -> DataFrame:
         """The latest batch, or the latest whose number is below ``before``."""
-        return self._read(self.paths(before)[-1:])
+        return self._read(list(islice(self._newest_first(before), 1)))
 
     def read_numbered(self) -> DataFrame:
         """All batches, with each row's batch number as ``BATCH_NO``."""
         paths = self.paths()
-        number = F.regexp_extract("_metadata.file_path", r"/([0-9]+)-[0-9a-f]+/[^/]+$", 1) if paths else F.lit(None)
+        number = F.regexp_extract("_metadata.file_path", r"/([0-9]+)-[^/]+/[^/]+$", 1) if paths else F.lit(None)
         return self._read(paths).withColumn(BATCH_NO, number.cast("bigint"))
 
+    def prune(self, keep: int) -> None:
+        """Of the batches that this very object has written, delete all but the latest ``keep``."""
+        while len(self._written) > keep:
+            delete_own_folder(self.spark, self._written.pop(0))
+
+    def _newest_first(self, before: int | None = None, after: int = -1, tag: str | None = None) -> Iterator[str]:
+        """Batches are chosen by name, so only those asked for are opened to see whether they are finished."""
+        for path in reversed(list_folder(self.spark, self.folder)):
+            in_range = after < _number(path) and (before is None or _number(path) < before)
+            if in_range and tag in (None, tag_of(path)):
+                if path in self._finished or path + _MARKER in list_folder(self.spark, path):
+                    self._finished.add(path)
+                    yield path
+
     def _read(self, paths: list[str], schema: StructType | None = None) -> DataFrame:
         schema = schema or self._schema
         if paths:
@@ -93,5 +118,41 @@ class BatchTable:
         return small_table(self.spark, [], schema)
 
 
+class PartitionedTable(BatchTable):
+    """Rows are written with the integer ``PARTITION``, such as a day. A batch replaces the partitions it has rows of.
+
+    A change thus costs what its partitions hold, and a read opens one batch per partition however many there are.
+    """
+
+    _partitioned_by = (PARTITION,)
+
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str | None = None) -> None:
+        super().__init__(spark, folder, schema)
+        self._contents: dict[str, dict[int, str]] = {}
+
+    def write(self, rows: DataFrame, number: int | None = None, tag: str | None = None) -> DataFrame:
+        return super().write(rows.hint("rebalance", PARTITION), number, tag)
+
+    def partitions(self, before: int | None = None) -> dict[int, str]:
+        """The current folder of each partition, in their order, going by the batches below ``before``."""
+        current = {}
+        for batch in self.paths(before):
+            if batch not in self._contents:
+                named = ((path.removeprefix(f"{batch}/{PARTITION}="), path) for path in list_folder(self.spark, batch))
+                self._contents[batch] = {int(name): path for name, path in named if name != path}
+            current |= self._contents[batch]
+        return dict(sorted(current.items()))
+
+    def read(self, wanted: Iterable[int] | None = None, before: int | None = None) -> DataFrame:
+        """The current rows of all partitions, or of the ``wanted`` ones, without ``PARTITION``."""
+        current = self.partitions(before)
+        return self._read([current[key] for key in (current if wanted is None else current.keys() & set(wanted))])
+
+
+def tag_of(path: str) -> str:
+    return path.rpartition("/")[2].partition(".")[2]
+
+
 def _number(path: str) -> int:
-    return int(path.rpartition("/")[2].partition("-")[0])
+    digits, dash, _ = path.rpartition("/")[2].partition("-")
+    return int(digits) if dash and digits.isdecimal() else -1

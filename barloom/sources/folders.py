@@ -2,33 +2,46 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def list_folder(spark: SparkSession, folder: str) -> list[str]:
-    """The full paths of a folder's entries, hidden ones included; none if it does not exist."""
-    path = _hadoop(spark).fs.Path(folder)
-    file_system = _file_system(spark, path)
-    return _paths(spark, file_system.listStatus(path)) if file_system.exists(path) else []
+    """The full paths of a small folder's entries, hidden ones included; none if it does not exist."""
+    # One joined string crosses from the JVM in a single call; a list would take one call per entry.
+    joined = spark._jvm.java.lang.String.join("\0", _entries(spark, folder))
+    return sorted(joined.split("\0")) if joined else []
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The full paths that match a glob pattern."""
-    path = _hadoop(spark).fs.Path(pattern)
-    return _paths(spark, _file_system(spark, path).globStatus(path))
+def folder_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """The same as a table with the column ``path``, for folders of any size. No name passes through Python."""
+    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(_entries(spark, folder), strings).toDF(), spark).toDF("path")
 
 
-def _hadoop(spark: SparkSession):
-    return spark.sparkContext._jvm.org.apache.hadoop
+def delete_own_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the caller has itself created and named."""
+    path, file_system = _locate(spark, folder)
+    file_system.delete(path, True)
 
 
-def _file_system(spark: SparkSession, path):
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+def rename(spark: SparkSession, old: str, new: str) -> None:
+    path, file_system = _locate(spark, old)
+    if not file_system.rename(path, _locate(spark, new)[0]):
+        raise OSError(f"Could not rename {old}.")
 
 
-def _paths(spark: SparkSession, statuses) -> list[str]:
-    if not statuses:
-        return []
-    # One joined string crosses from the JVM in a single call; an array would take one call per entry.
-    paths = spark.sparkContext._jvm.scala.Predef.genericWrapArray(_hadoop(spark).fs.FileUtil.stat2Paths(statuses))
-    return sorted(paths.mkString("\0").split("\0"))
+def _locate(spark: SparkSession, name: str) -> tuple:
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(name)
+    return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _entries(spark: SparkSession, folder: str):
+    """A Java list of strings."""
+    path, file_system = _locate(spark, folder)
+    if not file_system.exists(path):
+        return spark._jvm.java.util.ArrayList()
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(path))
+    as_java = getattr(spark._jvm, "scala.jdk.javaapi.CollectionConverters").asJavaCollection
+    listed = getattr(spark._jvm, "java.util.ArrayList")(as_java(spark._jvm.scala.Predef.genericWrapArray(paths)))
+    as_text = getattr(spark._jvm, "com.google.common.base.Functions").toStringFunction()
+    return getattr(spark._jvm, "com.google.common.collect.Lists").transform(listed, as_text)

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import codecs
 import io
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -12,7 +13,7 @@ import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.session import core_count, small_table
+from barloom.session import core_count
 
 _RANGE_BYTES = 32 << 20
 
@@ -30,23 +31,28 @@ def decode_path(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
-def is_hidden_from_spark(file_name: str) -> bool:
+def is_hidden_from_spark(file_name: Column) -> Column:
     """Spark's file sources skip such names or cannot open them, yet ``.DJI`` is a real symbol."""
-    return file_name.startswith((".", "_")) or ":" in file_name
+    return file_name.rlike("^[._]|:")
 
 
-def read_hidden_lines(spark: SparkSession, paths: Sequence[str], range_bytes: int = _RANGE_BYTES) -> DataFrame:
-    """Read files that :func:`is_hidden_from_spark` through Arrow, in byte ranges spread over the executors.
+def describe_hidden_files(paths: DataFrame) -> DataFrame:
+    """``path``, ``size`` and the time ``modified``, in epoch milliseconds, of those of the files that exist."""
 
-    Returns ``encoded_name``, ``file_size``, ``line_id`` and ``value``. Unreadable files give no rows.
-    """
-
-    def plan_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path in (path for batch in batches for path in batch["path"].to_pylist()):
             file_system, local_path = _locate(path)
-            size = file_system.get_file_info(local_path).size or 0
-            for start in range(0, size, range_bytes):
-                yield pa.record_batch({"path": [path], "size": [size], "start": [start]})
+            if (file := file_system.get_file_info(local_path)).is_file:
+                yield pa.record_batch({"path": [path], "size": [file.size], "modified": [file.mtime_ns // 10**6]})
+
+    return paths.select("path").mapInArrow(describe, "path string, size bigint, modified bigint")
+
+
+def read_hidden_lines(files: DataFrame, range_bytes: int = _RANGE_BYTES) -> DataFrame:
+    """Read the files of :func:`describe_hidden_files` through Arrow, in byte ranges spread over the executors.
+
+    Returns ``encoded_name``, ``file_size``, ``line_id`` and ``value``. Unreadable files give no rows.
+    """
 
     def read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (row for batch in batches for row in batch.to_pylist()):
@@ -62,9 +68,8 @@ def read_hidden_lines(spark: SparkSession, paths: Sequence[str], range_bytes: in
                 yield pa.record_batch(columns, ["encoded_name", "file_size", "line_id", "value"])
 
     return (
-        small_table(spark, [(path,) for path in paths], "path string")
-        .mapInArrow(plan_ranges, "path string, size bigint, start bigint")
-        .repartition(core_count(spark), "path", "start")
+        files.withColumn("start", F.explode(F.sequence(F.lit(0), "size", F.lit(range_bytes))))
+        .repartition(core_count(files.sparkSession), "path", "start")
         .mapInArrow(read_ranges, "encoded_name string, file_size bigint, line_id bigint, value binary")
         .withColumn("value", F.col("value").cast("string"))
     )
@@ -81,5 +86,5 @@ def _lines_starting_in(file: BinaryIO, start: int, end: int) -> Iterator[tuple[i
         file.seek(start - 1)
         offset += len(file.readline()) - 1
     while offset < end and (line := file.readline()):
-        yield offset, line.removesuffix(b"\n")
+        yield offset, line.removesuffix(b"\n").removeprefix(b"" if offset else codecs.BOM_UTF8)
         offset += len(line)

@@ -2,7 +2,7 @@
 
 Spark's CSV reader applies one schema to all files by position, which silently swaps the columns of a
 reordered file. So the files are read as lines, and every line is matched with its own file's header.
-Cells are separated by commas and never quoted; empty lines are ignored.
+Cells are separated by commas and never quoted. Empty lines and a leading byte order mark are ignored.
 """
 
 from __future__ import annotations
@@ -18,9 +18,15 @@ from barloom.functions.times import read_time
 from barloom.ingest.cleaning import is_complete
 from barloom.operators.skew import lookup_join
 from barloom.schemas import CSV_COLUMNS, CSV_TIME, CSV_VALUES, LABEL
-from barloom.session import checkpoint, core_count, small_table, use_all_cores
-from barloom.sources.folders import list_folder
-from barloom.sources.lines import decode_path, is_hidden_from_spark, line_order, read_hidden_lines
+from barloom.session import checkpoint, core_count, use_all_cores
+from barloom.sources.folders import folder_entries
+from barloom.sources.lines import (
+    decode_path,
+    describe_hidden_files,
+    is_hidden_from_spark,
+    line_order,
+    read_hidden_lines,
+)
 
 SUFFIX = ".csv"
 # Exports that may lie beside the histories and must not be taken for symbols.
@@ -31,6 +37,7 @@ _NEVER_FEATURES = (CSV_TIME, "stock", LABEL)
 _FILE_COLUMNS = ("file_name", "stock", "verdict", "header", "places")
 _FILE_ROW_BYTES = 512
 _CHUNK_LINES = 2_000
+_READ_OPTIONS = {"pathGlobFilter": f"*{SUFFIX}", "ignoreCorruptFiles": "true", "ignoreMissingFiles": "true"}
 # Spark budgets megabytes for opening a file, so small files make nearly empty tasks. This many are merged.
 _SPLITS_PER_TASK = 8
 
@@ -50,11 +57,15 @@ class SymbolFiles:
     lines: DataFrame
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str) -> SymbolFiles:
-        """Read a folder once, however large its files are. A folder that does not exist has no files."""
-        paths = {path.rpartition("/")[2]: path for path in list_folder(spark, folder)}
-        names = [name for name in paths if name.endswith(SUFFIX) or not name.startswith((".", "_"))]
-        lines = checkpoint(_folder_lines(spark, folder, paths))
+    def from_folder(cls, spark: SparkSession, folder: str, modified_from: int | None = None) -> SymbolFiles:
+        """Judge a folder's files in one pass. Their lines are parsed from the files whenever they are used.
+
+        A folder that does not exist has no files. Those last changed before ``modified_from``, in epoch
+        milliseconds, are not opened and count as empty.
+        """
+        entries = _entries(spark, folder)
+        names = entries.where(F.col("file_name").endswith(SUFFIX) | ~F.col("file_name").rlike("^[._]"))
+        lines = _folder_lines(folder, entries, modified_from)
         lines = lines.withColumn("line", F.expr(r"IF(endswith(value, '\r'), trim(TRAILING '\r' FROM value), value)"))
         filled_line_id = F.when(F.col("line") != "", F.col("line_id"))
         # A file that cannot be read to its end delivers too few bytes; three may be a byte order mark.
@@ -66,7 +77,7 @@ class SymbolFiles:
             ((bytes_read < F.max("file_size")) | ~F.bool_and(F.is_valid_utf8("value"))).alias("unreadable"),
         )
         files = checkpoint(
-            small_table(spark, [(name,) for name in names], "file_name string")
+            names.select("file_name")
             .join(summaries, F.col("file_name") == decode_path(F.col("encoded_name")), "left")
             .transform(_judge)
         )
@@ -77,7 +88,7 @@ class SymbolFiles:
     def from_archive(cls, archive: DataFrame) -> SymbolFiles:
         """Read a table of ``file_name`` and ``file_text``, where null text stands for an unreadable file."""
         # Passing the lines through a generator keeps Spark from splitting the text anew for every condition.
-        split_once = F.explode_outer(F.array(F.array_remove(F.split("file_text", r"\r?\n"), "")))
+        split_once = F.explode_outer(F.array(F.array_remove(F.split("file_text", r"\r?\n|\A\uFEFF"), "")))
         files = (
             archive.select("file_name", split_once.alias("lines"))
             .withColumns(
@@ -89,13 +100,12 @@ class SymbolFiles:
             )
             .transform(_judge)
         )
-        # A file arrives as one row. Cut into chunks, a long one is parsed by many tasks.
-        tasks = max(core_count(archive.sparkSession), archive.rdd.getNumPartitions())
+        # A file arrives as one row. Cut into chunks, even a small archive can be parsed on all cores.
         chunks = f"transform(sequence(0, size(lines), {_CHUNK_LINES}), i -> slice(lines, i + 2, {_CHUNK_LINES}))"
         lines = (
             files.where(_has_times())
             .selectExpr(*_FILE_COLUMNS, f"posexplode_outer({chunks}) AS (chunk_no, chunk)")
-            .repartition(tasks, "file_name", "chunk_no")
+            .transform(use_all_cores)
             .selectExpr(*_FILE_COLUMNS, "chunk_no", "posexplode_outer(chunk) AS (place, line)")
             .where(F.isnotnull("line"))
             .withColumn("line_id", F.col("chunk_no") * _CHUNK_LINES + F.col("place"))
@@ -121,7 +131,7 @@ class SymbolFiles:
 
     def marks(self) -> DataFrame:
         """``stock`` and ``last_time``, the latest readable time in its file or null. Ragged files count."""
-        is_history = F.col("file_name").endswith(SUFFIX) & ~F.col("file_name").isin(*DERIVED_FILES)
+        is_history = _is_history(F.col("file_name"))
         times = self.lines.select("stock", _typed_cells()[0])
         return (
             times.unionByName(self.files.where(is_history).select("stock"), allowMissingColumns=True)
@@ -177,25 +187,51 @@ class SymbolFiles:
         )
 
 
-def _folder_lines(spark: SparkSession, folder: str, paths: dict[str, str]) -> DataFrame:
-    """The lines of all histories, and a row without a line for each, so that failed reads are noticed."""
-    folders = [folder] if paths else []
-    name = F.col("_metadata.file_name")
-    is_history = ~name.isin(*DERIVED_FILES) & ~name.startswith("_") & ~name.contains(":")
-    file_columns = (name.alias("encoded_name"), "_metadata.file_size")
-    options = {"pathGlobFilter": f"*{SUFFIX}", "ignoreCorruptFiles": "true", "ignoreMissingFiles": "true"}
-    sizes = spark.read.options(**options).load(folders, "binaryFile").where(is_history).select(*file_columns)
-    lines = (
-        spark.read.options(**options, lineSep="\n")
-        .text(folders)
-        .where(is_history)
-        .select(*file_columns, line_order().alias("line_id"), "value")
+def file_stamps(spark: SparkSession, folder: str) -> DataFrame:
+    """For each history in a folder, a ``stamp`` of its name, size and time of change. No file is opened."""
+    entries = _entries(spark, folder)
+    stamps = _plain_histories(folder, entries, "binaryFile").select(
+        decode_path(F.col("_metadata.file_name")), "length", F.unix_millis("modificationTime")
     )
-    tasks = max(core_count(spark), lines.rdd.getNumPartitions() // _SPLITS_PER_TASK)
+    if (hidden := _hidden_histories(entries)) is not None:
+        stamps = stamps.union(hidden.select(F.substring_index("path", "/", -1), "size", "modified"))
+    return stamps.toDF("file_name", "size", "modified").select(F.struct("*").alias("stamp"))
+
+
+def _entries(spark: SparkSession, folder: str) -> DataFrame:
+    return folder_entries(spark, folder).withColumn("file_name", F.substring_index("path", "/", -1))
+
+
+def _is_history(name: Column) -> Column:
+    return name.endswith(SUFFIX) & ~name.isin(*DERIVED_FILES)
+
+
+def _plain_histories(folder: str, entries: DataFrame, file_format: str, since: int | None = None) -> DataFrame:
+    reader, name = entries.sparkSession.read.options(**_READ_OPTIONS, lineSep="\n"), F.col("_metadata.file_name")
+    rows = reader.load([] if entries.isEmpty() else [folder], file_format)
+    rows = rows.where(_is_history(name) & ~is_hidden_from_spark(name))
+    return rows if since is None else rows.where(F.unix_millis("_metadata.file_modification_time") >= since)
+
+
+def _hidden_histories(entries: DataFrame, since: int | None = None) -> DataFrame | None:
+    hidden = entries.where(_is_history(F.col("file_name")) & is_hidden_from_spark(F.col("file_name")))
+    if hidden.isEmpty():
+        return None
+    files = describe_hidden_files(hidden)
+    return files if since is None else files.where(F.col("modified") >= since)
+
+
+def _folder_lines(folder: str, entries: DataFrame, since: int | None) -> DataFrame:
+    """The lines of the histories, and a row without a line for each, so that failed reads are noticed."""
+    file_columns = (F.col("_metadata.file_name").alias("encoded_name"), "_metadata.file_size")
+    sizes = _plain_histories(folder, entries, "binaryFile", since).select(*file_columns)
+    lines = _plain_histories(folder, entries, "text", since)
+    lines = lines.select(*file_columns, line_order().alias("line_id"), "value")
+    tasks = max(core_count(entries.sparkSession) + 1, lines.rdd.getNumPartitions() // _SPLITS_PER_TASK)
     sizes = sizes.coalesce(math.ceil(tasks / _SPLITS_PER_TASK))
     lines = use_all_cores(lines.coalesce(tasks)).unionByName(sizes, allowMissingColumns=True)
-    hidden = [path for file, path in paths.items() if file.endswith(SUFFIX) and is_hidden_from_spark(file)]
-    return lines.unionByName(read_hidden_lines(spark, hidden)) if hidden else lines
+    hidden = _hidden_histories(entries, since)
+    return lines if hidden is None else lines.unionByName(read_hidden_lines(hidden))
 
 
 def _judge(files: DataFrame) -> DataFrame:

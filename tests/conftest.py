@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from barloom.session import MAX_BROADCAST_BYTES, MAX_UNSPLIT_ROWS, MIN_SPLIT_ROWS, build_session
+from barloom.sources.batches import BatchTable
 from tests.expected import Expected
 
 # Limits so low that tiny inputs take the code paths meant for huge ones.
@@ -37,6 +38,8 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables.", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
@@ -73,3 +76,18 @@ def either_size(request: pytest.FixtureRequest, configure) -> None:
     """Runs a test once as it is and once on the code paths for huge inputs."""
     if request.param == "large":
         configure(LARGE_DATA_SETTINGS)
+
+
+@pytest.fixture
+def stop_at(monkeypatch):
+    """Makes the next write to the table of that name fail, as if the job were killed there."""
+    write, doomed = BatchTable.write, set()
+
+    def failing_write(self, *arguments, **options):
+        if (name := self.folder.rpartition("/")[2]) in doomed:
+            doomed.remove(name)
+            raise RuntimeError("stopped")
+        return write(self, *arguments, **options)
+
+    monkeypatch.setattr(BatchTable, "write", failing_write)
+    return doomed.add

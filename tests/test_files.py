@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from barloom.errors import InputError
 from barloom.ingest.cleaning import valid_bars
 from barloom.schemas import BAR_ORDER, VALUE_COLUMNS
-from barloom.session import MAX_BROADCAST_BYTES
-from barloom.sources.batches import BatchTable
+from barloom.session import MAX_BROADCAST_BYTES, core_count, small_table
+from barloom.sources import symbol_csvs
+from barloom.sources.batches import PARTITION, BatchTable, PartitionedTable
 from barloom.sources.combined_csv import read_combined_csv, write_combined_csv
-from barloom.sources.lines import read_hidden_lines
+from barloom.sources.lines import describe_hidden_files, read_hidden_lines
 from barloom.sources.symbol_csvs import read_symbol_csvs, write_symbol_csvs
 from barloom.sources.symbol_files import SymbolFiles
 from tests.expected import assert_same_rows
@@ -22,12 +23,13 @@ from tests.samples import CSV_HEADER, START, at, bar, odd_bars, random_bars, rec
 LINE = "2025-01-06 01:00:00+01:00,1,2,3,4,5"
 FILES = {
     "^A+B C%20.csv": f"\r\n{CSV_HEADER}\r\n{LINE}\r\n\r\n{CSV_HEADER}\r\n2025-01-06 01:00:00,x,2\r\n{LINE}",
-    "MIXED.csv": "Close,Trades,Datetime,Venue\n4,7,2025-01-06,X\n4,,2025-01-07,9\n",
+    "MIXED.csv": "\ufeffClose,Trades,Datetime,Venue\n4,7,2025-01-06,X\n4,,2025-01-07,9\n",
     ".DOT.csv": f"{CSV_HEADER}\n{LINE}\n",
-    "_UNDER.csv": f"{CSV_HEADER}\n{LINE}\n",
+    "_UNDER.csv": f"\ufeff{CSV_HEADER}\n{LINE}\n",
     "NY:SE.csv": f"{CSV_HEADER}\n{LINE}\n",
     "Ø.csv.csv": f"{CSV_HEADER}\n",
     "RAGGED.csv": f"{CSV_HEADER}\n{LINE}\n2025-01-08,1,2,3,4,5,6\n",
+    "MARKED.csv": f"\ufeff{CSV_HEADER}\n{LINE}\n",
     "DATED.csv": "Date,Close\n2025-01-06,1\n",
     "EMPTY.csv": "",
     "BLANK.csv": "\n\r\n",
@@ -54,6 +56,7 @@ def test_every_file_gets_a_verdict(files):
         ("BROKEN.csv", "unreadable", None, None, None),
         ("DATED.csv", "no_datetime", None, None, None),
         ("EMPTY.csv", "empty", None, None, None),
+        ("MARKED.csv", "ok", 1, 1, ""),
         ("MIXED.csv", "ok", 2, 0, "Open,High,Low,Volume"),
         ("NY:SE.csv", "ok", 1, 1, ""),
         ("RAGGED.csv", "ragged", None, None, None),
@@ -84,7 +87,7 @@ def test_marks_come_from_ragged_files_but_not_from_unreadable_ones(files):
 
 def test_one_word_rules_out_an_extra_column(files):
     report = {name: tuple(rest) for name, *rest in records(files.column_report())}
-    assert (report["Trades"], report["Venue"], report["Open"]) == ((1, 1, 1, True), (1, 2, 1, False), (5, 7, 5, True))
+    assert (report["Trades"], report["Venue"], report["Open"]) == ((1, 1, 1, True), (1, 2, 1, False), (6, 8, 6, True))
 
 
 def test_a_large_file_is_split_and_keeps_its_line_order(spark, tmp_path, configure):
@@ -99,22 +102,26 @@ def test_a_large_file_is_split_and_keeps_its_line_order(spark, tmp_path, configu
 def test_hidden_files_are_read_in_ranges_without_losing_a_line(spark, tmp_path):
     lines = ["x" * (number % 23) for number in range(300)]
     (tmp_path / ".A.csv").write_text("\n".join(lines) + "\n")
-    found = read_hidden_lines(spark, [f"file:{tmp_path}/.A.csv", f"file:{tmp_path}/.missing.csv"], range_bytes=16)
+    paths = small_table(spark, [[f"file:{tmp_path}/.A.csv"], [f"file:{tmp_path}/.missing.csv"]], "path string")
+    found = read_hidden_lines(describe_hidden_files(paths), range_bytes=16)
     assert [line for _, line in records(found, "line_id", "value")] == lines
 
 
-def test_symbol_export_round_trip(spark, tmp_path, either_size):
+def test_symbol_export_round_trip_has_one_layout(spark, tmp_path, either_size, monkeypatch):
+    monkeypatch.setattr(symbol_csvs, "PART_LINES", 250)
     bars = table(spark, "bars", [*odd_bars(), bar(-1, "a/b=^+%*", 1, 1e-7), bar(-2, "007", 1, 0.1 + 0.2)])
     write_symbol_csvs(bars, f"{tmp_path}/out")
     line_no = F.row_number().over(Window.partitionBy("stock").orderBy(*BAR_ORDER)).alias("line_no")
     wanted = valid_bars(bars).select("stock", line_no, "bar_time", *VALUE_COLUMNS)
     assert_same_rows(read_symbol_csvs(spark, f"{tmp_path}/out").drop("local_time"), wanted, tolerance=0)
+    later_parts = sorted(file.parts[-4::2] for file in tmp_path.glob("out/**/after=[1-9]*/*.csv"))
+    assert later_parts == [("symbol=BUSY", "after=250"), ("symbol=BUSY", "after=500")]
 
 
 def test_symbol_export_tells_apart_the_repeated_hour(spark, tmp_path):
     times = [datetime(2025, 10, 26, hour, 30, 0, 900_000, UTC) for hour in (1, 0)]
     write_symbol_csvs(table(spark, "bars", [(1, "A", time, 1, 2, 3, 4, math.nan) for time in times]), f"{tmp_path}/out")
-    (file,) = tmp_path.glob("out/symbol=A/after=0/*.csv")
+    (file,) = tmp_path.glob("out/_symbols/csv/symbol=A/*/after=0/*.csv")
     assert file.read_text().splitlines() == [
         CSV_HEADER,
         "2025-10-26 02:30:00+02:00,1.0,2.0,3.0,4.0,",
@@ -134,7 +141,17 @@ def test_combined_csv_is_read_by_name_and_leniently(spark, tmp_path):
 def test_combined_csv_round_trip(spark, tmp_path):
     bars = table(spark, "bars", [*random_bars({'"A"\\,\n\0 B ': 5}), bar(9, None, None, None, None)])
     write_combined_csv(bars, f"{tmp_path}/out")
-    assert_same_rows(read_combined_csv(spark, f"{tmp_path}/out", multi_line=True), bars, tolerance=0)
+    assert_same_rows(read_combined_csv(spark, f"{tmp_path}/out"), bars, tolerance=0)
+
+
+def test_one_large_combined_csv_is_read_by_many_tasks(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "2048"})
+    count = 100 * core_count(spark)
+    lines = (f'2025-01-06,1,1,1,{number},1,"A, ""B\0"""\n' for number in range(count))
+    (tmp_path / "all.csv").write_text(f"{CSV_HEADER},stock\n" + "".join(lines))
+    bars = read_combined_csv(spark, f"{tmp_path}/all.csv")
+    assert bars.rdd.getNumPartitions() > core_count(spark)
+    assert [row[1:] for row in records(bars, "bar_id", "stock", "close_price")] == [('A, "B\0"', n) for n in range(count)]
 
 
 @pytest.mark.parametrize(
@@ -167,3 +184,20 @@ def test_a_failed_write_leaves_a_batch_table_as_it_was(spark, tmp_path):
     reopened = BatchTable(spark, str(tmp_path))
     assert records(reopened.read_numbered()) == [(0, 0), (10, 5)]
     assert (records(reopened.read_latest()), records(reopened.read_latest(before=5))) == ([(10,)], [(0,)])
+
+
+def test_pruning_spares_the_batches_of_other_runs(spark, tmp_path):
+    BatchTable(spark, str(tmp_path)).write(spark.range(1))
+    batches = BatchTable(spark, str(tmp_path))
+    for _ in range(3):
+        batches.write(spark.range(1))
+    batches.prune(keep=1)
+    assert records(batches.read_numbered(), "batch_no") == [(0,), (3,)]
+
+
+def test_a_partitioned_table_replaces_only_the_partitions_written(spark, tmp_path):
+    for rows in ([("a", -1), ("b", 2), ("c", 2)], [], [("d", 2), ("e", 3)]):
+        PartitionedTable(spark, str(tmp_path)).write(small_table(spark, rows, f"value string, {PARTITION} int"))
+    days = PartitionedTable(spark, str(tmp_path), "value string")
+    assert records(days.read()) == [("a",), ("d",), ("e",)]
+    assert (records(days.read([2, 3], before=2)), records(days.read([7]))) == ([("b",), ("c",)], [])

@@ -1,6 +1,7 @@
 """The batch jobs and their command line, from folder to folder."""
 
 import json
+import os
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 from functools import partial
@@ -11,14 +12,18 @@ import pytest
 
 from barloom.cli import main
 from barloom.errors import CollectionError, InputError, NoProductionModelError
+from barloom.features.extras import extra_column
 from barloom.jobs import cycle, predictor
 from barloom.jobs.collector import collect_quotes
-from barloom.jobs.combiner import combine_history, extra_column
+from barloom.jobs.combiner import combine_history
 from barloom.jobs.trainer import TrainerSettings, train_and_publish
 from barloom.models.boosting import BoostingSettings
 from barloom.models.registry import ModelStore, ModelTables
+from barloom.session import MAX_MODEL_TREES
 from barloom.sources.batches import BatchTable
 from barloom.sources.history import History
+from barloom.sources.symbol_csvs import read_symbol_csvs, write_symbol_csvs
+from tests.expected import assert_same_rows
 from tests.samples import (
     CSV_HEADER,
     START,
@@ -94,6 +99,40 @@ def test_collector_starts_a_history_and_plans_from_it(tmp_path, watched, respons
     assert (starts[0].first_load, starts[1].first_load, starts[1].start_date) == (True, False, "2025-01-09 07:00:00")
 
 
+def test_marks_come_from_changed_files_only(spark, tmp_path):
+    folder = write_histories(tmp_path, random_bars({"A": 5, "B": 5, ".C": 5, "GONE": 5}))
+    assert set(records(History(spark, folder).marks(), "last_time")) == {(at(4),)}
+
+    # An edit that keeps a file's size and time shows whether the file is parsed again.
+    for file in (tmp_path / "A.csv", tmp_path / ".C.csv"):
+        written = file.stat().st_mtime_ns
+        file.write_text(file.read_text().replace("2025", "2026"))
+        os.utime(file, ns=(written, written))
+    write_histories(tmp_path, random_bars({"B": 9, "NEW": 2}))
+    (tmp_path / "GONE.csv").unlink()
+    assert records(History(spark, folder).marks()) == [(".C", at(4)), ("A", at(4)), ("B", at(8)), ("NEW", at(1))]
+
+
+@pytest.mark.parametrize("stopped_table", ["_marks", "editions"])
+def test_export_collect_fold_and_combine_keep_each_bar_once(spark, tmp_path, watched, responses, stop_at, stopped_table):
+    folder, exported = f"{tmp_path}/history", table(spark, "bars", random_bars({"A": 80, "B": 60}))
+    write_symbol_csvs(exported, folder)
+    History(spark, folder).marks()
+    stop_at(stopped_table)
+    with pytest.raises(RuntimeError, match="stopped"):
+        collect_quotes(folder, watched, responses)
+    assert collect_quotes(folder, watched, responses).appended.isEmpty()
+    collect_quotes(folder, watched, table(spark, "quote_responses", [response(10, "A", 99, quote(90))]), fold=False)
+
+    wanted = exported.union(History(spark, folder).appended()).drop("bar_id")
+    assert wanted.count() == 146
+    assert_same_rows(combine_history(History(spark, folder), f"{tmp_path}/work").select(*wanted.columns), wanted)
+    History(spark, folder).fold()
+    lines = read_symbol_csvs(spark, folder)
+    assert_same_rows(lines.select(*wanted.columns), wanted)
+    assert records(lines.where("stock = 'A'"), "line_no", "close_price")[-3:] == [(81, 7), (82, 8), (83, 10)]
+
+
 def test_combiner_reports_skipped_files_and_replaces_its_table(spark, tmp_path, caplog):
     folder, work = tmp_path / "history", f"{tmp_path}/work"
     folder.mkdir()
@@ -108,9 +147,10 @@ def test_combiner_reports_skipped_files_and_replaces_its_table(spark, tmp_path,
     assert records(BatchTable(spark, f"{work}/skipped_files").read_latest()) == [("notes.txt", "not_csv")]
 
 
-def test_trainer_can_learn_from_extra_numeric_columns(spark, tmp_path):
+def test_extra_numeric_columns_reach_training_and_every_prediction(spark, tmp_path, watched, responses):
     rows = random_bars({"A": 150})
     hints = [int(later[6] > row[6]) for row, later in pairwise(rows)]
+    hints[-1] = 1
     lines = [",".join(map(str, [*row[2:], hint, "word"])) for row, hint in zip(rows, hints, strict=False)]
     (tmp_path / "A.csv").write_text("\n".join([f"{CSV_HEADER},Adj. `hint`,Venue", *lines]))
     models, work = f"{tmp_path}/_models", f"{tmp_path}/_work"
@@ -119,6 +159,17 @@ def test_trainer_can_learn_from_extra_numeric_columns(spark, tmp_path):
     assert (summary.model_version, summary.num_features, summary.num_rows) == (1, 61, 148)
     assert extra_column("Adj. `hint`") in ModelStore(spark, models).production().inputs.values()
 
+    store = ModelStore(spark, models)
+    cycled = cycle.run_cycle("noon", str(tmp_path), watched, responses.limit(0), store, work, settings=settings)
+    wanted = cycled.predictions.first().predicted_return
+    plain_bars = BatchTable(spark, f"{work}/combined").read_latest().drop("extra")
+    assert predictor.predict_latest(plain_bars, store).first().predicted_return < 0 < wanted
+    assert main(["predict", "--models", models, "--work", work]) == 0
+    assert BatchTable(spark, f"{work}/predictions").read_latest().first().predicted_return == wanted
+    assert main(["combine", "--history", str(tmp_path), "--work", work, "--csv", f"{work}/csv"]) == 0
+    exported = predictor.export_predictions(spark, f"{work}/csv", store, f"{work}/answer")
+    assert exported.first().predicted_return == f"{wanted:.2%}"
+
 
 def test_a_stopped_cycle_is_finished_without_repeating_anything(
     spark, tmp_path, history_folder, watched, responses, monkeypatch
@@ -159,15 +210,18 @@ def test_predictions_as_json(spark, tmp_path):
     assert datetime.now(UTC) - datetime.fromisoformat(document["timestamp"]) < timedelta(minutes=10)
 
 
-@pytest.mark.parametrize(("stocks", "documents"), [(0, 1), (50, 5)])
-def test_many_predictions_are_spread_over_documents(spark, stocks, documents):
-    formatted = spark.range(stocks).selectExpr("string(id) AS stock", "'$1.00' AS last_close")
-    texts = records(predictor.prediction_documents(formatted, START, per_document=10))
-    found = [json.loads(text)["predictions"] for (text,) in texts]
-    assert (len(found), sum(map(len, found))) == (documents, stocks)
+@pytest.mark.parametrize("stocks", [0, 3, 100_001])
+def test_the_parts_of_the_answer_are_one_document(spark, tmp_path, as_large_data, stocks):
+    formatted = spark.range(stocks).selectExpr("concat('\"', id) AS stock", "'$1.00' AS last_close")
+    predictor.prediction_document(formatted, START).write.text(f"{tmp_path}/answer")
+    parts = sorted(tmp_path.glob("answer/part*"))
+    entries = {f'"{number}': {"last_close": "$1.00"} for number in range(stocks)}
+    document = json.loads("".join(part.read_text() for part in parts))
+    assert document == {"status": "success", "timestamp": START.isoformat(), "predictions": entries}
+    assert len(parts) >= min(stocks, 8)
 
 
-def test_missing_pieces_fail_predictions_but_not_the_readiness_check(spark, tmp_path):
+def test_missing_pieces_fail_predictions_but_not_the_readiness_check(spark, tmp_path, configure):
     bars, models = table(spark, "bars", [bar(1, "A", 1, 1.0)]), ModelTables(*model_tables(spark).values())
     no_models = ModelStore(spark, str(tmp_path))
     with pytest.raises(NoProductionModelError):
@@ -177,6 +231,11 @@ def test_missing_pieces_fail_predictions_but_not_the_readiness_check(spark, tmp_
     assert records(predictor.readiness(bars, no_models)) == [("unhealthy", None, False, 0, 1)]
     assert records(predictor.readiness(bars.limit(0), models)) == [("unhealthy", 2, True, 7, 0)]
 
+    configure({MAX_MODEL_TREES.key: "3"})
+    assert predictor.readiness(bars, models).first().status == "healthy"
+    with pytest.raises(InputError, match=MAX_MODEL_TREES.key):
+        models.load(2)
+
 
 def test_command_line(tmp_path, history_folder, responses, capsys):
     def run(command, *arguments):
@@ -188,10 +247,13 @@ def test_command_line(tmp_path, history_folder, responses, capsys):
     recorded = ("--responses", f"{tmp_path}/responses")
 
     assert run("health", *models, *work)[0] == 1
-    assert run("collect", *history, *work, *recorded, "--symbols", "A", "B") == (1, "Appended 2 bars.\n")
+    assert run("combine", *history, *work, *csv) == (0, "Combined 220 bars.\n")
+    assert run("collect", *history, *work, *recorded, "--no-fold", "--symbols", "A", "B") == (1, "Appended 2 bars.\n")
+    assert run("fold", *history)[0] == 0
     assert run("combine", *history, *work, *csv) == (0, "Combined 222 bars.\n")
     assert run("train", *history, *models, *work, "--trees", "1", "--split", "time")[0] == 0
-    assert json.loads(run("health", *models, *work)[1])["status"] == "healthy"
+    health = json.loads(run("health", *models, *work)[1])
+    assert health["status"] == "healthy" and datetime.fromisoformat(health["timestamp"]) <= datetime.now(UTC)
     assert "|8.0" in run("predict", *models, *work)[1]
     assert "$8.00" in run("export", *csv, *models, "--output", f"{tmp_path}/answer")[1]
 
