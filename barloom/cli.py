@@ -8,12 +8,14 @@ import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.errors import BarloomError, InputError
+from barloom.features.extras import EXTRA
 from barloom.jobs import predictor
 from barloom.jobs.collector import ResponseSource, collect_quotes, new_run_id
 from barloom.jobs.combiner import combine_history
@@ -73,11 +75,17 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _collect(spark: SparkSession, options: argparse.Namespace) -> None:
     """Append the new bars of the watched symbols to the history."""
-    report = collect_quotes(options.history, _symbols(spark, options), _response_source(spark, options))
+    source = _response_source(spark, options)
+    report = collect_quotes(options.history, _symbols(spark, options), source, fold=options.fold)
     print(f"Appended {report.appended.count()} bars.")
     report.raise_for_failures()
 
 
+def _fold(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Add the bars that were collected with --no-fold to their symbols' histories."""
+    History(spark, options.history).fold()
+
+
 def _combine(spark: SparkSession, options: argparse.Namespace) -> None:
     """Combine the history into one table, and optionally into a combined CSV."""
     combined = combine_history(History(spark, options.history), options.work)
@@ -107,7 +115,7 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> None:
 def _health(spark: SparkSession, options: argparse.Namespace) -> int:
     """Tell whether predictions can be made; the exit status is 1 if not."""
     status = predictor.readiness(_combined_bars(spark, options), ModelStore(spark, options.models)).first()
-    print(json.dumps(status.asDict()))
+    print(json.dumps(status.asDict() | {"timestamp": datetime.now(UTC).isoformat()}))
     return int(status.status != "healthy")
 
 
@@ -121,14 +129,15 @@ def _cycle(spark: SparkSession, options: argparse.Namespace) -> None:
         ModelStore(spark, options.models),
         options.work,
         settings=_trainer(options),
+        fold=options.fold,
     )
     result.predictions.orderBy("stock").show(truncate=False)
 
 
 def _stream_quotes(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run the collector on a stream of quote responses."""
-    stream = QuoteStream(_symbols(spark, options), options.incoming, options.history, options.work)
-    stream.start(options.every).awaitTermination()
+    stream = QuoteStream(_symbols(spark, options), options.incoming, options.history, options.work, fold=options.fold)
+    stream.start(options.every, prune=options.prune).awaitTermination()
 
 
 def _stream_bars(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -141,9 +150,8 @@ def _stream_bars(spark: SparkSession, options: argparse.Namespace) -> None:
             raise InputError(f"--keep {options.keep} needs --models.")
         arguments += (ModelStore(spark, options.models),)
     stream = (plain | with_models)[options.keep](*arguments, whole_polls=options.whole_polls)
-    if options.every:
-        stream.start(options.every).awaitTermination()
-    else:
+    stream.start(options.every, prune=options.prune).awaitTermination()
+    if not options.every:
         stream.finish()
 
 
@@ -169,18 +177,20 @@ def _response_source(spark: SparkSession, options: argparse.Namespace) -> Respon
 
 
 def _combined_bars(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return BatchTable(spark, f"{options.work}/combined", TABLE_SCHEMAS["bars"]).read_latest()
+    schema = f"{TABLE_SCHEMAS['bars']}, {EXTRA} map<string, string>"
+    return BatchTable(spark, f"{options.work}/combined", schema).read_latest()
 
 
 def _trainer(options: argparse.Namespace) -> TrainerSettings:
     boosting = BoostingSettings(options.trees, options.learning_rate, options.max_depth)
-    return TrainerSettings(boosting, BY_TIME if options.split == "time" else BY_SYMBOL)
+    return TrainerSettings(boosting, BY_TIME if options.split == "time" else BY_SYMBOL, options.extra_features)
 
 
 def _watch_options(parser: argparse.ArgumentParser) -> None:
     symbols = parser.add_mutually_exclusive_group()
     symbols.add_argument("--symbols", nargs="+", default=DEFAULT_SYMBOLS, help="symbols to collect")
     symbols.add_argument("--watchlist", help="Parquet table of the symbols to collect")
+    parser.add_argument("--no-fold", dest="fold", action="store_false", help="leave new bars for the fold command")
 
 
 def _fetch_options(parser: argparse.ArgumentParser) -> None:
@@ -194,10 +204,12 @@ def _fit_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--learning-rate", type=float, default=BoostingSettings.learning_rate)
     parser.add_argument("--max-depth", type=int, default=BoostingSettings.max_depth)
     parser.add_argument("--split", choices=["symbol", "time"], default="symbol", help="order of the 80/20 split")
+    parser.add_argument("--extra-features", action="store_true", help="also learn from further numeric CSV columns")
 
 
 def _stream_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--every", help="interval such as '1 minute'; without it, catch up and stop")
+    parser.add_argument("--prune", action="store_true", help="delete superseded table versions that this run wrote")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -214,7 +226,8 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     command("collect", _collect, "history work", _watch_options, _fetch_options)
-    command("combine", _combine, "history work").add_argument("--csv", help="new folder for a combined CSV")
+    command("fold", _fold, "history")
+    command("combine", _combine, "history work").add_argument("--csv", help="folder for a combined CSV")
     command("train", _train, "history models work", _fit_options)
     command("predict", _predict, "models work")
     command("export", _export, "csv models output")

@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from barloom.features import indicators
-from barloom.features.compute import add_indicators, series_tails
+from barloom.features.compute import series_tails
 from barloom.features.indicators import Indicator
 from barloom.ingest.cleaning import complete_bars
-from barloom.operators.ordering import last_rows
-from barloom.schemas import BAR_COLUMNS, BAR_ORDER
+from barloom.schemas import BAR_COLUMNS
 from barloom.streaming.feed import FeedStream
+from barloom.streaming.tails import Tails
 
 LIVE = indicators.combine(
     [indicators.returns([1]), indicators.rolling_mean_std([20]), indicators.zscore(), indicators.RECURSIVE]
@@ -22,7 +21,7 @@ class IndicatorStream(FeedStream):
     """Writes each appended complete bar once, with the values a pass over the whole history would give it.
 
     The stored history is read once. From then on the state is each symbol's tail, so the work of a batch
-    follows its own size and the number of symbols, not the length of the history.
+    follows its own size and symbols, not the length of the history.
     """
 
     def __init__(
@@ -35,8 +34,9 @@ class IndicatorStream(FeedStream):
     ) -> None:
         super().__init__(stored, feed_folder, work_folder, whole_polls)
         self._indicator = indicator
-        self._tails = self._seeded_table("tails", lambda: series_tails(complete_bars(self.stored), indicator))
-        self._output = self._table("indicators")
+        self._output = self._table("indicators", versions=None)
+        snapshots = self._seed(self._table("tails"), lambda: series_tails(complete_bars(self.stored), indicator))
+        self._tails = Tails(snapshots, self._output, indicator)
 
     def indicators(self) -> DataFrame:
         """The appended complete bars with the indicator's columns."""
@@ -44,14 +44,4 @@ class IndicatorStream(FeedStream):
         return rows.withColumnRenamed("bar_id", "feed_id")
 
     def on_new_bars(self, bars: DataFrame, step: int) -> None:
-        def continue_series() -> DataFrame:
-            new = complete_bars(bars).withColumn("is_new", F.lit(True))
-            series = self._tails.read_latest(before=step).unionByName(new, allowMissingColumns=True)
-            return add_indicators(series, self._indicator, keep_state=True).where("is_new").drop("is_new")
-
-        def shift_tails(tails: DataFrame) -> DataFrame:
-            extended = tails.unionByName(written.select(*tails.columns))
-            return last_rows(extended, "stock", BAR_ORDER, self._indicator.window_rows)
-
-        written = self._output.write_once(step, continue_series)
-        self._tails.replace_once(step, shift_tails)
+        self._tails.advance(complete_bars(bars), step)

@@ -2,23 +2,37 @@
 
 from __future__ import annotations
 
+import math
+from bisect import bisect_left
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.features.market import MARKET_FEATURES, market_context
+from barloom.features.market import MARKET_FEATURES, SERIES_LOOK_BACK, context_from, market_series
+from barloom.functions.times import utc_date
 from barloom.ingest.cleaning import complete_bars
 from barloom.operators.asof import AsOfJoin
-from barloom.sources.batches import BATCH_NO, BatchTable
+from barloom.schemas import VALUE_COLUMNS
+from barloom.sources.batches import PARTITION, PartitionedTable
 from barloom.streaming.feed import FeedStream
-from barloom.symbols import DEFAULT_MARKET, MarketSymbols
+from barloom.symbols import DEFAULT_MARKET, INDEX, VOLATILITY, MarketSymbols
 
-_KEY = ("feed_id", "stock", "bar_time")
+_KINDS = (INDEX, VOLATILITY)
+_SERIES_SCHEMA = "kind string, bar_time timestamp, stock string, close_price double, return_1 double, return_5 double"
+
+
+def day_of(column: str) -> Column:
+    """The number of a time's UTC day."""
+    return F.unix_date(utc_date(column))
+
+
+def days_of(rows: DataFrame, column: str) -> set[int]:
+    return {day for (day,) in rows.select(day_of(column)).distinct().collect()}
 
 
 class MarketAwareStream(FeedStream):
-    """Keeps the complete market bars in a table of their own, so that no step searches the history for them."""
+    """Keeps the market series as a table by kind and day. A step rewrites only the days that its bars reach into."""
 
     def __init__(
         self,
@@ -30,59 +44,78 @@ class MarketAwareStream(FeedStream):
     ) -> None:
         super().__init__(stored, feed_folder, work_folder, whole_polls)
         self._market = market
-        self._market_bars = self._seeded_table("market_bars", lambda: self._market_part(self.stored))
-
-    def _market_part(self, bars: DataFrame) -> DataFrame:
-        return complete_bars(bars.where(self._market.is_market()))
+        self._series = PartitionedTable(self.spark, f"{self.work_folder}/market_series", _SERIES_SCHEMA)
+        self._seed(self._series, lambda: self._partitioned_series(self.stored))
 
     def _stock_part(self, bars: DataFrame) -> DataFrame:
         return complete_bars(bars.where(self._market.is_tradable()))
 
-    def _advance_context(self, bars: DataFrame, step: int) -> AsOfJoin:
-        """Take in the market bars among a step's new bars, and return the context as it now stands."""
-        self._market_bars.write_once(step, lambda: self._market_part(bars))
-        return market_context(self._market_bars.read_all(), self._market)
+    def _partitioned_series(self, bars: DataFrame) -> DataFrame:
+        key = len(_KINDS) * day_of("bar_time") + (F.col("kind") == VOLATILITY).cast("int")
+        return market_series(bars, self._market).withColumn(PARTITION, key)
+
+    def _keys_by_kind(self, before: int | None = None) -> list[list[int]]:
+        keys = self._series.partitions(before)
+        return [[key for key in keys if key % len(_KINDS) == kind] for kind in range(len(_KINDS))]
 
-    def _new_or_revised(self, table: BatchTable, step: int) -> DataFrame:
-        """The rows that ``step`` has added to a table, and the earlier rows whose context it may have changed.
+    def _advance_series(self, bars: DataFrame, step: int) -> float:
+        """Take in the market bars among a step's new bars, and return the first day whose context they may change.
 
-        Those are the rows from its earliest market bar on, or all rows if it brought the first bar of a kind.
+        That is any day if they are the first of their kind, since the kind's features then stop being zero.
         """
-        kinds = (
-            self._market_bars.read_numbered()
-            .groupBy(self._market.kind())
-            .agg(
-                F.min(BATCH_NO).alias("first_step"),
-                F.min(F.when(F.col(BATCH_NO) == step, F.unix_micros("bar_time"))).alias("since"),
-            )
-            .collect()
-        )
-        revised = table.read_all(before=step)
-        if all(kind.first_step < step for kind in kinds):
-            since = min((kind.since for kind in kinds if kind.since is not None), default=None)
-            revised = revised.where(F.col("bar_time") >= F.timestamp_micros(F.lit(since).cast("bigint")))
-        return table.read_latest().unionByName(revised)
+        new, stored = complete_bars(bars.where(self._market.is_market())), self._keys_by_kind(before=step)
+        firsts = new.groupBy(self._market.kind()).agg(F.min(day_of("bar_time"))).collect()
+        first_days = {_KINDS.index(kind): day for kind, day in firsts}
+        if not first_days:
+            return math.inf
+
+        def changed_days() -> DataFrame:
+            keys, is_changed = [], F.lit(False)
+            for kind, day in first_days.items():
+                # Every stored day has a row, so a few days more are enough for the returns to look back on.
+                keys += stored[kind][max(bisect_left(stored[kind], len(_KINDS) * day) - SERIES_LOOK_BACK, 0) :]
+                is_changed |= (F.col("kind") == _KINDS[kind]) & (day_of("bar_time") >= day)
+            values = dict.fromkeys(VALUE_COLUMNS, F.col("close_price")) | {"bar_id": F.lit(0)}
+            earlier = self._series.read(keys, before=step).withColumns(values).select(*new.columns)
+            return self._partitioned_series(new.union(earlier)).where(is_changed)
+
+        self._series.write_once(step, changed_days)
+        return min(day if stored[kind] else -math.inf for kind, day in first_days.items())
+
+    def _context_on(self, days: set[int]) -> AsOfJoin:
+        """The context for bars of the given days, from those days and the last stored one before each."""
+        wanted = set()
+        for kind, keys in enumerate(self._keys_by_kind()):
+            for key in (len(_KINDS) * day + kind for day in days):
+                # Where there is no earlier day, the first one shows that the kind exists.
+                wanted.update([key, *keys[max(bisect_left(keys, key) - 1, 0) :][:1]])
+        readings = self._series.read(wanted)
+        return context_from(readings, at_most=readings.count())
 
 
 class MarketContextStream(MarketAwareStream):
     """Keeps one current row of market features for every appended complete bar of a tradable stock.
 
-    A market bar can arrive long after the stock bars it applies to, so no row is ever final. Each step upserts
-    its new bars and those that it revises; all other rows stay untouched.
+    A market bar can arrive long after the stock bars it applies to, so no row is ever final. Each step replaces the
+    days that gain bars or whose context it revises; all other days stay untouched.
     """
 
     @cached_property
-    def _upserts(self) -> BatchTable:
-        return self._table("context")
+    def _output(self) -> PartitionedTable:
+        features = ", ".join(f"{name} double" for name in MARKET_FEATURES)
+        schema = f"feed_id bigint, stock string, bar_time timestamp, {features}"
+        return PartitionedTable(self.spark, f"{self.work_folder}/context", schema)
 
     def context(self) -> DataFrame:
         """The output table: the current row of every bar."""
-        latest = (F.max_by(name, BATCH_NO).alias(name) for name in MARKET_FEATURES)
-        return self._upserts.read_numbered().groupBy(*_KEY).agg(*latest)
+        return self._output.read()
 
     def on_new_bars(self, bars: DataFrame, step: int) -> None:
-        def changed_rows() -> DataFrame:
-            context = self._advance_context(bars, step)
-            return context.apply(self._stock_part(self._new_or_revised(self._appended, step)).select(*_KEY))
-
-        self._upserts.write_once(step, changed_rows)
+        def changed_days() -> DataFrame:
+            new = self._stock_part(bars).select(F.col("bar_id").alias("feed_id"), "stock", "bar_time")
+            since = self._advance_series(bars, step)
+            days = days_of(new, "bar_time") | {day for day in self._output.partitions(before=step) if day >= since}
+            rows = new.union(self._output.read(days, before=step).select(*new.columns))
+            return self._context_on(days).apply(rows).withColumn(PARTITION, day_of("bar_time"))
+
+        self._output.write_once(step, changed_days)

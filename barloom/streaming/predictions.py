@@ -13,21 +13,22 @@ from barloom.features.indicators import STANDARD, combine, next_return
 from barloom.functions.numbers import root_mean_square
 from barloom.functions.times import utc_date
 from barloom.ingest.marks import marks_of
-from barloom.models.ensemble import PREDICTION, TreeEnsemble, score
+from barloom.models.ensemble import PREDICTION, score
 from barloom.models.evaluation import error
 from barloom.models.registry import ModelCatalog
 from barloom.models.scoring import prediction_list
-from barloom.operators.asof import AsOfJoin
+from barloom.operators.ordering import last_rows
 from barloom.operators.skew import NO_HEAVY_KEYS, lookup_join
-from barloom.schemas import LABEL
+from barloom.schemas import BAR_COLUMNS, BAR_ORDER, LABEL, TABLE_SCHEMAS
 from barloom.session import concurrently
-from barloom.sources.batches import BatchTable
-from barloom.streaming.market import MarketAwareStream
+from barloom.sources.batches import PARTITION, BatchTable, PartitionedTable
+from barloom.streaming.market import MarketAwareStream, day_of, days_of
+from barloom.streaming.tails import COMPACT_AFTER, Tails
 from barloom.symbols import DEFAULT_MARKET, MarketSymbols
 
 
 class _ScoringStream(MarketAwareStream):
-    """Keeps what the features of new bars need: each stock's tail and the market bars."""
+    """Keeps what the features of new bars need: each stock's tail and the market series."""
 
     def __init__(
         self,
@@ -40,51 +41,62 @@ class _ScoringStream(MarketAwareStream):
     ) -> None:
         super().__init__(stored, feed_folder, work_folder, market, whole_polls)
         self._models = models
-        self._tails = self._seeded_table("tails", lambda: series_tails(self._stock_part(self.stored), STANDARD))
-
-    def _extended(self, tails: DataFrame, bars: DataFrame) -> DataFrame:
-        return tails.unionByName(self._stock_part(bars), allowMissingColumns=True)
-
-    def _advance_tails(self, bars: DataFrame, step: int) -> DataFrame:
-        return self._tails.replace_once(step, lambda tails: series_tails(self._extended(tails, bars), STANDARD))
+        self._snapshots = self._table("tails")
+        self._seed(self._snapshots, lambda: series_tails(self._stock_part(self.stored), STANDARD))
+        self._tails = Tails(self._snapshots, self._table("new_bars", versions=2 * COMPACT_AFTER), STANDARD)
 
 
 class PredictionStream(_ScoringStream):
     """Replaces the prediction list after every step, using the model that is in Production at that moment.
 
-    All stocks are scored again, since one market bar can change everyone's inputs. That takes only their tails,
-    yet the features are those of the whole history.
+    All stocks are scored again, since one market bar can change everyone's inputs. That takes one row each,
+    the last bar with its indicators, yet the features are those of the whole history.
     """
 
     @cached_property
     def _output(self) -> BatchTable:
         return self._table("predictions")
 
+    @cached_property
+    def _latest(self) -> BatchTable:
+        return self._table("latest")
+
     def predictions(self) -> DataFrame:
         """Every stock's current prediction."""
         return self._output.read_latest()
 
     def on_new_bars(self, bars: DataFrame, step: int) -> None:
-        tails, context, model = concurrently(
+        new, _, model = concurrently(
             self.spark,
-            lambda: self._advance_tails(bars, step),
-            lambda: self._advance_context(bars, step),
+            lambda: self._tails.advance(self._stock_part(bars), step),
+            lambda: self._advance_series(bars, step),
             self._models.production,
         )
-        latest = complete_features(latest_indicators(tails, STANDARD, NO_HEAVY_KEYS), context)
-        self._output.write_once(step, lambda: prediction_list(latest, model))
+
+        def last_bars() -> DataFrame:
+            if self._latest.latest_path(before=step):
+                former = self._latest.read_latest(before=step)
+            else:
+                former = latest_indicators(self._snapshots.read_latest(before=step), STANDARD, NO_HEAVY_KEYS)
+            return last_rows(former.unionByName(new.select(*former.columns)), "stock", BAR_ORDER, 1)
+
+        latest = self._latest.write_once(step, last_bars)
+        context = self._context_on(days_of(latest, "bar_time"))
+        self._output.write_once(step, lambda: prediction_list(complete_features(latest, context), model))
 
 
 class PredictionErrorStream(_ScoringStream):
     """Settles each bar's prediction when the stock's next bar arrives, and keeps error figures per UTC day.
 
     A settled bar is stored with its own features. A day is scored again only if it has gained a settlement
-    or a late market bar has changed the inputs of one.
+    or a late market bar may have changed the inputs of one.
     """
 
     @cached_property
-    def _settled(self) -> BatchTable:
-        return self._table("settled")
+    def _settled(self) -> PartitionedTable:
+        numbers = ", ".join(f"{name} double" for name in (*STANDARD.formulas, LABEL))
+        schema = f"{TABLE_SCHEMAS['bars']}, label_time timestamp, {numbers}"
+        return PartitionedTable(self.spark, f"{self.work_folder}/settled", schema)
 
     @cached_property
     def _daily(self) -> BatchTable:
@@ -95,35 +107,34 @@ class PredictionErrorStream(_ScoringStream):
         return self._daily.read_latest()
 
     def on_new_bars(self, bars: DataFrame, step: int) -> None:
-        tails, context, model = concurrently(
+        stocks = self._stock_part(bars)
+        since, *_ = concurrently(
             self.spark,
-            lambda: self._tails.read_latest(before=step),
-            lambda: self._advance_context(bars, step),
-            self._models.production,
+            lambda: self._advance_series(bars, step),
+            lambda: self._tails.advance(stocks, step),
+            lambda: self._settled.write_once(step, lambda: self._days_with_settlements(stocks, step)),
         )
-
-        def update_figures() -> None:
-            self._settled.write_once(step, lambda: self._settlements(tails, bars))
-            self._daily.write_once(step, lambda: self._figures(context, model, step))
-
-        concurrently(self.spark, update_figures, lambda: self._advance_tails(bars, step))
-
-    def _settlements(self, tails: DataFrame, bars: DataFrame) -> DataFrame:
-        """The bars whose next bar is new, which it is if it lies beyond the tail."""
-        rows = lookup_join(self._extended(tails, bars), marks_of(tails), ["stock"], "left")
-        return (
+        former = self._settled.partitions(before=step)
+        changed = {day for day, folder in self._settled.partitions().items() if day >= since or former.get(day) != folder}
+        self._daily.replace_once(step, lambda figures: self._rescored(figures, changed))
+
+    def _days_with_settlements(self, bars: DataFrame, step: int) -> DataFrame:
+        """The bars whose next bar is new, together with the earlier settlements of the same days."""
+        rows = self._tails.extended(bars, step)
+        rows = lookup_join(rows, marks_of(rows.where(F.isnull("is_new"))), ["stock"], "left")
+        new = (
             add_indicators(rows, combine([STANDARD, next_return()]))
             .where(f"{LABEL} IS NOT NULL AND (last_time IS NULL OR label_time > last_time)")
-            .withColumn("bar_day", utc_date("label_time"))
-            .drop("last_time")
+            .select(*BAR_COLUMNS, "label_time", *STANDARD.formulas, LABEL)
         )
-
-    def _figures(self, context: AsOfJoin, model: TreeEnsemble, step: int) -> DataFrame:
-        changed = self._new_or_revised(self._settled, step)
-        on_changed_day = F.col("bar_day").isin([day for (day,) in changed.select("bar_day").distinct().collect()])
-        features = complete_features(self._settled.read_all().where(on_changed_day), context)
-        figures = (
-            score(features, {PREDICTION: model}, ["bar_day", LABEL])
+        earlier = self._settled.read(days_of(bars, "bar_time"), before=step)
+        return new.union(earlier).withColumn(PARTITION, day_of("label_time"))
+
+    def _rescored(self, figures: DataFrame, days: set[int]) -> DataFrame:
+        settled = self._settled.read(days).withColumn("bar_day", utc_date("label_time"))
+        features = complete_features(settled, self._context_on(days_of(settled, "bar_time")))
+        rescored = (
+            score(features, {PREDICTION: self._models.production()}, ["bar_day", LABEL])
             .groupBy("bar_day")
             .agg(
                 F.count("*").alias("settled"),
@@ -131,4 +142,4 @@ class PredictionErrorStream(_ScoringStream):
                 root_mean_square(error()).alias("rmse"),
             )
         )
-        return self._daily.read_latest(before=step).where(~on_changed_day).unionByName(figures)
+        return figures.where(~F.unix_date("bar_day").isin(list(days))).unionByName(rescored)

@@ -26,7 +26,7 @@ class QuoteStream(StreamJob):
 
     A symbol's responses must arrive in order of ``polled_at``, then ``response_id``; one that is not later
     than the last one seen is a copy. The history folder is scanned for marks once, not at every poll,
-    so no other collector may append to it while the stream is in use.
+    so no other collector may append to it while the stream is in use. ``fold`` is as for the batch collector.
     """
 
     source_kind = "quote_responses"
@@ -38,13 +38,15 @@ class QuoteStream(StreamJob):
         history_folder: str,
         work_folder: str,
         market: MarketSymbols = DEFAULT_MARKET,
+        fold: bool = True,
     ) -> None:
         super().__init__(symbols.sparkSession, response_folder, work_folder)
         self.history = History(self.spark, history_folder)
         self._watched = symbols.select("stock").distinct()
         self._market = market
-        self._rejected = self._table("rejected", _REJECTED_SCHEMA)
-        self._status = self._seeded_table("status", self.history.marks, _STATUS_SCHEMA)
+        self._fold = fold
+        self._rejected = self._table("rejected", _REJECTED_SCHEMA, versions=None)
+        self._status = self._seed(self._table("status", _STATUS_SCHEMA), self.history.marks)
 
     def status(self) -> DataFrame:
         """Counts, last outcome and mark of every symbol that has had a response."""
@@ -75,6 +77,8 @@ class QuoteStream(StreamJob):
     def _append_once(self, bars: DataFrame, run_id: str) -> None:
         if not self.history.has_run(run_id):
             self.history.append(bars, run_id)
+        if self._fold:
+            self.history.fold()
 
 
 def _updated_status(status: DataFrame, routed: DataFrame, new_bars: DataFrame) -> DataFrame:

@@ -12,7 +12,8 @@ from barloom.jobs.trainer import TrainerSettings
 from barloom.models.boosting import BoostingSettings
 from barloom.models.registry import ModelStore, ModelTables
 from barloom.sources.batches import BatchTable
-from barloom.streaming.feed import FeedStream
+from barloom.streaming import tails
+from barloom.streaming.feed import FeedStream, end_of_polls
 from barloom.streaming.indicators import IndicatorStream
 from barloom.streaming.market import MarketContextStream
 from barloom.streaming.predictions import PredictionErrorStream, PredictionStream
@@ -65,23 +66,9 @@ def after(before):
 
 
 @pytest.fixture
-def stop_at(monkeypatch):
-    """Makes the next write to the table of that name fail, as if the job were killed there."""
-    write, doomed = BatchTable.write, set()
-
-    def failing_write(self, rows, number=None):
-        if (name := self.folder.rpartition("/")[2]) in doomed:
-            doomed.remove(name)
-            raise RuntimeError("stopped")
-        return write(self, rows, number)
-
-    monkeypatch.setattr(BatchTable, "write", failing_write)
-    return doomed.add
-
-
-@pytest.fixture
-def replay(spark, tmp_path, stop_at):
+def replay(spark, tmp_path, stop_at, monkeypatch):
     """Feeds the instalments to a new stream object each, and stops the second once at a table's write."""
+    monkeypatch.setattr(tails, "COMPACT_AFTER", 2)
 
     def run(kind, stopped_table, **arguments):
         for number, rows in enumerate(INSTALMENTS):
@@ -136,6 +123,41 @@ def test_a_running_stream_appends_whole_polls_at_once(spark, tmp_path):
     assert records(stream.history()) == [bar(10, "A", 0, 1.0), bar(21, "A", 1, 1.0)]
 
 
+def test_a_poll_marked_as_complete_does_not_wait(spark, tmp_path):
+    stream = FeedStream(table(spark, "bars", []), f"{tmp_path}/feed", f"{tmp_path}/work")
+    poll = table(spark, "bar_feed", [fed(1, 5, "A", 4, 1.0), fed(2, 5, None, None, None)])
+    for rows, appended in ((poll, 0), (end_of_polls(poll), 1)):
+        rows.write.mode("append").parquet(stream.source_folder)
+        stream.catch_up()
+        assert stream.appended().count() == appended
+
+
+def test_steps_read_and_keep_no_more_as_the_stream_goes_on(spark, tmp_path, models, monkeypatch):
+    read, opened = BatchTable._read, []
+
+    def counting_read(self, paths, schema=None):
+        if opened:
+            opened[-1].update(paths)
+        return read(self, paths, schema)
+
+    class CountingStream(PredictionStream):
+        def process(self, batch, batch_id):
+            opened.append(set())
+            super().process(batch, batch_id)
+
+    monkeypatch.setattr(BatchTable, "_read", counting_read)
+    stream = CountingStream(table(spark, "bars", STORED), f"{tmp_path}/feed", f"{tmp_path}/work", models, whole_polls=True)
+    polls = [[(row[0], at(hour), *row[1:]) for row in WALKS if row[2] == at(hour)] for hour in range(230, 250)]
+    for rows in polls:
+        table(spark, "bar_feed", rows).coalesce(1).write.mode("append").parquet(stream.source_folder)
+    stream.start(files_per_batch=1, prune=True).awaitTermination()
+
+    assert len(opened) == 20 and max(map(len, opened[10:])) <= max(map(len, opened[:10])) + 2
+    assert len(list(tmp_path.glob("work/predictions/*"))) == 3
+    whole = Expected(write_data_dir(spark, tmp_path / "data", bars=STORED, bar_feed=sum(polls, []))).after_feed()
+    assert_same_rows(stream.predictions(), whole["predict_latest"])
+
+
 def test_indicators(replay, after):
     found = replay(IndicatorStream, "tails").indicators()
     assert_same_rows(found, after.appended_rows("feature_frame").select(found.columns))
