@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from barloom.llm.arrays import ranges, slices
 from barloom.llm.frames import text_or_empty, total_bytes
-from barloom.llm.tokens import Encoder, share_tokenizer
+from barloom.llm.tokens import encoder_of, share_tokenizer
 
 SEQUENCE_TOKENS = 1024
 GROUP_TOKENS = 1 << 23
@@ -74,10 +74,10 @@ def pack_documents(
     end = end_id.to_bytes(4, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(*tokenizer.value)
+        encoder = encoder_of(tokenizer)
         for batch in batches:
             done = 0
-            for texts in slices(batch["text"]):
+            for texts in slices(batch["text"], 3 << 20):
                 encoded = [ids + end for ids in encoder.encode(texts.to_pylist())]
                 yield _pieces(batch["doc_id"].slice(done, len(texts)), encoded, sequence_tokens)
                 done += len(texts)

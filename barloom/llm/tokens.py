@@ -4,73 +4,134 @@ from __future__ import annotations
 
 import json
 import os
-import re
-from itertools import batched, chain, pairwise
+from functools import cached_property, reduce
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from barloom.errors import InputError
+from barloom.llm.arrays import offsets_of, ranges
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-# About 90 MB.
-CACHED_WORDS = 600_000
+# About 70 MB.
+CACHED_WORDS = 1_500_000
 
-_SPACE_AFTER_WORD = re.compile(r" (?<=\S )")
+_PUNCTUATION = ".,;:!?"
 
 
 def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
-    """Broadcast the arguments of an :class:`Encoder`. Only the submitting machine needs the file.
+    """Broadcast a tokenizer file for :func:`encoder_of`. Only the submitting machine needs the file.
 
     Without a ``path``, the default tokenizer is taken from the folder that ``TOKENIZER_DIR`` names.
     """
     if path is None and "TOKENIZER_DIR" not in os.environ:
         raise InputError("Name a tokenizer file, or set TOKENIZER_DIR.")
     definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text(encoding="utf-8")
-    return spark.sparkContext.broadcast((definition, _encodes_word_by_word(json.loads(definition))))
+    return spark.sparkContext.broadcast({"arguments": (definition, _encodes_word_by_word(json.loads(definition)))})
+
+
+def encoder_of(shared: Broadcast) -> Encoder:
+    """This worker's encoder. It is kept with the worker's copy of the broadcast, so later tasks inherit its cache."""
+    if "encoder" not in shared.value:
+        shared.value["encoder"] = Encoder(*shared.value["arguments"])
+    return shared.value["encoder"]
 
 
 def _encodes_word_by_word(definition: dict) -> bool:
-    """Whether a space after a word always starts a new token, whatever the context, as in plain byte-level BPE."""
+    """Whether it is a plain byte-level tokenizer, in which no token reaches across a :func:`_word_starts` position."""
     splitter = definition.get("pre_tokenizer") or {}
     plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
-    added = definition.get("added_tokens", [])
-    take_spaces = any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in added)
-    return plain and not take_spaces and not definition.get("normalizer")
+    return (
+        plain
+        and not definition.get("normalizer")
+        and set(ByteLevel.alphabet()) <= set(definition["model"]["vocab"])
+        and all(
+            token["content"].isascii() and set(token["content"]).isdisjoint(f" \n{_PUNCTUATION}")
+            for token in definition["added_tokens"]
+        )
+        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in definition["added_tokens"])
+    )
+
+
+def _word_starts(content: np.ndarray) -> np.ndarray:
+    """Marks bytes at which byte-level tokenizers start afresh, whatever comes before and after.
+
+    These are white space after a visible character, punctuation after a letter, and a letter after a lone newline.
+    """
+    visible, letter = (content > 0x20) & (content < 0x7F), (content | 0x20) - np.uint8(ord("a")) < 26
+    # No character from U+00C0 to U+07FF is white space.
+    visible[1:] |= (content[:-1] >= 0xC3) & (content[:-1] < 0xE0)
+    newline = content == ord("\n")
+    punctuation = reduce(np.logical_or, (content == ord(mark) for mark in _PUNCTUATION))
+    starts = np.zeros(len(content) + 1, bool)
+    starts[1:-1] = (visible[:-1] & (newline | (content == ord(" ")))[1:]) | (letter[:-1] & punctuation[1:])
+    starts[2:-1] |= visible[:-2] & newline[1:-1] & letter[2:]
+    return starts
 
 
 class Encoder:
     """Gives the tokenizer's own ids. Where words are encoded independently, it encodes each only once."""
 
     def __init__(self, definition: str, word_by_word: bool) -> None:
+        # A task has one core, and idle threads would only spin on it.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self._word_by_word = word_by_word
-        self._after_space: dict[str, bytes] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        """Empty the cache: its words, their ids in a row, and the offsets that bound each word's ids."""
+        self._words, self._word_ids, self._bounds = pa.array([], pa.large_string()), np.zeros(0, "<u4"), offsets_of([])
+
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        vocabulary = self.tokenizer.get_vocab()
+        return np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers, without added special tokens."""
         if not self._word_by_word:
-            return list(map(self._encode_whole, texts))
-        split = list(map(_SPACE_AFTER_WORD.split, texts))
-        firsts = [self._encode_whole(words.pop(0)) for words in split]
-        if len(self._after_space) > CACHED_WORDS:
-            self._after_space.clear()
-        for words in batched(set(chain.from_iterable(split)).difference(self._after_space), 1024):
-            self._learn(words)
-        known = self._after_space.__getitem__
-        return [first + b"".join(map(known, words)) for first, words in zip(firsts, split, strict=True)]
-
-    def _encode_whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def _learn(self, words: tuple[str, ...]) -> None:
-        spaced = [" " + word for word in words]
-        encoding = self.tokenizer.encode(spaced, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, "<u4").tobytes()
-        bounds = 4 * np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        self._after_space.update(zip(words, [ids[start:end] for start, end in pairwise(bounds.tolist())], strict=True))
+            return [self._ids(text).tobytes() for text in texts]
+        contents = [text.encode() for text in texts]
+        content, text_bounds = b"".join(contents), offsets_of(list(map(len, contents)))
+        is_start = _word_starts(np.frombuffer(content, np.uint8))
+        is_start[text_bounds] = True
+        starts = np.flatnonzero(is_start)
+        buffers = [None, pa.py_buffer(starts), pa.py_buffer(content)]
+        words = pa.Array.from_buffers(pa.large_string(), len(starts) - 1, buffers).dictionary_encode()
+
+        places = self._places_in_cache(words.dictionary)
+        firsts, uses = self._bounds[places], words.indices.to_numpy().astype(np.intp)
+        counts = (self._bounds[places + 1] - firsts)[uses]
+        ids = self._word_ids[ranges(firsts[uses], counts)]
+        id_bounds = offsets_of(counts)[np.searchsorted(starts, text_bounds)]
+        return [ids[start:end].tobytes() for start, end in pairwise(id_bounds)]
+
+    def _places_in_cache(self, words: pa.Array) -> np.ndarray:
+        """Where each of some distinct words is in the cache, once the new ones have been encoded and added."""
+        if len(self._words) > CACHED_WORDS:
+            self._forget()
+        wanted, places = pc.index_in(self._words, words), np.full(len(words), -1)
+        places[wanted.drop_null().to_numpy()] = np.flatnonzero(wanted.is_valid())
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+
+        ids = np.concatenate([self._word_ids[:0], *map(self._ids, batched(new.to_numpy(False).tolist(), 128))])
+        ends = np.searchsorted(offsets_of(self._token_bytes[ids]), np.cumsum(pc.binary_length(new)))
+        self._bounds = np.append(self._bounds, len(self._word_ids) + ends)
+        self._words, self._word_ids = pa.concat_arrays([self._words, new]), np.append(self._word_ids, ids)
+        return places
+
+    def _ids(self, text_or_words: str | tuple[str, ...]) -> np.ndarray:
+        is_split = not isinstance(text_or_words, str)
+        (encoding,) = self.tokenizer.encode_batch_fast([text_or_words], is_split, add_special_tokens=False)
+        return np.array(encoding.ids, "<u4")
