@@ -4,8 +4,9 @@ Training needs confirmed toxic texts, unlabelled text and the share of toxic tex
 to be clean. The risk on clean text is estimated as that on unlabelled text less the toxic share of it. Where this
 estimate falls below zero the model is overfitting, and the step is reversed.
 
-The features are the rates of those words that are most over-represented in the toxic examples. Every unlabelled text
-is used: they are dealt into shards, each shard trains a linear classifier in NumPy, and the weights are averaged.
+The features are the rates of those terms, words or their stems, that are most over-represented in the toxic examples.
+Every unlabelled text is used: they are dealt into shards, each shard trains a linear classifier in NumPy, and the
+weights are averaged.
 
 Texts count in full. Null and empty ones have no words and get the score of a text without any telling word. Repeated
 rows count each time and score alike. Without toxic examples or without unlabelled text, every score is the prior.
@@ -24,13 +25,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.llm.arrays import offsets_of, run_bounds, slices
+from barloom.llm.arrays import mix, offsets_of, run_bounds, slices
 from barloom.llm.frames import dealt_groups, text_or_empty
 from barloom.llm.words import normalised_words, word_hashes
 
 _TERM_BITS = 40
+# A word's first bytes are terms too, so that what is learned of it carries over to its other forms.
+_STEM_BYTES = (5, 7)
 # Added to a text's length, so that one word in a very short text does not weigh without limit.
-_EXTRA_WORDS = 50
+_EXTRA_TERMS = 150
 _VECTOR = "features array<int>, values array<float>"
 
 
@@ -40,16 +43,16 @@ class TrainingSettings:
 
     Attributes:
         max_examples: The gradient uses a random sample of at most this many toxic examples, as every shard needs
-            them. Word statistics always cover all examples.
-        max_features: The most words that a model weighs.
-        min_evidence: The least G statistic by which a word must be over-represented in the toxic examples.
+            them. Term statistics always cover all examples.
+        max_features: The most terms that a model weighs.
+        min_evidence: The least G statistic by which a term must be over-represented in the toxic examples.
         shard_rows: The unlabelled texts that one classifier learns from.
         steps: Full-batch Adam steps.
     """
 
     max_examples: int = 20_000
     max_features: int = 4096
-    min_evidence: float = 12.0
+    min_evidence: float = 8.0
     shard_rows: int = 50_000
     steps: int = 300
     learning_rate: float = 0.05
@@ -57,10 +60,13 @@ class TrainingSettings:
 
 
 def _term_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, hashed word and count for each distinct word of each text, in that order."""
-    words = [normalised_words(text.lower().encode()) for text in texts.to_pylist()]
-    terms = (word_hashes(chain.from_iterable(words)) >> np.uint64(64 - _TERM_BITS)).view(np.int64)
-    pairs = np.sort(np.repeat(np.arange(len(words)), list(map(len, words))) << _TERM_BITS | terms)
+    """Row, hashed term and count for each distinct term of each text, in that order."""
+    by_text = [normalised_words(text.lower().encode()) for text in texts.to_pylist()]
+    words = list(chain.from_iterable(by_text))
+    heads = np.array(words, "S8").view("<u8")
+    stems = (mix(heads << np.uint64(64 - 8 * length) | np.uint64(length)) for length in _STEM_BYTES)
+    terms = (np.stack([word_hashes(words), *stems]) >> np.uint64(64 - _TERM_BITS)).view(np.int64)
+    pairs = np.sort(np.repeat(np.arange(len(by_text)), list(map(len, by_text))) << _TERM_BITS | terms, axis=None)
     bounds = run_bounds(pairs)
     return *np.divmod(pairs[bounds[:-1]], 1 << _TERM_BITS), np.diff(bounds)
 
@@ -73,11 +79,11 @@ def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
 
 
 def _vectorise(texts: pa.Array, vocabulary: np.ndarray) -> pa.Array:
-    """Sparse vectors: the root of each known word's rate per hundred words."""
+    """Sparse vectors: the root of each known term's rate per hundred terms."""
     vectors = []
     for part in slices(texts):
         rows, terms, counts = _term_counts(part)
-        lengths = np.bincount(rows, counts, len(part)) + _EXTRA_WORDS
+        lengths = np.bincount(rows, counts, len(part)) + _EXTRA_TERMS
         features = np.searchsorted(vocabulary, terms)
         known = np.append(vocabulary, -1)[features] == terms
         values = np.sqrt(100 * counts[known] / lengths[rows[known]]).astype(np.float32)
@@ -108,7 +114,9 @@ class _Matrix:
         return scores.mean(), np.append(gradient, slopes.sum())
 
 
-def _fit(toxic: _Matrix, unlabelled: _Matrix, prior: float, start: np.ndarray, settings: TrainingSettings) -> np.ndarray:
+def _fit(
+    toxic: _Matrix, unlabelled: _Matrix, prior: float, start: np.ndarray, settings: TrainingSettings
+) -> np.ndarray:
     """Minimise the mean of the two classes' risks, so that the rare class counts as much as the common one."""
     weights, momentum, variance = start.copy(), np.zeros_like(start), np.zeros_like(start)
     for step in range(1, settings.steps + 1):
@@ -125,7 +133,7 @@ def _fit(toxic: _Matrix, unlabelled: _Matrix, prior: float, start: np.ndarray, s
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The sorted hashes of the words that count, and their weights followed by the bias."""
+    """The sorted hashes of the terms that count, and their weights followed by the bias."""
 
     vocabulary: np.ndarray
     weights: np.ndarray
@@ -153,7 +161,7 @@ def train_toxicity_model(
     n_toxic, n_unlabelled = toxic.count(), unlabelled.count()
     if not n_toxic or not n_unlabelled:
         return ToxicityModel(np.zeros(0, np.int64), np.array([bias]))
-    vocabulary = _telling_words(toxic, unlabelled, n_toxic, n_unlabelled, settings)
+    vocabulary = _telling_terms(toxic, unlabelled, n_toxic, n_unlabelled, settings)
     start = np.append(np.zeros(len(vocabulary)), bias)
 
     @F.arrow_udf(_VECTOR)
@@ -178,10 +186,10 @@ def train_toxicity_model(
     return ToxicityModel(vocabulary, np.array([weight for _, weight in averaged]))
 
 
-def _telling_words(
+def _telling_terms(
     toxic: DataFrame, unlabelled: DataFrame, n_toxic: int, n_unlabelled: int, settings: TrainingSettings
 ) -> np.ndarray:
-    """The words that more toxic examples have than chance would give, going by their share of unlabelled texts."""
+    """The terms that more toxic examples have than chance would give, going by their share of unlabelled texts."""
 
     def frequencies(rows: DataFrame, name: str) -> DataFrame:
         counted = rows.select(text_or_empty()).mapInArrow(_document_frequencies, "term long, texts long")
