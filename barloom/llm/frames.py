@@ -43,7 +43,8 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add every field of a struct as a column, in place of any column of the same name."""
     name = unused_name(rows, "_fields")
     extended = rows.withColumn(name, struct)
-    return extended.withColumns({field: F.col(name)[field] for field in extended.schema[name].dataType.names}).drop(name)
+    fields = {field: F.col(name)[field] for field in extended.schema[name].dataType.names}
+    return extended.withColumns(fields).drop(name)
 
 
 def group_count(spark: SparkSession, size: int, group_size: int) -> int:

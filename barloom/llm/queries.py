@@ -5,15 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barloom.llm.chat import build_prefix_trees, read_conversations
 from barloom.llm.decontamination import find_contamination
 from barloom.llm.frames import utf8
+from barloom.llm.html_text import extract_text
 from barloom.llm.language import train_language_filters
 from barloom.llm.packing import pack_documents
 from barloom.llm.quality import assess_quality
+from barloom.llm.scratch import Scratch
 from barloom.llm.simhash import near_duplicate_groups
 from barloom.llm.substrings import find_repeats
 from barloom.llm.tables import on_all_cores, read_table
 from barloom.llm.toxicity import train_toxicity_model
+from barloom.llm.warc import read_archives, resolve_revisits, write_archives
+from barloom.operators.skew import lookup_join
+from barloom.session import scratch_folder
 
 TOXIC_FROM = 0.7
 
@@ -57,8 +63,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = on_all_cores(read_table(spark, data_dir, "documents"))
     training = documents.where(~is_held_out()).select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").where(~is_held_out())
-    confirmed = training.join(labels.where("toxic = 1").select("doc_id"), "doc_id", "left_semi")
+    marked = lookup_join(training, labels.where("toxic = 1").select("doc_id").distinct(), ["doc_id"], "left_semi")
+    scratch = Scratch(spark, "toxicity")
+    confirmed = scratch.keep(marked)
     model = train_toxicity_model(confirmed, training, prior=labels.agg(F.avg("toxic")).first()[0] or 0.0)
+    scratch.discard(confirmed)
     predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
     return model.score(documents).select("doc_id", is_held_out().alias("held_out"), "score", predicted)
 
@@ -76,6 +85,11 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visible text of every page."""
+    return extract_text(on_all_cores(read_table(spark, data_dir, "pages"))).select("page_id", "url", "text")
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its token ids."""
     pieces = pack_documents(on_all_cores(read_table(spark, data_dir, "documents")))
@@ -83,6 +97,34 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, and report what reading the archives gives for each; ``refers_to`` is a page's id."""
+    folder = scratch_folder(spark, "archives")
+    write_archives(on_all_cores(read_table(spark, data_dir, "pages")), folder)
+    measures = {"payload_bytes": F.octet_length("payload").cast("long"), "payload_digest": F.sha2("payload", 256)}
+    records = read_archives(spark, folder).withColumns(measures)
+    index = records.select("record_id", "record_type", "refers_to", "page_id", *measures)
+    return resolve_revisits(index, ["page_id", *measures]).select(
+        "page_id",
+        *(F.coalesce(name, f"original.{name}").alias(name) for name in measures),
+        "record_type",
+        F.col("original.page_id").alias("refers_to"),
+    )
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Format conversations as prefix trees, and digest the turns and the trained-on text that the trees give back."""
+    turns = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    return read_conversations(build_prefix_trees(conversations)).select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(turns, ""), 256).alias("turns_sha256"),
+        F.length("loss_text").cast("long").alias("loss_chars"),
+        F.sha2("loss_text", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's basic counts, whether it is kept, and the signals in which it stands out from its group."""
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"

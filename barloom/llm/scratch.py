@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.session import scratch_folder
+from barloom.sources.folders import delete_own_folder
 from barloom.sources.tables import write_parquet
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -42,7 +43,5 @@ class Scratch:
 
     def discard(self, *tables: DataFrame) -> None:
         """Delete tables that :meth:`keep` returned and that nothing will read again."""
-        context = self._spark.sparkContext
         for table in tables:
-            path = context._jvm.org.apache.hadoop.fs.Path(self._folders.pop(table))
-            path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+            delete_own_folder(self._spark, self._folders.pop(table))
