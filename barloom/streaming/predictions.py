@@ -114,8 +114,8 @@ class PredictionErrorStream(_ScoringStream):
             lambda: self._tails.advance(stocks, step),
             lambda: self._settled.write_once(step, lambda: self._days_with_settlements(stocks, step)),
         )
-        former = self._settled.partitions(before=step)
-        changed = {day for day, folder in self._settled.partitions().items() if day >= since or former.get(day) != folder}
+        former, current = self._settled.partitions(before=step), self._settled.partitions()
+        changed = {day for day, folder in current.items() if day >= since or former.get(day) != folder}
         self._daily.replace_once(step, lambda figures: self._rescored(figures, changed))
 
     def _days_with_settlements(self, bars: DataFrame, step: int) -> DataFrame:

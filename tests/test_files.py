@@ -151,7 +151,8 @@ def test_one_large_combined_csv_is_read_by_many_tasks(spark, tmp_path, configure
     (tmp_path / "all.csv").write_text(f"{CSV_HEADER},stock\n" + "".join(lines))
     bars = read_combined_csv(spark, f"{tmp_path}/all.csv")
     assert bars.rdd.getNumPartitions() > core_count(spark)
-    assert [row[1:] for row in records(bars, "bar_id", "stock", "close_price")] == [('A, "B\0"', n) for n in range(count)]
+    found = [row[1:] for row in records(bars, "bar_id", "stock", "close_price")]
+    assert found == [('A, "B\0"', n) for n in range(count)]
 
 
 @pytest.mark.parametrize(

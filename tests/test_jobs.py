@@ -114,7 +114,7 @@ def test_marks_come_from_changed_files_only(spark, tmp_path):
 
 
 @pytest.mark.parametrize("stopped_table", ["_marks", "editions"])
-def test_export_collect_fold_and_combine_keep_each_bar_once(spark, tmp_path, watched, responses, stop_at, stopped_table):
+def test_export_collect_fold_and_combine_lose_no_bar(spark, tmp_path, watched, responses, stop_at, stopped_table):
     folder, exported = f"{tmp_path}/history", table(spark, "bars", random_bars({"A": 80, "B": 60}))
     write_symbol_csvs(exported, folder)
     History(spark, folder).marks()

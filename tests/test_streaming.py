@@ -146,7 +146,8 @@ def test_steps_read_and_keep_no_more_as_the_stream_goes_on(spark, tmp_path, mode
             super().process(batch, batch_id)
 
     monkeypatch.setattr(BatchTable, "_read", counting_read)
-    stream = CountingStream(table(spark, "bars", STORED), f"{tmp_path}/feed", f"{tmp_path}/work", models, whole_polls=True)
+    folders = f"{tmp_path}/feed", f"{tmp_path}/work"
+    stream = CountingStream(table(spark, "bars", STORED), *folders, models, whole_polls=True)
     polls = [[(row[0], at(hour), *row[1:]) for row in WALKS if row[2] == at(hour)] for hour in range(230, 250)]
     for rows in polls:
         table(spark, "bar_feed", rows).coalesce(1).write.mode("append").parquet(stream.source_folder)

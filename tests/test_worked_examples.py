@@ -151,7 +151,8 @@ def test_indicator_signal_returns(spark, tmp_path):
 
 
 def test_resampled_bars(spark, tmp_path):
-    bars = [(1, "A", at(0), 5.0, 9.0, 4.0, 6.0, 10.0), bar(2, "A", 0.5, 1.0), bar(3, "A", 0.5, 7.0), bar(4, "A", 5, 3.0)]
+    bars = [(1, "A", at(0), 5.0, 9.0, 4.0, 6.0, 10.0), bar(2, "A", 0.5, 1.0), bar(3, "A", 0.5, 7.0)]
+    bars.append(bar(4, "A", 5, 3.0))
     assert records(history.resample_bars(spark, write_data_dir(spark, tmp_path, bars=bars))) == [
         ("day", "A", at(0), 5, 9, 3, 3, 12, 3),
         ("hour", "A", at(0), 5, 9, 4, 7, 11, 2),
