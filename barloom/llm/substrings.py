@@ -3,8 +3,8 @@
 A byte is *repeated* if it lies in a string of ``min_bytes`` bytes that also occurs in a document with a smaller
 ``doc_id``. Texts are read as UTF-8 and judged as they come in; no match crosses from one document into another.
 
-Only text that may occur twice is sorted (:mod:`barloom.llm.anchors`), and each distinct piece of it only once, so
-thousands of copies weigh no more than one. :mod:`barloom.llm.difference_cover` builds the suffix array.
+Only text that may occur twice is sorted (:mod:`barloom.llm.anchors`), and each distinct text or piece only once,
+so thousands of copies weigh no more than one. :mod:`barloom.llm.difference_cover` builds the suffix array.
 
 A null text counts as empty. A null id comes after all others. Rows with the same id take nothing from each other,
 and repeated rows get the same result. Long texts are worked on in parts, and an empty table gives an empty result.
@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from barloom.llm.anchors import pieces_that_may_repeat
 from barloom.llm.difference_cover import SuffixSorter
-from barloom.llm.frames import id_or_last, total_bytes, unused_name, utf8, with_fields
+from barloom.llm.frames import id_or_last, unused_name, utf8, with_fields
 from barloom.llm.scratch import Scratch
 from barloom.llm.spans import ARROW_SPANS, SPANS, as_pairs, merge, outside, span, text_without
+from barloom.operators.skew import lookup_join
 
 MIN_BYTES = 50
 # The text that one task suffix-sorts at a time. It needs about 150 times as much memory.
@@ -55,13 +56,14 @@ def _with_spans(documents: DataFrame, min_bytes: int, block_bytes: int) -> tuple
     owner, variant = id_or_last().alias("owner"), F.xxhash64(utf8()).alias("variant")
     texts = documents.select(owner, variant, utf8().alias("content"))
 
-    size = total_bytes(documents)
-    pieces = pieces_that_may_repeat(texts, size, min_bytes, 3 * block_bytes, scratch)
+    copies, size = _later_copies(texts, min_bytes, scratch)
+    originals = lookup_join(texts, copies, ["owner", "variant"], "left_anti")
+    pieces = pieces_that_may_repeat(originals, size, min_bytes, 3 * block_bytes, scratch)
     distinct = scratch.keep(pieces.groupBy("piece").agg(F.min("owner").alias("owner")))
-    # Records compress to about half, so no shuffle of the sorter needs more disk than the corpus has text.
-    repeats = SuffixSorter(distinct, min_bytes, block_bytes, max(2 * size, 256 * block_bytes), scratch).repeats()
+    # No shuffle of the sorter is larger than the corpus itself.
+    repeats = SuffixSorter(distinct, min_bytes, block_bytes, max(size, 256 * block_bytes), scratch).repeats()
 
-    # A piece was sorted under its earliest owner. For every later one, all of it is a repeat.
+    # A piece or a text was sorted under its earliest owner. For every later one, all of it is a repeat.
     start = F.col("start")
     own = F.transform("spans", lambda found: span(start + found["start"], start + found["end"]))
     whole = F.array(span(start, start + F.col("size")))
@@ -69,9 +71,23 @@ def _with_spans(documents: DataFrame, min_bytes: int, block_bytes: int) -> tuple
     by_text = scratch.keep(
         pieces.withColumns({"digest": F.unhex(F.sha2("piece", 256)), "size": F.octet_length("piece")})
         .join(repeats, ["owner", "digest"], "left")
+        .unionByName(copies.withColumn("start", F.lit(0)), allowMissingColumns=True)
         .groupBy(F.struct("owner", "variant").alias(key))
         .agg(F.flatten(F.collect_list(F.coalesce(own, whole))).alias(spans))
         .where(F.size(spans) > 0)
     )
-    scratch.discard(pieces, distinct, repeats)
+    scratch.discard(copies, pieces, distinct, repeats)
     return documents.join(by_text, F.struct(owner, variant) == F.col(key), "left").drop(key), spans
+
+
+def _later_copies(texts: DataFrame, min_bytes: int, scratch: Scratch) -> tuple[DataFrame, int]:
+    """``owner``, ``variant`` and ``size`` of the texts that an earlier owner has in full; and the size of all texts."""
+    measures = {"digest": F.unhex(F.sha2("content", 256)), "size": F.octet_length("content")}
+    index = scratch.keep(texts.withColumns(measures).drop("content").where(F.col("size") >= min_bytes))
+    owners = index.groupBy("digest").agg(F.min("owner").alias("first"), F.max("owner").alias("last"))
+    copied = scratch.keep(owners.where("first < last"))
+    later = lookup_join(index, copied, ["digest"]).where("owner > first")
+    copies = scratch.keep(later.select("owner", "variant", "size").distinct())
+    (size,) = index.agg(F.sum("size")).first()
+    scratch.discard(index, copied)
+    return copies, size or 0
