@@ -9,14 +9,13 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.llm.arrays import concatenated, integers_at, mix, pack, ranges, run_bounds, to_matrix, to_numbers, unpack
+from barloom.llm.arrays import Packer, concatenated, integers_at, mix, ranges, run_bounds, to_matrix, to_numbers
 from barloom.llm.frames import dealt, dealt_groups, group_count
 from barloom.llm.scratch import Scratch
 
@@ -34,11 +33,6 @@ def _sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _messages(blocks: list[int], buckets: list[int], hashes: list[bytes]) -> pa.Table:
-    columns = [pa.array(blocks, pa.int32()), pa.array(buckets, pa.int32()), pa.array(hashes, pa.binary())]
-    return pa.table(columns, ["block", "bucket", "hashes"])
-
-
 @dataclass(frozen=True)
 class _Screen:
     """The three steps that run in tasks: list a block's anchors, match them across blocks, cut out the pieces."""
@@ -46,6 +40,7 @@ class _Screen:
     window: int
     hash_bytes: int
     buckets: int
+    packer: Packer
 
     @property
     def _anchor_bytes(self) -> int:
@@ -71,18 +66,20 @@ class _Screen:
         """Each anchor leaves a block once, however often it occurs there."""
         hashes = np.sort(self._anchors(concatenated(parts["content"])[0])[-1])
         distinct = to_matrix(hashes[run_bounds(hashes)[:-1]], self.hash_bytes)
-        buckets = to_numbers(distinct[:, :4]) * np.uint64(self.buckets) >> np.uint64(32)
+        buckets = (to_numbers(distinct[:, :4]) * np.uint64(self.buckets) >> np.uint64(32)).astype(np.int32)
         bounds = run_bounds(buckets)
-        packed = [pack(distinct[start:end]) for start, end in pairwise(bounds)]
-        return _messages([parts["block"][0].as_py()] * len(packed), buckets[bounds[:-1]].tolist(), packed)
+        addresses = {"block": pa.repeat(parts["block"][0], len(bounds) - 1), "bucket": buckets[bounds[:-1]]}
+        return pa.table(addresses | {"hashes": self.packer.pack(distinct, bounds)})
 
     def match(self, messages: pa.Table) -> pa.Table:
         """Tell each block which of its anchors another block has too."""
-        sent = [to_numbers(unpack(packed, self.hash_bytes)) for packed in messages["hashes"].to_pylist()]
-        hashes = np.sort(np.concatenate(sent))
-        shared = hashes[1:][hashes[1:] == hashes[:-1]]
-        packed = [pack(to_matrix(own[_among(own, shared)], self.hash_bytes)) for own in sent]
-        return _messages(messages["block"].to_pylist(), messages["bucket"].to_pylist(), packed)
+        sent, bounds = self.packer.unpack(messages["hashes"], self.hash_bytes)
+        hashes = to_numbers(sent)
+        ordered = np.sort(hashes)
+        shared = np.flatnonzero(_among(hashes, ordered[1:][ordered[1:] == ordered[:-1]]))
+        bounds = np.searchsorted(shared, bounds)
+        replies = messages.drop_columns("hashes").append_column("hashes", self.packer.pack(sent[shared], bounds))
+        return replies.filter(np.diff(bounds) > 0)
 
     def cut_pieces(self, parts: pa.Table, replies: pa.Table) -> pa.Table:
         content, offsets = concatenated(parts["content"])
@@ -91,9 +88,9 @@ class _Screen:
         order = np.argsort(hashes)
         ordered, owners = hashes[order], owners[order]
         within_block = ordered[1:][(ordered[1:] == ordered[:-1]) & (owners[1:] != owners[:-1])]
-        elsewhere = [to_numbers(unpack(packed, self.hash_bytes)) for packed in replies["hashes"].to_pylist()]
+        elsewhere = to_numbers(self.packer.unpack(replies["hashes"], self.hash_bytes)[0])
         shared = np.empty(len(positions), bool)
-        shared[order] = _among(ordered, np.sort(np.concatenate([within_block, *elsewhere])))
+        shared[order] = _among(ordered, np.sort(np.concatenate([within_block, elsewhere])))
 
         priority[positions[~shared]] = np.iinfo(np.uint32).max
         may_repeat = _sliding(np.minimum, priority, self._choices) == lowest
@@ -142,7 +139,9 @@ def pieces_that_may_repeat(texts: DataFrame, size: int, window: int, block_bytes
     """
     spark = texts.sparkSession
     blocks, buckets = group_count(spark, size, block_bytes), group_count(spark, size, 4 * block_bytes)
-    screen = _Screen(window, min(max(math.ceil(size.bit_length() / 8) + 1, 4), 8), buckets)
+    hash_bytes = min(max(math.ceil(size.bit_length() / 8) + 1, 4), 8)
+    # A window holds about five anchors.
+    screen = _Screen(window, hash_bytes, buckets, Packer.for_runs_of(5 * size / window / blocks / buckets))
 
     # Long texts are spread over the blocks in overlapping parts.
     step = max(block_bytes // 16, window)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
@@ -31,7 +32,7 @@ def slices(texts: pa.Array, limit: int = 1 << 20) -> Iterator[pa.Array]:
 
 def concatenated(values: pa.Array | pa.ChunkedArray, padding: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all values in a row, followed by ``padding`` zeros, and the offsets that bound each value."""
-    content = np.frombuffer(b"".join([*values.to_pylist(), bytes(padding)]), np.uint8)
+    content = np.frombuffer(b"".join([*values.to_numpy(False), bytes(padding)]), np.uint8)
     return content, offsets_of(pc.binary_length(values).to_numpy())
 
 
@@ -71,10 +72,25 @@ def to_matrix(numbers: np.ndarray, width: int) -> np.ndarray:
 def to_numbers(matrix: np.ndarray) -> np.ndarray:
     """Each row of at most eight bytes as an unsigned integer."""
     padded = np.zeros((len(matrix), 8), np.uint8)
-    padded[:, 8 - matrix.shape[1] :] = matrix
+    _copy_rows(padded[:, 8 - matrix.shape[1] :], matrix)
     return padded.view(">u8").ravel().astype(np.uint64)
 
 
+def side_by_side(matrices: list[np.ndarray]) -> np.ndarray:
+    bounds = offsets_of([matrix.shape[1] for matrix in matrices])
+    joined = np.empty((len(matrices[0]), bounds[-1]), np.uint8)
+    for matrix, (start, end) in zip(matrices, pairwise(bounds), strict=True):
+        _copy_rows(joined[:, start:end], matrix)
+    return joined
+
+
+def _copy_rows(target: np.ndarray, source: np.ndarray) -> None:
+    """Copy each row as one item; NumPy would start a loop for every row."""
+    if source.size:
+        row = f"V{source.shape[1]}"
+        target.view(row)[:] = source.view(row)
+
+
 def sort_order(matrix: np.ndarray) -> np.ndarray:
     """The stable order of the rows.
 
@@ -93,10 +109,35 @@ def sort_order(matrix: np.ndarray) -> np.ndarray:
     return order
 
 
-def pack(matrix: np.ndarray) -> bytes:
-    """Compress a byte matrix for a shuffle, column by column, as like bytes compress better side by side."""
-    return zstandard.compress(np.ascontiguousarray(matrix.T).ravel(), 1)
+@dataclass(frozen=True)
+class Packer:
+    """Turns runs of a byte matrix's rows into one binary value each, to be shuffled, and back.
 
+    The more tasks exchange records, the shorter the runs. Long ones are compressed column by column, as like bytes
+    compress better side by side. Short ones are just slices of the matrix, which costs no Python call per run.
+    """
 
-def unpack(packed: bytes, width: int) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(width, -1).T
+    compress: bool
+
+    @classmethod
+    def for_runs_of(cls, rows: float) -> Packer:
+        return cls(compress=rows >= 128)
+
+    def pack(self, matrix: np.ndarray, bounds: np.ndarray) -> pa.Array:
+        if self.compress:
+            runs = (np.ascontiguousarray(matrix[start:end].T).ravel() for start, end in pairwise(bounds))
+            return pa.array(map(zstandard.ZstdCompressor(1).compress, runs), pa.binary())
+        parts = (bounds * matrix.shape[1]).astype(np.int32), matrix.ravel()
+        return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, *map(pa.py_buffer, parts)])
+
+    def unpack(self, packed: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """The rows of all runs, and the offsets that bound each run."""
+        if self.compress:
+            runs = list(map(zstandard.ZstdDecompressor().decompress, packed.to_numpy()))
+            bounds = offsets_of([len(run) // width for run in runs])
+            matrix = np.empty((bounds[-1], width), np.uint8)
+            for run, (start, end) in zip(runs, pairwise(bounds), strict=True):
+                matrix[start:end] = np.frombuffer(run, np.uint8).reshape(width, -1).T
+            return matrix, bounds
+        content, offsets = concatenated(packed)
+        return content.reshape(-1, width), offsets // width

@@ -18,7 +18,7 @@ bytes and is stored at the position of the first, so no level has to be laid out
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import count, pairwise
@@ -30,32 +30,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.llm.arrays import (
+    Packer,
     as_strings,
     concatenated,
     integers_at,
     mix,
     offsets_of,
-    pack,
     ranges,
     run_bounds,
+    side_by_side,
     sort_order,
     to_matrix,
     to_numbers,
-    unpack,
 )
 from barloom.llm.frames import dealt_groups, group_count
 from barloom.llm.scratch import Scratch
 from barloom.llm.spans import ARROW_SPANS, SPANS
+from barloom.operators.ordering import SortedBlocks
 
 SAMPLES_PER_BUCKET = 256
-# Bounds the sample that bucket limits are chosen from, and with it all that is collected or broadcast.
-MAX_SAMPLES = 1 << 20
+# Bounds the bucket limits, which are all that is collected or broadcast. With more blocks, the buckets grow.
+MAX_BUCKETS = 1 << 20
 
-# ``positions`` are those of the ``records``. ``twins`` pairs further positions with one that has the same record.
-_MESSAGE = pa.schema(
-    {"block": pa.int32(), "bucket": pa.int32(), "records": pa.binary(), "positions": pa.binary(), "twins": pa.binary()}
-)
+# ``positions`` are those of the ``records``, as gaps. ``twins`` pairs further positions with one of the same record.
 _MESSAGES = "block int, bucket int, records binary, positions binary, twins binary"
+_BLOCKS = "block int, text binary, offsets binary, owners binary"
 
 
 @dataclass(frozen=True)
@@ -66,33 +65,44 @@ class _Names:
     sort: int | None = None
 
 
+def _lay_out(pieces: pa.Table) -> pa.Table:
+    """The pieces of a block as a single row, earliest owner first."""
+    pieces = pieces.sort_by([("owner", "ascending"), ("piece", "ascending")])
+    arrays = *concatenated(pieces["piece"], padding=8), pieces["owner"].to_numpy()
+    columns = [pieces["block"][:1], *([array.tobytes()] for array in arrays)]
+    return pa.table(columns, ["block", "text", "offsets", "owners"])
+
+
 class _Block:
-    """The pieces of one block in a row, earliest owner first, and the replies of the sorts that a step needs."""
+    """A laid-out block, and the replies of the sorts that a step needs."""
 
-    def __init__(self, pieces: pa.Table, replies: pa.Table | None) -> None:
-        self.pieces = pieces.sort_by([("owner", "ascending"), ("piece", "ascending")])
-        self.text, self.offsets = concatenated(self.pieces["piece"], padding=8)
-        self._replies = replies
+    def __init__(self, row: pa.Table, replies: pa.Table | None = None, packer: Packer | None = None) -> None:
+        (fields,) = row.to_pylist()
+        self.number, self.text = fields["block"], np.frombuffer(fields["text"], np.uint8)
+        self.offsets, self.piece_owners = (np.frombuffer(fields[name], np.int64) for name in ("offsets", "owners"))
+        self._replies, self.packer = replies, packer
 
     def positions(self, level: int, length: int) -> np.ndarray:
         """The positions that were sampled ``level`` times over and have ``length`` bytes left in their piece."""
         positions = ranges(self.offsets[:-1], np.diff(self.offsets) - length + 1)
         sampled = [all(place // 3**digit % 3 for digit in range(level)) for place in range(3**level)]
-        return positions[np.array(sampled)[positions % 3**level]]
+        return positions[np.tile(sampled, len(self.text) // 3**level + 1)[positions]] if level else positions
 
     def owners(self, positions: np.ndarray) -> np.ndarray:
-        return np.repeat(self.pieces["owner"].to_numpy(), np.diff(self.offsets))[positions]
+        return np.repeat(self.piece_owners, np.diff(self.offsets))[positions]
 
     def read(self, names: _Names) -> np.ndarray:
         """A byte matrix with the name of each position that has one."""
         if names.sort is None:
             return np.ascontiguousarray(sliding_window_view(self.text, names.width))
         table = np.zeros((len(self.text), names.width), np.uint8)
-        replies = self._replies.filter(self._replies["sort"].to_numpy() == names.sort).to_pylist()
-        for reply in replies:
-            table[np.cumsum(to_numbers(unpack(reply["positions"], 4)))] = unpack(reply["records"], names.width)
-        for twins in (unpack(reply["twins"], 8) for reply in replies if reply["twins"]):
-            table[to_numbers(twins[:, :4])] = table[to_numbers(twins[:, 4:])]
+        replies = self._replies.filter(self._replies["sort"].to_numpy() == names.sort)
+        gaps, bounds = self.packer.unpack(replies["positions"], 4)
+        sums = offsets_of(to_numbers(gaps).view(np.int64))
+        positions = sums[1:] - np.repeat(sums[bounds[:-1]], np.diff(bounds))
+        as_strings(table)[positions] = as_strings(self.packer.unpack(replies["records"], names.width)[0])
+        twins = self.packer.unpack(replies["twins"].drop_null(), 8)[0]
+        table[to_numbers(twins[:, :4])] = table[to_numbers(twins[:, 4:])]
         return table
 
 
@@ -122,7 +132,7 @@ class _Tuples:
 
     def records(self, block: _Block, positions: np.ndarray) -> np.ndarray:
         symbols = block.read(self.symbols)
-        return np.hstack([symbols.take(positions + step * self.stride, axis=0) for step in range(self.depth)])
+        return side_by_side([symbols.take(positions + step * self.stride, axis=0) for step in range(self.depth)])
 
     def ranks(self, records: np.ndarray) -> np.ndarray:
         order, smaller = _count_smaller(records)
@@ -168,7 +178,7 @@ class _Merge:
         near, far = np.array([1, 0, 0])[residue], np.array([2, 1, 2])[residue]
         fields = [(symbols, 0), (symbols, 1), (sample, near), (sample, far), *((symbols, step) for step in self._tail)]
         columns = [names.take(positions + step * self.stride, axis=0) for names, step in fields]
-        return np.hstack([residue[:, None], *columns])
+        return side_by_side([residue[:, None], *columns])
 
     def ranks(self, records: np.ndarray) -> np.ndarray:
         """Merge the three residues pair by pair, and add up how many suffixes of each come before a given one."""
@@ -179,7 +189,8 @@ class _Merge:
             fields = np.split(records.take(members, axis=0), np.cumsum([1, 2 * symbol, rank, rank]), axis=1)
             residue, head, near, far, tail = fields
             sample = (near, np.where(residue == 0, near, far), far)[shift]
-            order, smaller = _count_smaller(np.hstack([head[:, : shift * symbol], sample, tail[:, shift * symbol :]]))
+            keys = side_by_side([head[:, : shift * symbol], sample, tail[:, shift * symbol :]])
+            order, smaller = _count_smaller(keys)
             is_one = residue[order, 0] == one
             smaller_ones = offsets_of(is_one)[smaller]
             # Every suffix meets its own residue in two of the merges, so that part counts half each time.
@@ -220,29 +231,34 @@ def _in_buckets(text: np.ndarray, positions: np.ndarray, limits: np.ndarray, wav
     return positions[inside], buckets[inside]
 
 
-def _requests(block: _Block, order: _Order, limits: np.ndarray, wave: range, with_owners: bool) -> Iterator[dict]:
+def _requests(block: _Block, order: _Order, limits: np.ndarray, wave: range, with_owners: bool) -> pa.Table:
     """The messages to the buckets in ``wave``. Each distinct record goes once, however often the text has it."""
-    number, length = block.pieces["block"][0].as_py(), order.depth * order.stride
+    number, length = block.number, order.depth * order.stride
     positions, buckets = _in_buckets(block.text, block.positions(order.level, length), limits[:, :length], wave)
     records = order.records(block, positions)
     firsts = positions[_first_equal(records)]
     sent, held = np.flatnonzero(firsts == positions), np.flatnonzero(firsts != positions)
     sent = sent[sort_order(to_matrix(buckets[sent], 4))]
-    twins = np.hstack([to_matrix(positions[held], 4), to_matrix(firsts[held], 4)])
+    twins = side_by_side([to_matrix(positions[held], 4), to_matrix(firsts[held], 4)])
     positions, buckets, records = positions[sent], buckets[sent], records.take(sent, axis=0)
     if with_owners:
-        records = np.hstack([records, to_matrix(block.owners(positions), 8)])
+        records = side_by_side([records, to_matrix(block.owners(positions), 8)])
 
     bounds = run_bounds(buckets)
     gaps = np.diff(positions, prepend=0)
     gaps[bounds[:-1]] = positions[bounds[:-1]]
-    gaps = to_matrix(gaps, 4)
-
-    def message(bucket: int, rows: slice) -> dict:
-        return {"block": number, "bucket": bucket, "records": pack(records[rows]), "positions": pack(gaps[rows])}
-
-    yield from (message(int(buckets[start]), slice(start, end)) for start, end in pairwise(bounds))
-    yield message(wave[number % len(wave)], slice(0)) | {"twins": pack(twins)}
+    # The twins travel in a last message without records, by way of any bucket.
+    targets = np.append(buckets[bounds[:-1]], wave[number % len(wave)]).astype(np.int32)
+    bounds, packed_twins = np.append(bounds, len(positions)), block.packer.pack(twins, offsets_of([len(twins)]))
+    return pa.table(
+        {
+            "block": np.full_like(targets, number),
+            "bucket": targets,
+            "records": block.packer.pack(records, bounds),
+            "positions": block.packer.pack(to_matrix(gaps, 4), bounds),
+            "twins": pa.concat_arrays([pa.nulls(len(targets) - 1, pa.binary()), packed_twins]),
+        }
+    )
 
 
 def _earliest_among_neighbours(ranks: np.ndarray, owners: np.ndarray) -> np.ndarray:
@@ -254,32 +270,29 @@ def _earliest_among_neighbours(ranks: np.ndarray, owners: np.ndarray) -> np.ndar
     return earliest
 
 
-def _replies(requests: pa.Table, order: _Order, name_width: int, with_owners: bool) -> pa.Table:
+def _replies(requests: pa.Table, order: _Order, name_width: int, with_owners: bool, packer: Packer) -> pa.Table:
     """Sort one bucket, and answer each record with its name or with the earliest owner of its prefix."""
-    sent = [unpack(packed.as_py(), order.width + 8 * with_owners) for packed in requests["records"]]
-    bounds = offsets_of([len(part) for part in sent])
-    records = np.concatenate(sent, out=np.empty((bounds[-1], sent[0].shape[1]), np.uint8))
-    sent.clear()
+    records, bounds = packer.unpack(requests["records"], order.width + 8 * with_owners)
     ranks = order.ranks(records[:, : order.width])
     if with_owners:
         answers = _earliest_among_neighbours(ranks, to_numbers(records[:, order.width :]).view(np.int64))
     else:
         answers = requests["bucket"][0].as_py() << 32 | ranks
-    names = to_matrix(answers, name_width)
-    packed = pa.array([pack(names[start:end]) for start, end in pairwise(bounds)], pa.binary())
+    packed = packer.pack(to_matrix(answers, name_width), bounds)
     return requests.set_column(requests.schema.get_field_index("records"), "records", packed)
 
 
 def _repeats(block: _Block, earliest: _Names, window: int) -> pa.Table:
     """For each piece, the ranges covered by windows that an earlier owner has too."""
     positions = block.positions(0, window)
-    repeated = positions[to_numbers(block.read(earliest)[positions]).view(np.int64) < block.owners(positions)]
+    repeated = positions[block.read(earliest).view(">i8")[positions, 0] < block.owners(positions)]
     bounds = run_bounds(repeated - np.arange(len(repeated)))
     starts, ends = repeated[bounds[:-1]], repeated[bounds[1:] - 1] + window
     origins = block.offsets[np.searchsorted(block.offsets, starts, "right") - 1]
     entries = pa.StructArray.from_arrays([starts - origins, ends - origins], ["start", "end"])
     spans = pa.ListArray.from_arrays(pa.array(np.searchsorted(starts, block.offsets), pa.int32()), entries, ARROW_SPANS)
-    return block.pieces.select(["owner", "piece"]).append_column("spans", spans)
+    pieces = Packer(compress=False).pack(block.text[:, None], block.offsets)
+    return pa.table({"owner": block.piece_owners, "piece": pieces, "spans": spans})
 
 
 class SuffixSorter:
@@ -293,9 +306,11 @@ class SuffixSorter:
         self._window, self._wave_bytes, self._scratch = window, wave_bytes, scratch
         self._count, self._bytes = pieces.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length("piece")))).first()
         self._blocks = group_count(pieces.sparkSession, self._bytes, block_bytes)
-        self._pieces = pieces.withColumn("block", F.pmod(F.xxhash64("piece"), F.lit(self._blocks)).cast("int"))
-        self._limits = pieces.sparkSession.sparkContext.broadcast(self._bucket_limits())
-        self._tables: dict[int, DataFrame] = {}
+        numbered = pieces.withColumn("block", F.pmod(F.xxhash64("piece"), F.lit(self._blocks)).cast("int"))
+        self._text = scratch.keep(dealt_groups(numbered, "block", self._blocks).applyInArrow(_lay_out, _BLOCKS))
+        self._limits = pieces.sparkSession.sparkContext.broadcast(self._bucket_limits(pieces))
+        self._packer = Packer.for_runs_of(self._positions(window) / self._blocks / (len(self._limits.value) + 1))
+        self._tables: dict[int, list[DataFrame]] = {}
         self._numbers = count()
 
     def repeats(self) -> DataFrame:
@@ -307,8 +322,13 @@ class SuffixSorter:
         )
         table = self._scratch.keep(found.select("owner", F.unhex(F.sha2("piece", 256)).alias("digest"), "spans"))
         self._release(earliest)
+        self._scratch.discard(self._text)
         return table
 
+    def _positions(self, length: int) -> int:
+        """How many positions have ``length`` bytes left in their piece."""
+        return self._bytes - self._count * (length - 1)
+
     def _sort_suffixes(self, level: int, depth: int, symbols: _Names) -> _Names:
         """Name the positions of ``level`` by their first ``depth`` symbols; on level 0, by their earliest owner."""
         stride, sample_depth = 3**level, _Merge.sample_depth(depth)
@@ -325,45 +345,47 @@ class SuffixSorter:
     def _sort(self, order: _Order, with_owners: bool = False) -> _Names:
         buckets = len(self._limits.value) + 1
         names = _Names(8 if with_owners else 4 + (buckets.bit_length() + 7) // 8, next(self._numbers))
-        records = (self._bytes - self._count * (order.depth * order.stride - 1)) * (2 / 3) ** order.level
+        records = self._positions(order.depth * order.stride) * (2 / 3) ** order.level
         waves = min(max(math.ceil(records * order.width / self._wave_bytes), 1), buckets)
         bounds = [buckets * wave // waves for wave in range(waves + 1)]
         self._tables[names.sort] = [self._wave(order, range(*ends), names, with_owners) for ends in pairwise(bounds)]
         return names
 
     def _wave(self, order: _Order, wave: range, names: _Names, with_owners: bool) -> DataFrame:
-        limits = self._limits
+        limits, packer = self._limits, self._packer
 
         def ask(block: _Block) -> pa.Table:
-            return pa.Table.from_pylist(list(_requests(block, order, limits.value, wave, with_owners)), _MESSAGE)
+            return _requests(block, order, limits.value, wave, with_owners)
 
         def answer(requests: pa.Table) -> pa.Table:
-            return _replies(requests, order, names.width, with_owners)
+            return _replies(requests, order, names.width, with_owners, packer)
 
         by_bucket = dealt_groups(self._per_block(order.inputs, ask, _MESSAGES), "bucket", len(wave))
         return self._scratch.keep(by_bucket.applyInArrow(answer, _MESSAGES))
 
     def _per_block(self, inputs: Sequence[_Names], step: Callable[[_Block], pa.Table], schema: str) -> DataFrame:
-        by_block = dealt_groups(self._pieces, "block", self._blocks)
+        by_block, packer = dealt_groups(self._text, "block", self._blocks), self._packer
         sorts = [names.sort for names in inputs if names.sort is not None]
         if not sorts:
-            return by_block.applyInArrow(lambda pieces: step(_Block(pieces, None)), schema)
+            return by_block.applyInArrow(lambda pieces: step(_Block(pieces, None, packer)), schema)
         replies = (table.withColumn("sort", F.lit(sort)) for sort in sorts for table in self._tables[sort])
         both = by_block.cogroup(dealt_groups(reduce(DataFrame.unionByName, replies), "block", self._blocks))
-        return both.applyInArrow(lambda pieces, received: step(_Block(pieces, received)), schema)
+        return both.applyInArrow(lambda pieces, received: step(_Block(pieces, received, packer)), schema)
 
     def _release(self, names: _Names) -> None:
         if names.sort is not None:
             self._scratch.discard(*self._tables.pop(names.sort))
 
-    def _bucket_limits(self) -> np.ndarray:
+    def _bucket_limits(self, pieces: DataFrame) -> np.ndarray:
         """Evenly spaced windows of a sorted sample. Names keep the order of the bytes, so these serve every sort."""
         if self._blocks == 1:
             return np.zeros((0, self._window), np.uint8)
-        spacing = F.lit(math.ceil(self._bytes / min(SAMPLES_PER_BUCKET * self._blocks, MAX_SAMPLES)))
+        buckets = min(self._blocks, MAX_BUCKETS)
+        spacing = F.lit(math.ceil(self._positions(self._window) / (SAMPLES_PER_BUCKET * buckets)))
         first, last = F.pmod(F.xxhash64("piece", F.lit("sample")), spacing), F.octet_length("piece") - self._window
-        starts = self._pieces.where(first <= last).select("piece", F.explode(F.sequence(first, last, spacing)))
-        sample = starts.select(F.substring("piece", F.col("col").cast("int") + 1, self._window)).toArrow()
-        windows = sorted(sample.column(0).to_pylist())
-        limits = sorted({windows[len(windows) * part // self._blocks] for part in range(1, self._blocks) if windows})
+        starts = pieces.where(first <= last).select("piece", F.explode(F.sequence(first, last, spacing)))
+        windows = starts.select(F.substring("piece", F.col("col").cast("int") + 1, self._window).alias("window"))
+        sample = SortedBlocks(windows, ["window"])
+        chosen = sample.rows.where(sample.row_number() % (sample.total // buckets + 1) == 0)
+        limits = sorted(set(chosen.select("window").toArrow().column(0).to_pylist()))
         return np.frombuffer(b"".join(limits), np.uint8).reshape(-1, self._window)

@@ -11,7 +11,7 @@ from barloom.session import core_count
 
 # Stands in for a null id, which therefore never comes before a real one.
 LAST_ID = 2**63 - 1
-GROUPS_PER_TASK = 4
+GROUPS_PER_TASK = 8
 
 
 def text_or_empty(column: str = "text") -> Column:
