@@ -10,10 +10,13 @@ which the seed fixes. An empty table gives no pieces.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +28,8 @@ SEQUENCE_TOKENS = 1024
 GROUP_TOKENS = 1 << 23
 # Only sizes the number of tasks. A task that gets more tokens than expected packs them as several groups.
 _BYTES_PER_TOKEN = 2
+# A piece's lot depends on its content alone, but a task salts its copies of a row beyond so many.
+_UNSALTED_COPIES = 4
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 
@@ -74,13 +79,18 @@ def pack_documents(
     end = end_id.to_bytes(4, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoder_of(tokenizer)
+        encoder, copies, task = encoder_of(tokenizer), Counter(), TaskContext.get().partitionId()
+
+        def salt(doc_id: int | None, ids: bytes) -> int:
+            copies[row := (doc_id, xxhash.xxh3_64_intdigest(ids))] += 1
+            return 0 if copies[row] <= _UNSALTED_COPIES else task << 32 | copies[row]
+
         for batch in batches:
             done = 0
             for texts in slices(batch["text"], 3 << 20):
+                doc_ids, done = batch["doc_id"].slice(done, len(texts)), done + len(texts)
                 encoded = [ids + end for ids in encoder.encode(texts.to_pylist())]
-                yield _pieces(batch["doc_id"].slice(done, len(texts)), encoded, sequence_tokens)
-                done += len(texts)
+                yield _pieces(doc_ids, encoded, list(map(salt, doc_ids.to_pylist(), encoded)), sequence_tokens)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         used = 0
@@ -88,14 +98,14 @@ def pack_documents(
             bins, offsets = first_fit_decreasing(group["length"].to_numpy(), sequence_tokens)
             first_id = (group["task"][0].as_py() << 36) + used
             used += int(bins.max()) + 1
-            placed = group.drop_columns("task").append_column("sequence_id", pa.array(first_id + bins))
+            placed = group.drop_columns(["salt", "task"]).append_column("sequence_id", pa.array(first_id + bins))
             placed = placed.append_column("offset", pa.array(offsets))
             yield from placed.take(np.lexsort((offsets, bins))).to_batches(1024)
 
     tasks = total_bytes(documents) // (group_tokens * _BYTES_PER_TOKEN) + 1
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
-    lot = F.xxhash64("doc_id", "start", "ids", F.lit(seed))
-    pieces = texts.mapInArrow(cut, _PIECES).withColumn("task", F.pmod(lot, F.lit(tasks)).cast("int"))
+    lot = F.xxhash64("doc_id", "start", "ids", "salt", F.lit(seed))
+    pieces = texts.mapInArrow(cut, f"{_PIECES}, salt long").withColumn("task", F.pmod(lot, F.lit(tasks)).cast("int"))
     # The full sort makes a repeated task form the same groups.
     shuffled = pieces.repartitionById(tasks, F.col("task")).sortWithinPartitions("task", lot, "doc_tokens")
     return shuffled.mapInArrow(pack, f"{_PIECES}, sequence_id long, offset long")
@@ -118,14 +128,14 @@ def assemble_sequences(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS
     )
 
 
-def _pieces(doc_ids: pa.Array, encoded: list[bytes], capacity: int) -> pa.RecordBatch:
+def _pieces(doc_ids: pa.Array, encoded: list[bytes], salts: list[int], capacity: int) -> pa.RecordBatch:
     totals = np.array([len(ids) // 4 for ids in encoded], np.int64)
     counts = -(-totals // capacity)
     rows, starts = np.repeat(np.arange(len(encoded)), counts), capacity * ranges(np.zeros_like(counts), counts)
     ids = [encoded[row][4 * start : 4 * (start + capacity)] for row, start in zip(rows, starts, strict=True)]
     lengths = np.minimum(totals[rows] - starts, capacity)
-    columns = [doc_ids.take(rows), starts, lengths, totals[rows], pa.array(ids, pa.binary())]
-    return pa.record_batch(columns, ["doc_id", "start", "length", "doc_tokens", "ids"])
+    columns = [doc_ids.take(rows), starts, lengths, totals[rows], pa.array(ids, pa.binary()), np.take(salts, rows)]
+    return pa.record_batch(columns, ["doc_id", "start", "length", "doc_tokens", "ids", "salt"])
 
 
 def _groups(batches: Iterator[pa.RecordBatch], group_tokens: int) -> Iterator[pa.Table]:
