@@ -5,12 +5,15 @@ common beginning over many tasks, and is the depth-first order of the trees. Eac
 size in one pass.
 
 Turns are ordered by ``turn``, null last, and ties by role and text; a repeated row is a repeated turn. A null text
-or role counts as empty, and the rows with a null ``conv_id`` are one conversation. A conversation is never cut: one
-longer than a tree is a tree of its own. Other columns are ignored, and an empty table gives no trees.
+or role counts as empty, and the rows with a null ``conv_id`` are one conversation. A turn is never cut, and a
+conversation longer than a tree is a tree of its own. One with very many turns is divided into parts, which are
+formatted like conversations of their own. Other columns are ignored, and an empty table gives no trees.
 """
 
 from __future__ import annotations
 
+import hashlib
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from itertools import groupby, pairwise
@@ -27,9 +30,12 @@ from tokenizers import Tokenizer
 from barloom.llm.chat_template import ASSISTANT, CONTROLS, parse_turns, turn_parts, unescape
 from barloom.llm.frames import id_or_last, text_or_empty
 from barloom.llm.tokens import Encoder, encoder_of, share_tokenizer
+from barloom.operators.segments import SEGMENT, SegmentedSeries
+from barloom.operators.skew import find_heavy_keys
 
 TREE_TOKENS = 8192
 TREE_CONVERSATIONS = 1024
+PART_TURNS = 4096
 
 # A role and a text.
 Turn = tuple[str, str]
@@ -37,9 +43,14 @@ Turn = tuple[str, str]
 _NODES = "array<struct<start: int, end: int, parent: int, weight: int, ancestors: array<struct<start: int, end: int>>>>"
 _TREES = (
     f"token_ids array<int>, position_ids array<int>, loss_mask array<boolean>, nodes {_NODES}, "
-    "conversations array<struct<conv_id: long, node: int>>"
+    "conversations array<struct<conv_id: long, part: long, node: int>>"
+)
+_CONVERSATIONS = (
+    "conv_id long, part long, formatted string, turns array<struct<role: string, text: string>>, loss_text string"
+)
+_DIGESTS = (
+    "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 )
-_CONVERSATIONS = "conv_id long, formatted string, turns array<struct<role: string, text: string>>, loss_text string"
 
 
 @dataclass
@@ -50,7 +61,7 @@ class _Tree:
     position_ids: list[np.ndarray] = field(default_factory=list)
     loss_mask: list[np.ndarray] = field(default_factory=list)
     nodes: list[dict] = field(default_factory=list)
-    conversations: list[tuple[int, int]] = field(default_factory=list)
+    conversations: list[dict] = field(default_factory=list)
     path: list[tuple[Turn, int]] = field(default_factory=list)
     size: int = 0
 
@@ -58,7 +69,7 @@ class _Tree:
         same = [own == other for own, (other, _) in zip(turns, self.path, strict=False)]
         return [*same, False].index(False)
 
-    def add(self, conv_id: int, turns: list[Turn], encoded: list[tuple[np.ndarray, np.ndarray]]) -> None:
+    def add(self, name: dict, turns: list[Turn], encoded: list[tuple[np.ndarray, np.ndarray]]) -> None:
         shared = self.shared_turns(turns)
         del self.path[shared:]
         for turn, (ids, mask) in zip(turns[shared:], encoded[shared:], strict=True):
@@ -73,7 +84,7 @@ class _Tree:
             self.size += len(ids)
         for _, node in self.path:
             self.nodes[node]["weight"] += 1
-        self.conversations.append((conv_id, self.path[-1][1]))
+        self.conversations.append(name | {"node": self.path[-1][1]})
 
     def row(self) -> dict:
         per_token = {name: np.concatenate(getattr(self, name)) for name in ("token_ids", "position_ids", "loss_mask")}
@@ -103,13 +114,13 @@ def _encode_turns(encoder: Encoder, turns: set[Turn]) -> dict[Turn, tuple[np.nda
     return encoded
 
 
-def _encoded(batches: Iterator[pa.RecordBatch], encoder: Encoder) -> Iterator[tuple[int, list[Turn], list[tuple]]]:
-    """Each conversation's id and turns, and those turns encoded."""
+def _encoded(batches: Iterator[pa.RecordBatch], encoder: Encoder) -> Iterator[tuple[dict, list[Turn], list[tuple]]]:
+    """Each conversation's id and part, its turns, and those turns encoded."""
     for batch in batches:
         conversations = [[(turn["role"], turn["text"]) for turn in turns] for turns in batch["turns"].to_pylist()]
         encoded = _encode_turns(encoder, set().union(*conversations))
-        for conv_id, turns in zip(batch["conv_id"].to_pylist(), conversations, strict=True):
-            yield conv_id, turns, [encoded[turn] for turn in turns]
+        for name, turns in zip(batch.select(["conv_id", "part"]).to_pylist(), conversations, strict=True):
+            yield name, turns, [encoded[turn] for turn in turns]
 
 
 def _in_batches(rows: Iterable[dict], sized: str, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
@@ -124,13 +135,15 @@ def build_prefix_trees(
     tokenizer_path: str | None = None,
     tree_tokens: int = TREE_TOKENS,
     tree_conversations: int = TREE_CONVERSATIONS,
+    part_turns: int = PART_TURNS,
 ) -> DataFrame:
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into one row per tree.
 
     ``token_ids`` lists the turns depth first; the template's control strings have the ids after the vocabulary's.
     ``position_ids`` count along each conversation, and ``loss_mask`` covers the assistant's text. Each of the
     ``nodes`` is a turn: its tokens attend to the intervals in ``ancestors`` and to their own predecessors from
-    ``start``, and ``weight`` conversations pass through it. ``conversations`` names the last node of each.
+    ``start``, and ``weight`` conversations pass through it. ``conversations`` names the last node of each,
+    or of each ``part`` of ``part_turns`` turns.
     """
     tokenizer = share_tokenizer(conversations.sparkSession, tokenizer_path)
     schema = to_arrow_schema(StructType.fromDDL(_TREES))
@@ -139,28 +152,32 @@ def build_prefix_trees(
         encoder, tree = encoder_of(tokenizer), _Tree()
         # A text must not be able to forge the tokenizer's own special tokens either.
         encoder.tokenizer.encode_special_tokens = True
-        for conv_id, turns, encoded in _encoded(batches, encoder):
+        for name, turns, encoded in _encoded(batches, encoder):
             shared = tree.shared_turns(turns)
             fits = tree.size + sum(len(ids) for ids, _ in encoded[shared:]) <= tree_tokens
             if tree.nodes and not (shared and fits and len(tree.conversations) < tree_conversations):
                 yield tree.row()
                 tree = _Tree()
-            tree.add(conv_id, turns, encoded)
+            tree.add(name, turns, encoded)
         if tree.nodes:
             yield tree.row()
 
     turn = F.struct(id_or_last("turn"), text_or_empty("role").alias("role"), text_or_empty().alias("text"))
-    by_id = conversations.groupBy(F.col("conv_id").cast("long").alias("conv_id"))
+    columns = F.col("conv_id").cast("long"), id_or_last("conv_id"), turn
+    rows = conversations.select(*columns).toDF("conv_id", "key", "turn")
+    parts = SegmentedSeries(rows, "key", ["turn"], heavy=find_heavy_keys(rows, "key", part_turns), length=part_turns)
+    by_part = parts.rows.groupBy("conv_id", F.col(SEGMENT).alias("part"))
     path = F.transform("turns", lambda entry: F.xxhash64(entry["role"], entry["text"]))
-    ordered = by_id.agg(F.sort_array(F.collect_list(turn)).alias("turns")).withColumn("path", path)
-    ordered = ordered.repartitionByRange("path", "conv_id").sortWithinPartitions("path", "conv_id").drop("path")
+    gathered = by_part.agg(F.sort_array(F.collect_list("turn")).alias("turns")).withColumn("path", path)
+    order = "path", "conv_id", "part"
+    ordered = gathered.repartitionByRange(*order).sortWithinPartitions(*order).drop("path")
     return ordered.mapInArrow(lambda batches: _in_batches(grow(batches), "token_ids", schema), _TREES)
 
 
 def read_conversations(trees: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """Recover each conversation from the tokens that its last turn attends to. The tokenizer must be lossless.
 
-    The result has ``conv_id``, the ``formatted`` text, its ``turns``, and as ``loss_text`` all that the mask covers.
+    Per ``conv_id`` and ``part``: the ``formatted`` text, its ``turns``, and as ``loss_text`` what the mask covers.
     """
     shared = share_tokenizer(trees.sparkSession, tokenizer_path)
     schema = to_arrow_schema(StructType.fromDDL(_CONVERSATIONS))
@@ -172,9 +189,9 @@ def read_conversations(trees: DataFrame, tokenizer_path: str | None = None) -> D
         for token_ids, loss_mask, nodes, members in rows:
             ids, mask = token_ids.values.to_numpy(), loss_mask.values.to_numpy(zero_copy_only=False)
             for member in members.as_py():
-                intervals = _through(nodes[member["node"]].as_py())
+                intervals = _through(nodes[member.pop("node")].as_py())
                 places = np.concatenate([np.arange(span["start"], span["end"]) for span in intervals])
-                yield {"conv_id": member["conv_id"]} | _decode(tokenizer, first_control, ids[places], mask[places])
+                yield member | _decode(tokenizer, first_control, ids[places], mask[places])
 
     parts = trees.select("token_ids", "loss_mask", "nodes", "conversations")
     return parts.mapInArrow(lambda batches: _in_batches(unfold(batches), "formatted", schema), _CONVERSATIONS)
@@ -190,3 +207,23 @@ def _decode(tokenizer: Tokenizer, first_control: int, ids: np.ndarray, mask: np.
     formatted = "".join(parts)
     loss_text = "".join(unescape(part) for part, start in zip(parts, bounds, strict=False) if mask[start])
     return {"formatted": formatted, "turns": list(parse_turns(formatted)), "loss_text": loss_text}
+
+
+def digest_conversations(trees: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+    """Per conversation in a stored table of trees: the sizes and SHA-256 digests of its turns and its loss text."""
+    parts = read_conversations(trees, tokenizer_path)
+    if trees.where(F.array_max("conversations.part") > 0).count():
+        parts = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    schema = to_arrow_schema(StructType.fromDDL(_DIGESTS))
+    return parts.mapInArrow(lambda batches: _in_batches(_digests(batches), "turns_sha256", schema), _DIGESTS)
+
+
+def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for conv_id, parts in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("conv_id")):
+        turns, loss, sizes = hashlib.sha256(), hashlib.sha256(), Counter()
+        for part in parts:
+            turns.update("".join(f"{turn['role']}\n{turn['text']}\n" for turn in part["turns"]).encode())
+            loss.update(part["loss_text"].encode())
+            sizes.update(n_turns=len(part["turns"]), loss_chars=len(part["loss_text"]))
+            sizes.update(formatted_chars=len(part["formatted"]))
+        yield {"conv_id": conv_id, "turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest(), **sizes}

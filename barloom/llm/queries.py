@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.llm.chat import build_prefix_trees, read_conversations
+from barloom.llm.chat import build_prefix_trees, digest_conversations
 from barloom.llm.decontamination import find_contamination
 from barloom.llm.frames import utf8
 from barloom.llm.html_text import extract_text
@@ -114,15 +114,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conversation_digests(conversations: DataFrame) -> DataFrame:
     """Format conversations as prefix trees, and digest the turns and the trained-on text that the trees give back."""
-    turns = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    return read_conversations(build_prefix_trees(conversations)).select(
-        "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(turns, ""), 256).alias("turns_sha256"),
-        F.length("loss_text").cast("long").alias("loss_chars"),
-        F.sha2("loss_text", 256).alias("loss_sha256"),
-        F.length("formatted").cast("long").alias("formatted_chars"),
-    )
+    return digest_conversations(Scratch(conversations.sparkSession, "chat").keep(build_prefix_trees(conversations)))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from barloom.llm.chat import build_prefix_trees, read_conversations
+from barloom.llm.chat import build_prefix_trees, digest_conversations, read_conversations
 from barloom.llm.chat_template import CONTROLS, escape, parse_turns, turn_parts
 from barloom.llm.queries import conversation_digests
 from barloom.llm.tables import read_table
@@ -47,7 +47,7 @@ def test_template_is_reversible(turns):
 def test_shared_turns_are_emitted_once(spark):
     rows = dialogue(1, "a", "b", "c") + dialogue(2, "a", "b", "d") + dialogue(3, "a", "b") + dialogue(4, "z")
     lone, tree = sorted(build_prefix_trees(table(spark, rows)).collect(), key=lambda row: len(row.nodes))
-    assert bag(lone.conversations) == bag([(4, 0)])
+    assert bag(lone.conversations) == bag([(4, 0, 0)])
     # Each turn is an opener, one token and a closer.
     assert tree.position_ids == [0, 1, 2, 3, 4, 5, 6, 7, 8, 6, 7, 8]
     assert tree.loss_mask == [place == 4 for place in range(12)]
@@ -57,7 +57,7 @@ def test_shared_turns_are_emitted_once(spark):
         (6, 9, 1, 1, [(0, 6)]),
         (9, 12, 1, 1, [(0, 6)]),
     ]
-    assert dict(tree.conversations) in ({3: 1, 1: 2, 2: 3}, {3: 1, 2: 2, 1: 3})
+    assert {member.conv_id: member.node for member in tree.conversations} in ({3: 1, 1: 2, 2: 3}, {3: 1, 2: 2, 1: 3})
 
 
 def test_control_strings_in_a_text_are_escaped(spark):
@@ -79,6 +79,13 @@ def test_a_common_beginning_is_spread_over_bounded_trees(spark):
     assert bag(answers) == bag((key, text) for key, turn, _, text in rows if turn)
 
 
+def test_a_conversation_of_very_many_turns_is_formatted_in_parts(spark):
+    rows = dialogue(None, *map(str, range(250))) + dialogue(1, "short", "one")
+    trees = build_prefix_trees(table(spark, rows), part_turns=100)
+    assert bag(trees.selectExpr("size(nodes)")) == bag([(100,), (100,), (50,), (2,)])
+    assert bag(digest_conversations(trees).drop("formatted_chars")) == bag(digests(rows))
+
+
 def test_odd_rows(spark):
     rows = [(1, None, "user", "last"), (1, 2, None, None), (1, 0, "tool", "😀\0"), (1, 0, "assistant", "")]
     rows += dialogue(None, "no", "id") + dialogue(2, "twice", "over") * 2 + dialogue(3, "long", prose(1, 30_000))
