@@ -118,34 +118,36 @@ def find_contamination(
     ``n_words`` counts its words and ``n_hit`` those inside an occurrence of a window. ``hit_spans`` are the byte
     ranges of the runs of such words, and ``item_ids`` the sorted ids of the items concerned, as strings.
     """
-    return with_fields(*_findings(documents, benchmark, window_words, set_bytes)).drop(unused_name(documents, "_found"))
+    rows, findings = _with_findings(documents, benchmark, window_words, set_bytes)
+    return with_fields(rows, F.col(findings)).drop(findings)
 
 
 def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, set_bytes: int = SET_BYTES
 ) -> DataFrame:
     """Keep the documents in which no window occurs."""
-    rows, findings = _findings(documents, benchmark, window_words, set_bytes)
-    return rows.where(findings["n_hit"] == 0).drop(unused_name(documents, "_found"))
+    rows, findings = _with_findings(documents, benchmark, window_words, set_bytes)
+    return rows.where(F.col(findings)["n_hit"] == 0).drop(findings)
 
 
 def remove_contaminated_spans(
     documents: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, set_bytes: int = SET_BYTES
 ) -> DataFrame:
     """Cut every run of hit words out of ``text``. A null text stays null."""
-    rows, findings = _findings(documents, benchmark, window_words, set_bytes)
-    cleaned = F.when(F.col("text").isNotNull(), text_without(utf8(), findings["hit_spans"]))
-    return rows.withColumn("text", cleaned).drop(unused_name(documents, "_found"))
+    rows, findings = _with_findings(documents, benchmark, window_words, set_bytes)
+    cleaned = F.when(F.col("text").isNotNull(), text_without(utf8(), F.col(findings)["hit_spans"]))
+    return rows.withColumn("text", cleaned).drop(findings)
 
 
-def _findings(documents: DataFrame, benchmark: DataFrame, window: int, set_bytes: int) -> tuple[DataFrame, Column]:
-    """The documents, perhaps with a working column, and the struct of findings for each."""
+def _with_findings(documents: DataFrame, benchmark: DataFrame, window: int, set_bytes: int) -> tuple[DataFrame, str]:
+    """The documents with a struct of findings, and that column's name."""
+    name = unused_name(documents, "_found")
     items = benchmark.select(text_or_empty("item_id").alias("item_id"), text_or_empty().alias("text")).distinct()
     words = F.regexp_count("text", F.lit(WORD_PATTERN)).cast("long") + 1
     size = items.agg(F.sum(words * _BYTES_PER_WORD + F.octet_length("text") + F.octet_length("item_id"))).first()[0]
     shards = math.ceil((size or 0) / set_bytes)
     if shards <= 1:
-        return documents, _scan(_broadcast(items, window))
+        return documents.withColumn(name, _scan(_broadcast(items, window))), name
 
     scratch, digest, found = Scratch(documents.sparkSession, "decontamination"), F.sha2(utf8(), 256), []
     for shard in range(shards):
@@ -154,10 +156,9 @@ def _findings(documents: DataFrame, benchmark: DataFrame, window: int, set_bytes
         found.append(scratch.keep(scanned.where("n_hit > 0").dropDuplicates(["digest"])))
         windows.destroy()
     lists = [F.flatten(F.collect_list(column)).alias(column) for column in ("item_ids", "hit_spans")]
-    name = unused_name(documents, "_found")
     by_text = reduce(DataFrame.union, found).groupBy("digest").agg(*lists).select(F.struct("*").alias(name))
     joined = documents.join(by_text, digest == F.col(name)["digest"], "left")
-    return joined, _combined(F.col(name)["item_ids"], F.col(name)["hit_spans"])
+    return joined.withColumn(name, _combined(F.col(name)["item_ids"], F.col(name)["hit_spans"])), name
 
 
 def _broadcast(items: DataFrame, window_words: int) -> Broadcast:
