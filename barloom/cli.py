@@ -8,8 +8,6 @@ import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
-from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +28,7 @@ from barloom.session import build_session, small_table, use_all_cores
 from barloom.sources.batches import BatchTable
 from barloom.sources.combined_csv import write_combined_csv
 from barloom.sources.history import History
-from barloom.sources.quote_client import HttpQuoteClient, fetch_quotes
+from barloom.sources.quote_client import HttpQuoteClient, LiveQuotes
 from barloom.sources.tables import read_table
 from barloom.streaming.feed import FeedStream
 from barloom.streaming.indicators import IndicatorStream
@@ -101,9 +99,13 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _predict(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Predict every stock's next return and price from the combined table."""
-    latest = predictor.predict_latest(_combined_bars(spark, options), ModelStore(spark, options.models))
-    BatchTable(spark, f"{options.work}/predictions").write(latest).orderBy("stock").show(truncate=False)
+    """Predict every stock's next return and price from the combined table, or from a combined CSV."""
+    store, folder = ModelStore(spark, options.models), f"{options.work}/predictions"
+    if options.csv:
+        written = predictor.predict_from_csv(spark, options.csv, store, folder)
+    else:
+        written = BatchTable(spark, folder).write(predictor.predict_latest(_combined_bars(spark, options), store))
+    written.orderBy("stock").show(truncate=False)
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -114,9 +116,9 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _health(spark: SparkSession, options: argparse.Namespace) -> int:
     """Tell whether predictions can be made; the exit status is 1 if not."""
-    status = predictor.readiness(_combined_bars(spark, options), ModelStore(spark, options.models)).first()
-    print(json.dumps(status.asDict() | {"timestamp": datetime.now(UTC).isoformat()}))
-    return int(status.status != "healthy")
+    answer = predictor.health(_combined_bars(spark, options), ModelStore(spark, options.models))
+    print(json.dumps(answer))
+    return int(answer["status"] != "healthy")
 
 
 def _cycle(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -173,7 +175,7 @@ def _symbols(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _response_source(spark: SparkSession, options: argparse.Namespace) -> ResponseSource:
     if options.responses:
         return use_all_cores(read_table(spark, options.responses, "quote_responses"))
-    return partial(fetch_quotes, client=HttpQuoteClient(options.url), folder=f"{options.work}/responses")
+    return LiveQuotes(HttpQuoteClient(options.url), f"{options.work}/responses")
 
 
 def _combined_bars(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -229,7 +231,7 @@ def _parser() -> argparse.ArgumentParser:
     command("fold", _fold, "history")
     command("combine", _combine, "history work").add_argument("--csv", help="folder for a combined CSV")
     command("train", _train, "history models work", _fit_options)
-    command("predict", _predict, "models work")
+    command("predict", _predict, "models work").add_argument("--csv", help=_PATH_HELP["csv"])
     command("export", _export, "csv models output")
     command("health", _health, "models work")
     cycle = command("cycle", _cycle, "history models work", _watch_options, _fetch_options, _fit_options)

@@ -14,14 +14,16 @@ from barloom.cli import main
 from barloom.errors import CollectionError, InputError, NoProductionModelError
 from barloom.features.extras import extra_column
 from barloom.jobs import cycle, predictor
-from barloom.jobs.collector import collect_quotes
+from barloom.jobs.collector import collect_quotes, maintain_histories
 from barloom.jobs.combiner import combine_history
+from barloom.jobs.extras import train_and_predict_with_extras
 from barloom.jobs.trainer import TrainerSettings, train_and_publish
 from barloom.models.boosting import BoostingSettings
 from barloom.models.registry import ModelStore, ModelTables
 from barloom.session import MAX_MODEL_TREES
 from barloom.sources.batches import BatchTable
 from barloom.sources.history import History
+from barloom.sources.quote_client import HttpQuoteClient, LiveQuotes
 from barloom.sources.symbol_csvs import read_symbol_csvs, write_symbol_csvs
 from tests.expected import assert_same_rows
 from tests.samples import (
@@ -99,6 +101,31 @@ def test_collector_starts_a_history_and_plans_from_it(tmp_path, watched, respons
     assert (starts[0].first_load, starts[1].first_load, starts[1].start_date) == (True, False, "2025-01-09 07:00:00")
 
 
+def test_nothing_is_written_without_an_api_key(tmp_path, watched):
+    source = LiveQuotes(HttpQuoteClient("https://quotes.invalid", "UNSET_QUOTE_KEY"), f"{tmp_path}/responses")
+    with pytest.raises(InputError, match="UNSET_QUOTE_KEY"):
+        collect_quotes(f"{tmp_path}/history", watched, source)
+    assert not list(tmp_path.iterdir())
+
+
+def test_a_symbols_history_continues_its_file(tmp_path, history_folder, watched, responses):
+    lines = maintain_histories(history_folder, watched, responses, f"{tmp_path}/work")
+    assert records(lines.where("line_no > 80 OR stock = ''"), "stock", "line_no", "close_price") == [
+        ("", 1, 10),
+        ("A", 81, 7),
+        ("A", 82, 8),
+    ]
+
+
+def test_extras_that_differ_only_in_case_survive_the_csv(spark, tmp_path):
+    lines = [",".join(map(str, [*row[2:], 1, 20, 300, 4000])) for row in random_bars({"A": 12})]
+    (tmp_path / "A.csv").write_text("\n".join([f"{CSV_HEADER},Trades,trades,close,rsi_14", *lines]))
+    history, store = History(spark, str(tmp_path)), ModelStore(spark, f"{tmp_path}/_models")
+    row = train_and_predict_with_extras(history, store, f"{tmp_path}/_work", boosting=QUICK.boosting).first()
+    assert (row.num_features, row.extra_sum, row.labelled_extra_sum) == (63, 321, 11 * 321)
+    assert row.trainer_return == row.predicted_return
+
+
 def test_marks_come_from_changed_files_only(spark, tmp_path):
     folder = write_histories(tmp_path, random_bars({"A": 5, "B": 5, ".C": 5, "GONE": 5}))
     assert set(records(History(spark, folder).marks(), "last_time")) == {(at(4),)}
