@@ -130,10 +130,10 @@ class Packer:
         parts = (bounds * matrix.shape[1]).astype(np.int32), matrix.ravel()
         return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, *map(pa.py_buffer, parts)])
 
-    def unpack(self, packed: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    def unpack(self, packed: pa.Array | pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The rows of all runs, and the offsets that bound each run."""
         if self.compress:
-            runs = list(map(zstandard.ZstdDecompressor().decompress, packed.to_numpy()))
+            runs = list(map(zstandard.ZstdDecompressor().decompress, packed.to_numpy(False)))
             bounds = offsets_of([len(run) // width for run in runs])
             matrix = np.empty((bounds[-1], width), np.uint8)
             for run, (start, end) in zip(runs, pairwise(bounds), strict=True):

@@ -18,10 +18,10 @@ bytes and is stored at the position of the first, so no level has to be laid out
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import count, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -54,15 +54,21 @@ MAX_BUCKETS = 1 << 20
 
 # ``positions`` are those of the ``records``, as gaps. ``twins`` pairs further positions with one of the same record.
 _MESSAGES = "block int, bucket int, records binary, positions binary, twins binary"
+_LAYOUT = ["block", "text", "offsets", "owners"]
 _BLOCKS = "block int, text binary, offsets binary, owners binary"
 
 
 @dataclass(frozen=True)
 class _Names:
-    """Order-preserving names of ``width`` bytes: the result of a numbered sort, or without one the text itself."""
+    """Order-preserving names of ``width`` bytes for the strings of ``length`` bytes at the positions of ``level``.
+
+    A block holds them in ``column``. Without one, the strings are their own names.
+    """
 
     width: int
-    sort: int | None = None
+    level: int = 0
+    length: int = 0
+    column: str | None = None
 
 
 def _lay_out(pieces: pa.Table) -> pa.Table:
@@ -70,17 +76,17 @@ def _lay_out(pieces: pa.Table) -> pa.Table:
     pieces = pieces.sort_by([("owner", "ascending"), ("piece", "ascending")])
     arrays = *concatenated(pieces["piece"], padding=8), pieces["owner"].to_numpy()
     columns = [pieces["block"][:1], *([array.tobytes()] for array in arrays)]
-    return pa.table(columns, ["block", "text", "offsets", "owners"])
+    return pa.table(columns, _LAYOUT)
 
 
 class _Block:
-    """A laid-out block, and the replies of the sorts that a step needs."""
+    """A laid-out block, with the names that the sorts so far have given its positions."""
 
-    def __init__(self, row: pa.Table, replies: pa.Table | None = None, packer: Packer | None = None) -> None:
+    def __init__(self, row: pa.Table | pa.RecordBatch) -> None:
         (fields,) = row.to_pylist()
         self.number, self.text = fields["block"], np.frombuffer(fields["text"], np.uint8)
         self.offsets, self.piece_owners = (np.frombuffer(fields[name], np.int64) for name in ("offsets", "owners"))
-        self._replies, self.packer = replies, packer
+        self.row = row
 
     def positions(self, level: int, length: int) -> np.ndarray:
         """The positions that were sampled ``level`` times over and have ``length`` bytes left in their piece."""
@@ -93,17 +99,23 @@ class _Block:
 
     def read(self, names: _Names) -> np.ndarray:
         """A byte matrix with the name of each position that has one."""
-        if names.sort is None:
+        if names.column is None:
             return np.ascontiguousarray(sliding_window_view(self.text, names.width))
         table = np.zeros((len(self.text), names.width), np.uint8)
-        replies = self._replies.filter(self._replies["sort"].to_numpy() == names.sort)
-        gaps, bounds = self.packer.unpack(replies["positions"], 4)
+        stored, _ = Packer(compress=True).unpack(self.row[names.column], names.width)
+        as_strings(table)[self.positions(names.level, names.length)] = as_strings(stored)
+        return table
+
+    def receive(self, replies: pa.Table, names: _Names, packer: Packer) -> np.ndarray:
+        """The answers of a sort in the order of their positions."""
+        table = np.zeros((len(self.text), names.width), np.uint8)
+        gaps, bounds = packer.unpack(replies["positions"], 4)
         sums = offsets_of(to_numbers(gaps).view(np.int64))
         positions = sums[1:] - np.repeat(sums[bounds[:-1]], np.diff(bounds))
-        as_strings(table)[positions] = as_strings(self.packer.unpack(replies["records"], names.width)[0])
-        twins = self.packer.unpack(replies["twins"].drop_null(), 8)[0]
+        as_strings(table)[positions] = as_strings(packer.unpack(replies["records"], names.width)[0])
+        twins, _ = packer.unpack(replies["twins"].drop_null(), 8)
         table[to_numbers(twins[:, :4])] = table[to_numbers(twins[:, 4:])]
-        return table
+        return table.take(self.positions(names.level, names.length), axis=0)
 
 
 def _count_smaller(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -231,7 +243,9 @@ def _in_buckets(text: np.ndarray, positions: np.ndarray, limits: np.ndarray, wav
     return positions[inside], buckets[inside]
 
 
-def _requests(block: _Block, order: _Order, limits: np.ndarray, wave: range, with_owners: bool) -> pa.Table:
+def _requests(
+    block: _Block, order: _Order, limits: np.ndarray, wave: range, with_owners: bool, packer: Packer
+) -> pa.Table:
     """The messages to the buckets in ``wave``. Each distinct record goes once, however often the text has it."""
     number, length = block.number, order.depth * order.stride
     positions, buckets = _in_buckets(block.text, block.positions(order.level, length), limits[:, :length], wave)
@@ -249,13 +263,13 @@ def _requests(block: _Block, order: _Order, limits: np.ndarray, wave: range, wit
     gaps[bounds[:-1]] = positions[bounds[:-1]]
     # The twins travel in a last message without records, by way of any bucket.
     targets = np.append(buckets[bounds[:-1]], wave[number % len(wave)]).astype(np.int32)
-    bounds, packed_twins = np.append(bounds, len(positions)), block.packer.pack(twins, offsets_of([len(twins)]))
+    bounds, packed_twins = np.append(bounds, len(positions)), packer.pack(twins, offsets_of([len(twins)]))
     return pa.table(
         {
             "block": np.full_like(targets, number),
             "bucket": targets,
-            "records": block.packer.pack(records, bounds),
-            "positions": block.packer.pack(to_matrix(gaps, 4), bounds),
+            "records": packer.pack(records, bounds),
+            "positions": packer.pack(to_matrix(gaps, 4), bounds),
             "twins": pa.concat_arrays([pa.nulls(len(targets) - 1, pa.binary()), packed_twins]),
         }
     )
@@ -282,10 +296,10 @@ def _replies(requests: pa.Table, order: _Order, name_width: int, with_owners: bo
     return requests.set_column(requests.schema.get_field_index("records"), "records", packed)
 
 
-def _repeats(block: _Block, earliest: _Names, window: int) -> pa.Table:
+def _repeats(block: _Block, earliest: np.ndarray, window: int) -> pa.Table:
     """For each piece, the ranges covered by windows that an earlier owner has too."""
     positions = block.positions(0, window)
-    repeated = positions[block.read(earliest).view(">i8")[positions, 0] < block.owners(positions)]
+    repeated = positions[earliest.view(">i8")[:, 0] < block.owners(positions)]
     bounds = run_bounds(repeated - np.arange(len(repeated)))
     starts, ends = repeated[bounds[:-1]], repeated[bounds[1:] - 1] + window
     origins = block.offsets[np.searchsorted(block.offsets, starts, "right") - 1]
@@ -299,7 +313,7 @@ class SuffixSorter:
     """Suffix-sorts a table of byte strings (``piece``), none shorter than ``window``, that each have an ``owner``.
 
     A sort serves the buckets in as many waves as keep each shuffle within ``wave_bytes`` before compression. Its
-    result lies in scratch tables, which are deleted once the recursion is past them.
+    replies become a column of the table of blocks, which is dropped once the recursion is past it.
     """
 
     def __init__(self, pieces: DataFrame, window: int, block_bytes: int, wave_bytes: int, scratch: Scratch) -> None:
@@ -307,74 +321,92 @@ class SuffixSorter:
         self._count, self._bytes = pieces.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length("piece")))).first()
         self._blocks = group_count(pieces.sparkSession, self._bytes, block_bytes)
         numbered = pieces.withColumn("block", F.pmod(F.xxhash64("piece"), F.lit(self._blocks)).cast("int"))
-        self._text = scratch.keep(dealt_groups(numbered, "block", self._blocks).applyInArrow(_lay_out, _BLOCKS))
+        self._table = scratch.keep(dealt_groups(numbered, "block", self._blocks).applyInArrow(_lay_out, _BLOCKS))
         self._limits = pieces.sparkSession.sparkContext.broadcast(self._bucket_limits(pieces))
         self._packer = Packer.for_runs_of(self._positions(window) / self._blocks / (len(self._limits.value) + 1))
-        self._tables: dict[int, list[DataFrame]] = {}
-        self._numbers = count()
 
     def repeats(self) -> DataFrame:
         """A scratch table of ``owner``, the piece's SHA-256 ``digest``, and the ``spans`` that a smaller owner has."""
         window = self._window
-        earliest = self._sort_suffixes(0, window, _Names(width=1))
-        found = self._per_block(
-            [earliest], lambda block: _repeats(block, earliest, window), f"owner long, piece binary, spans {SPANS}"
+        replies = self._sort(self._suffix_order(0, window, _Names(width=1)), 8, with_owners=True)
+        found = self._deliver(
+            replies,
+            _Names(8, 0, window),
+            _LAYOUT,
+            lambda block, earliest: _repeats(block, earliest, window),
+            f"owner long, piece binary, spans {SPANS}",
         )
-        table = self._scratch.keep(found.select("owner", F.unhex(F.sha2("piece", 256)).alias("digest"), "spans"))
-        self._release(earliest)
-        self._scratch.discard(self._text)
-        return table
+        result = self._scratch.keep(found.select("owner", F.unhex(F.sha2("piece", 256)).alias("digest"), "spans"))
+        self._scratch.discard(self._table, *replies)
+        return result
 
     def _positions(self, length: int) -> int:
         """How many positions have ``length`` bytes left in their piece."""
         return self._bytes - self._count * (length - 1)
 
-    def _sort_suffixes(self, level: int, depth: int, symbols: _Names) -> _Names:
-        """Name the positions of ``level`` by their first ``depth`` symbols; on level 0, by their earliest owner."""
+    def _suffix_order(self, level: int, depth: int, symbols: _Names) -> _Order:
+        """Rank the sample, and return the order of the positions of ``level`` by their first ``depth`` symbols."""
         stride, sample_depth = 3**level, _Merge.sample_depth(depth)
         if sample_depth < 1:
-            return self._sort(_Tuples(level, depth, stride, symbols))
+            return _Tuples(level, depth, stride, symbols)
         # Three bytes are their own name, and a shorter one than any rank.
-        triples = self._sort(_Tuples(level + 1, 3, stride, symbols)) if level else _Names(width=3)
-        sample = self._sort_suffixes(level + 1, sample_depth, triples)
-        self._release(triples)
-        merged = self._sort(_Merge(level, depth, stride, symbols, sample), with_owners=level == 0)
-        self._release(sample)
-        return merged
-
-    def _sort(self, order: _Order, with_owners: bool = False) -> _Names:
+        triples = self._name(_Tuples(level + 1, 3, stride, symbols)) if level else _Names(width=3)
+        sample = self._suffix_order(level + 1, sample_depth, triples)
+        return _Merge(level, depth, stride, symbols, self._name(sample, spent=sample.inputs))
+
+    def _name(self, order: _Order, spent: Sequence[_Names] = ()) -> _Names:
+        """Sort by ``order`` and store the ranks with the blocks, in place of the names that are then ``spent``."""
+        width, length = 4 + math.ceil(len(self._limits.value).bit_length() / 8), order.depth * order.stride
+        names = _Names(width, order.level, length, f"names_{order.level}_{length}")
+
+        def store(block: _Block, ranks: np.ndarray) -> pa.Table:
+            return block.row.append_column(names.column, Packer(compress=True).pack(ranks, offsets_of([len(ranks)])))
+
+        former, replies = self._table, self._sort(order, width)
+        kept = former.drop(*(each.column for each in spent if each.column))
+        schema = f"{kept.schema.toDDL()}, {names.column} binary"
+        self._table = self._scratch.keep(self._deliver(replies, names, kept.columns, store, schema))
+        self._scratch.discard(former, *replies)
+        return names
+
+    def _sort(self, order: _Order, width: int, with_owners: bool = False) -> list[DataFrame]:
+        """The replies of each wave."""
         buckets = len(self._limits.value) + 1
-        names = _Names(8 if with_owners else 4 + (buckets.bit_length() + 7) // 8, next(self._numbers))
         records = self._positions(order.depth * order.stride) * (2 / 3) ** order.level
         waves = min(max(math.ceil(records * order.width / self._wave_bytes), 1), buckets)
         bounds = [buckets * wave // waves for wave in range(waves + 1)]
-        self._tables[names.sort] = [self._wave(order, range(*ends), names, with_owners) for ends in pairwise(bounds)]
-        return names
+        return [self._wave(order, range(*ends), width, with_owners) for ends in pairwise(bounds)]
 
-    def _wave(self, order: _Order, wave: range, names: _Names, with_owners: bool) -> DataFrame:
+    def _wave(self, order: _Order, wave: range, width: int, with_owners: bool) -> DataFrame:
         limits, packer = self._limits, self._packer
 
-        def ask(block: _Block) -> pa.Table:
-            return _requests(block, order, limits.value, wave, with_owners)
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in (_Block(batch.slice(row, 1)) for batch in batches for row in range(len(batch))):
+                yield from _requests(block, order, limits.value, wave, with_owners, packer).to_batches()
 
         def answer(requests: pa.Table) -> pa.Table:
-            return _replies(requests, order, names.width, with_owners, packer)
+            return _replies(requests, order, width, with_owners, packer)
 
-        by_bucket = dealt_groups(self._per_block(order.inputs, ask, _MESSAGES), "bucket", len(wave))
+        by_bucket = dealt_groups(self._table.mapInArrow(ask, _MESSAGES), "bucket", len(wave))
         return self._scratch.keep(by_bucket.applyInArrow(answer, _MESSAGES))
 
-    def _per_block(self, inputs: Sequence[_Names], step: Callable[[_Block], pa.Table], schema: str) -> DataFrame:
-        by_block, packer = dealt_groups(self._text, "block", self._blocks), self._packer
-        sorts = [names.sort for names in inputs if names.sort is not None]
-        if not sorts:
-            return by_block.applyInArrow(lambda pieces: step(_Block(pieces, None, packer)), schema)
-        replies = (table.withColumn("sort", F.lit(sort)) for sort in sorts for table in self._tables[sort])
-        both = by_block.cogroup(dealt_groups(reduce(DataFrame.unionByName, replies), "block", self._blocks))
-        return both.applyInArrow(lambda pieces, received: step(_Block(pieces, received, packer)), schema)
-
-    def _release(self, names: _Names) -> None:
-        if names.sort is not None:
-            self._scratch.discard(*self._tables.pop(names.sort))
+    def _deliver(
+        self,
+        replies: list[DataFrame],
+        names: _Names,
+        columns: Sequence[str],
+        step: Callable[[_Block, np.ndarray], pa.Table],
+        schema: str,
+    ) -> DataFrame:
+        """Call ``step`` with those ``columns`` of each block, and with the answers that the block gets."""
+        by_block, packer = dealt_groups(self._table.select(*columns), "block", self._blocks), self._packer
+
+        def deliver(row: pa.Table, received: pa.Table) -> pa.Table:
+            block = _Block(row)
+            return step(block, block.receive(received, names, packer))
+
+        both = by_block.cogroup(dealt_groups(reduce(DataFrame.union, replies), "block", self._blocks))
+        return both.applyInArrow(deliver, schema)
 
     def _bucket_limits(self, pieces: DataFrame) -> np.ndarray:
         """Evenly spaced windows of a sorted sample. Names keep the order of the bytes, so these serve every sort."""
