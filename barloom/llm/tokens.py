@@ -129,6 +129,8 @@ class Encoder:
         ends = np.searchsorted(offsets_of(self._token_bytes[ids]), np.cumsum(pc.binary_length(new)))
         self._bounds = np.append(self._bounds, len(self._word_ids) + ends)
         self._words, self._word_ids = pa.concat_arrays([self._words, new]), np.append(self._word_ids, ids)
+        # Arrow would hold on to the memory of every outgrown copy of the cache.
+        pa.default_memory_pool().release_unused()
         return places
 
     def _ids(self, text_or_words: str | tuple[str, ...]) -> np.ndarray:
