@@ -46,6 +46,8 @@ class TrainingSettings:
             them. Term statistics always cover all examples.
         max_features: The most terms that a model weighs.
         min_evidence: The least G statistic by which a term must be over-represented in the toxic examples.
+        min_gain: How much likelier than the prior a term must make a text toxic, as a share of the way to certainty.
+            In a large corpus, even common words with no telling power have enough evidence.
         shard_rows: The unlabelled texts that one classifier learns from.
         steps: Full-batch Adam steps.
     """
@@ -53,6 +55,7 @@ class TrainingSettings:
     max_examples: int = 20_000
     max_features: int = 4096
     min_evidence: float = 8.0
+    min_gain: float = 0.1
     shard_rows: int = 50_000
     steps: int = 300
     learning_rate: float = 0.05
@@ -94,24 +97,28 @@ def _vectorise(texts: pa.Array, vocabulary: np.ndarray) -> pa.Array:
 
 
 class _Matrix:
-    """Sparse vectors as the rows of a matrix, with a last column of ones for the bias."""
+    """Sparse vectors as the rows of a matrix, with a last column of ones for the bias.
 
-    def __init__(self, vectors: pa.Array, width: int) -> None:
-        self.height, self._width = len(vectors), width
+    ``copies`` says how many texts each row stands for.
+    """
+
+    def __init__(self, vectors: pa.Array, width: int, copies: np.ndarray | None = None) -> None:
+        self._height, self._width = len(vectors), width
+        self._copies = np.ones(len(vectors)) if copies is None else copies
         self._rows = pc.list_parent_indices(vectors.field("features")).to_numpy()
         self._features = vectors.field("features").flatten().to_numpy().astype(np.intp)
         self._values = vectors.field("values").flatten().to_numpy()
 
     def scores(self, weights: np.ndarray) -> np.ndarray:
-        margins = np.bincount(self._rows, weights[self._features] * self._values, self.height) + weights[-1]
+        margins = np.bincount(self._rows, weights[self._features] * self._values, self._height) + weights[-1]
         return 0.5 + 0.5 * np.tanh(margins / 2)
 
     def mean_score(self, weights: np.ndarray) -> tuple[float, np.ndarray]:
         """The mean score, which is the sigmoid loss of calling these rows clean, and its gradient."""
         scores = self.scores(weights)
-        slopes = scores * (1 - scores) / self.height
+        slopes = scores * (1 - scores) * self._copies / self._copies.sum()
         gradient = np.bincount(self._features, slopes[self._rows] * self._values, self._width)
-        return scores.mean(), np.append(gradient, slopes.sum())
+        return np.average(scores, weights=self._copies), np.append(gradient, slopes.sum())
 
 
 def _fit(
@@ -161,7 +168,7 @@ def train_toxicity_model(
     n_toxic, n_unlabelled = toxic.count(), unlabelled.count()
     if not n_toxic or not n_unlabelled:
         return ToxicityModel(np.zeros(0, np.int64), np.array([bias]))
-    vocabulary = _telling_terms(toxic, unlabelled, n_toxic, n_unlabelled, settings)
+    vocabulary = _telling_terms(toxic, unlabelled, n_toxic, n_unlabelled, prior, settings)
     start = np.append(np.zeros(len(vocabulary)), bias)
 
     @F.arrow_udf(_VECTOR)
@@ -175,19 +182,22 @@ def train_toxicity_model(
     examples = toxic.sparkSession.sparkContext.broadcast(sample)
 
     def fit_shard(rows: pa.Table) -> pa.Table:
-        own = _Matrix(rows.sort_by("lot")["vector"].combine_chunks(), len(vocabulary))
+        rows = rows.sort_by("lot")
+        copies = rows["count"].to_numpy()
+        own = _Matrix(rows["vector"].combine_chunks(), len(vocabulary), copies)
         weights = _fit(_Matrix(examples.value, len(vocabulary)), own, prior, start, settings)
-        return pa.table({"feature": np.arange(len(weights)), "share": weights * len(rows) / n_unlabelled})
+        return pa.table({"feature": np.arange(len(weights)), "share": weights * copies.sum() / n_unlabelled})
 
     shards = math.ceil(n_unlabelled / settings.shard_rows)
-    sharded = vectors(unlabelled).withColumn("shard", F.pmod("lot", F.lit(shards)).cast("int"))
+    distinct = vectors(unlabelled).groupBy("lot", "vector").count()
+    sharded = distinct.withColumn("shard", F.pmod("lot", F.lit(shards)).cast("int"))
     fitted = dealt_groups(sharded, "shard", shards).applyInArrow(fit_shard, "feature long, share double")
     averaged = sorted(fitted.groupBy("feature").sum("share").collect())
     return ToxicityModel(vocabulary, np.array([weight for _, weight in averaged]))
 
 
 def _telling_terms(
-    toxic: DataFrame, unlabelled: DataFrame, n_toxic: int, n_unlabelled: int, settings: TrainingSettings
+    toxic: DataFrame, unlabelled: DataFrame, n_toxic: int, n_unlabelled: int, prior: float, settings: TrainingSettings
 ) -> np.ndarray:
     """The terms that more toxic examples have than chance would give, going by their share of unlabelled texts."""
 
@@ -201,6 +211,7 @@ def _telling_terms(
     in_toxic, in_all = F.col("toxic") / n_toxic, (F.zeroifnull("unlabelled") + 0.5) / (n_unlabelled + 1)
     evidence = 2 * n_toxic * (divergence(in_toxic, in_all) + divergence(1 - in_toxic, 1 - in_all))
     counts = frequencies(toxic, "toxic").join(frequencies(unlabelled, "unlabelled"), "term", "left")
-    telling = counts.where((in_toxic > in_all) & (evidence >= settings.min_evidence))
+    gain = (prior * in_toxic / in_all - prior) / (1 - prior)
+    telling = counts.where((gain >= settings.min_gain) & (evidence >= settings.min_evidence))
     best = telling.orderBy(evidence.desc(), "term").select("term").take(settings.max_features)
     return np.array(sorted(row.term for row in best), np.int64)
