@@ -2,7 +2,8 @@
 
 The bars are shuffled and sorted once. Indicators without a recursion are pure window functions. If there
 are recursions, one Arrow pass in the same stage runs them and takes over the rolling windows as well,
-which spares the wide rows two more window operators. The formulas are always Spark expressions.
+which spares the wide rows two more window operators. The formulas are always Spark expressions. A series that is
+cut into segments takes one narrow pass more, which finds the state that each segment's recursions start from.
 
 ``heavy`` is the result of :func:`barloom.operators.skew.find_heavy_keys` on ``stock``, for callers that
 have it already.
@@ -23,8 +24,8 @@ from barloom.operators.asof import AsOfJoin
 from barloom.operators.rolling import RollingKernel, apply_steps, rolling_extreme, rolling_moments
 from barloom.operators.scan import Kernel, scan
 from barloom.operators.segments import OWN, SEGMENT, TASK, SegmentedSeries, own_rows
-from barloom.operators.skew import HeavyKeys, lookup_join
-from barloom.operators.smoothing import ROWS_SEEN, SmoothingKernel, state_columns
+from barloom.operators.skew import NARROW_ROW_BYTES, HeavyKeys, lookup_join
+from barloom.operators.smoothing import CARRIED, SmoothingKernel, carried_states, state_columns, warm_up
 from barloom.schemas import BAR_ORDER
 from barloom.session import checkpoint
 
@@ -95,7 +96,7 @@ def recent_bars(bars: DataFrame, count: int) -> DataFrame:
 def _segmented(
     bars: DataFrame, indicator: Indicator, heavy: HeavyKeys | None, extra_before: int = 0, after: int = 0
 ) -> SegmentedSeries:
-    before = indicator.reach + extra_before
+    before = max(indicator.window_rows - 1, warm_up(indicator.smoothings)) + extra_before
     return SegmentedSeries(bars, "stock", BAR_ORDER, before, max(after, int(indicator.looks_ahead)), heavy)
 
 
@@ -103,6 +104,21 @@ def _among_last(series: SegmentedSeries, count: int) -> str:
     return f"{OWN} AND lead(close_price, {count}) {series.over()} IS NULL"
 
 
+def _lags(series: SegmentedSeries, indicator: Indicator) -> dict[str, str]:
+    return {f"_close_{n}": f"lag(close_price, {n}) {series.over()}" for n in indicator.lags}
+
+
+def _with_carried_states(series: SegmentedSeries, indicator: Indicator) -> DataFrame:
+    """The series' rows. The copies around a segment hold the state from which its recursions go on."""
+    if series.long_rows is None or not indicator.smoothings:
+        return series.rows
+    lagged = apply_steps(series.distribute(series.long_rows), [_lags(series, indicator)])
+    states = checkpoint(carried_states(lagged, series, indicator.smoothings)).withColumn(OWN, F.lit(False))
+    row_bytes = NARROW_ROW_BYTES + 8 * len(state_columns(indicator.smoothings))
+    long_rows = lookup_join(series.long_rows, states, [series.key, SEGMENT, OWN], "left", row_bytes)
+    return series.short_rows.unionByName(long_rows, allowMissingColumns=True)
+
+
 def _evaluate(
     series: SegmentedSeries,
     indicator: Indicator,
@@ -112,9 +128,10 @@ def _evaluate(
 ) -> DataFrame:
     """The rows that meet ``keep``: the input's columns, the internal columns ``extra`` and the formulas."""
     state = state_columns(indicator.smoothings)
-    bars = series.distribute(context.apply(series.rows) if context else series.rows)
-    columns = [name for name in bars.columns if name not in (SEGMENT, OWN, TASK, *state)]
-    offsets = {f"_close_{n}": f"lag(close_price, {n}) {series.over()}" for n in indicator.lags}
+    bars = _with_carried_states(series, indicator)
+    bars = series.distribute(context.apply(bars) if context else bars)
+    columns = [name for name in bars.columns if name not in (SEGMENT, OWN, TASK, CARRIED, *state)]
+    offsets = _lags(series, indicator)
     if indicator.looks_ahead:
         offsets["_next_close"] = f"lead(close_price) {series.over()}"
         offsets["label_time"] = f"lead(bar_time) {series.over()}"
@@ -122,7 +139,7 @@ def _evaluate(
     columns += extra
 
     if indicator.smoothings:
-        kernels: list[Kernel] = [SmoothingKernel(indicator.smoothings, resume=ROWS_SEEN in bars.columns)]
+        kernels: list[Kernel] = [SmoothingKernel(indicator.smoothings, bars.columns)]
         if indicator.moments or indicator.extremes:
             kernels.append(
                 RollingKernel("close_price", "high_price", "low_price", indicator.moments, indicator.extremes)

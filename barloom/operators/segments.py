@@ -36,6 +36,7 @@ class SegmentedSeries:
     Attributes:
         rows: The input plus ``SEGMENT`` and ``OWN``, which is false on copies from neighbouring segments.
         long_rows: The part of ``rows`` that belongs to split series, or None if there are none.
+        short_rows: The rest.
         length: The number of own rows in every segment of a split series but its last. Unless it is given,
             it follows the size of the data.
     """
@@ -54,14 +55,15 @@ class SegmentedSeries:
         self.key = key
         self.order = tuple(order)
         self.partition = (TASK, key, SEGMENT) if heavy else (key,)
-        self.rows = rows.selectExpr("*", f"0L AS {SEGMENT}", f"true AS {OWN}")
+        self.rows = self.short_rows = rows.selectExpr("*", f"0L AS {SEGMENT}", f"true AS {OWN}")
         self.long_rows: DataFrame | None = None
         self.length = length or max(segment_rows(heavy.threshold), before + after)
         self._tasks = task_count(rows.sparkSession, heavy.total_rows)
         if heavy:
             is_long = heavy.include(F.col(key))
             self.long_rows = self._cut(rows.where(is_long), before, after)
-            self.rows = self.rows.where(~is_long).unionByName(self.long_rows)
+            self.short_rows = self.rows.where(~is_long)
+            self.rows = self.short_rows.unionByName(self.long_rows)
 
     def _cut(self, rows: DataFrame, before: int, after: int) -> DataFrame:
         numbered = SortedBlocks(rows, [self.key, *self.order], self._tasks).with_number_in_key(self.key, "_number")

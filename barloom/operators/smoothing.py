@@ -1,22 +1,27 @@
 """Exponential smoothing, the one indicator building block that window functions cannot express.
 
-``y = (1 - alpha) * previous y + alpha * x`` depends on the whole series, but the weight of a row shrinks
-by a constant factor with every later row until it underflows to exactly 0.0. :func:`memory` is the number
-of rows after which that has happened. A segment that starts with that many copied rows therefore gets the
-same values as a pass over the whole series, and all segments can run at the same time.
+``y = (1 - alpha) * previous y + alpha * x`` depends on the whole series, but it is linear. So the segments of a
+long series first run side by side, each as if the series began with it. :func:`carried_states` then corrects
+one segment's end after the other, which takes two rows of each, and the segments run again from their true states.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from barloom.operators.scan import PLACE
+from barloom.operators.scan import PLACE, scan
+from barloom.operators.segments import OWN, SEGMENT, SegmentedSeries
 
 ROWS_SEEN = "_rows_seen"
+# The values of all state columns as one array.
+CARRIED = "_carried_state"
 
 # The logarithm of half the smallest positive double; any smaller weight rounds to 0.0.
 _LOG_UNDERFLOW = -1075 * math.log(2)
@@ -48,6 +53,11 @@ def memory(smoothings: Sequence[Smoothing]) -> int:
     return max((each.first_row + own(each) + memory(each.parents) for each in smoothings), default=0)
 
 
+def warm_up(smoothings: Sequence[Smoothing]) -> int:
+    """After how many rows of a series all recursions have started."""
+    return max((each.first_row for each in _parents_first(smoothings)), default=0)
+
+
 def state_columns(smoothings: Sequence[Smoothing]) -> list[str]:
     """The columns that say where the recursions stand after a row."""
     return [ROWS_SEEN, *(each.name for each in _parents_first(smoothings))] if smoothings else []
@@ -56,18 +66,19 @@ def state_columns(smoothings: Sequence[Smoothing]) -> list[str]:
 class SmoothingKernel:
     """Outputs :func:`state_columns` for every row.
 
-    With ``resume`` the input has these columns too. Rows where they are set keep their values,
+    The input's ``columns`` may include these too, or ``CARRIED``. Rows where they are set keep their values,
     and later rows continue from them.
     """
 
-    def __init__(self, smoothings: Sequence[Smoothing], resume: bool) -> None:
+    def __init__(self, smoothings: Sequence[Smoothing], columns: Sequence[str]) -> None:
         self._smoothings = _parents_first(smoothings)
         expressions = dict.fromkeys(each.source for each in self._smoothings if not each.parents)
         self._sources = {sql: f"_source_{index}" for index, sql in enumerate(expressions)}
         self.outputs = state_columns(smoothings)
         self.inputs = {name: sql for sql, name in self._sources.items()}
-        if resume:
-            self.inputs |= {name: name for name in self.outputs}
+        for place, name in enumerate(self.outputs):
+            if given := [sql for column, sql in ((CARRIED, f"{CARRIED}[{place}]"), (name, name)) if column in columns]:
+                self.inputs[name] = f"coalesce({', '.join(given)})"
         self._last_row = dict.fromkeys(self.outputs, 0.0)
 
     def advance(self, batch: Mapping[str, np.ndarray]) -> dict[str, np.ndarray]:
@@ -97,6 +108,47 @@ class SmoothingKernel:
         return {name: values[1:] for name, values in state.items()}
 
 
+def carried_states(rows: DataFrame, series: SegmentedSeries, smoothings: Sequence[Smoothing]) -> DataFrame:
+    """Per key and ``SEGMENT`` but the first, ``CARRIED``: the state on the row just before the segment's own.
+
+    ``rows`` are the series' long rows, distributed, with at least :func:`warm_up` copies before each segment.
+    """
+    kernel = SmoothingKernel(smoothings, rows.columns)
+    at_border = f"{OWN} != lead({OWN}, 1, false) {series.over()}"
+    place = [series.key, SEGMENT, OWN]
+    borders = scan(rows, series, [kernel], place, at_border).select(*place, F.array(*kernel.outputs).alias(CARRIED))
+    step = _transition(smoothings)
+    weights, linked = np.linalg.matrix_power(step, series.length), np.linalg.matrix_power(step != 0, len(step))
+
+    def correct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        state = error = np.zeros(len(step))
+        for batch in batches:
+            states = []
+            provisional = batch[CARRIED].flatten().to_numpy().reshape(-1, len(step))
+            for segment, is_end, own in zip(*batch.select([SEGMENT, OWN]).to_pydict().values(), provisional):
+                with np.errstate(all="ignore"):
+                    if is_end:
+                        # A recursion that has overflowed must not spoil those that do not read it.
+                        state = own + np.sum(weights * error, axis=1, where=linked) if segment else own
+                    else:
+                        error = state - own
+                states.append(state)
+            yield batch.set_column(len(place), CARRIED, pa.array(states, batch[CARRIED].type))
+
+    in_order = borders.repartition(series.key).sortWithinPartitions(place)
+    return in_order.mapInArrow(correct, borders.schema).where(~F.col(OWN)).drop(OWN)
+
+
+def _transition(smoothings: Sequence[Smoothing]) -> np.ndarray:
+    """The matrix by which one row passes on a change of the state before it."""
+    unit = dict(zip(names := state_columns(smoothings), np.eye(len(names)), strict=True))
+    rows = {ROWS_SEEN: unit[ROWS_SEEN]}
+    for each in _parents_first(smoothings):
+        source = np.subtract(*(rows[parent.name] for parent in each.parents)) if each.parents else 0
+        rows[each.name] = (1 - each.alpha) * unit[each.name] + each.alpha * source
+    return np.array(list(rows.values()))
+
+
 def _parents_first(smoothings: Sequence[Smoothing]) -> list[Smoothing]:
     return list(dict.fromkeys(each for last in smoothings for each in (*_parents_first(last.parents), last)))
 
