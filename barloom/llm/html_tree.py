@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
+from barloom.llm.css import StyleSheet, Traits, is_for_screen, traits_of
+
 # Deeper elements hand their content to their ancestor at this depth, as in browsers.
 MAX_DEPTH = 128
 
@@ -22,7 +23,11 @@ BLOCKS = SPACED_BLOCKS | frozenset(
     "address article aside caption center dd details dialog div dt fieldset figcaption footer form header hgroup "
     "legend li main nav section summary".split()
 )
-_NOT_RENDERED = frozenset("audio canvas datalist iframe noframes noscript rp script style template title video".split())
+_NOT_RENDERED = frozenset(
+    "audio canvas datalist iframe noembed noframes noscript rp script style template title video".split()
+)
+_NOT_RENDERED_IN_SVG = frozenset("defs desc metadata symbol".split())
+_INERT = frozenset("noscript template".split())
 _TABLE_SCOPE = frozenset("table template".split())
 _SCOPE = _TABLE_SCOPE | CELLS | {"caption", "object"}
 
@@ -38,7 +43,6 @@ _IMPLIED_ENDS = {
     **dict.fromkeys(CELLS, (CELLS, _TABLE_SCOPE)),
     **dict.fromkeys(ROW_GROUPS, (ROW_GROUPS | {"caption", "colgroup"}, _TABLE_SCOPE)),
 }
-_DECLARATION = re.compile(r"(?<![\w-])(display|visibility|white-space)\s*:\s*([a-z-]+)")
 
 
 @dataclass
@@ -54,15 +58,33 @@ class Element:
 
 
 class _TreeBuilder(HTMLParser):
-    def __init__(self) -> None:
+    """Gathers the page's style sheet as it goes, unless it is given the whole ``sheet``."""
+
+    def __init__(self, sheet: StyleSheet | None = None) -> None:
         super().__init__()
+        self.sheet, self._gathers_rules = sheet or StyleSheet(), sheet is None
+        self.has_late_rules = False
         self.open = [Element("body")]
         self._depths: dict[str, list[int]] = defaultdict(list)
-        self._rules: dict[str, dict[str, str]] = defaultdict(dict)
+        # The traits of the root, then those of each open element.
+        self._path = [traits_of("html", {}), traits_of("body", {})]
+        # The depths of inline elements whose end tag came inside a block; they end with that block.
+        self._overdue: set[int] = set()
+        self._has_content = False
+
+    def build(self, source: str) -> Element:
+        self.feed(source)
+        self.close()
+        return self.open[0]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        attributes = {name: value or "" for name, value in reversed(attrs)}
+        traits = traits_of(tag, attributes)
         if tag in ("html", "head", "body"):
+            if tag != "head":
+                self._path[tag == "body"] |= traits
             return
+        self._has_content |= tag not in VOID and tag not in _NOT_RENDERED
         if tag in BLOCKS:
             self._close({"p"}, _SCOPE)
         if tag in _IMPLIED_ENDS:
@@ -73,7 +95,7 @@ class _TreeBuilder(HTMLParser):
             self.handle_starttag("tbody", [])
 
         parent = self.open[-1]
-        element = self._styled(tag, {name: value or "" for name, value in reversed(attrs)}, parent)
+        element = self._styled(tag, attributes, traits, parent)
         if element.display != "none":
             parent.children.append(element)
         if tag not in VOID:
@@ -81,19 +103,31 @@ class _TreeBuilder(HTMLParser):
                 element = Element(**vars(element) | {"children": parent.children})
             self._depths[tag].append(len(self.open))
             self.open.append(element)
+            self._path.append(traits)
+
+    def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self.handle_starttag(tag, attrs)
+        if tag not in VOID:
+            self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "br" or (tag == "p" and self._nearest({"p"}) <= self._nearest(_SCOPE)):
             self.handle_starttag(tag, [])
         if tag in _NOT_RENDERED:
             self._close({tag}, ())
+        elif self._would_cut_block(depth := self._nearest({tag})):
+            self._overdue.add(depth)
         else:
             self._close(HEADINGS if tag in HEADINGS else {tag}, _TABLE_SCOPE if _is_table_part(tag) else _SCOPE)
 
     def handle_data(self, data: str) -> None:
         parent = self.open[-1]
-        if parent.tag == "style" and "print" not in parent.attributes.get("media", ""):
-            self._read_style_sheet(data)
+        if parent.tag == "style":
+            is_active = is_for_screen(parent.attributes.get("media", "")) and not self._nearest(_INERT)
+            if self._gathers_rules and is_active:
+                known = len(self.sheet)
+                self.sheet.read(data)
+                self.has_late_rules |= self._has_content and len(self.sheet) > known
         elif parent.display != "none" and parent.visible and not _is_folded(parent):
             parent.children.append(data)
 
@@ -101,34 +135,30 @@ class _TreeBuilder(HTMLParser):
         """The depth of the innermost open element with one of the tags, or 0."""
         return max((depths[-1] for depths in map(self._depths.get, tags) if depths), default=0)
 
+    def _would_cut_block(self, depth: int) -> bool:
+        """Whether the open element at this depth is inline and has an open block inside it, in the same scope."""
+        inner = depth < len(self.open) - 1 and self.open[depth].display == "inline"
+        return inner and self.open[depth].tag not in BLOCKS and self._nearest(_SCOPE) < depth < self._nearest(BLOCKS)
+
     def _close(self, tags: Iterable[str], scope: Iterable[str]) -> None:
         depth = self._nearest(tags)
         if depth and depth >= self._nearest(scope):
-            while len(self.open) > depth:
+            while len(self.open) > depth or len(self.open) - 1 in self._overdue:
                 element = self.open.pop()
+                self._path.pop()
+                self._overdue.discard(len(self.open))
                 self._depths[element.tag].pop()
                 if len(self.open) > MAX_DEPTH and element.display == "block":
                     element.children.append(Element("div"))
 
-    def _read_style_sheet(self, sheet: str) -> None:
-        """Note the top-level rules. Only those with a plain tag, class or id as selector will ever match."""
-        depth, before = 0, ""
-        for text, brace in re.findall(r"([^{}]*)([{}]|$)", re.sub(r"/\*.*?(\*/|$)", "", sheet, flags=re.DOTALL)):
-            if brace == "}" and depth == 1:
-                for selector in before.split(","):
-                    self._rules[selector.strip()].update(_DECLARATION.findall(text.lower()))
-            depth, before = max(depth + (1 if brace == "{" else -1), 0), text
-
-    def _styled(self, tag: str, attributes: dict[str, str], parent: Element) -> Element:
-        style = {}
-        classes = ("." + name for name in attributes.get("class", "").split())
-        for selector in (tag, *classes, "#" + attributes.get("id", "")):
-            style.update(self._rules.get(selector, ()))
-        style.update(_DECLARATION.findall(attributes.get("style", "").lower()))
-
+    def _styled(self, tag: str, attributes: dict[str, str], traits: Traits, parent: Element) -> Element:
+        if parent.display == "none" or tag in _NOT_RENDERED or (tag in _NOT_RENDERED_IN_SVG and self._nearest({"svg"})):
+            return Element(tag, attributes, "none")
+        style = self.sheet.style(traits, self._path[:MAX_DEPTH], attributes.get("style", ""))
+        if "hidden" in attributes or (tag == "dialog" and "open" not in attributes):
+            style.setdefault("display", "none")
         display = style.get("display", "block" if tag in BLOCKS or tag == "option" or _is_table_part(tag) else "inline")
-        shut = (tag == "dialog" and "open" not in attributes) or (tag != "summary" and _is_folded(parent))
-        if "none" in (display, parent.display) or tag in _NOT_RENDERED or "hidden" in attributes or shut:
+        if display == "none" or (tag != "summary" and _is_folded(parent)):
             return Element(tag, attributes, "none")
         visible = {"visible": True, "hidden": False, "collapse": False}.get(style.get("visibility"), parent.visible)
         spacing = style.get("white-space", "pre" if parent.preformatted or tag in ("pre", "textarea") else "normal")
@@ -145,7 +175,8 @@ def _is_folded(element: Element) -> bool:
 
 
 def visible_tree(html: str) -> Element:
+    """The page's body. It is built a second time if a style sheet comes after content that it may concern."""
+    source = html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
     builder = _TreeBuilder()
-    builder.feed(html.removeprefix("﻿").replace("\r\n", "\n").replace("\r", "\n").replace("\0", ""))
-    builder.close()
-    return builder.open[0]
+    body = builder.build(source)
+    return _TreeBuilder(builder.sheet).build(source) if builder.has_late_rules else body

@@ -17,6 +17,30 @@ EXAMPLES = {
     "hidden": ('<p hidden>a<p>b<span style="DISPLAY: none">c<b>d</b></span><dialog>e</dialog>', "b"),
     "visibility": ('<div style="visibility:hidden">a<b style="visibility:visible">b</b></div>', "b"),
     "sheet": ("<style>.x,#y{display:none}@media print{i{display:none}}</style><b class=x>a</b><i>b<u id=y>c", "b"),
+    "late sheet": ("<p class=x>a<p>b<style>.x{display:none}</style>", "b"),
+    "inert sheets": (
+        "<noscript><style>p{display:none}</style></noscript><style media=print>p{display:none}</style><p>a",
+        "a",
+    ),
+    "media": (
+        "<style>@media screen{b{display:none}}@media (width<9em){i{display:none}}</style><b>a</b><i>b</i>",
+        "b",
+    ),
+    "ancestors": (
+        "<style>.js nav>.x b{display:none}</style><body class=js>"
+        "<nav><p class=x><i class=x><b>a</b>b</i></p><div><p class=x><b>c</b></nav>",
+        "b\n\nc",
+    ),
+    "attributes": ('<style>[data-off],b[lang="x"]{display:none}</style><i data-off>a</i><b lang=x>b</b><b>c', "c"),
+    "specificity": ("<style>b.x{display:inline}.x{display:none}</style><b class=x>a</b><i class=x>b</i>", "a"),
+    "importance": (
+        "<style>b{display:none !important}i{display:none}</style>"
+        "<b style=display:inline>a</b><i style=display:inline>b</i><u hidden style=display:inline>c",
+        "bc",
+    ),
+    "unknown selectors": ("<style>i+b,b:hover,:is(u,b,s) q,{display:none}</style><i>a</i><b>b</b>", "ab"),
+    "self-closing": ("a<br/>b<svg><desc>c</desc><path/><text>d</text></svg>", "a\nbd"),
+    "misnested": ("<b style=white-space:pre><p>a</b>b</p>c  d", "ab\n\nc d"),
     "details": ("<details><summary>a</summary>b<p>c</details><details open>d</details>", "a\nd"),
     "preformatted": ("a<pre>\n  x <b>y</b>\n\n z</pre>b", "a\n\n  x y\n\n z\n\nb"),
     "lists": (
