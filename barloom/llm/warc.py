@@ -208,7 +208,7 @@ def _reassembled(segments: DataFrame) -> DataFrame:
     origin = F.coalesce(F.col("fields")["warc-segment-origin-id"], F.col("fields")["warc-record-id"])
     grouped = segments.groupBy(origin).agg(
         F.min_by("fields", number).alias("fields"),
-        F.array_distinct(F.sort_array(F.collect_list(F.struct(number.alias("number"), "block")))).alias("parts"),
+        F.array_distinct(F.sort_array(F.collect_set(F.struct(number.alias("number"), "block")))).alias("parts"),
         F.max(_number("warc-segment-total-length")).alias("total"),
     )
     complete = F.col("total").isNotNull() & (F.col("parts.number") == F.sequence(F.lit(1), F.size("parts")))

@@ -77,7 +77,7 @@ def test_segments_across_files_and_damaged_records(spark, tmp_path):
     block = encode_response(payload, 64)
     # All but the first of these are damaged on purpose.
     good, gap, tail, wrong = (segments(name, block) for name in ("good", "gap", "tail", "wrong"))
-    records = [*good, good[2], *gap[:2], *gap[3:], *tail[:-1], *wrong[:-1]]
+    records = [*good, *[good[2]] * 500, *gap[:2], *gap[3:], *tail[:-1], *wrong[:-1]]
     records += [wrong[-1].replace(b"Total-Length: ", b"Total-Length: 1"), *segments("chunks", block[:-9], 10_000)]
     random.Random(2).shuffle(records)
     (tmp_path / "a.warc.gz").write_bytes(b"".join(map(gzip.compress, records[::2])))
