@@ -2,7 +2,7 @@
 
 Conversations are range-sorted by their turns. That makes neighbours of those that share a beginning, spreads a very
 common beginning over many tasks, and is the depth-first order of the trees. Each task then emits trees of bounded
-size in one pass.
+size in one pass. A conversation whose first turn occurs nowhere else is a tree by itself, and skips the sort.
 
 Turns are ordered by ``turn``, null last, and ties by role and text; a repeated row is a repeated turn. A null text
 or role counts as empty, and the rows with a null ``conv_id`` are one conversation. A turn is never cut, and a
@@ -14,28 +14,33 @@ from __future__ import annotations
 
 import hashlib
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
-from itertools import groupby, pairwise
+from itertools import count, groupby, islice
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
+from barloom.llm.arrays import offsets_of
 from barloom.llm.chat_template import ASSISTANT, CONTROLS, parse_turns, turn_parts, unescape
 from barloom.llm.frames import id_or_last, text_or_empty
+from barloom.llm.scratch import Scratch
 from barloom.llm.tokens import Encoder, encoder_of, share_tokenizer
 from barloom.operators.segments import SEGMENT, SegmentedSeries
-from barloom.operators.skew import find_heavy_keys
+from barloom.operators.skew import HeavyKeys, find_heavy_keys, lookup_join
 
 TREE_TOKENS = 8192
 TREE_CONVERSATIONS = 1024
 PART_TURNS = 4096
+# Up to so many conversations with the same first turn always meet in one task.
+_UNSPREAD_CONVERSATIONS = 64
 
 # A role and a text.
 Turn = tuple[str, str]
@@ -45,6 +50,7 @@ _TREES = (
     f"token_ids array<int>, position_ids array<int>, loss_mask array<boolean>, nodes {_NODES}, "
     "conversations array<struct<conv_id: long, part: long, node: int>>"
 )
+_READ = "token_ids", "loss_mask", "nodes", "conversations"
 _CONVERSATIONS = (
     "conv_id long, part long, formatted string, turns array<struct<role: string, text: string>>, loss_text string"
 )
@@ -79,7 +85,8 @@ class _Tree:
             extent = {"start": self.size, "end": self.size + len(ids)}
             self.nodes.append(extent | {"parent": parent, "weight": 0, "ancestors": ancestors})
             self.token_ids.append(ids)
-            self.position_ids.append(np.arange(len(ids)) + sum(span["end"] - span["start"] for span in ancestors))
+            position = sum(span["end"] - span["start"] for span in ancestors)
+            self.position_ids.append(np.arange(position, position + len(ids), dtype=np.int32))
             self.loss_mask.append(mask)
             self.size += len(ids)
         for _, node in self.path:
@@ -117,22 +124,36 @@ def _encode_turns(encoder: Encoder, turns: set[Turn]) -> dict[Turn, tuple[np.nda
 def _encoded(batches: Iterator[pa.RecordBatch], encoder: Encoder) -> Iterator[tuple[dict, list[Turn], list[tuple]]]:
     """Each conversation's id and part, its turns, and those turns encoded."""
     for batch in batches:
-        conversations = [[(turn["role"], turn["text"]) for turn in turns] for turns in batch["turns"].to_pylist()]
+        fields = (batch["turns"].flatten().field(name).to_numpy(False) for name in ("role", "text"))
+        in_a_row = zip(*fields, strict=True)
+        conversations = [list(islice(in_a_row, size)) for size in batch["turns"].value_lengths().to_pylist()]
         encoded = _encode_turns(encoder, set().union(*conversations))
         for name, turns in zip(batch.select(["conv_id", "part"]).to_pylist(), conversations, strict=True):
             yield name, turns, [encoded[turn] for turn in turns]
 
 
-def _in_batches(rows: Iterable[dict], sized: str, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Batches whose ``sized`` column has about a million elements."""
-    size = 0
-    for _, group in groupby((((size := size + len(row[sized]) + 100) >> 20, row) for row in rows), itemgetter(0)):
-        yield pa.RecordBatch.from_pylist([row for _, row in group], schema)
+def _map_rows(
+    table: DataFrame, rows_of: Callable[[Iterator[pa.RecordBatch]], Iterator[dict]], schema: str, sized: str = ""
+) -> DataFrame:
+    """Map each partition to rows, which leave in batches whose ``sized`` column has about a million elements."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        size = 0
+        numbered = (((size := size + len(row.get(sized, ())) + 100) >> 20, row) for row in rows_of(batches))
+        for _, group in groupby(numbered, itemgetter(0)):
+            yield pa.RecordBatch.from_pylist([row for _, row in group], arrow_schema)
+
+    return table.mapInArrow(in_batches, schema)
+
+
+def _shared(spark: SparkSession, tokenizer: str | Broadcast | None) -> Broadcast:
+    return tokenizer if isinstance(tokenizer, Broadcast) else share_tokenizer(spark, tokenizer)
 
 
 def build_prefix_trees(
     conversations: DataFrame,
-    tokenizer_path: str | None = None,
+    tokenizer: str | Broadcast | None = None,
     tree_tokens: int = TREE_TOKENS,
     tree_conversations: int = TREE_CONVERSATIONS,
     part_turns: int = PART_TURNS,
@@ -144,12 +165,13 @@ def build_prefix_trees(
     ``nodes`` is a turn: its tokens attend to the intervals in ``ancestors`` and to their own predecessors from
     ``start``, and ``weight`` conversations pass through it. ``conversations`` names the last node of each,
     or of each ``part`` of ``part_turns`` turns.
+
+    ``tokenizer`` is a file's path, or what :func:`barloom.llm.tokens.share_tokenizer` made of one.
     """
-    tokenizer = share_tokenizer(conversations.sparkSession, tokenizer_path)
-    schema = to_arrow_schema(StructType.fromDDL(_TREES))
+    shared_tokenizer = _shared(conversations.sparkSession, tokenizer)
 
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        encoder, tree = encoder_of(tokenizer), _Tree()
+        encoder, tree = encoder_of(shared_tokenizer), _Tree()
         # A text must not be able to forge the tokenizer's own special tokens either.
         encoder.tokenizer.encode_special_tokens = True
         for name, turns, encoded in _encoded(batches, encoder):
@@ -162,64 +184,102 @@ def build_prefix_trees(
         if tree.nodes:
             yield tree.row()
 
-    turn = F.struct(id_or_last("turn"), text_or_empty("role").alias("role"), text_or_empty().alias("text"))
-    columns = F.col("conv_id").cast("long"), id_or_last("conv_id"), turn
-    rows = conversations.select(*columns).toDF("conv_id", "key", "turn")
-    parts = SegmentedSeries(rows, "key", ["turn"], heavy=find_heavy_keys(rows, "key", part_turns), length=part_turns)
-    by_part = parts.rows.groupBy("conv_id", F.col(SEGMENT).alias("part"))
-    path = F.transform("turns", lambda entry: F.xxhash64(entry["role"], entry["text"]))
-    gathered = by_part.agg(F.sort_array(F.collect_list("turn")).alias("turns")).withColumn("path", path)
-    order = "path", "conv_id", "part"
-    ordered = gathered.repartitionByRange(*order).sortWithinPartitions(*order).drop("path")
-    return ordered.mapInArrow(lambda batches: _in_batches(grow(batches), "token_ids", schema), _TREES)
+    return _map_rows(_depth_first(conversations, part_turns), grow, _TREES, "token_ids")
+
 
+def _depth_first(conversations: DataFrame, part_turns: int) -> DataFrame:
+    """Rows of ``conv_id``, ``part`` and ``turns``, in which those with a common beginning are neighbours."""
 
-def read_conversations(trees: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+    def hashed(turn: Column) -> Column:
+        return F.xxhash64(turn["role"], turn["text"])
+
+    turn = F.struct(id_or_last("turn"), text_or_empty("role").alias("role"), text_or_empty().alias("text"))
+    columns = F.col("conv_id").cast("long"), id_or_last("conv_id"), turn
+    keyed = conversations.select(*columns).toDF("conv_id", "key", "turn")
+    parts = SegmentedSeries(keyed, "key", ["turn"], heavy=too_long(conversations, part_turns), length=part_turns)
+    rows = parts.rows.select("conv_id", F.col(SEGMENT).alias("part"), "turn")
+
+    hashes = rows.select("conv_id", "part", hashed(F.col("turn")).alias("hash"))
+    repeated = Scratch(rows.sparkSession, "chat").keep(hashes.groupBy("hash").count().where("count > 1"))
+    frequent = F.collect_set(F.when(F.col("count") > _UNSPREAD_CONVERSATIONS, F.col("hash"))).alias("frequent")
+    # The repeated turns' hashes travel as rows of their own, so that no join has to move the texts.
+    gathered = (
+        rows.unionByName(lookup_join(hashes, repeated, ["hash"]), allowMissingColumns=True)
+        .groupBy("conv_id", "part")
+        .agg(F.sort_array(F.collect_list("turn")).alias("turns"), F.collect_set("hash").alias("repeated"), frequent)
+    )
+    opening, order = hashed(F.col("turns")[0]), ("path", "conv_id", "part")
+    may_share, spread = F.array_contains("repeated", opening), F.array_contains("frequent", opening)
+    related = gathered.where(may_share).withColumn("path", F.transform("turns", hashed))
+    ordered = related.repartitionByRange(opening, F.when(spread, F.struct(*order))).sortWithinPartitions(*order)
+    return gathered.where(~may_share).union(ordered.drop("path")).select("conv_id", "part", "turns")
+
+
+def too_long(conversations: DataFrame, part_turns: int = PART_TURNS) -> HeavyKeys:
+    """The conversations that are formatted in parts; false if there are none."""
+    return find_heavy_keys(conversations, id_or_last("conv_id"), part_turns)
+
+
+def read_conversations(trees: DataFrame, tokenizer: str | Broadcast | None = None) -> DataFrame:
     """Recover each conversation from the tokens that its last turn attends to. The tokenizer must be lossless.
 
     Per ``conv_id`` and ``part``: the ``formatted`` text, its ``turns``, and as ``loss_text`` what the mask covers.
     """
-    shared = share_tokenizer(trees.sparkSession, tokenizer_path)
-    schema = to_arrow_schema(StructType.fromDDL(_CONVERSATIONS))
-
-    def unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        tokenizer = encoder_of(shared).tokenizer
-        first_control = tokenizer.get_vocab_size()
-        rows = (row for batch in batches for row in zip(*batch.columns, strict=True))
-        for token_ids, loss_mask, nodes, members in rows:
-            ids, mask = token_ids.values.to_numpy(), loss_mask.values.to_numpy(zero_copy_only=False)
-            for member in members.as_py():
-                intervals = _through(nodes[member.pop("node")].as_py())
-                places = np.concatenate([np.arange(span["start"], span["end"]) for span in intervals])
-                yield member | _decode(tokenizer, first_control, ids[places], mask[places])
-
-    parts = trees.select("token_ids", "loss_mask", "nodes", "conversations")
-    return parts.mapInArrow(lambda batches: _in_batches(unfold(batches), "formatted", schema), _CONVERSATIONS)
-
-
-def _decode(tokenizer: Tokenizer, first_control: int, ids: np.ndarray, mask: np.ndarray) -> dict:
-    is_control = ids >= first_control
-    bounds = [0, *(np.flatnonzero(is_control[:-1] | is_control[1:] | np.diff(mask)) + 1), len(ids)]
-    parts = [
-        CONTROLS[ids[start] - first_control] if is_control[start] else tokenizer.decode(ids[start:end].tolist(), False)
-        for start, end in pairwise(bounds)
-    ]
-    formatted = "".join(parts)
-    loss_text = "".join(unescape(part) for part, start in zip(parts, bounds, strict=False) if mask[start])
-    return {"formatted": formatted, "turns": list(parse_turns(formatted)), "loss_text": loss_text}
-
-
-def digest_conversations(trees: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
-    """Per conversation in a stored table of trees: the sizes and SHA-256 digests of its turns and its loss text."""
-    parts = read_conversations(trees, tokenizer_path)
-    if trees.where(F.array_max("conversations.part") > 0).count():
-        parts = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    schema = to_arrow_schema(StructType.fromDDL(_DIGESTS))
-    return parts.mapInArrow(lambda batches: _in_batches(_digests(batches), "turns_sha256", schema), _DIGESTS)
-
-
-def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    for conv_id, parts in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("conv_id")):
+    shared = _shared(trees.sparkSession, tokenizer)
+    return _map_rows(trees.select(*_READ), lambda batches: _unfold(batches, shared), _CONVERSATIONS, "formatted")
+
+
+def digest_conversations(
+    trees: DataFrame, tokenizer: str | Broadcast | None = None, in_parts: bool | None = None
+) -> DataFrame:
+    """Per conversation: the sizes and SHA-256 digests of its turns and its loss text.
+
+    ``in_parts`` says whether any conversation was divided. Without it, the trees are read once more to find out.
+    """
+    shared = _shared(trees.sparkSession, tokenizer)
+    if in_parts is None:
+        in_parts = not trees.where(F.array_max("conversations.part") > 0).isEmpty()
+    if not in_parts:
+        return _map_rows(trees.select(*_READ), lambda batches: _digests(_unfold(batches, shared)), _DIGESTS)
+    parts = read_conversations(trees, shared).repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return _map_rows(parts, lambda batches: _digests(row for batch in batches for row in batch.to_pylist()), _DIGESTS)
+
+
+def _unfold(batches: Iterator[pa.RecordBatch], tokenizer: Broadcast) -> Iterator[dict]:
+    for batch in filter(len, batches):
+        ids, mask = (batch[name].flatten().to_numpy(False) for name in ("token_ids", "loss_mask"))
+        bounds, texts = _decode(encoder_of(tokenizer), ids, mask)
+        run_at, is_trained = dict(zip(bounds.tolist(), count())), mask[bounds[:-1]].tolist()
+        for member, intervals in _attended(batch):
+            runs = [run for start, end in intervals for run in range(run_at[start], run_at[end])]
+            formatted = "".join(texts[run] for run in runs)
+            yield member | {
+                "formatted": formatted,
+                "turns": [{"role": role, "text": text} for role, text in parse_turns(formatted)],
+                "loss_text": "".join(unescape(texts[run]) for run in runs if is_trained[run]),
+            }
+
+
+def _attended(trees: pa.RecordBatch) -> Iterator[tuple[dict, list[tuple[int, int]]]]:
+    """Each conversation, and the intervals that its last turn sees among the tokens of all the trees in a row."""
+    members, tree = trees["conversations"].flatten(), pc.list_parent_indices(trees["conversations"]).to_numpy()
+    first_node, origins = (offsets_of(trees[name].value_lengths().to_numpy())[tree] for name in ("nodes", "token_ids"))
+    last_nodes = trees["nodes"].flatten().take(first_node + members.field("node").to_numpy())
+    for member, node, origin in zip(members.to_pylist(), last_nodes.to_pylist(), origins.tolist(), strict=True):
+        yield member, [(origin + span["start"], origin + span["end"]) for span in _through(node)]
+
+
+def _decode(encoder: Encoder, ids: np.ndarray, mask: np.ndarray) -> tuple[np.ndarray, list[str]]:
+    """Cut the tokens around each control string and where the mask changes; return the bounds and each run's text."""
+    controls = ids - encoder.tokenizer.get_vocab_size()
+    is_control = controls >= 0
+    bounds = np.flatnonzero(np.concatenate([[True], is_control[:-1] | is_control[1:] | np.diff(mask), [True]]))
+    runs = zip(encoder.decode(np.where(is_control, 0, ids), bounds), controls[bounds[:-1]].tolist(), strict=True)
+    return bounds, [text if control < 0 else CONTROLS[control] for text, control in runs]
+
+
+def _digests(rows: Iterable[dict]) -> Iterator[dict]:
+    for conv_id, parts in groupby(rows, itemgetter("conv_id")):
         turns, loss, sizes = hashlib.sha256(), hashlib.sha256(), Counter()
         for part in parts:
             turns.update("".join(f"{turn['role']}\n{turn['text']}\n" for turn in part["turns"]).encode())

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.llm.chat import build_prefix_trees, digest_conversations
+from barloom.llm.chat import build_prefix_trees, digest_conversations, too_long
 from barloom.llm.decontamination import find_contamination
 from barloom.llm.frames import utf8
 from barloom.llm.html_text import extract_text
@@ -16,6 +16,7 @@ from barloom.llm.scratch import Scratch
 from barloom.llm.simhash import near_duplicate_groups
 from barloom.llm.substrings import find_repeats
 from barloom.llm.tables import on_all_cores, read_table
+from barloom.llm.tokens import share_tokenizer
 from barloom.llm.toxicity import train_toxicity_model
 from barloom.llm.warc import read_archives, resolve_revisits, write_archives
 from barloom.operators.skew import lookup_join
@@ -114,7 +115,9 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conversation_digests(conversations: DataFrame) -> DataFrame:
     """Format conversations as prefix trees, and digest the turns and the trained-on text that the trees give back."""
-    return digest_conversations(Scratch(conversations.sparkSession, "chat").keep(build_prefix_trees(conversations)))
+    tokenizer = share_tokenizer(conversations.sparkSession)
+    trees = build_prefix_trees(conversations, tokenizer)
+    return digest_conversations(trees, tokenizer, in_parts=bool(too_long(conversations)))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Turn texts into token ids inside tasks, with a tokenizer file of the ``tokenizers`` library."""
+"""Turn texts into token ids and back inside tasks, with a tokenizer file of the ``tokenizers`` library."""
 
 from __future__ import annotations
 
@@ -97,6 +97,22 @@ class Encoder:
         vocabulary = self.tokenizer.get_vocab()
         return np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
 
+    @cached_property
+    def _token_contents(self) -> pa.Array:
+        """The bytes of each token. A vocabulary spells printable bytes as themselves and numbers the others after."""
+        letters = sorted(map(ord, ByteLevel.alphabet()))
+        printable = [letter for letter in letters if letter < 256]
+        byte_of = dict(zip(letters, printable + sorted(set(range(256)).difference(printable)), strict=True))
+        tokens = (self.tokenizer.id_to_token(id_) or "" for id_ in range(len(self._token_bytes)))
+        return pa.array([token.translate(byte_of).encode("latin-1") for token in tokens], pa.binary())
+
+    def decode(self, ids: np.ndarray, bounds: np.ndarray) -> list[str]:
+        """The text of each run of ``ids`` between two ``bounds``."""
+        if not self._word_by_word:
+            return self.tokenizer.decode_batch([ids[start:end].tolist() for start, end in pairwise(bounds)], False)
+        runs = pa.LargeListArray.from_arrays(bounds, self._token_contents.take(ids))
+        return [content.decode(errors="replace") for content in pc.binary_join(runs, b"").to_numpy(False)]
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers, without added special tokens."""
         if not self._word_by_word:

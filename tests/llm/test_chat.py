@@ -3,6 +3,7 @@
 import hashlib
 from itertools import groupby
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,6 +12,7 @@ from barloom.llm.chat import build_prefix_trees, digest_conversations, read_conv
 from barloom.llm.chat_template import CONTROLS, escape, parse_turns, turn_parts
 from barloom.llm.queries import conversation_digests
 from barloom.llm.tables import read_table
+from barloom.llm.tokens import Encoder, share_tokenizer
 from barloom.session import small_table
 from tests.llm.samples import bag, prose, stored
 
@@ -79,6 +81,23 @@ def test_a_common_beginning_is_spread_over_bounded_trees(spark):
     assert bag(answers) == bag((key, text) for key, turn, _, text in rows if turn)
 
 
+def test_only_a_common_first_turn_merges_conversations(spark, either_size):
+    rows = [row for key in range(30) for row in dialogue(key, f"question {key}", "the same answer")]
+    rows += dialogue(None, "common", "a") + dialogue(30, "common", "b") + dialogue(31, "own", "c", "common")
+    trees = build_prefix_trees(table(spark, rows).repartition(5))
+    found = bag(sorted(row[0], key=str) for row in trees.select("conversations.conv_id").collect())
+    assert found == bag([*([key] for key in range(30)), [30, None], [31]])
+
+
+@pytest.mark.parametrize("byte_level", [True, False])
+def test_every_token_decodes_as_the_tokenizer_has_it(spark, byte_level):
+    encoder = Encoder(share_tokenizer(spark).value["arguments"][0], byte_level)
+    ids = np.random.default_rng(0).permutation(encoder.tokenizer.get_vocab_size())
+    cuts = [0, *range(0, len(ids), 7)]
+    wanted = [encoder.tokenizer.decode(run.tolist(), False) for run in np.split(ids, cuts[1:])]
+    assert encoder.decode(ids, np.array([*cuts, len(ids)])) == wanted
+
+
 def test_a_conversation_of_very_many_turns_is_formatted_in_parts(spark):
     rows = dialogue(None, *map(str, range(250))) + dialogue(1, "short", "one")
     trees = build_prefix_trees(table(spark, rows), part_turns=100)
