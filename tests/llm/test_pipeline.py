@@ -1,3 +1,6 @@
+from contextlib import contextmanager
+from threading import Event, Thread
+
 from barloom.llm.tokens import encoder_of, share_tokenizer
 from barloom.session import small_table
 from corpus_pipeline import STAGES, run
@@ -38,6 +41,35 @@ def test_each_stage_keeps_the_columns_of_odd_rows(spark, tmp_path):
         assert bag(result) == bag((key, text, None, "web", len(text or ""), 7, 7, 7, 7) for key, text in kept)
 
 
+@contextmanager
+def losing_shuffle_output(spark):
+    """Forget all shuffle output, as a lost executor would, once in each job. Yields the stages that Spark retried."""
+    tracker, outputs = spark.sparkContext.statusTracker(), spark._jsc.sc().env().mapOutputTracker()
+    struck, retried, over = set(), set(), Event()
+
+    def strike():
+        while not over.wait(0.02):
+            if jobs := set(tracker.getActiveJobsIds()) - struck:
+                struck.update(jobs)
+                outputs.removeOutputsOnExecutor("driver")
+            stages = filter(None, map(tracker.getStageInfo, tracker.getActiveStageIds()))
+            retried.update(stage.stageId for stage in stages if stage.currentAttemptId)
+
+    (thread := Thread(target=strike)).start()
+    try:
+        yield retried
+    finally:
+        over.set()
+        thread.join()
+
+
+def test_lost_shuffle_output_changes_no_piece(spark, data_dir):
+    with losing_shuffle_output(spark) as retried:
+        disturbed = bag(run(spark, data_dir))
+    assert retried
+    assert disturbed == bag(run(spark, data_dir))
+
+
 def test_empty_corpus(spark, tmp_path):
     write_tables(spark, tmp_path, [])
     assert run(spark, str(tmp_path)).collect() == []
