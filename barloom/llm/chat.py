@@ -201,15 +201,16 @@ def _depth_first(conversations: DataFrame, part_turns: int) -> DataFrame:
 
     hashes = rows.select("conv_id", "part", hashed(F.col("turn")).alias("hash"))
     repeated = Scratch(rows.sparkSession, "chat").keep(hashes.groupBy("hash").count().where("count > 1"))
-    frequent = F.collect_set(F.when(F.col("count") > _UNSPREAD_CONVERSATIONS, F.col("hash"))).alias("frequent")
+    uses = F.map_from_entries(F.collect_set(F.when(F.isnotnull("hash"), F.struct("hash", "count"))))
     # The repeated turns' hashes travel as rows of their own, so that no join has to move the texts.
     gathered = (
         rows.unionByName(lookup_join(hashes, repeated, ["hash"]), allowMissingColumns=True)
         .groupBy("conv_id", "part")
-        .agg(F.sort_array(F.collect_list("turn")).alias("turns"), F.collect_set("hash").alias("repeated"), frequent)
+        .agg(F.sort_array(F.collect_list("turn")).alias("turns"), uses.alias("uses"))
     )
     opening, order = hashed(F.col("turns")[0]), ("path", "conv_id", "part")
-    may_share, spread = F.array_contains("repeated", opening), F.array_contains("frequent", opening)
+    may_share, spread = F.col("uses")[opening].isNotNull(), F.col("uses")[opening] > _UNSPREAD_CONVERSATIONS
+    # Both branches need the same columns, so Spark serves them from one shuffle.
     related = gathered.where(may_share).withColumn("path", F.transform("turns", hashed))
     ordered = related.repartitionByRange(opening, F.when(spread, F.struct(*order))).sortWithinPartitions(*order)
     return gathered.where(~may_share).union(ordered.drop("path")).select("conv_id", "part", "turns")

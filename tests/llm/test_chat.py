@@ -114,6 +114,14 @@ def test_odd_rows(spark):
     assert conversation_digests(conversations.limit(0)).collect() == []
 
 
+def test_both_branches_read_one_shuffle_of_the_texts(spark, data_dir):
+    related = table(spark, dialogue(-1, "a", "b") + dialogue(-2, "a", "c"))
+    trees = build_prefix_trees(read_table(spark, data_dir, "conversations").unionByName(related))
+    trees.collect()
+    plan = trees._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert plan.count("partial_collect_list") == 1
+
+
 def test_stored_conversations_survive_the_round_trip(spark, data_dir):
     found = conversation_digests(read_table(spark, data_dir, "conversations")).drop("formatted_chars")
     assert bag(found) == bag(digests(stored(data_dir, "conversations", "conv_id", "turn", "role", "text")))
