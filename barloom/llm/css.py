@@ -1,4 +1,4 @@
-"""The part of the CSS cascade that decides what is visible and how white space is kept.
+"""The part of the CSS cascade that decides what is visible, how white space is kept and how cells are aligned.
 
 Selectors may combine tags, classes, ids and attributes, and name a parent or an ancestor. Importance, specificity and
 order decide between rules. A rule that depends on the device, on siblings or on a pseudo-class is ignored.
@@ -15,7 +15,7 @@ from typing import NamedTuple
 Traits = frozenset[str]
 
 _COMMENT = re.compile(r"/\*.*?(?:\*/|$)", re.DOTALL)
-_DECLARATION = re.compile(r"(?<![\w-])(display|visibility|white-space)\s*:\s*([a-z-]+)\s*(!\s*important)?")
+_DECLARATION = re.compile(r"(?<![\w-])(display|visibility|white-space|text-align)\s*:\s*([a-z-]+)\s*(!\s*important)?")
 _SCREEN = re.compile(r"\s*(only\s+)?(screen|all)?\s*", re.IGNORECASE)
 _TOKEN = re.compile(
     r"""(?P<combinator>\s*>\s*|\s+)|(?P<mark>[.#]?)(?P<name>[\w-]+)|(?P<any>\*)"""

@@ -1,7 +1,8 @@
 """Extract all visible text of web pages, laid out as a text browser would show it.
 
 Blocks start a new line and paragraphs are set off by a blank one. List items get a dash or their number, nested
-content is indented, and table cells are padded into columns. Nothing visible is dropped, navigation included.
+content is indented, and table cells are padded into columns, flush left unless the page aligns them otherwise.
+Nothing visible is dropped, navigation and the captions of buttons included.
 
 A null or empty page gives the empty string. Markup that is broken, deeply nested or very long is rendered in full.
 Pages are rendered where they lie and independently, so repeated rows get the same text and no rows give no rows.
@@ -13,7 +14,8 @@ import re
 import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import count
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,6 +29,56 @@ MAX_COLUMN_WIDTH = 60
 COLUMN_GAP = 2
 _WHITE_SPACE = re.compile(r"[\t\n\f][ \t\n\f]*| [ \t\n\f]+")
 
+# Roman numerals, with the subtractive pairs.
+_ROMAN = dict(m=1000, cm=900, d=500, cd=400, c=100, xc=90, l=50, xl=40, x=10, ix=9, v=5, iv=4, i=1)
+# The share of a cell's spare room that goes before its text.
+_LEADING_SHARE = {"center": 0.5, "right": 1.0, "end": 1.0}
+
+
+@dataclass
+class _Numbering:
+    """An ordered list under way: its ``type`` attribute, the next item's number, and the step to the one after."""
+
+    kind: str
+    number: int
+    step: int
+
+    @classmethod
+    def of(cls, ordered: Element) -> _Numbering:
+        kind = ordered.attributes.get("type", "1")
+        if "reversed" not in ordered.attributes:
+            return cls(kind, _number(ordered, "start", 1), 1)
+        items = sum(isinstance(child, Element) and child.tag == "li" for child in ordered.children)
+        return cls(kind, _number(ordered, "start", items), -1)
+
+    def marker(self, item: Element) -> str:
+        number = _number(item, "value", self.number)
+        self.number = number + self.step
+        spell = {"a": _alphabetic, "i": _roman}.get(self.kind.lower(), str) if 0 < number < 4000 else str
+        return f"{spell(number).upper() if self.kind.isupper() else spell(number)}. "
+
+
+def _alphabetic(number: int) -> str:
+    higher, letter = divmod(number - 1, 26)
+    return (_alphabetic(higher) if higher else "") + chr(ord("a") + letter)
+
+
+def _roman(number: int) -> str:
+    spelled = ""
+    for numeral, value in _ROMAN.items():
+        times, number = divmod(number, value)
+        spelled += numeral * times
+    return spelled
+
+
+class _Cell(NamedTuple):
+    """A table cell that covers the columns from ``first`` up to ``end``, and its lines with their widths."""
+
+    first: int
+    end: int
+    lines: list[tuple[str, int]]
+    leading_share: float
+
 
 class _Page:
     """Finished lines, the inline text of the current one, and whether a blank line is due before it."""
@@ -62,7 +114,7 @@ class _Page:
             self._margin = False
 
 
-def _lines(element: Element, numbers: Iterator[int] | None = None, in_item: bool = False) -> list[str]:
+def _lines(element: Element, numbers: _Numbering | None = None, in_item: bool = False) -> list[str]:
     """The content of an element, laid out on its own."""
     page = _Page()
     _flow(element, page, numbers, in_item)
@@ -72,7 +124,7 @@ def _lines(element: Element, numbers: Iterator[int] | None = None, in_item: bool
     return page.lines
 
 
-def _flow(parent: Element, page: _Page, numbers: Iterator[int] | None, in_item: bool) -> None:
+def _flow(parent: Element, page: _Page, numbers: _Numbering | None, in_item: bool) -> None:
     """Add an element's children to the page. ``numbers`` are those still to come in the nearest list, if ordered."""
     for child in parent.children:
         if isinstance(child, str):
@@ -87,12 +139,11 @@ def _flow(parent: Element, page: _Page, numbers: Iterator[int] | None, in_item:
             if child.tag == "table":
                 page.add(_table(child))
             elif child.tag == "li":
-                numbers = numbers and count(_number(child, "value", 1)) if "value" in child.attributes else numbers
-                page.add(_indented(_lines(child, in_item=True), f"{next(numbers)}. " if numbers else "- "))
+                page.add(_indented(_lines(child, in_item=True), numbers.marker(child) if numbers else "- "))
             elif child.tag in ("blockquote", "dd"):
                 page.add(_indented(_lines(child, numbers), "  "))
             elif child.tag in LISTS:
-                _flow(child, page, count(_number(child, "start", 1)) if child.tag == "ol" else None, in_item)
+                _flow(child, page, _Numbering.of(child) if child.tag == "ol" else None, in_item)
             else:
                 _flow(child, page, numbers, in_item)
             page.break_line(margin)
@@ -128,36 +179,49 @@ def _gather(parent: Element, tags: frozenset[str], strays: Element) -> Iterator[
 
 def _table(table: Element) -> list[str]:
     """The caption and any misplaced content, then the rows with their cells aligned."""
-    strays, rows, free_from = Element("div"), [], defaultdict(int)
+    strays = Element("div")
+    rows = list(_grid(table, strays))
+    starts, result = _column_starts([cell for cells in rows for cell in cells]), _lines(strays)
+    for cells in rows:
+        for place in range(max((len(cell.lines) for cell in cells), default=0)):
+            cells = [cell for cell in cells if place < len(cell.lines)]
+            parts, used = [], 0
+            for first, end, lines, leading_share in cells:
+                text, width = lines[place]
+                spare = max(starts[end] - starts[first] - COLUMN_GAP - width, 0)
+                gap = max(starts[first] + int(spare * leading_share) - used, COLUMN_GAP if used else 0)
+                parts.append(" " * gap + text)
+                used += gap + width
+            result.append("".join(parts).rstrip())
+    return result
+
+
+def _grid(table: Element, strays: Element) -> Iterator[list[_Cell]]:
+    """The cells of each row, placed around those that reach down from the rows above."""
+    # By a cell's first column: the column after it, and the first row that it leaves free.
+    above: dict[int, tuple[int, int]] = {}
     for number, row in enumerate(_gather(table, frozenset({"tr"}), strays)):
         column, cells = 0, []
         for cell in _gather(row, CELLS, strays):
-            while free_from[column] > number:
-                column += 1
-            end = column + min(max(_number(cell, "colspan", 1), 1), 1000)
-            free_from.update(dict.fromkeys(range(column, end), number + _number(cell, "rowspan", 1)))
-            cells.append((column, end, [(line, _width(line)) for line in _lines(cell)]))
+            while column in above and above[column][1] > number:
+                column = above[column][0]
+            end = column + max(_number(cell, "colspan", 1), 1)
+            above[column] = end, number + _number(cell, "rowspan", 1)
+            lines = [(line, _width(line)) for line in _lines(cell)]
+            cells.append(_Cell(column, end, lines, _LEADING_SHARE.get(cell.align, 0.0)))
             column = end
-        rows.append(cells)
+        yield cells
+
 
+def _column_starts(cells: list[_Cell]) -> dict[int, int]:
+    """The offset in a line of each column at which a cell starts or ends. Other columns cost nothing."""
     needs = defaultdict(set)
-    for first, end, lines in (cell for cells in rows for cell in cells):
+    for first, end, lines, _ in cells:
         needs[end].update((first, min(width, MAX_COLUMN_WIDTH) + COLUMN_GAP) for _, width in lines)
-    starts = [0]
-    for end in range(1, max(needs, default=0) + 1):
-        starts.append(max([starts[-1], *(starts[first] + width for first, width in needs[end])]))
-
-    result = _lines(strays)
-    for cells in rows:
-        for place in range(max((len(lines) for *_, lines in cells), default=0)):
-            cells = [cell for cell in cells if place < len(cell[2])]
-            parts, used = [], 0
-            for first, _, lines in cells:
-                (text, width), gap = lines[place], max(starts[first] - used, COLUMN_GAP if used else 0)
-                parts.append(" " * gap + text)
-                used += gap + width
-            result.append("".join(parts).rstrip())
-    return result
+    starts, offset = {}, 0
+    for column in sorted({*needs, *(cell.first for cell in cells)}):
+        starts[column] = offset = max([offset, *(starts[first] + width for first, width in needs[column])])
+    return starts
 
 
 def render(html: str) -> str:

@@ -27,6 +27,7 @@ _NOT_RENDERED = frozenset(
     "audio canvas datalist iframe noembed noframes noscript rp script style template title video".split()
 )
 _NOT_RENDERED_IN_SVG = frozenset("defs desc metadata symbol".split())
+_INPUTS_SHOWING_VALUE = frozenset("button email number reset search submit tel text url".split())
 _INERT = frozenset("noscript template".split())
 _TABLE_SCOPE = frozenset("table template".split())
 _SCOPE = _TABLE_SCOPE | CELLS | {"caption", "object"}
@@ -54,6 +55,7 @@ class Element:
     display: str = "block"
     visible: bool = True
     preformatted: bool = False
+    align: str = ""
     children: list[Element | str] = field(default_factory=list)
 
 
@@ -98,6 +100,8 @@ class _TreeBuilder(HTMLParser):
         element = self._styled(tag, attributes, traits, parent)
         if element.display != "none":
             parent.children.append(element)
+            if tag == "input" and element.visible and attributes.get("type", "text").lower() in _INPUTS_SHOWING_VALUE:
+                element.children.append(f" {attributes.get('value', '')} ")
         if tag not in VOID:
             if len(self.open) > MAX_DEPTH:
                 element = Element(**vars(element) | {"children": parent.children})
@@ -163,7 +167,10 @@ class _TreeBuilder(HTMLParser):
         visible = {"visible": True, "hidden": False, "collapse": False}.get(style.get("visibility"), parent.visible)
         spacing = style.get("white-space", "pre" if parent.preformatted or tag in ("pre", "textarea") else "normal")
         flow = "inline" if display.startswith(("inline", "contents")) else "block"
-        return Element(tag, attributes, flow, visible, spacing.startswith("pre"))
+        # On a table itself, the attribute places the table and not its text.
+        hint = attributes["align"].lower() if "align" in attributes and tag != "table" else None
+        align = style.get("text-align") or hint or ("" if tag == "table" else parent.align)
+        return Element(tag, attributes, flow, visible, spacing.startswith("pre"), align)
 
 
 def _is_table_part(tag: str) -> bool:

@@ -47,6 +47,18 @@ EXAMPLES = {
         "<ol start=9><li>a<ul><li>b<li>c<br>d</ul><li>e<li value=2>f</ol>",
         "9. a\n   - b\n   - c\n     d\n10. e\n2. f",
     ),
+    "lettered list": ("<ol type=a start=26><li>x<li>y<li value=0>z</ol>", "z. x\naa. y\n0. z"),
+    "roman list": ("<ol type=I start=1994><li>x<li value=4>y</ol>", "MCMXCIV. x\nIV. y"),
+    "reversed list": ("<ol reversed><li>x<li hidden>y<li>z</ol>", "2. x\n1. z"),
+    "controls": (
+        "a<input value=b><input type=hidden value=c><input type=password value=d><input type=Submit value=e>",
+        "a b e",
+    ),
+    "aligned cells": (
+        "<style>.n{text-align:right}</style>"
+        "<table align=right><tr><td>fruit<td>1000<tr align=center><td>a<td class=n>5",
+        "fruit  1000\n  a       5",
+    ),
     "definitions": ("<dl><dt>a<dd>b<dt>c<dd>d</dl>", "a\n  b\nc\n  d"),
     "table": ("<table><caption>C<th>Name<th>N<tr><td>語<td>10<tr><td><td>5</table>x", "C\nName  N\n語    10\n      5\n\nx"),
     "spans": (
@@ -77,6 +89,11 @@ def test_deep_nesting_keeps_order_and_hiding():
     assert render("<table><td>" * 2000 + "core") == "core"
 
 
+def test_a_table_costs_what_its_cells_cost_however_far_they_span():
+    source = "<table><tr>" + "<td colspan=999999999 rowspan=2>a" * 3000 + "<tr><td>b"
+    assert render(source) == "  ".join("a" * 3000) + "\n" + "   " * 3000 + "b"
+
+
 def test_odd_rows(spark):
     rows = [(1, None, "old"), (None, "", "old"), (2, "<p>a", "old"), (2, "<p>a", "old"), (3, "<p>word" * 50_000, None)]
     pages = small_table(spark, rows, "page_id long, html string, text string")
