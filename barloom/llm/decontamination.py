@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import reduce
+from functools import cache, reduce
 from itertools import chain
 from typing import NamedTuple
 
@@ -84,30 +84,30 @@ class _WindowSet(NamedTuple):
         return cls(occupied, hashes[order], entries, used, b" ".join(words), word_offsets, item_ids)
 
     def scan(self, contents: list[bytes]) -> Iterator[tuple]:
-        """The findings in each of some texts."""
+        """The findings in each of some texts. A window is verified once, however often it occurs in them."""
         texts = list(map(normalised_words, contents))
         words, bounds = list(chain.from_iterable(texts)), offsets_of(list(map(len, texts)))
-        hits, items = [[] for _ in texts], [set() for _ in texts]
+        hits, groups, items_with = [[] for _ in texts], [set() for _ in texts], cache(self._items_with)
         for length, hashes in _window_hashes(words, self.lengths):
             places = np.flatnonzero(self.occupied[hashes.view(np.int64) & (len(self.occupied) - 1)])
             lows, highs = (np.searchsorted(self.hashes, hashes[places], side) for side in ("left", "right"))
             rows = np.searchsorted(bounds, places, "right") - 1
             candidates = np.column_stack([rows, places - bounds[rows], lows, highs])
             for row, start, low, high in candidates[(lows < highs) & (places + length <= bounds[rows + 1])].tolist():
-                if verified := self._items_with(b" ".join(texts[row][start : start + length]), low, high):
+                if verified := items_with(b" ".join(texts[row][start : start + length]), low, high):
                     hits[row].append((start, start + length))
-                    items[row].update(verified)
-        for content, text, runs, found in zip(contents, texts, map(merge, hits), items, strict=True):
+                    groups[row].add(verified)
+        for content, text, runs, found in zip(contents, texts, map(merge, hits), groups, strict=True):
             places = word_spans(content) if runs else []
             spans = [(places[start][0], places[end - 1][1]) for start, end in runs]
-            yield len(text), sum(end - start for start, end in runs), sorted(found), spans
+            yield len(text), sum(end - start for start, end in runs), sorted(set().union(*found)), spans
 
-    def _items_with(self, window: bytes, low: int, high: int) -> list[str]:
-        return [
+    def _items_with(self, window: bytes, low: int, high: int) -> frozenset[str]:
+        return frozenset(
             self.item_ids[item]
             for start, length, item in self.entries[low:high].tolist()
             if self.text[self.word_offsets[start] : self.word_offsets[start + length] - 1] == window
-        ]
+        )
 
 
 def find_contamination(

@@ -72,6 +72,16 @@ def test_hash_collisions_are_no_hits(monkeypatch):
     assert list(windows.scan([b"two one", b"three four five"])) == [(2, 0, [], []), (3, 2, ["b"], [(0, 10)])]
 
 
+def test_a_prompt_that_all_items_share_is_verified_once(monkeypatch):
+    prompt, names = prose(3, 10), sorted(map(str, range(300)))
+    windows = decontamination._WindowSet.build(names, [f"{prompt} {name}".encode() for name in names], 10)
+    verify, calls = type(windows)._items_with, []
+    monkeypatch.setattr(type(windows), "_items_with", lambda *arguments: calls.append(1) or verify(*arguments))
+    findings = windows.scan([f"{prompt} x ".encode() * 20] * 50)
+    assert [found[:3] for found in findings] == [(220, 200, names)] * 50
+    assert len(calls) == 1
+
+
 def test_spans_or_documents_are_removed(spark):
     table, items = documents(spark, ROWS[:8]), benchmark(spark, ITEMS)
     changed = {1: "Before: . After", 4: "a  b, solos", None: "one "}
