@@ -30,7 +30,7 @@ from pyspark.sql.types import StructType
 
 from barloom.llm.arrays import offsets_of
 from barloom.llm.chat_template import ASSISTANT, CONTROLS, parse_turns, turn_parts, unescape
-from barloom.llm.frames import id_or_last, text_or_empty
+from barloom.llm.frames import LAST_ID, id_or_last, text_or_empty
 from barloom.llm.scratch import Scratch
 from barloom.llm.tokens import Encoder, encoder_of, share_tokenizer
 from barloom.operators.segments import SEGMENT, SegmentedSeries
@@ -231,19 +231,33 @@ def read_conversations(trees: DataFrame, tokenizer: str | Broadcast | None = Non
 
 
 def digest_conversations(
-    trees: DataFrame, tokenizer: str | Broadcast | None = None, in_parts: bool | None = None
+    trees: DataFrame, tokenizer: str | Broadcast | None = None, divided: HeavyKeys | None = None
 ) -> DataFrame:
     """Per conversation: the sizes and SHA-256 digests of its turns and its loss text.
 
-    ``in_parts`` says whether any conversation was divided. Without it, the trees are read once more to find out.
+    Only the texts of the conversations that were ``divided`` (see :func:`too_long`) are shuffled, and their parts
+    stream through the digest in order. Without that list, the trees are read once more to make it.
     """
     shared = _shared(trees.sparkSession, tokenizer)
-    if in_parts is None:
-        in_parts = not trees.where(F.array_max("conversations.part") > 0).isEmpty()
-    if not in_parts:
+    if divided is None:
+        divided = find_heavy_keys(trees.select(F.inline("conversations")), id_or_last("conv_id"), 1)
+    if not divided:
         return _map_rows(trees.select(*_READ), lambda batches: _digests(_unfold(batches, shared)), _DIGESTS)
-    parts = read_conversations(trees, shared).repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return _map_rows(parts, lambda batches: _digests(row for batch in batches for row in batch.to_pylist()), _DIGESTS)
+    keys = divided.keys and frozenset(divided.keys)
+
+    def digest_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for row in _unfold(batches, shared):
+            is_part = keys is None or (LAST_ID if row["conv_id"] is None else row["conv_id"]) in keys
+            yield from [row] if is_part else _digests([row])
+
+    def digest_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for are_parts, run in groupby(rows, lambda row: row["part"] is not None):
+            yield from _digests(run) if are_parts else run
+
+    either = _CONVERSATIONS + _DIGESTS.removeprefix("conv_id long")
+    mixed = _map_rows(trees.select(*_READ), digest_whole, either, "formatted")
+    return _map_rows(mixed.repartition("conv_id").sortWithinPartitions("conv_id", "part"), digest_parts, _DIGESTS)
 
 
 def _unfold(batches: Iterator[pa.RecordBatch], tokenizer: Broadcast) -> Iterator[dict]:

@@ -117,7 +117,7 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
     """Format conversations as prefix trees, and digest the turns and the trained-on text that the trees give back."""
     tokenizer = share_tokenizer(conversations.sparkSession)
     trees = build_prefix_trees(conversations, tokenizer)
-    return digest_conversations(trees, tokenizer, in_parts=bool(too_long(conversations)))
+    return digest_conversations(trees, tokenizer, too_long(conversations))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

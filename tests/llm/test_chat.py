@@ -8,11 +8,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from barloom.llm.chat import build_prefix_trees, digest_conversations, read_conversations
+from barloom.llm.chat import build_prefix_trees, digest_conversations, read_conversations, too_long
 from barloom.llm.chat_template import CONTROLS, escape, parse_turns, turn_parts
 from barloom.llm.queries import conversation_digests
 from barloom.llm.tables import read_table
 from barloom.llm.tokens import Encoder, share_tokenizer
+from barloom.operators.skew import HeavyKeys
 from barloom.session import small_table
 from tests.llm.samples import bag, prose, stored
 
@@ -114,6 +115,13 @@ def test_odd_rows(spark):
     assert conversation_digests(conversations.limit(0)).collect() == []
 
 
+def test_whole_and_divided_conversations_are_digested_together(spark):
+    rows = dialogue(None, *"abcdefg") + dialogue(0, *"abcdefghij") + dialogue(1, "a", "b") + dialogue(2, "z")
+    trees = build_prefix_trees(table(spark, rows), part_turns=3)
+    for divided in too_long(table(spark, rows), 3), HeavyKeys(keys=None):
+        assert bag(digest_conversations(trees, divided=divided).drop("formatted_chars")) == bag(digests(rows))
+
+
 def test_both_branches_read_one_shuffle_of_the_texts(spark, data_dir):
     related = table(spark, dialogue(-1, "a", "b") + dialogue(-2, "a", "c"))
     trees = build_prefix_trees(read_table(spark, data_dir, "conversations").unionByName(related))
