@@ -257,6 +257,9 @@ def test_missing_pieces_fail_predictions_but_not_the_readiness_check(spark, tmp_
         predictor.predict_latest(bars.limit(0), models)
     assert records(predictor.readiness(bars, no_models)) == [("unhealthy", None, False, 0, 1)]
     assert records(predictor.readiness(bars.limit(0), models)) == [("unhealthy", 2, True, 7, 0)]
+    assert not predictor.health(bars.limit(0), models)["has_bars"]
+    too_many_to_count = spark.range(10**15).where("id % 7 = 0")
+    assert predictor.health(too_many_to_count, models)["status"] == "healthy"
 
     configure({MAX_MODEL_TREES.key: "3"})
     assert predictor.readiness(bars, models).first().status == "healthy"
