@@ -4,12 +4,13 @@ Training needs confirmed toxic texts, unlabelled text and the share of toxic tex
 to be clean. The risk on clean text is estimated as that on unlabelled text less the toxic share of it. Where this
 estimate falls below zero the model is overfitting, and the step is reversed.
 
-The features are the rates of those terms, words or their stems, that are most over-represented in the toxic examples.
+The features are the rates of all terms, words or their stems, that are clearly over-represented in the toxic examples.
 Every unlabelled text is used: they are dealt into shards, each shard trains a linear classifier in NumPy, and the
 weights are averaged.
 
-Texts count in full. Null and empty ones have no words and get the score of a text without any telling word. Repeated
-rows count each time and score alike. Without toxic examples or without unlabelled text, every score is the prior.
+Texts count in full. Null and empty ones have no words and get the score of a text without any telling word. Training
+counts each distinct text once, so that the ordinary words of a much-copied text do not pass for telling; copies score
+alike. Without toxic examples or without unlabelled text, every score is the prior.
 """
 
 from __future__ import annotations
@@ -27,7 +28,9 @@ from pyspark.sql import functions as F
 
 from barloom.llm.arrays import mix, offsets_of, run_bounds, slices
 from barloom.llm.frames import dealt_groups, text_or_empty
+from barloom.llm.scratch import Scratch
 from barloom.llm.words import normalised_words, word_hashes
+from barloom.operators.skew import lookup_join
 
 _TERM_BITS = 40
 # A word's first bytes are terms too, so that what is learned of it carries over to its other forms.
@@ -44,7 +47,6 @@ class TrainingSettings:
     Attributes:
         max_examples: The gradient uses a random sample of at most this many toxic examples, as every shard needs
             them. Term statistics always cover all examples.
-        max_features: The most terms that a model weighs.
         min_evidence: The least G statistic by which a term must be over-represented in the toxic examples.
         min_gain: How much likelier than the prior a term must make a text toxic, as a share of the way to certainty.
             In a large corpus, even common words with no telling power have enough evidence.
@@ -53,7 +55,6 @@ class TrainingSettings:
     """
 
     max_examples: int = 20_000
-    max_features: int = 4096
     min_evidence: float = 8.0
     min_gain: float = 0.1
     shard_rows: int = 50_000
@@ -97,14 +98,10 @@ def _vectorise(texts: pa.Array, vocabulary: np.ndarray) -> pa.Array:
 
 
 class _Matrix:
-    """Sparse vectors as the rows of a matrix, with a last column of ones for the bias.
+    """Sparse vectors as the rows of a matrix, with a last column of ones for the bias."""
 
-    ``copies`` says how many texts each row stands for.
-    """
-
-    def __init__(self, vectors: pa.Array, width: int, copies: np.ndarray | None = None) -> None:
+    def __init__(self, vectors: pa.Array, width: int) -> None:
         self._height, self._width = len(vectors), width
-        self._copies = np.ones(len(vectors)) if copies is None else copies
         self._rows = pc.list_parent_indices(vectors.field("features")).to_numpy()
         self._features = vectors.field("features").flatten().to_numpy().astype(np.intp)
         self._values = vectors.field("values").flatten().to_numpy()
@@ -116,9 +113,9 @@ class _Matrix:
     def mean_score(self, weights: np.ndarray) -> tuple[float, np.ndarray]:
         """The mean score, which is the sigmoid loss of calling these rows clean, and its gradient."""
         scores = self.scores(weights)
-        slopes = scores * (1 - scores) * self._copies / self._copies.sum()
+        slopes = scores * (1 - scores) / self._height
         gradient = np.bincount(self._features, slopes[self._rows] * self._values, self._width)
-        return np.average(scores, weights=self._copies), np.append(gradient, slopes.sum())
+        return scores.mean(), np.append(gradient, slopes.sum())
 
 
 def _fit(
@@ -159,38 +156,75 @@ class ToxicityModel:
 def train_toxicity_model(
     toxic: DataFrame, unlabelled: DataFrame, prior: float, settings: TrainingSettings = TrainingSettings()
 ) -> ToxicityModel:
-    """Learn from two tables of ``doc_id`` and ``text``; ``prior`` is the share of toxic texts in the second.
+    """Learn from two tables with a ``text``; ``prior`` is the share of toxic rows in the second, copies included."""
+    scratch = Scratch(toxic.sparkSession, "toxicity")
+    tallies = [scratch.keep(_with_lots(rows).groupBy("lot").count()) for rows in (toxic, unlabelled)]
+    sizes = [tally.count() for tally in tallies]
+    if all(sizes):
+        texts = map(_distinct_texts, (toxic, unlabelled), tallies)
+        model = _train(*texts, *sizes, _short_of_certain(_distinct_prior(prior, *tallies)), settings)
+    else:
+        model = ToxicityModel(np.zeros(0, np.int64), np.array([_log_odds(_short_of_certain(prior))]))
+    scratch.discard(*tallies)
+    return model
+
+
+def _short_of_certain(share: float) -> float:
+    return min(max(share, 1e-6), 1 - 1e-6)
+
+
+def _log_odds(share: float) -> float:
+    return math.log(share / (1 - share))
+
+
+def _with_lots(rows: DataFrame) -> DataFrame:
+    """Each ``text`` and its hash, the ``lot``, which finds copies, draws the sample and deals out the shards."""
+    return rows.select(F.xxhash64(text_or_empty()).alias("lot"), text_or_empty().alias("text"))
 
-    Ids only serve to draw the sample and to deal out the shards.
+
+def _distinct_texts(rows: DataFrame, tally: DataFrame) -> DataFrame:
+    """Each ``lot`` and ``text`` once. Only the texts whose lot the ``tally`` counts repeatedly have to be compared."""
+    repeated = tally.where("count > 1").select("lot")
+    single, copied = (lookup_join(_with_lots(rows), repeated, ["lot"], how) for how in ("left_anti", "left_semi"))
+    return single.unionByName(copied.distinct())
+
+
+def _distinct_prior(prior: float, toxic_tally: DataFrame, unlabelled_tally: DataFrame) -> float:
+    """Turn the toxic share of the unlabelled rows into that of their distinct texts.
+
+    A row is one n-th of a text that has n copies, and the examples show how much toxic rows are copied. An example
+    that is not among the unlabelled rows says nothing about that, and counts as an average row.
     """
-    prior = min(max(prior, 1e-6), 1 - 1e-6)
-    bias = math.log(prior / (1 - prior))
-    n_toxic, n_unlabelled = toxic.count(), unlabelled.count()
-    if not n_toxic or not n_unlabelled:
-        return ToxicityModel(np.zeros(0, np.int64), np.array([bias]))
+    mean_copies = unlabelled_tally.agg(F.avg("count")).first()[0]
+    examples = toxic_tally.join(unlabelled_tally.withColumnRenamed("count", "copies"), "lot", "left")
+    weight = F.coalesce(mean_copies / F.col("copies"), F.lit(1.0))
+    return prior * examples.agg(F.sum(weight * F.col("count")) / F.sum("count")).first()[0]
+
+
+def _train(
+    toxic: DataFrame, unlabelled: DataFrame, n_toxic: int, n_unlabelled: int, prior: float, settings: TrainingSettings
+) -> ToxicityModel:
+    """Learn from two results of :func:`_distinct_texts`."""
     vocabulary = _telling_terms(toxic, unlabelled, n_toxic, n_unlabelled, prior, settings)
-    start = np.append(np.zeros(len(vocabulary)), bias)
+    start = np.append(np.zeros(len(vocabulary)), _log_odds(prior))
 
     @F.arrow_udf(_VECTOR)
     def vectorise(texts: pa.Array) -> pa.Array:
         return _vectorise(texts, vocabulary)
 
     def vectors(rows: DataFrame) -> DataFrame:
-        return rows.select(F.xxhash64("doc_id", "text").alias("lot"), vectorise(text_or_empty()).alias("vector"))
+        return rows.select("lot", vectorise("text").alias("vector"))
 
     sample = vectors(toxic).orderBy("lot").limit(settings.max_examples).toArrow()["vector"].combine_chunks()
     examples = toxic.sparkSession.sparkContext.broadcast(sample)
 
     def fit_shard(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("lot")
-        copies = rows["count"].to_numpy()
-        own = _Matrix(rows["vector"].combine_chunks(), len(vocabulary), copies)
+        own = _Matrix(rows.sort_by("lot")["vector"].combine_chunks(), len(vocabulary))
         weights = _fit(_Matrix(examples.value, len(vocabulary)), own, prior, start, settings)
-        return pa.table({"feature": np.arange(len(weights)), "share": weights * copies.sum() / n_unlabelled})
+        return pa.table({"feature": np.arange(len(weights)), "share": weights * len(rows) / n_unlabelled})
 
     shards = math.ceil(n_unlabelled / settings.shard_rows)
-    distinct = vectors(unlabelled).groupBy("lot", "vector").count()
-    sharded = distinct.withColumn("shard", F.pmod("lot", F.lit(shards)).cast("int"))
+    sharded = vectors(unlabelled).withColumn("shard", F.pmod("lot", F.lit(shards)).cast("int"))
     fitted = dealt_groups(sharded, "shard", shards).applyInArrow(fit_shard, "feature long, share double")
     averaged = sorted(fitted.groupBy("feature").sum("share").collect())
     return ToxicityModel(vocabulary, np.array([weight for _, weight in averaged]))
@@ -202,7 +236,7 @@ def _telling_terms(
     """The terms that more toxic examples have than chance would give, going by their share of unlabelled texts."""
 
     def frequencies(rows: DataFrame, name: str) -> DataFrame:
-        counted = rows.select(text_or_empty()).mapInArrow(_document_frequencies, "term long, texts long")
+        counted = rows.select("text").mapInArrow(_document_frequencies, "term long, texts long")
         return counted.groupBy("term").agg(F.sum("texts").alias(name))
 
     def divergence(observed: Column, expected: Column) -> Column:
@@ -213,5 +247,4 @@ def _telling_terms(
     counts = frequencies(toxic, "toxic").join(frequencies(unlabelled, "unlabelled"), "term", "left")
     gain = (prior * in_toxic / in_all - prior) / (1 - prior)
     telling = counts.where((gain >= settings.min_gain) & (evidence >= settings.min_evidence))
-    best = telling.orderBy(evidence.desc(), "term").select("term").take(settings.max_features)
-    return np.array(sorted(row.term for row in best), np.int64)
+    return np.sort(telling.select("term").toArrow()["term"].to_numpy())

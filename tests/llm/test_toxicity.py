@@ -31,6 +31,30 @@ def test_unlabelled_toxic_texts_are_not_learned_as_clean(spark, model):
     assert [score >= 0.7 for score in scores(spark, model, map(text, numbers))] == [n % 5 == 0 for n in numbers]
 
 
+def test_every_telling_term_is_kept(spark):
+    # Each of thirty made-up kinds of abuse has a hundred words of its own.
+    kinds = [prose(kind, 100, "mnopqrstuvwxyz") for kind in range(30)]
+    rows = [(n, f"{prose(n, 10, 'abcd')} {kinds[n % 30] if n < 300 else ''}") for n in range(3000)]
+    corpus = documents(spark, rows)
+    model = train_toxicity_model(corpus.where("doc_id < 300"), corpus, 0.1)
+    assert np.isin(toxicity._term_counts(pa.array(kinds))[1], model.vocabulary).all()
+    assert min(scores(spark, model, kinds)) >= 0.7
+
+
+@pytest.mark.parametrize(("is_toxic", "words", "copies"), [(True, 3000, 1000), (False, 20, 30_000)])
+def test_copies_of_one_text_do_not_hide_the_insults(spark, either_size, is_toxic, words, copies):
+    copied = prose(1, words, "efghijklmnop") + f" {INSULTS[0]}" * is_toxic
+
+    def trained(count):
+        corpus = documents(spark, [(n, text(n) if n >= 0 else copied) for n in range(-count, 1500)])
+        confirmed = corpus.where(f"IF(doc_id < 0, {is_toxic}, doc_id % 5 = 0)")
+        return train_toxicity_model(confirmed, corpus, (300 + count * is_toxic) / (1500 + count))
+
+    with_copies, without, numbers = trained(copies), trained(1), range(1500, 2000)
+    assert [score >= 0.7 for score in scores(spark, with_copies, map(text, numbers))] == [n % 5 == 0 for n in numbers]
+    assert with_copies.vocabulary.tolist() == without.vocabulary.tolist()
+
+
 def test_gradient_agrees_with_finite_differences():
     vectors = pa.array([{"features": [0, 1], "values": [1.0, 0.5]}, {"features": [], "values": []}])
     matrix, weights = toxicity._Matrix(vectors, 2), np.array([0.3, -1.0, 0.2])
