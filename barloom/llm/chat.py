@@ -6,8 +6,9 @@ size in one pass. A conversation whose first turn occurs nowhere else is a tree
 
 Turns are ordered by ``turn``, null last, and ties by role and text; a repeated row is a repeated turn. A null text
 or role counts as empty, and the rows with a null ``conv_id`` are one conversation. A turn is never cut, and a
-conversation longer than a tree is a tree of its own. One with very many turns is divided into parts, which are
-formatted like conversations of their own. Other columns are ignored, and an empty table gives no trees.
+conversation longer than a tree is a tree of its own. One with very many turns is divided into parts, each of which
+continues the positions of the earlier ones and refers to them as its context. Other columns are ignored, and an
+empty table gives no trees.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -47,9 +48,12 @@ Turn = tuple[str, str]
 
 _NODES = "array<struct<start: int, end: int, parent: int, weight: int, ancestors: array<struct<start: int, end: int>>>>"
 _TREES = (
-    f"token_ids array<int>, position_ids array<int>, loss_mask array<boolean>, nodes {_NODES}, "
-    "conversations array<struct<conv_id: long, part: long, node: int>>"
+    f"token_ids array<int>, position_ids array<long>, loss_mask array<boolean>, nodes {_NODES}, "
+    "conversations array<struct<conv_id: long, part: long, node: int>>, "
+    "context struct<conv_id: long, parts: long, tokens: long>"
 )
+# The number of tokens before a part, and a hash of the turns that they spell. Both are 0 for a first part.
+_BEFORE = "tokens_before", "hash_before"
 _READ = "token_ids", "loss_mask", "nodes", "conversations"
 _CONVERSATIONS = (
     "conv_id long, part long, formatted string, turns array<struct<role: string, text: string>>, loss_text string"
@@ -63,6 +67,7 @@ _DIGESTS = (
 class _Tree:
     """A tree being emitted. ``path`` holds the turns of the latest conversation, each with its node's number."""
 
+    before: tuple[int, int] = (0, 0)
     token_ids: list[np.ndarray] = field(default_factory=list)
     position_ids: list[np.ndarray] = field(default_factory=list)
     loss_mask: list[np.ndarray] = field(default_factory=list)
@@ -85,8 +90,8 @@ class _Tree:
             extent = {"start": self.size, "end": self.size + len(ids)}
             self.nodes.append(extent | {"parent": parent, "weight": 0, "ancestors": ancestors})
             self.token_ids.append(ids)
-            position = sum(span["end"] - span["start"] for span in ancestors)
-            self.position_ids.append(np.arange(position, position + len(ids), dtype=np.int32))
+            position = self.before[0] + sum(span["end"] - span["start"] for span in ancestors)
+            self.position_ids.append(np.arange(position, position + len(ids), dtype=np.int64))
             self.loss_mask.append(mask)
             self.size += len(ids)
         for _, node in self.path:
@@ -95,7 +100,9 @@ class _Tree:
 
     def row(self) -> dict:
         per_token = {name: np.concatenate(getattr(self, name)) for name in ("token_ids", "position_ids", "loss_mask")}
-        return per_token | {"nodes": self.nodes, "conversations": self.conversations}
+        conv_id, part = itemgetter("conv_id", "part")(self.conversations[0])
+        context = {"conv_id": conv_id, "parts": part, "tokens": self.before[0]} if part else None
+        return per_token | {"nodes": self.nodes, "conversations": self.conversations, "context": context}
 
 
 def _through(node: dict) -> list[dict]:
@@ -108,6 +115,8 @@ def _through(node: dict) -> list[dict]:
 
 def _encode_turns(encoder: Encoder, turns: set[Turn]) -> dict[Turn, tuple[np.ndarray, np.ndarray]]:
     """The token ids and the loss mask of each turn."""
+    # A text must not be able to forge the tokenizer's own special tokens either.
+    encoder.tokenizer.encode_special_tokens = True
     parts = {turn: turn_parts(*turn) for turn in turns}
     texts = [text for own in parts.values() for text in own[1::2]]
     ids_of = dict(zip(texts, encoder.encode(texts), strict=True))
@@ -121,15 +130,17 @@ def _encode_turns(encoder: Encoder, turns: set[Turn]) -> dict[Turn, tuple[np.nda
     return encoded
 
 
-def _encoded(batches: Iterator[pa.RecordBatch], encoder: Encoder) -> Iterator[tuple[dict, list[Turn], list[tuple]]]:
-    """Each conversation's id and part, its turns, and those turns encoded."""
+def _encoded(batches: Iterator[pa.RecordBatch], encoder: Encoder) -> Iterator[tuple[dict, tuple, list[Turn], list]]:
+    """Each conversation's id and part, what comes before that part, its turns, and those turns encoded."""
     for batch in batches:
         fields = (batch["turns"].flatten().field(name).to_numpy(False) for name in ("role", "text"))
         in_a_row = zip(*fields, strict=True)
         conversations = [list(islice(in_a_row, size)) for size in batch["turns"].value_lengths().to_pylist()]
         encoded = _encode_turns(encoder, set().union(*conversations))
-        for name, turns in zip(batch.select(["conv_id", "part"]).to_pylist(), conversations, strict=True):
-            yield name, turns, [encoded[turn] for turn in turns]
+        names = batch.select(["conv_id", "part"]).to_pylist()
+        befores = zip(*(batch[name].to_numpy().tolist() for name in _BEFORE), strict=True)
+        for name, before, turns in zip(names, befores, conversations, strict=True):
+            yield name, before, turns, [encoded[turn] for turn in turns]
 
 
 def _map_rows(
@@ -166,29 +177,58 @@ def build_prefix_trees(
     ``start``, and ``weight`` conversations pass through it. ``conversations`` names the last node of each,
     or of each ``part`` of ``part_turns`` turns.
 
+    A tree of later parts has a ``context``, which is null otherwise: all its tokens also attend to the first ``parts``
+    parts of the conversation ``conv_id``. These hold ``tokens`` tokens and are alike in all the tree's conversations.
+
     ``tokenizer`` is a file's path, or what :func:`barloom.llm.tokens.share_tokenizer` made of one.
     """
     shared_tokenizer = _shared(conversations.sparkSession, tokenizer)
 
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         encoder, tree = encoder_of(shared_tokenizer), _Tree()
-        # A text must not be able to forge the tokenizer's own special tokens either.
-        encoder.tokenizer.encode_special_tokens = True
-        for name, turns, encoded in _encoded(batches, encoder):
-            shared = tree.shared_turns(turns)
+        for name, before, turns, encoded in _encoded(batches, encoder):
+            shared = tree.shared_turns(turns) if before == tree.before else 0
             fits = tree.size + sum(len(ids) for ids, _ in encoded[shared:]) <= tree_tokens
-            if tree.nodes and not (shared and fits and len(tree.conversations) < tree_conversations):
-                yield tree.row()
-                tree = _Tree()
+            if not (shared and fits and len(tree.conversations) < tree_conversations):
+                if tree.nodes:
+                    yield tree.row()
+                tree = _Tree(before)
             tree.add(name, turns, encoded)
         if tree.nodes:
             yield tree.row()
 
-    return _map_rows(_depth_first(conversations, part_turns), grow, _TREES, "token_ids")
+    return _map_rows(_depth_first(conversations, part_turns, shared_tokenizer), grow, _TREES, "token_ids")
+
+
+def _with_before(parts: DataFrame, divided: DataFrame | None, part: Column, tokenizer: Broadcast) -> DataFrame:
+    """Add what comes before each part. The ``divided`` conversations' turns are measured where they lie."""
+    if divided is None:
+        return parts.withColumns(dict.fromkeys(_BEFORE, F.lit(0)))
+
+    @F.arrow_udf("long")
+    def token_count(roles: pa.Array, texts: pa.Array) -> pa.Array:
+        turns = list(zip(roles.to_pylist(), texts.to_pylist(), strict=True))
+        encoded = _encode_turns(encoder_of(tokenizer), set(turns))
+        return pa.array([len(encoded[turn][0]) for turn in turns], pa.int64())
+
+    said = "turn.role", "turn.text"
+    measured = divided.select("conv_id", part, token_count(*said), F.xxhash64(SEGMENT, *said))
+    totals = (
+        measured.toDF("conv_id", "part", "tokens", "hash")
+        .groupBy("conv_id", "part")
+        .agg(F.sum("tokens").alias("tokens"), F.bit_xor("hash").alias("hash"))
+    )
+    so_far = Window.partitionBy("conv_id").orderBy("part")
+    # Wrapped in a struct, null ids match each other in a join.
+    following = F.struct("conv_id", (F.col("part") + 1).alias("part"))
+    running = totals.select(following, F.sum("tokens").over(so_far), F.bit_xor("hash").over(so_far))
+    before = Scratch(parts.sparkSession, "chat").keep(running.toDF("name", *_BEFORE))
+    joined = lookup_join(parts.withColumn("name", F.struct("conv_id", "part")), before, ["name"], "left")
+    return joined.withColumns({name: F.zeroifnull(name) for name in _BEFORE}).drop("name")
 
 
-def _depth_first(conversations: DataFrame, part_turns: int) -> DataFrame:
-    """Rows of ``conv_id``, ``part`` and ``turns``, in which those with a common beginning are neighbours."""
+def _depth_first(conversations: DataFrame, part_turns: int, tokenizer: Broadcast) -> DataFrame:
+    """Rows of ``conv_id``, ``part``, ``turns`` and what comes before; those with a common beginning are neighbours."""
 
     def hashed(turn: Column) -> Column:
         return F.xxhash64(turn["role"], turn["text"])
@@ -196,8 +236,10 @@ def _depth_first(conversations: DataFrame, part_turns: int) -> DataFrame:
     turn = F.struct(id_or_last("turn"), text_or_empty("role").alias("role"), text_or_empty().alias("text"))
     columns = F.col("conv_id").cast("long"), id_or_last("conv_id"), turn
     keyed = conversations.select(*columns).toDF("conv_id", "key", "turn")
-    parts = SegmentedSeries(keyed, "key", ["turn"], heavy=too_long(conversations, part_turns), length=part_turns)
-    rows = parts.rows.select("conv_id", F.col(SEGMENT).alias("part"), "turn")
+    # Segments of one row number the turns of the long conversations.
+    numbered = SegmentedSeries(keyed, "key", ["turn"], heavy=too_long(conversations, part_turns), length=1)
+    part = F.expr(f"{SEGMENT} div {part_turns}").alias("part")
+    rows = numbered.rows.select("conv_id", part, "turn")
 
     hashes = rows.select("conv_id", "part", hashed(F.col("turn")).alias("hash"))
     repeated = Scratch(rows.sparkSession, "chat").keep(hashes.groupBy("hash").count().where("count > 1"))
@@ -208,12 +250,13 @@ def _depth_first(conversations: DataFrame, part_turns: int) -> DataFrame:
         .groupBy("conv_id", "part")
         .agg(F.sort_array(F.collect_list("turn")).alias("turns"), uses.alias("uses"))
     )
-    opening, order = hashed(F.col("turns")[0]), ("path", "conv_id", "part")
+    gathered = _with_before(gathered, numbered.long_rows, part, tokenizer)
+    opening, order = hashed(F.col("turns")[0]), (*_BEFORE, "path", "conv_id", "part")
     may_share, spread = F.col("uses")[opening].isNotNull(), F.col("uses")[opening] > _UNSPREAD_CONVERSATIONS
     # Both branches need the same columns, so Spark serves them from one shuffle.
     related = gathered.where(may_share).withColumn("path", F.transform("turns", hashed))
     ordered = related.repartitionByRange(opening, F.when(spread, F.struct(*order))).sortWithinPartitions(*order)
-    return gathered.where(~may_share).union(ordered.drop("path")).select("conv_id", "part", "turns")
+    return gathered.where(~may_share).union(ordered.drop("path")).select("conv_id", "part", "turns", *_BEFORE)
 
 
 def too_long(conversations: DataFrame, part_turns: int = PART_TURNS) -> HeavyKeys:

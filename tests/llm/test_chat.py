@@ -106,6 +106,18 @@ def test_a_conversation_of_very_many_turns_is_formatted_in_parts(spark):
     assert bag(digest_conversations(trees).drop("formatted_chars")) == bag(digests(rows))
 
 
+def test_later_parts_continue_their_own_conversation(spark):
+    rows = dialogue(None, *"abcde") + dialogue(1, *"abcdf") + dialogue(2, *"zbcde")
+    trees = build_prefix_trees(table(spark, rows), part_turns=2).collect()
+    tree_of = {(member.conv_id, member.part): tree for tree in trees for member in tree.conversations}
+    for key, alike in ((None, {None, 1}), (1, {None, 1}), (2, {2})):
+        first, second, third = (tree_of[key, part] for part in range(3))
+        assert first.position_ids + second.position_ids + third.position_ids == list(range(15))
+        assert (first.context, second.context[1:], tuple(third.context)) == (None, (1, 6), (key, 2, 12))
+        # Equal turns are shared only after an equal beginning.
+        assert {member.conv_id for member in second.conversations} == alike and second.context.conv_id in alike
+
+
 def test_odd_rows(spark):
     rows = [(1, None, "user", "last"), (1, 2, None, None), (1, 0, "tool", "😀\0"), (1, 0, "assistant", "")]
     rows += dialogue(None, "no", "id") + dialogue(2, "twice", "over") * 2 + dialogue(3, "long", prose(1, 30_000))
