@@ -6,7 +6,7 @@ size in one pass. A conversation whose first turn occurs nowhere else is a tree
 
 Turns are ordered by ``turn``, null last, and ties by role and text; a repeated row is a repeated turn. A null text
 or role counts as empty, and the rows with a null ``conv_id`` are one conversation. A turn is never cut, and a
-conversation longer than a tree is a tree of its own. One with very many turns is divided into parts, each of which
+tree grows to hold a long beginning or conversation. One with very many turns is divided into parts, each of which
 continues the positions of the earlier ones and refers to them as its context. Other columns are ignored, and an
 empty table gives no trees.
 """
@@ -80,6 +80,11 @@ class _Tree:
         same = [own == other for own, (other, _) in zip(turns, self.path, strict=False)]
         return [*same, False].index(False)
 
+    def has_room(self, shared: int, added: int, budget: int) -> bool:
+        """Whether ``added`` tokens fit after ``shared`` turns. These do not count if they take over half the budget."""
+        beginning = sum(len(self.token_ids[node]) for _, node in self.path[:shared])
+        return self.size + added - (beginning if 2 * beginning > budget else 0) <= budget
+
     def add(self, name: dict, turns: list[Turn], encoded: list[tuple[np.ndarray, np.ndarray]]) -> None:
         shared = self.shared_turns(turns)
         del self.path[shared:]
@@ -177,6 +182,9 @@ def build_prefix_trees(
     ``start``, and ``weight`` conversations pass through it. ``conversations`` names the last node of each,
     or of each ``part`` of ``part_turns`` turns.
 
+    Conversations join a tree up to ``tree_tokens``. A shared beginning of over half as many tokens comes on top, as it
+    would otherwise leave little or no room to be shared.
+
     A tree of later parts has a ``context``, which is null otherwise: all its tokens also attend to the first ``parts``
     parts of the conversation ``conv_id``. These hold ``tokens`` tokens and are alike in all the tree's conversations.
 
@@ -188,7 +196,7 @@ def build_prefix_trees(
         encoder, tree = encoder_of(shared_tokenizer), _Tree()
         for name, before, turns, encoded in _encoded(batches, encoder):
             shared = tree.shared_turns(turns) if before == tree.before else 0
-            fits = tree.size + sum(len(ids) for ids, _ in encoded[shared:]) <= tree_tokens
+            fits = tree.has_room(shared, sum(len(ids) for ids, _ in encoded[shared:]), tree_tokens)
             if not (shared and fits and len(tree.conversations) < tree_conversations):
                 if tree.nodes:
                     yield tree.row()

@@ -82,6 +82,17 @@ def test_a_common_beginning_is_spread_over_bounded_trees(spark):
     assert bag(answers) == bag((key, text) for key, turn, _, text in rows if turn)
 
 
+def test_a_beginning_longer_than_a_tree_is_still_shared(spark):
+    opening, answers = prose(1, 200), "aaaaabcdef"
+    rows = [row for key, answer in enumerate(answers) for row in dialogue(key, opening, answer)]
+    trees = build_prefix_trees(table(spark, rows), tree_tokens=9)
+    # Each tree holds the opening once, and three distinct answers of three tokens.
+    assert bag(trees.selectExpr("size(nodes)", "size(token_ids) - nodes[0].end")) == bag([(4, 9), (4, 9)])
+    assert bag(read_conversations(trees).selectExpr("conv_id", "turns[0].text", "loss_text")) == bag(
+        (key, opening, answer) for key, answer in enumerate(answers)
+    )
+
+
 def test_only_a_common_first_turn_merges_conversations(spark, either_size):
     rows = [row for key in range(30) for row in dialogue(key, f"question {key}", "the same answer")]
     rows += dialogue(None, "common", "a") + dialogue(30, "common", "b") + dialogue(31, "own", "c", "common")
