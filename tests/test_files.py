@@ -155,6 +155,28 @@ def test_one_large_combined_csv_is_read_by_many_tasks(spark, tmp_path, configure
     assert found == [('A, "B\0"', n) for n in range(count)]
 
 
+@pytest.mark.parametrize("end", ["\n", "\r\n", "\r"])
+def test_a_combined_csv_with_broken_lines_is_read_by_many_tasks(spark, tmp_path, configure, as_large_data, end):
+    configure({"spark.sql.files.maxPartitionBytes": "2048", "spark.sql.shuffle.partitions": str(core_count(spark) + 1)})
+    # Made-up symbols: one spans several splits, and the last is written with its stray quote as it is.
+    stocks = ["A\nB", 'C"\n\n",D', "\n", "E\r\nF\rG", "plain"] * 30 + ["long,\n" * 1500, 'H,""']
+    cells = ['"' + stock.replace('"', '""') + '"' for stock in stocks]
+    stocks, cells = [*stocks, '5" disk'] * 2, [*cells, '5" disk'] * 2
+    lines = [f"2025-01-06,1,1,1,{number},1,{cell}" for number, cell in enumerate(cells)]
+    (tmp_path / "all.csv").write_text(end.join([f"{CSV_HEADER},stock", *lines, "", f"{CSV_HEADER},stock"]), newline="")
+    bars = read_combined_csv(spark, f"{tmp_path}/all.csv")
+    found = [row[1:] for row in records(bars, "bar_id", "close_price", "stock")]
+    assert bars.rdd.getNumPartitions() > core_count(spark)
+    assert found == [*enumerate(stocks), (None, "stock")]
+
+
+def test_files_with_broken_lines_must_have_the_same_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(f'{CSV_HEADER},stock\n{LINE},"A\nB"\n')
+    (tmp_path / "b.csv").write_text(f"stock,{CSV_HEADER}\nC,{LINE}\n")
+    with pytest.raises(Exception, match="Unexpected CSV header"):
+        read_combined_csv(spark, str(tmp_path)).collect()
+
+
 @pytest.mark.parametrize(
     ("text", "message"),
     [
