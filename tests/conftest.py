@@ -6,7 +6,8 @@ from collections.abc import Callable, Iterator, Mapping
 import pytest
 from pyspark.sql import SparkSession
 
-from barloom.session import MAX_BROADCAST_BYTES, MAX_UNSPLIT_ROWS, MIN_SPLIT_ROWS, build_session
+from barloom.models.dataset import InputLayout
+from barloom.session import MAX_BROADCAST_BYTES, MAX_DENSE_CELLS, MAX_UNSPLIT_ROWS, MIN_SPLIT_ROWS, build_session
 from barloom.sources.batches import BatchTable
 from tests.expected import Expected
 
@@ -78,6 +79,13 @@ def either_size(request: pytest.FixtureRequest, configure) -> None:
         configure(LARGE_DATA_SETTINGS)
 
 
+@pytest.fixture
+def without_dense_fits(configure, monkeypatch) -> None:
+    """Makes every training matrix count as too large for MLlib, and fails the test if vectors are written for one."""
+    configure({MAX_DENSE_CELLS.key: "0"})
+    monkeypatch.setattr(InputLayout, "write_vectors", lambda *_: pytest.fail("The rows were copied as vectors."))
+
+
 @pytest.fixture
 def stop_at(monkeypatch):
     """Makes the next write to the table of that name fail, as if the job were killed there."""
