@@ -1,19 +1,29 @@
 """Fits beyond the limit for dense matrices: the same trees, without a wide copy of the rows."""
 
+from itertools import pairwise
+
 import pytest
 
+from barloom.features.frame import latest_features
+from barloom.jobs.cycle import run_cycle
+from barloom.jobs.extras import train_and_predict_with_extras
+from barloom.jobs.trainer import TrainerSettings, train_and_publish
 from barloom.models import binned, experiments
-from barloom.models.boosting import BoostingSettings, TrainingMatrix
+from barloom.models.boosting import BINNED_MODEL_TYPE, BoostingSettings, TrainingMatrix
 from barloom.models.dataset import InputLayout, training_table
 from barloom.models.ensemble import PREDICTION, score
-from barloom.models.registry import load_model
+from barloom.models.registry import ModelStore, load_model
+from barloom.models.training import compare_with_saved_copy, train_shared_model
 from barloom.schemas import LABEL
 from barloom.session import MAX_DENSE_CELLS
+from barloom.sources.history import History
 from barloom.sources.tables import write_parquet
+from barloom.streaming.retraining import RetrainingStream
 from tests.expected import assert_same_rows
-from tests.samples import random_bars, table
+from tests.samples import CSV_HEADER, fed, quote, random_bars, records, response, table, write_histories
 
 FEW_TREES = BoostingSettings(trees=3, max_depth=2)
+QUICK = TrainerSettings(FEW_TREES)
 
 
 @pytest.fixture(scope="module")
@@ -62,3 +72,9 @@ def test_early_stopping_needs_no_vectors(spark, prepared, tmp_path):
     assert list(report.round_no) == [1, 2, 3]
     assert (report.train_rmse.diff().dropna() < 0).all()
     assert len(load_model(spark, str(tmp_path)).trees) == best.round_no
+
+
+@pytest.mark.usefixtures("without_dense_fits")
+def test_importances_need_no_vectors(levels):
+    ranking = records(train_shared_model(levels, FEW_TREES).importance_ranking(), "place", "feature", "importance")
+    assert (ranking[0][1], sum(share for *_, share in ranking)) == ("stock", pytest.approx(1))
