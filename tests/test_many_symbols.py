@@ -39,3 +39,14 @@ def test_stamps_of_many_files_take_a_task_per_core(spark, tmp_path, configure):
         (tmp_path / f"S{number}.csv").write_text(CSV_HEADER)
     stamps = file_stamps(spark, str(tmp_path))
     assert (stamps.count(), stamps.rdd.getNumPartitions()) == (3 * core_count(spark), core_count(spark))
+
+
+def test_numbered_lines_are_listed_by_tasks_and_skip_an_unfinished_fold(spark, tmp_path):
+    folder = write_histories(tmp_path / "history", random_bars({"A": 2}))
+    # A made-up part that a stopped fold left behind.
+    (stray := tmp_path / "history/_symbols/csv/symbol=A/edition=00000001xstopped/after=0").mkdir(parents=True)
+    (stray / "part-00000.csv").write_text(f"{CSV_HEADER}\n2025-01-06,1,1,1,1,1\n")
+    responses = table(spark, "quote_responses", [response(1, "A", 9, quote(5), quote(4))])
+    lines = maintain_histories(folder, table(spark, "watchlist", [("A", None)]), responses, f"{tmp_path}/work")
+    assert records(lines, "stock", "line_no") == [("A", number) for number in range(1, 5)]
+    assert not [path for path in History(spark, folder).written().inputFiles() if "symbol=" in path]
