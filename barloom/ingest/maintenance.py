@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import math
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 from typing import NamedTuple
@@ -15,11 +16,13 @@ from barloom.functions.times import DAY, HOUR, floor_to
 from barloom.ingest.cleaning import complete_bars, is_complete
 from barloom.operators.skew import lookup_join
 from barloom.schemas import PRICE_COLUMNS, VALUE_COLUMNS
+from barloom.session import core_count
 from barloom.sources.tables import write_parquet
 
 GRAINS = {"hour": HOUR, "day": DAY}
 
 _KEY = ["stock", "bar_time"]
+_TASK_ROWS = 250_000
 
 
 class Separated(NamedTuple):
@@ -61,16 +64,27 @@ def quarantine(bars: DataFrame, folder: str) -> Separated:
 
 
 def deduplicate(bars: DataFrame) -> DataFrame:
-    """The last stored complete bar per symbol and time, how many ``copies`` it has and if they differ."""
+    """The last stored complete bar per symbol and time, how many ``copies`` it has and if they differ.
+
+    Nearly every bar is a group of its own, so a task's memory follows its rows, and the tasks are sized by those.
+    Copies are first merged within even shares of the bars, so a much repeated one burdens no single task.
+    """
+    tasks = max(core_count(bars.sparkSession), math.ceil(bars.count() / _TASK_ROWS))
+    single = complete_bars(bars).withColumns({"copies": F.lit(1), "conflicting": F.lit(False)})
+    shares = single.withColumn("share", F.pmod(F.xxhash64("bar_id"), F.lit(tasks)))
+    return _merge_copies(_merge_copies(shares, [*_KEY, "share"], tasks), _KEY, tasks)
+
+
+def _merge_copies(bars: DataFrame, key: Sequence[str], tasks: int) -> DataFrame:
     differences = (F.min(name) != F.max(name) for name in VALUE_COLUMNS)
     return (
-        complete_bars(bars)
-        .groupBy(*_KEY)
+        bars.repartition(tasks, *key)
+        .groupBy(*key)
         .agg(
             F.max("bar_id").alias("bar_id"),
             *(F.max_by(name, "bar_id").alias(name) for name in VALUE_COLUMNS),
-            F.count("*").alias("copies"),
-            reduce(or_, differences).alias("conflicting"),
+            F.sum("copies").alias("copies"),
+            reduce(or_, differences, F.bool_or("conflicting")).alias("conflicting"),
         )
     )
 

@@ -5,7 +5,9 @@ from itertools import groupby
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from barloom.ingest import maintenance
 from barloom.ingest.audits import feed_losses
 from barloom.ingest.maintenance import compact, quarantine
 from barloom.ingest.marks import marks_of, new_feed_rows
@@ -102,3 +104,16 @@ def test_each_row_ends_up_in_exactly_one_table(spark, tmp_path, as_large_data, s
     assert sorted(records(kept, "bar_id") + records(set_aside, "bar_id")) == records(bars, "bar_id")
     assert {"no_stock", "no_time", "no_price", "no_volume"} < {reason for (reason,) in records(set_aside, "reason")}
     assert separate(kept.select(*BAR_COLUMNS), f"{tmp_path}/second").set_aside.isEmpty()
+
+
+def test_compaction_sizes_its_tasks_by_rows_and_merges_copies_across_them(spark, monkeypatch):
+    monkeypatch.setattr(maintenance, "_TASK_ROWS", 100)
+    rows = [bar(number, "A", number, 1.0) for number in range(2000)]
+    rows += [bar(2000 + number, "SAME", 1, 1.0) for number in range(200)]
+    rows += [bar(3000, "REVISED", 1, 1.0), bar(3001, "REVISED", 1, 2.0)]
+    kept = maintenance.deduplicate(table(spark, "bars", rows))
+    assert max(size for _, size in kept.groupBy(F.spark_partition_id()).count().collect()) < 150
+    assert records(kept.where("copies > 1"), "stock", "bar_id", "close_price", "copies", "conflicting") == [
+        ("REVISED", 3001, 2, 2, True),
+        ("SAME", 2199, 1, 200, False),
+    ]
