@@ -40,6 +40,7 @@ def add_indicators(
     """Add the indicator's columns to every bar.
 
     ``context`` is joined at the cheapest point: after long series are cut, and while the rows are still narrow.
+    If it is broadcast, that is after the shuffle, which then does not carry its columns.
     With ``keep_state`` the rows also keep the state of the recursions, as in :func:`series_tails`.
     """
     state = state_columns(indicator.smoothings) if keep_state else ()
@@ -129,7 +130,11 @@ def _evaluate(
     """The rows that meet ``keep``: the input's columns, the internal columns ``extra`` and the formulas."""
     state = state_columns(indicator.smoothings)
     bars = _with_carried_states(series, indicator)
-    bars = series.distribute(context.apply(bars) if context else bars)
+    if context and context.counts_rows_first:
+        bars = series.distribute(context.apply(bars))
+    else:
+        bars = series.distribute(bars)
+        bars = context.apply(bars) if context else bars
     columns = [name for name in bars.columns if name not in (SEGMENT, OWN, TASK, CARRIED, *state)]
     offsets = _lags(series, indicator)
     if indicator.looks_ahead:

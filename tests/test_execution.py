@@ -7,7 +7,7 @@ import pytest
 
 from barloom.errors import InputError
 from barloom.plans import features, history, prediction, training
-from barloom.session import shared_folder
+from barloom.session import MAX_UNSPLIT_ROWS, MIN_SPLIT_ROWS, shared_folder
 
 
 @pytest.fixture
@@ -59,3 +59,9 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(InputError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_cut_series_get_their_market_columns_after_their_one_shuffle(plan_of, configure):
+    configure({MIN_SPLIT_ROWS.key: "20", MAX_UNSPLIT_ROWS.key: "40"})
+    after_join, _, before_join = plan_of(features.feature_frame).partition("BroadcastHashJoin [_bucket")
+    assert (after_join.count("- Exchange "), before_join.count("- Exchange ")) == (0, 1)
