@@ -5,6 +5,7 @@ from dataclasses import replace
 from functools import partial
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from barloom.models.registry import ModelStore, ModelTables, load_feature_list,
 from barloom.models.splits import BY_TIME, Split
 from barloom.models.training import compare_with_saved_copy, train_shared_model
 from barloom.schemas import BAR_KEY, BAR_ORDER, LABEL
-from barloom.session import small_table
+from barloom.session import MAX_BROADCAST_BYTES, small_table
 from barloom.sources.tables import write_parquet
 from tests.expected import assert_same_rows
 from tests.samples import bar, model_tables, random_bars, records, table
@@ -229,3 +230,10 @@ def test_each_stock_model_equals_a_fit_on_its_own_early_rows(prepared, tmp_path,
         _, predict_rows = ridge_by_least_squares(own[:train_rows], 1.0)
         assert list(found.is_holdout[own.bar_id]) == [place >= train_rows for place in range(len(own))]
         np.testing.assert_allclose(found[PREDICTION][own.bar_id], predict_rows(own), atol=1e-10)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [MAX_BROADCAST_BYTES.default, 3300])
+def test_stock_models_from_bars_equal_those_from_a_written_table(bars, prepared, tmp_path, configure, broadcast_bytes):
+    wanted = linear.train_per_stock(prepared, f"{tmp_path}/table").toArrow()
+    configure({MAX_BROADCAST_BYTES.key: str(broadcast_bytes)})
+    assert_same_rows(linear.train_per_stock_from_bars(bars, f"{tmp_path}/bars"), wanted)
