@@ -27,7 +27,12 @@ from barloom.symbols import DEFAULT_MARKET, MarketSymbols
 
 MIN_TRAINING_ROWS = 10
 
-_VECTOR_OPTIONS = {**WIDE_NUMERIC_OPTIONS, "parquet.enable.dictionary#features.indices.list.element": "true"}
+# All values of the vectors share one Parquet column, in which prices recur as lags. Zstandard finds more of those.
+_VECTOR_OPTIONS = {
+    **WIDE_NUMERIC_OPTIONS,
+    "parquet.enable.dictionary#features.indices.list.element": "true",
+    "compression": "zstd",
+}
 
 
 def require_enough_rows(count: int) -> None:

@@ -237,3 +237,9 @@ def test_stock_models_from_bars_equal_those_from_a_written_table(bars, prepared,
     wanted = linear.train_per_stock(prepared, f"{tmp_path}/table").toArrow()
     configure({MAX_BROADCAST_BYTES.key: str(broadcast_bytes)})
     assert_same_rows(linear.train_per_stock_from_bars(bars, f"{tmp_path}/bars"), wanted)
+
+
+def test_vectors_are_stored_with_zstandard(bars, tmp_path):
+    write_vectors(bars, str(tmp_path))
+    files = [pq.read_metadata(file) for file in tmp_path.glob("vectors/*.parquet")]
+    assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
