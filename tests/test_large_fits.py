@@ -74,6 +74,13 @@ def test_early_stopping_needs_no_vectors(spark, prepared, tmp_path):
     assert len(load_model(spark, str(tmp_path)).trees) == best.round_no
 
 
+@pytest.mark.usefixtures("without_dense_fits")
+def test_backtest_folds_need_no_vectors(prepared):
+    rows = experiments.walk_forward(prepared, FEW_TREES, folds=3).toArrow().to_pandas()
+    assert rows.groupby("fold").size().to_dict() == {1: 565, 2: 565}
+    assert rows[PREDICTION].corr(rows[LABEL]) > 0.2
+
+
 @pytest.mark.usefixtures("without_dense_fits")
 def test_importances_need_no_vectors(levels):
     ranking = records(train_shared_model(levels, FEW_TREES).importance_ranking(), "place", "feature", "importance")
