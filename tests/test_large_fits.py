@@ -85,3 +85,13 @@ def test_backtest_folds_need_no_vectors(prepared):
 def test_importances_need_no_vectors(levels):
     ranking = records(train_shared_model(levels, FEW_TREES).importance_ranking(), "place", "feature", "importance")
     assert (ranking[0][1], sum(share for *_, share in ranking)) == ("stock", pytest.approx(1))
+
+
+@pytest.mark.usefixtures("without_dense_fits")
+def test_the_cycle_needs_no_vectors(spark, tmp_path):
+    folder = write_histories(tmp_path / "history", random_bars({"A": 80, "B": 60}))
+    watched = table(spark, "watchlist", [("A", None)])
+    responses = table(spark, "quote_responses", [response(1, "A", 81, quote(80))])
+    store = ModelStore(spark, f"{tmp_path}/models")
+    rows = run_cycle("noon", folder, watched, responses, store, f"{tmp_path}/work", settings=QUICK).predictions
+    assert records(rows.dropna(), "stock", "model_version", "bar_count") == [("A", 1, 81), ("B", 1, 60)]
