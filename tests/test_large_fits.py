@@ -95,3 +95,12 @@ def test_the_cycle_needs_no_vectors(spark, tmp_path):
     store = ModelStore(spark, f"{tmp_path}/models")
     rows = run_cycle("noon", folder, watched, responses, store, f"{tmp_path}/work", settings=QUICK).predictions
     assert records(rows.dropna(), "stock", "model_version", "bar_count") == [("A", 1, 81), ("B", 1, 60)]
+
+
+@pytest.mark.usefixtures("without_dense_fits")
+def test_a_model_from_grouped_sums_survives_saving(spark, bars, prepared, tmp_path):
+    trained = train_shared_model(prepared, FEW_TREES)
+    trained.save(str(tmp_path))
+    assert load_model(spark, str(tmp_path)) == trained.model
+    rows = compare_with_saved_copy(latest_features(bars), trained.model, str(tmp_path)).collect()
+    assert [row.predicted_before == row.predicted_after for row in rows] == [True] * 4
