@@ -104,3 +104,18 @@ def test_a_model_from_grouped_sums_survives_saving(spark, bars, prepared, tmp_pa
     assert load_model(spark, str(tmp_path)) == trained.model
     rows = compare_with_saved_copy(latest_features(bars), trained.model, str(tmp_path)).collect()
     assert [row.predicted_before == row.predicted_after for row in rows] == [True] * 4
+
+
+def test_one_of_five_thousand_stocks_gets_its_own_level(spark, monkeypatch):
+    monkeypatch.setattr(InputLayout, "write_vectors", lambda *_: pytest.fail("The rows were copied as vectors."))
+    rows = spark.range(5000 * 25).selectExpr(
+        "id AS bar_id",
+        "format_string('S%04d', id div 25) AS stock",
+        "timestamp_seconds(id) AS bar_time",
+        "double(id % 25) AS return_1",
+        f"IF(id div 25 = 3007, 0.5D, 0D) AS {LABEL}",
+    )
+    trained = train_shared_model(rows, FEW_TREES)
+    summary = trained.summary()
+    assert (summary["num_features"], summary["train_rmse"], summary["train_std"] > 0) == (5001, 0, True)
+    assert list(trained.model.inputs.values()) == ["stock_S3007"]
