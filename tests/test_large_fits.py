@@ -119,3 +119,14 @@ def test_one_of_five_thousand_stocks_gets_its_own_level(spark, monkeypatch):
     summary = trained.summary()
     assert (summary["num_features"], summary["train_rmse"], summary["train_std"] > 0) == (5001, 0, True)
     assert list(trained.model.inputs.values()) == ["stock_S3007"]
+
+
+@pytest.mark.usefixtures("without_dense_fits")
+def test_extra_columns_are_binned_like_any_feature(spark, tmp_path):
+    walk = random_bars({"A": 150})
+    lines = [",".join(map(str, [*row[2:], int(later[6] > row[6])])) for row, later in pairwise(walk)]
+    (tmp_path / "A.csv").write_text("\n".join([f"{CSV_HEADER},Hint", *lines]))
+    history, store = History(spark, str(tmp_path)), ModelStore(spark, f"{tmp_path}/_models")
+    row = train_and_predict_with_extras(history, store, f"{tmp_path}/_work", boosting=FEW_TREES).first()
+    assert (row.num_features, row.trainer_return) == (61, row.predicted_return)
+    assert any(name.startswith("extra_hint") for name in store.production().inputs.values())
