@@ -130,3 +130,11 @@ def test_extra_columns_are_binned_like_any_feature(spark, tmp_path):
     row = train_and_predict_with_extras(history, store, f"{tmp_path}/_work", boosting=FEW_TREES).first()
     assert (row.num_features, row.trainer_return) == (61, row.predicted_return)
     assert any(name.startswith("extra_hint") for name in store.production().inputs.values())
+
+
+@pytest.mark.usefixtures("without_dense_fits")
+def test_a_published_summary_names_the_learner(spark, tmp_path):
+    folder = write_histories(tmp_path / "history", random_bars({"A": 80, "B": 60}))
+    summary = train_and_publish(spark, folder, f"{tmp_path}/models", f"{tmp_path}/work", settings=QUICK).first()
+    assert (summary.model_type, summary.num_features, summary.num_rows) == (BINNED_MODEL_TYPE, 61, 138)
+    assert summary.train_rmse < summary.train_std
