@@ -138,3 +138,12 @@ def test_a_published_summary_names_the_learner(spark, tmp_path):
     summary = train_and_publish(spark, folder, f"{tmp_path}/models", f"{tmp_path}/work", settings=QUICK).first()
     assert (summary.model_type, summary.num_features, summary.num_rows) == (BINNED_MODEL_TYPE, 61, 138)
     assert summary.train_rmse < summary.train_std
+
+
+@pytest.mark.usefixtures("without_dense_fits")
+def test_retraining_needs_no_vectors(spark, bars, tmp_path):
+    table(spark, "bar_feed", [fed(1, 901, "A", 900, 10.0)]).write.parquet(f"{tmp_path}/feed")
+    store = ModelStore(spark, f"{tmp_path}/models")
+    stream = RetrainingStream(bars, f"{tmp_path}/feed", f"{tmp_path}/work", store, settings=QUICK, whole_polls=True)
+    stream.catch_up()
+    assert records(stream.summary(), "model_type", "num_rows") == [(BINNED_MODEL_TYPE, 1697)]
