@@ -41,6 +41,14 @@ def test_stamps_of_many_files_take_a_task_per_core(spark, tmp_path, configure):
     assert (stamps.count(), stamps.rdd.getNumPartitions()) == (3 * core_count(spark), core_count(spark))
 
 
+def test_combining_lists_no_part_on_the_driver(spark, tmp_path):
+    bars = table(spark, "bars", [bar(0, stock, 1, 2.0) for stock in STOCKS])
+    write_symbol_csvs(bars, f"{tmp_path}/history")
+    combined = History(spark, f"{tmp_path}/history").bars()
+    assert records(combined, *BAR_COLUMNS[1:]) == records(bars, *BAR_COLUMNS[1:])
+    assert not [path for path in combined.inputFiles() if "symbol=" in path]
+
+
 def test_numbered_lines_are_listed_by_tasks_and_skip_an_unfinished_fold(spark, tmp_path):
     folder = write_histories(tmp_path / "history", random_bars({"A": 2}))
     # A made-up part that a stopped fold left behind.
