@@ -58,3 +58,14 @@ def test_numbered_lines_are_listed_by_tasks_and_skip_an_unfinished_fold(spark, t
     lines = maintain_histories(folder, table(spark, "watchlist", [("A", None)]), responses, f"{tmp_path}/work")
     assert records(lines, "stock", "line_no") == [("A", number) for number in range(1, 5)]
     assert not [path for path in History(spark, folder).written().inputFiles() if "symbol=" in path]
+
+
+def test_every_stream_step_adds_one_plain_file_per_symbol(spark, tmp_path):
+    watched = table(spark, "watchlist", [("A", None)])
+    stream = QuoteStream(watched, f"{tmp_path}/responses", f"{tmp_path}/history", f"{tmp_path}/work")
+    for step in (1, 2):
+        arrived = table(spark, "quote_responses", [response(step, "A", 9 + step, quote(step))])
+        arrived.write.mode("append").parquet(stream.source_folder)
+        stream.catch_up()
+    assert records(read_symbol_csvs(spark, f"{tmp_path}/history"), "stock", "line_no") == [("A", 1), ("A", 2)]
+    assert [file.name for file in tmp_path.glob("history/_symbols/csv/*/*/*/*")] == ["part-00000.csv"] * 2
