@@ -61,6 +61,11 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_training_rows_get_their_market_columns_after_the_shuffle(plan_of):
+    plan = plan_of(training.prepare_training_table)
+    assert plan.index("BroadcastHashJoin") < plan.index("Exchange hashpartitioning")
+
+
 def test_cut_series_get_their_market_columns_after_their_one_shuffle(plan_of, configure):
     configure({MIN_SPLIT_ROWS.key: "20", MAX_UNSPLIT_ROWS.key: "40"})
     after_join, _, before_join = plan_of(features.feature_frame).partition("BroadcastHashJoin [_bucket")
