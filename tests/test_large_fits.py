@@ -74,6 +74,15 @@ def test_early_stopping_needs_no_vectors(spark, prepared, tmp_path):
     assert len(load_model(spark, str(tmp_path)).trees) == best.round_no
 
 
+@pytest.mark.usefixtures("without_dense_fits")
+def test_tuning_bins_the_rows_once_for_all_candidates(prepared, tmp_path, monkeypatch):
+    calls, find_edges = [], binned._bin_edges
+    monkeypatch.setattr(binned, "_bin_edges", lambda *arguments: calls.append(1) or find_edges(*arguments))
+    report = experiments.tune(prepared, str(tmp_path), max_depths=(1, 2), settings=FEW_TREES).toPandas()
+    assert (len(calls), report.train_rmse.nunique(), report.is_best.sum()) == (59, 4, 1)
+    assert (report.train_rmse < report.train_std).all()
+
+
 @pytest.mark.usefixtures("without_dense_fits")
 def test_backtest_folds_need_no_vectors(prepared):
     rows = experiments.walk_forward(prepared, FEW_TREES, folds=3).toArrow().to_pandas()
