@@ -3,8 +3,10 @@
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from barloom.features.frame import latest_features
+from barloom.functions.numbers import root_mean_square
 from barloom.jobs.cycle import run_cycle
 from barloom.jobs.extras import train_and_predict_with_extras
 from barloom.jobs.trainer import TrainerSettings, train_and_publish
@@ -12,15 +14,18 @@ from barloom.models import binned, experiments
 from barloom.models.boosting import BINNED_MODEL_TYPE, BoostingSettings, TrainingMatrix
 from barloom.models.dataset import InputLayout, training_table
 from barloom.models.ensemble import PREDICTION, score
+from barloom.models.evaluation import error
 from barloom.models.registry import ModelStore, load_model
+from barloom.models.splits import BY_TIME, Split
 from barloom.models.training import compare_with_saved_copy, train_shared_model
-from barloom.schemas import LABEL
+from barloom.plans import training
+from barloom.schemas import BAR_KEY, LABEL
 from barloom.session import MAX_DENSE_CELLS
 from barloom.sources.history import History
 from barloom.sources.tables import write_parquet
 from barloom.streaming.retraining import RetrainingStream
 from tests.expected import assert_same_rows
-from tests.samples import CSV_HEADER, fed, quote, random_bars, records, response, table, write_histories
+from tests.samples import CSV_HEADER, fed, quote, random_bars, records, response, table, write_data_dir, write_histories
 
 FEW_TREES = BoostingSettings(trees=3, max_depth=2)
 QUICK = TrainerSettings(FEW_TREES)
@@ -50,6 +55,27 @@ def levels(spark):
     return rows.selectExpr("*", f"sin(return_1 / 7) + rsi_14 / 9 + hash(bar_id, 2) / 3e9 + {level} AS {LABEL}")
 
 
+@pytest.fixture
+def large_data_dir(spark, bars, tmp_path, without_dense_fits, monkeypatch):
+    """A data folder whose bars count as many. Writing their features fails the test."""
+    write = DataFrameWriter.parquet
+
+    def write_narrow(self, path, *arguments, **options):
+        write(self, path, *arguments, **options)
+        assert "rsi_14" not in spark.read.parquet(path).columns
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_narrow)
+    monkeypatch.setattr(training, "SMALL_MODEL", FEW_TREES)
+    return write_data_dir(spark, tmp_path / "data", bars=records(bars))
+
+
+@pytest.fixture
+def short_fits(monkeypatch):
+    """Ends every fit from grouped sums after two trees."""
+    boost = binned.BinnedRows.boost
+    monkeypatch.setattr(binned.BinnedRows, "boost", lambda self, _count, *rules: boost(self, 2, *rules))
+
+
 def test_grouped_sums_give_the_trees_of_mllib_in_any_storage_order(spark, levels, configure, monkeypatch):
     layout = InputLayout(spark, ["return_1", "rsi_14"], levels.select("stock").distinct())
     settings = BoostingSettings(trees=6, learning_rate=0.3, max_depth=3)
@@ -156,3 +182,13 @@ def test_retraining_needs_no_vectors(spark, bars, tmp_path):
     stream = RetrainingStream(bars, f"{tmp_path}/feed", f"{tmp_path}/work", store, settings=QUICK, whole_polls=True)
     stream.catch_up()
     assert records(stream.summary(), "model_type", "num_rows") == [(BINNED_MODEL_TYPE, 1697)]
+
+
+@pytest.mark.usefixtures("short_fits")
+def test_tuning_stores_no_features_and_reports_the_errors_on_them(spark, large_data_dir, prepared, tmp_path):
+    found = training.tune_boosted_model(spark, large_data_dir)
+    assert_same_rows(found, experiments.tune(prepared, f"{tmp_path}/model"))
+    held_out = prepared.where(Split(prepared.select(*BAR_KEY), BY_TIME).is_holdout())
+    rescored = score(held_out, {PREDICTION: load_model(spark, f"{tmp_path}/model")}, [LABEL])
+    wanted = rescored.agg(root_mean_square(error())).first()[0]
+    assert found.where("is_best").first().holdout_rmse == pytest.approx(wanted, rel=1e-12)
