@@ -5,7 +5,7 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from barloom.features.frame import latest_features
+from barloom.features.frame import FEATURES, latest_features
 from barloom.functions.numbers import root_mean_square
 from barloom.jobs.cycle import run_cycle
 from barloom.jobs.extras import train_and_predict_with_extras
@@ -192,3 +192,16 @@ def test_tuning_stores_no_features_and_reports_the_errors_on_them(spark, large_d
     rescored = score(held_out, {PREDICTION: load_model(spark, f"{tmp_path}/model")}, [LABEL])
     wanted = rescored.agg(root_mean_square(error())).first()[0]
     assert found.where("is_best").first().holdout_rmse == pytest.approx(wanted, rel=1e-12)
+
+
+def test_folds_share_one_binned_copy_yet_learn_from_their_past_alone(spark, large_data_dir, prepared, monkeypatch):
+    copies, store = [], binned.checkpoint
+    monkeypatch.setattr(binned, "checkpoint", lambda rows: copies.append(1) or store(rows))
+    found = training.walk_forward_backtest(spark, large_data_dir).where("fold = 2")
+    assert len(copies) == 1
+    start, train_rows = records(found, "bar_time", "train_rows")[0]
+    past = prepared.where(prepared.label_time <= start)
+    model = TrainingMatrix(past, train_rows, InputLayout(spark, FEATURES)).fit(FEW_TREES).model
+    wanted = score(prepared.join(found, "bar_id", "left_semi"), {PREDICTION: model}, ["bar_id"])
+    assert (found.count(), past.count()) == (339, train_rows)
+    assert_same_rows(found.select("bar_id", PREDICTION), wanted, tolerance=0)
