@@ -205,3 +205,8 @@ def test_folds_share_one_binned_copy_yet_learn_from_their_past_alone(spark, larg
     wanted = score(prepared.join(found, "bar_id", "left_semi"), {PREDICTION: model}, ["bar_id"])
     assert (found.count(), past.count()) == (339, train_rows)
     assert_same_rows(found.select("bar_id", PREDICTION), wanted, tolerance=0)
+
+
+def test_importances_need_no_stored_features(spark, large_data_dir, prepared):
+    wanted = train_shared_model(prepared, FEW_TREES).importance_ranking()
+    assert_same_rows(training.feature_importance(spark, large_data_dir), wanted)
