@@ -2,6 +2,7 @@
 
 from itertools import pairwise
 
+import numpy as np
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -210,3 +211,18 @@ def test_folds_share_one_binned_copy_yet_learn_from_their_past_alone(spark, larg
 def test_importances_need_no_stored_features(spark, large_data_dir, prepared):
     wanted = train_shared_model(prepared, FEW_TREES).importance_ranking()
     assert_same_rows(training.feature_importance(spark, large_data_dir), wanted)
+
+
+@pytest.mark.parametrize("sizes", [[600], [0, 130, 0, 470, 0], [1, 599]])
+def test_slow_features_are_summed_by_runs_with_the_same_result(sizes, monkeypatch):
+    random = np.random.default_rng(0)
+    bins = np.array([np.zeros(600), np.arange(600) // 50 % 8, random.integers(0, 8, 600)], np.uint8)
+    residuals, leaves = random.integers(-99, 99, 600) / 64, np.repeat(np.arange(len(sizes)), sizes)
+    wanted = np.zeros((2, len(sizes), 3, 8))
+    for slot, row in np.ndindex(bins.shape):
+        wanted[:, leaves[row], slot, bins[slot, row]] += 1, residuals[row]
+    calls, row_by_row = [], binned._grouped
+    monkeypatch.setattr(binned, "_grouped", lambda *arguments: calls.append(1) or row_by_row(*arguments))
+    np.testing.assert_array_equal(binned._by_bin(bins, residuals, sizes, 8), wanted)
+    assert len(calls) == 1
+    assert not binned._by_bin(bins[:, :0], residuals[:0], [0, 0], 8).any()
