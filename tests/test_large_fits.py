@@ -226,3 +226,8 @@ def test_slow_features_are_summed_by_runs_with_the_same_result(sizes, monkeypatc
     np.testing.assert_array_equal(binned._by_bin(bins, residuals, sizes, 8), wanted)
     assert len(calls) == 1
     assert not binned._by_bin(bins[:, :0], residuals[:0], [0, 0], 8).any()
+
+
+def test_the_saved_copy_needs_no_stored_features(spark, large_data_dir):
+    rows = training.model_roundtrip(spark, large_data_dir).collect()
+    assert [(row.num_features, row.predicted_before - row.predicted_after) for row in rows] == [(63, 0)] * 4
