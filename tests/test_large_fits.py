@@ -231,3 +231,9 @@ def test_slow_features_are_summed_by_runs_with_the_same_result(sizes, monkeypatc
 def test_the_saved_copy_needs_no_stored_features(spark, large_data_dir):
     rows = training.model_roundtrip(spark, large_data_dir).collect()
     assert [(row.num_features, row.predicted_before - row.predicted_after) for row in rows] == [(63, 0)] * 4
+
+
+@pytest.mark.usefixtures("short_fits")
+def test_scores_from_bins_equal_those_from_the_features(spark, large_data_dir, prepared):
+    wanted = score(prepared, {PREDICTION: train_shared_model(prepared).model}, [*BAR_KEY, LABEL])
+    assert_same_rows(training.train_and_score(spark, large_data_dir).drop("is_holdout"), wanted, tolerance=0)
