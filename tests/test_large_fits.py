@@ -3,6 +3,7 @@
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -14,7 +15,7 @@ from barloom.jobs.trainer import TrainerSettings, train_and_publish
 from barloom.models import binned, experiments
 from barloom.models.boosting import BINNED_MODEL_TYPE, BoostingSettings, TrainingMatrix
 from barloom.models.dataset import InputLayout, training_table
-from barloom.models.ensemble import PREDICTION, score
+from barloom.models.ensemble import PREDICTION, Tree, TreeEnsemble, score
 from barloom.models.evaluation import error
 from barloom.models.registry import ModelStore, load_model
 from barloom.models.splits import BY_TIME, Split
@@ -237,3 +238,12 @@ def test_the_saved_copy_needs_no_stored_features(spark, large_data_dir):
 def test_scores_from_bins_equal_those_from_the_features(spark, large_data_dir, prepared):
     wanted = score(prepared, {PREDICTION: train_shared_model(prepared).model}, [*BAR_KEY, LABEL])
     assert_same_rows(training.train_and_score(spark, large_data_dir).drop("is_holdout"), wanted, tolerance=0)
+
+
+def test_scoring_takes_a_byte_per_row_and_indicator(monkeypatch):
+    trees = [Tree([slot], [0.5], [-1], [-2], [0.0, slot + 1.0]) for slot in range(300)]
+    model = TreeEnsemble(trees, {slot: f"stock_S{slot}" for slot in range(300)})
+    batch = pa.record_batch({"stock": ["S7", "s7", "S299", "", "S0"]})
+    assert model.predict(batch).tolist() == [8, 0, 300, 0, 1]
+    monkeypatch.setattr(Tree, "predict", lambda _tree, inputs, _size: sum(each.nbytes for each in inputs.values()))
+    assert next(model.tree_outputs(batch)) == 5 * 300
