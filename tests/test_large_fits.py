@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from barloom.features.frame import FEATURES, latest_features
 from barloom.functions.numbers import root_mean_square
@@ -247,3 +248,14 @@ def test_scoring_takes_a_byte_per_row_and_indicator(monkeypatch):
     assert model.predict(batch).tolist() == [8, 0, 300, 0, 1]
     monkeypatch.setattr(Tree, "predict", lambda _tree, inputs, _size: sum(each.nbytes for each in inputs.values()))
     assert next(model.tree_outputs(batch)) == 5 * 300
+
+
+def test_boosting_tasks_get_about_equally_many_rows(spark, levels, configure, monkeypatch):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
+    monkeypatch.setattr(binned, "_BLOCK_ROWS", 1000)
+    monkeypatch.setattr(binned, "core_count", lambda _: 2)
+    everything = binned.Subset(F.lit(True), 3000)
+    stored = binned.BinnedTable(levels.coalesce(1), [everything], InputLayout(spark, ["return_1"]), 64, 1)
+    sizes = stored.rows(everything)._blocks.map(lambda block: len(block.residuals)).glom().map(sum).collect()
+    assert (len(sizes), sum(sizes)) == (2, 3000)
+    assert max(sizes) <= 1600
