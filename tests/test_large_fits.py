@@ -5,6 +5,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import RDD
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
@@ -259,3 +260,11 @@ def test_boosting_tasks_get_about_equally_many_rows(spark, levels, configure, mo
     sizes = stored.rows(everything)._blocks.map(lambda block: len(block.residuals)).glom().map(sum).collect()
     assert (len(sizes), sum(sizes)) == (2, 3000)
     assert max(sizes) <= 1600
+
+
+@pytest.mark.usefixtures("without_dense_fits")
+def test_blocks_are_cached_unpacked_and_released_after_the_fit(spark, levels, monkeypatch):
+    cached, persist = [], RDD.persist
+    monkeypatch.setattr(RDD, "persist", lambda blocks, level: cached.append((blocks, level)) or persist(blocks, level))
+    TrainingMatrix(levels, 3000, InputLayout(spark, ["return_1"])).fit(BoostingSettings(trees=5, max_depth=1))
+    assert [(level.deserialized, level.useDisk, each.is_cached) for each, level in cached] == [(True, True, False)] * 2
