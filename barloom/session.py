@@ -47,6 +47,8 @@ MAX_UNSPLIT_ROWS = Limit("spark.barloom.split.maxRows", 20_000_000)
 MAX_BROADCAST_BYTES = Limit("spark.barloom.broadcast.maxBytes", 64 << 20)
 # The most training rows times inputs that MLlib is given; it caches and visits every one of them.
 MAX_DENSE_CELLS = Limit("spark.barloom.model.maxDenseCells", 30_000_000)
+# A history folder on a mounted disk with more entries than this is listed and read inside tasks.
+MAX_LISTED_FILES = Limit("spark.barloom.history.maxListedFiles", 2_000)
 # These lists become part of plans or travel with tasks.
 MAX_MODEL_TREES = Limit("spark.barloom.model.maxTrees", 20_000)
 MAX_EXTRA_COLUMNS = Limit("spark.barloom.extra.maxColumns", 200)

@@ -27,6 +27,7 @@ from barloom.sources.lines import (
     line_order,
     read_hidden_lines,
 )
+from barloom.sources.mounted_files import crowded_path, describe_files, read_lines
 
 SUFFIX = ".csv"
 # Exports that may lie beside the histories and must not be taken for symbols.
@@ -63,9 +64,13 @@ class SymbolFiles:
         A folder that does not exist has no files. Those last changed before ``modified_from``, in epoch
         milliseconds, are not opened and count as empty.
         """
-        entries = _entries(spark, folder)
+        if root := crowded_path(spark, folder):
+            entries = describe_files(spark, root)
+            lines = read_lines(_filled_histories(entries, modified_from), root)
+        else:
+            entries = _entries(spark, folder)
+            lines = _folder_lines(folder, entries, modified_from)
         names = entries.where(F.col("file_name").endswith(SUFFIX) | ~F.col("file_name").rlike("^[._]"))
-        lines = _folder_lines(folder, entries, modified_from)
         lines = lines.withColumn("line", F.expr(r"IF(endswith(value, '\r'), trim(TRAILING '\r' FROM value), value)"))
         filled_line_id = F.when(F.col("line") != "", F.col("line_id"))
         # A file that cannot be read to its end delivers too few bytes; three may be a byte order mark.
@@ -189,6 +194,8 @@ class SymbolFiles:
 
 def file_stamps(spark: SparkSession, folder: str) -> DataFrame:
     """For each history in a folder, a ``stamp`` of its name, size and time of change. No file is opened."""
+    if root := crowded_path(spark, folder):
+        return _filled_histories(describe_files(spark, root)).select(F.struct("*").alias("stamp"))
     entries = _entries(spark, folder)
     stamps = _plain_histories(folder, entries, "binaryFile").select(
         decode_path(F.col("_metadata.file_name")), "length", F.unix_millis("modificationTime")
@@ -207,6 +214,11 @@ def _is_history(name: Column) -> Column:
     return name.endswith(SUFFIX) & ~name.isin(*DERIVED_FILES)
 
 
+def _filled_histories(described: DataFrame, since: int | None = None) -> DataFrame:
+    files = described.where(_is_history(F.col("file_name")) & (F.col("size") > 0))
+    return files if since is None else files.where(F.col("modified") >= since)
+
+
 def _plain_histories(folder: str, entries: DataFrame, file_format: str, since: int | None = None) -> DataFrame:
     reader, name = entries.sparkSession.read.options(**_READ_OPTIONS, lineSep="\n"), F.col("_metadata.file_name")
     rows = reader.load([] if entries.isEmpty() else [folder], file_format)

@@ -4,11 +4,11 @@ import pytest
 
 from barloom.jobs.collector import maintain_histories
 from barloom.schemas import BAR_COLUMNS
-from barloom.session import core_count
-from barloom.sources import symbol_csvs
+from barloom.session import MAX_LISTED_FILES, core_count
+from barloom.sources import mounted_files, symbol_csvs, symbol_files
 from barloom.sources.history import History
 from barloom.sources.symbol_csvs import read_symbol_csvs, write_symbol_csvs
-from barloom.sources.symbol_files import file_stamps
+from barloom.sources.symbol_files import SymbolFiles, file_stamps
 from barloom.streaming.quotes import QuoteStream
 from tests.samples import CSV_HEADER, bar, quote, random_bars, records, response, table, write_histories
 
@@ -69,3 +69,42 @@ def test_every_stream_step_adds_one_plain_file_per_symbol(spark, tmp_path):
         stream.catch_up()
     assert records(read_symbol_csvs(spark, f"{tmp_path}/history"), "stock", "line_no") == [("A", 1), ("A", 2)]
     assert [file.name for file in tmp_path.glob("history/_symbols/csv/*/*/*/*")] == ["part-00000.csv"] * 2
+
+
+@pytest.mark.parametrize("range_bytes", [7, 1 << 20])
+def test_tasks_list_and_read_a_crowded_folder_like_spark(spark, tmp_path, configure, monkeypatch, range_bytes):
+    text = b"Datetime,Close\n" + b"".join(b"2025-01-06,%d\n" % number for number in range(12))
+    # Made-up files, some of them corrupted on purpose.
+    contents = {
+        "A b+%^.csv": text,
+        ".DJI.csv": text.rstrip(),
+        "NY:SE.csv": b"\xef\xbb\xbf" + text.replace(b"\n", b"\r\n\n"),
+        "BROKEN.csv": text + b"\xff",
+        "RAGGED.csv": text + b"2025-01-07,1,2\n",
+        "EMPTY.csv": b"",
+        "BLANK.csv": b"\n\n",
+        "combined_stock_data.csv": text,
+        "notes.txt": text,
+    }
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    (tmp_path / "FOLDER.csv").mkdir()
+
+    def read():
+        files = SymbolFiles.from_folder(spark, str(tmp_path))
+        closes = [(stock, close) for stock, _, close in records(files.bars(), "stock", "bar_id", "close_price")]
+        stamps = records(file_stamps(spark, str(tmp_path)), "stamp.*")
+        return closes, records(files.skipped()), records(files.marks()), stamps
+
+    wanted = read()
+    configure({MAX_LISTED_FILES.key: "3"})
+    monkeypatch.setattr(mounted_files, "_RANGE_BYTES", range_bytes)
+    monkeypatch.setattr(symbol_files, "folder_entries", lambda *_: pytest.fail("The folder was listed as a whole."))
+    assert (len(wanted[0]), read()) == (36, wanted)
+
+
+def test_a_file_that_cannot_be_opened_gives_a_row_without_a_line(spark, tmp_path):
+    (tmp_path / "A.csv").write_text("a\nb\n")
+    files = spark.createDataFrame([("A.csv", 4), ("GONE.csv", 9)], "file_name string, size bigint")
+    wanted = [("A.csv", 4, 0, "a"), ("A.csv", 4, 1, "b"), ("GONE.csv", 9, 0, None)]
+    assert records(mounted_files.read_lines(files, str(tmp_path))) == wanted
