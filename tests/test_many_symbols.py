@@ -1,6 +1,7 @@
 """Histories of many symbols: no step handles their files one by one on the driver."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from barloom.jobs.collector import maintain_histories
 from barloom.schemas import BAR_COLUMNS
@@ -108,3 +109,12 @@ def test_a_file_that_cannot_be_opened_gives_a_row_without_a_line(spark, tmp_path
     files = spark.createDataFrame([("A.csv", 4), ("GONE.csv", 9)], "file_name string, size bigint")
     wanted = [("A.csv", 4, 0, "a"), ("A.csv", 4, 1, "b"), ("GONE.csv", 9, 0, None)]
     assert records(mounted_files.read_lines(files, str(tmp_path))) == wanted
+
+
+def test_numbering_parses_every_line_once(spark, tmp_path, monkeypatch):
+    parsed, bars_of = spark.sparkContext.accumulator(0), SymbolFiles.bars
+    counted = F.udf(lambda bar_id: parsed.add(1) or bar_id, "bigint")
+    monkeypatch.setattr(SymbolFiles, "bars", lambda files: bars_of(files).withColumn("bar_id", counted("bar_id")))
+    lines = History(spark, write_histories(tmp_path, random_bars({"A": 3, "B": 2}))).numbered_lines()
+    assert records(lines, "stock", "line_no") == [("A", 1), ("A", 2), ("A", 3), ("B", 1), ("B", 2)]
+    assert parsed.value == 5
