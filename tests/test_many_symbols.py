@@ -11,7 +11,7 @@ from barloom.sources.history import History
 from barloom.sources.symbol_csvs import read_symbol_csvs, write_symbol_csvs
 from barloom.sources.symbol_files import SymbolFiles, file_stamps
 from barloom.streaming.quotes import QuoteStream
-from tests.samples import CSV_HEADER, bar, quote, random_bars, records, response, table, write_histories
+from tests.samples import CSV_HEADER, at, bar, quote, random_bars, records, response, table, write_histories
 
 # Made-up symbols that need escaping in a folder name.
 STOCKS = ["", "A", "a/b=^+%* ~", ".Ø_-", 'N,"EW"', "007"]
@@ -118,3 +118,15 @@ def test_numbering_parses_every_line_once(spark, tmp_path, monkeypatch):
     lines = History(spark, write_histories(tmp_path, random_bars({"A": 3, "B": 2}))).numbered_lines()
     assert records(lines, "stock", "line_no") == [("A", 1), ("A", 2), ("A", 3), ("B", 1), ("B", 2)]
     assert parsed.value == 5
+
+
+@pytest.mark.parametrize(("added", "passes"), [({}, 1), ({"B": 4, "C": 1}, 2)])
+def test_combining_and_collecting_judge_unchanged_files_once(spark, tmp_path, configure, monkeypatch, added, passes):
+    configure({MAX_LISTED_FILES.key: "1"})
+    calls, judge, lengths = [], symbol_files._judge, {"A": 3, "B": 2}
+    monkeypatch.setattr(symbol_files, "_judge", lambda files: calls.append(1) or judge(files))
+    history = History(spark, write_histories(tmp_path, random_bars(lengths)))
+    assert history.bars().count() == 5
+    write_histories(tmp_path, random_bars(added))
+    assert records(history.marks()) == [(stock, at(length - 1)) for stock, length in (lengths | added).items()]
+    assert len(calls) == passes
