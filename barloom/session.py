@@ -68,6 +68,9 @@ _RUNTIME_DEFAULTS = {
     # With any lower limit Spark sums the sizes of all columns after every row it sends to Python.
     # Batches stay bounded by their row count.
     "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
+    # Computed features hardly ever repeat a value, so Snappy leaves most of them at their full eight bytes.
+    # Zstandard also packs the signs and exponents that they share.
+    "spark.sql.parquet.compression.codec": "zstd",
 }
 
 
@@ -78,7 +81,7 @@ def build_session(app_name: str = "barloom", master: str | None = None, **conf:
 
 
 def tune(spark: SparkSession) -> SparkSession:
-    """Apply the runtime settings that matter for speed, unless the session has set them itself."""
+    """Apply the runtime settings that matter for speed and space, unless the session has set them itself."""
     for key, value in _RUNTIME_DEFAULTS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

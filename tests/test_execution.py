@@ -3,11 +3,13 @@
 import re
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from barloom.errors import InputError
 from barloom.plans import features, history, prediction, training
-from barloom.session import MAX_UNSPLIT_ROWS, MIN_SPLIT_ROWS, shared_folder
+from barloom.session import MAX_UNSPLIT_ROWS, MIN_SPLIT_ROWS, shared_folder, tune
+from tests.samples import random_bars, records, write_data_dir
 
 
 @pytest.fixture
@@ -70,3 +72,24 @@ def test_cut_series_get_their_market_columns_after_their_one_shuffle(plan_of, co
     configure({MIN_SPLIT_ROWS.key: "20", MAX_UNSPLIT_ROWS.key: "40"})
     after_join, _, before_join = plan_of(features.feature_frame).partition("BroadcastHashJoin [_bucket")
     assert (after_join.count("- Exchange "), before_join.count("- Exchange ")) == (0, 1)
+
+
+@pytest.mark.parametrize("query", [training.prepare_training_table, features.feature_frame])
+def test_stored_features_take_a_tenth_less_space_than_with_snappy(spark, tmp_path, query):
+    folder = write_data_dir(spark, tmp_path / "data", bars=random_bars({"AA": 3000, "BB": 3000, "SPY": 3000}))
+    rows = query(spark.newSession(), folder)
+    rows.write.parquet(f"{tmp_path}/default")
+    rows.write.parquet(f"{tmp_path}/snappy", compression="snappy")
+
+    names = ("default", "snappy")
+    size, snappy_size = (sum(file.stat().st_size for file in tmp_path.glob(f"{name}/*.parquet")) for name in names)
+    stored, snappy_stored = (records(spark.read.parquet(f"{tmp_path}/{name}")) for name in names)
+    assert size < 0.9 * snappy_size
+    assert stored == snappy_stored
+
+
+def test_a_session_keeps_the_parquet_codec_it_has_chosen(spark, tmp_path, configure):
+    configure({"spark.sql.parquet.compression.codec": "snappy"})
+    tune(spark).range(1, numPartitions=1).write.parquet(f"{tmp_path}/rows")
+    (file,) = tmp_path.glob("rows/*.parquet")
+    assert pq.read_metadata(file).row_group(0).column(0).compression == "SNAPPY"
